@@ -1,0 +1,40 @@
+"""Restore files that were archived as a table with one row per line."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.sources.filesystem import FileSystem
+from starloom.sources.scratch import scratch_folder
+
+
+def unpack_files(lines: DataFrame, lines_per_volume: int = 200_000) -> str:
+    """Write rows of `file_name`, `line_no` and `line_text` out as files; returns their new folder.
+
+    One task writes one file, so a longer file is written as several volumes (`orders_1.csv`,
+    `orders_1.csv.00001`, ...), which the CSV reader treats as one.
+    """
+    spark = lines.sparkSession
+    root = scratch_folder(spark, "landing")
+    written, landing = f"{root}/written", f"{root}/files"
+    (
+        lines.withColumn("volume", F.floor((F.col("line_no") - 1) / lines_per_volume))
+        .repartition("file_name", "volume")
+        .sortWithinPartitions("file_name", "volume", "line_no")
+        .select("file_name", "volume", "line_text")
+        .write.partitionBy("file_name", "volume")
+        .option("maxRecordsPerFile", 0)
+        .text(written, lineSep="\n")
+    )
+    files = FileSystem(spark, root)
+    files.make_folder(landing)
+    for file_folder in files.names(written):
+        name = unquote(file_folder.partition("=")[2])
+        volumes = files.names(f"{written}/{file_folder}")
+        for number, volume in enumerate(sorted(volumes, key=lambda v: int(v.partition("=")[2]))):
+            folder = f"{written}/{file_folder}/{volume}"
+            (part,) = files.names(folder)
+            suffix = f".{number:05d}" if number else ""
+            files.move(f"{folder}/{part}", f"{landing}/{name}{suffix}")
+    return landing
