@@ -1 +1 @@
-"""Read-only checks on the data. Each takes a folder of raw exports, or a refreshed warehouse."""
+"""Read-only checks on the data. Each takes a folder of raw exports, or a warehouse."""

@@ -1,13 +1,15 @@
-"""Check landed CSV files before they are loaded."""
+"""Check landed CSV files before they are loaded, and against Bronze afterwards."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.bronze import source_of_file
+from starloom.jobs.bronze import is_file_of, load_bronze, source_of_file
+from starloom.operators.frames import union_all
 from starloom.plans.shop import ExportedShop
-from starloom.schemas import SOURCES
+from starloom.schemas import SOURCE_FILE, SOURCES
 from starloom.sources.csv_files import has_surplus, is_short, scan_csv
 from starloom.sources.line_archive import unpack_files
+from starloom.sources.warehouse import Warehouse
 
 
 def audit_csv_folder(spark: SparkSession, csv_folder: str, file_prefix: str = "") -> DataFrame:
@@ -18,8 +20,8 @@ def audit_csv_folder(spark: SparkSession, csv_folder: str, file_prefix: str = ""
         F.count_if(is_short()).alias("short_records"),
         F.count_if(has_surplus()).alias("surplus_records"),
     )
-    owner, header = source_of_file(file_prefix), F.col("header")
-    expected = F.coalesce(*(F.when(owner == s.name, F.lit(s.columns)) for s in SOURCES))
+    header = F.col("header")
+    expected = F.coalesce(*(F.when(is_file_of(s, file_prefix), F.lit(s.columns)) for s in SOURCES))
 
     def only_in(these: Column, others: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, others)), ",")
@@ -37,6 +39,46 @@ def audit_csv_folder(spark: SparkSession, csv_folder: str, file_prefix: str = ""
     )
 
 
+def reconcile_files(warehouse: Warehouse, csv_folder: str, file_prefix: str = "") -> DataFrame:
+    """Per file in the folder or in Bronze's lineage: its records, and what became of them.
+
+    A file is `balanced` if each record is either stored or quarantined, once. Unlike the count gate
+    of a load, this finds a file that was skipped, loaded twice or changed after it was loaded.
+    """
+    listed = source_of_file(SOURCES, file_prefix).isNotNull()
+    files = scan_csv(warehouse.spark, csv_folder, listed)
+    tables = {
+        "stored_rows": [warehouse.bronze(source.raw_table) for source in SOURCES],
+        "quarantined_rows": [warehouse.quarantine(source.surplus_table) for source in SOURCES],
+    }
+    sightings = [
+        files.headers.select("file_name", F.lit("header")),
+        files.records.select("file_name", F.lit("record_count")),
+        *(
+            table.read().select(SOURCE_FILE, F.lit(place))
+            for place in tables
+            for table in tables[place]
+            if table.exists()
+        ),
+    ]
+    counts = (F.count_if(F.col("place") == name).alias(name) for name in ["record_count", *tables])
+    accounted_for = F.col("stored_rows") + F.col("quarantined_rows")
+    return (
+        union_all(rows.toDF("file_name", "place") for rows in sightings)
+        .groupBy("file_name")
+        .agg(*counts)
+        .withColumn("balanced", F.col("record_count") == accounted_for)
+    )
+
+
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """`audit_csv_folder` for the archived CSV files among the raw exports."""
     return audit_csv_folder(spark, unpack_files(ExportedShop(spark, folder).landing_lines))
+
+
+def bronze_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archived CSV files into Bronze, then account for every record of every file."""
+    warehouse = Warehouse.temporary(spark)
+    landing = unpack_files(ExportedShop(spark, folder).landing_lines)
+    load_bronze(warehouse, landing)
+    return reconcile_files(warehouse, landing)

@@ -27,11 +27,10 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
             .where(all_present(source.key))
             .groupBy(*source.columns)
             .count()
-            .groupBy(
-                F.lit(source.raw_table).alias("table_name"), first.alias("key_1"), second.alias("key_2")
-            )
+            .groupBy(first.alias("key_1"), second.alias("key_2"))
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
             .where(F.col("row_count") > 1)
+            .select(F.lit(source.raw_table).alias("table_name"), "*")
         )
 
     return union_all(map(repeated, SOURCES))

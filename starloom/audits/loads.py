@@ -27,7 +27,8 @@ def load_volume_monitor(spark: SparkSession, folder: str, baseline_days: int = 2
         .count()
     )
     rows = F.when(F.col("load_date") == F.col("last_load"), F.col("count")).otherwise(0)
-    days = fill_forward(loads, ["table_name"], "last_load", "load_date").withColumn("row_count", rows)
+    calendar = fill_forward(loads, ["table_name"], "last_load", "load_date")
+    days = calendar.withColumn("row_count", rows)
 
     before = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-baseline_days, -1)
     recent = F.when(F.count("*").over(before) == baseline_days, F.sum("row_count").over(before))

@@ -10,19 +10,23 @@ from starloom.operators.frames import union_all
 from starloom.operators.history import history_faults
 from starloom.operators.merge import classify_changes, merge_batch
 from starloom.operators.skew import lookup
+from starloom.plans.customers import orders_with_buyers
 from starloom.plans.shop import open_shop
 from starloom.schemas import CUSTOMER_DIMENSION, CUSTOMERS, ORDERS, PERSON
 
+# What can keep an item out of the fact, in the order in which it is blamed.
+_HURDLES = ("no_order", "order_filtered", "no_customer", "no_version", "no_product", "no_payment")
+
 
 def grain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose number of fact rows is not their number of items: lost or multiplied."""
     shop = open_shop(spark, folder)
-    items, facts = F.col("item_rows"), F.col("fact_rows")
+    is_fact, items, facts = F.col("is_fact"), F.col("item_rows"), F.col("fact_rows")
     return (
         shop.clean_items.select("order_id", F.lit(False).alias("is_fact"))
-        .union(shop.sales.select("order_id", F.lit(True)))
+        .union(shop.sales().select("order_id", F.lit(True)))
         .groupBy("order_id")
-        .agg(F.count_if(~F.col("is_fact")).alias("item_rows"), F.count_if("is_fact").alias("fact_rows"))
+        .agg(F.count_if(~is_fact).alias("item_rows"), F.count_if(is_fact).alias("fact_rows"))
         .where(items != facts)
         .withColumn("finding", F.when(facts < items, "lost").otherwise("multiplied"))
     )
@@ -31,21 +35,22 @@ def grain_audit(spark: SparkSession, folder: str) -> DataFrame:
 def fact_loss_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     """Items, orders and money by the first filter or join that keeps them out of the fact."""
     shop = open_shop(spark, folder)
-    hurdles = {
+    orders_clearing = {
         "no_order": shop.raw(ORDERS),
         "order_filtered": shop.clean_orders,
-        "no_customer": shop.purchases.rows,
-        "no_version": shop.purchases.at_versions(shop.customer_versions),
+        "no_customer": orders_with_buyers(shop.clean_orders, shop.clean_customers),
+        "no_version": shop.versioned_purchases(),
         "no_payment": shop.payments,
     }
-    cleared = (
-        union_all(rows.select("order_id", F.lit(name).alias("hurdle")) for name, rows in hurdles.items())
-        .groupBy("order_id")
-        .agg(*(F.max(F.when(F.col("hurdle") == name, True)).alias(name) for name in hurdles))
+    passes = union_all(
+        orders.select("order_id", F.lit(name).alias("hurdle"))
+        for name, orders in orders_clearing.items()
+    )
+    cleared = passes.groupBy("order_id").agg(
+        *(F.max(F.when(F.col("hurdle") == name, True)).alias(name) for name in orders_clearing)
     )
     listed = shop.catalogue.select("product_id").distinct().withColumn("no_product", F.lit(True))
-    in_order = ("no_order", "order_filtered", "no_customer", "no_version", "no_product", "no_payment")
-    outcome = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in in_order), F.lit("kept"))
+    outcome = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in _HURDLES), F.lit("kept"))
     return (
         lookup(lookup(shop.clean_items, listed, "product_id"), cleared, "order_id")
         .groupBy(outcome.alias("outcome"))
@@ -87,7 +92,10 @@ def multi_city_customers(spark: SparkSession, folder: str) -> DataFrame:
         .raw(CUSTOMERS)
         .where(F.col(PERSON).isNotNull())
         .groupBy(PERSON)
-        .agg(F.count_distinct("customer_city").alias("city_count"), F.count("*").alias("record_count"))
+        .agg(
+            F.count_distinct("customer_city").alias("city_count"),
+            F.count("*").alias("record_count"),
+        )
         .where(F.col("city_count") > 1)
     )
 

@@ -4,19 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import AMOUNT, is_below_percent
-from starloom.operators.frames import union_all
+from starloom.operators.frames import one_row, union_all
 from starloom.operators.quantiles import approximate_percentiles, exact_percentiles
 from starloom.operators.skew import lookup
 from starloom.plans import silver
 from starloom.plans.shop import open_shop
 from starloom.schemas import ITEMS, PAYMENTS, PRODUCTS, SOURCES, Source
+from starloom.session import concurrently
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
 def typing_loss_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column that Silver types: values missing, unparseable and parsed, and the top bad text."""
+    """Per column that Silver types: missing, unparseable and parsed values, and top bad text."""
     shop = open_shop(spark, folder)
 
     def outcome(source: Source, name: str) -> Column:
@@ -30,7 +31,7 @@ def typing_loss_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     def tallies(source: Source) -> DataFrame:
         # A blank row of weight 0 keeps the columns of an empty table in the report.
-        blank = spark.range(1).select(F.lit(0).alias("rows"))
+        blank = one_row(spark).select(F.lit(0).alias("rows"))
         rows = shop.raw(source).select(*source.parsers, F.lit(1).alias("rows"))
         outcomes = F.array(*(outcome(source, name) for name in source.parsers))
         return rows.unionByName(blank, allowMissingColumns=True).select(F.inline(outcomes), "rows")
@@ -39,6 +40,7 @@ def typing_loss_profile(spark: SparkSession, folder: str) -> DataFrame:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     is_bad = F.col("bad_text").isNotNull()
+    most_frequent = F.min(F.when(is_bad, F.struct(-F.col("rows"), "bad_text")))
     return (
         union_all(tallies(source) for source in SOURCES if source.parsers)
         .groupBy("table_name", "column_name", "is_missing", "bad_text")
@@ -48,13 +50,13 @@ def typing_loss_profile(spark: SparkSession, folder: str) -> DataFrame:
             rows_where(F.col("is_missing")).alias("missing_count"),
             rows_where(is_bad).alias("unparseable_count"),
             rows_where(~F.col("is_missing") & ~is_bad).alias("parsed_count"),
-            F.min(F.when(is_bad, F.struct(-F.col("rows"), "bad_text")))["bad_text"].alias("top_bad_text"),
+            most_frequent["bad_text"].alias("top_bad_text"),
         )
     )
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, lengths and estimated distinct values of every Bronze column, in one pass per table."""
+    """Nulls, lengths and estimated distinct values of every Bronze column, in one pass each."""
     shop = open_shop(spark, folder)
 
     def profile(source: Source, name: str) -> Column:
@@ -90,11 +92,11 @@ def approx_measure_quantiles(
         amounts = [name for name, kind in rows.dtypes if kind == AMOUNT]
         return approximate_percentiles(rows, amounts, percentiles)
 
-    return union_all(map(estimates, (PRODUCTS, ITEMS, PAYMENTS)))
+    return union_all(concurrently(spark, estimates, (PRODUCTS, ITEMS, PAYMENTS)))
 
 
 def item_price_outliers(spark: SparkSession, folder: str, least_prices: int = 5) -> DataFrame:
-    """Item prices that are not positive, or are off their product's exact median more than fivefold."""
+    """Item prices that are not positive, or more than fivefold off their product's exact median."""
     items = open_shop(spark, folder).clean_items.dropna(subset=["product_id", "price"])
     medians = exact_percentiles(items, ["product_id"], "price", {"median_price": 50})
     price, median = F.col("price"), F.col("median_price")

@@ -1,4 +1,4 @@
-"""Bronze: copy the sources' CSV files into all-text tables, with lineage and nothing interpreted."""
+"""Bronze: copy the sources' CSV files into all-text tables, with lineage and nothing typed."""
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import union_all
+from starloom.operators.frames import one_row, union_all
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import CUSTOMERS, INGESTED_AT, SOURCE_FILE, SOURCES, Source
+from starloom.session import concurrently
 from starloom.sources.csv_files import CsvFiles, has_surplus, pick_columns, scan_csv
 from starloom.sources.line_archive import unpack_files
 from starloom.sources.scratch import scratch_scope
@@ -16,17 +17,21 @@ from starloom.sources.tables import Marks, Table, quoted
 from starloom.sources.warehouse import Warehouse
 
 
-def source_of_file(prefix: str = "") -> Column:
-    """The source of a `file_name`: what stands between `prefix` and the last underscore."""
-    name = F.col("file_name")
-    rest = F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1)))
-    return F.regexp_extract(rest, r"(?s)\A(.*)_", 1)
+def is_file_of(source: Source, prefix: str = "") -> Column:
+    """Whether, in a `file_name`, the source stands between `prefix` and the last underscore."""
+    name, start = F.col("file_name"), f"{prefix}{source.name}_"
+    return name.startswith(start) & (F.locate("_", name, len(start) + 1) == 0)
 
 
-def header_columns(files: CsvFiles, prefix: str = "") -> dict[str, list[str]]:
-    """Per source, every name that occurs in a header of its files: the columns of its table."""
-    names = files.headers.select(source_of_file(prefix).alias("source"), F.explode("header"))
-    return dict(names.groupBy("source").agg(F.sort_array(F.collect_set("col"))).collect())
+def source_of_file(sources: Sequence[Source], prefix: str = "") -> Column:
+    """The name of the source that a `file_name` belongs to; null if it is none of `sources`."""
+    return F.coalesce(*(F.when(is_file_of(source, prefix), source.name) for source in sources))
+
+
+def header_columns(files: CsvFiles, owner: Column) -> dict[str, list[str]]:
+    """Per source that `owner` names, every name in a header of its files: its table's columns."""
+    names = files.headers.select(owner.alias("source"), F.explode("header").alias("name"))
+    return dict(names.groupBy("source").agg(F.sort_array(F.collect_set("name"))).collect())
 
 
 def stored_names(source: Source, found: Iterable[str]) -> dict[str, str]:
@@ -47,15 +52,15 @@ def stored_names(source: Source, found: Iterable[str]) -> dict[str, str]:
 
 def bronze_rows(records: DataFrame, names: dict[str, str], loaded_at: datetime) -> DataFrame:
     """The records that fit their header, as text columns with lineage."""
-    rows = pick_columns(records.where(~has_surplus()), names)
-    return rows.select(*map(quoted, names.values()), F.lit(loaded_at).alias(INGESTED_AT), SOURCE_FILE)
+    return pick_columns(records.where(~has_surplus()), names).select(
+        *map(quoted, names.values()), F.lit(loaded_at).alias(INGESTED_AT), SOURCE_FILE
+    )
 
 
 def surplus_rows(records: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The records with more fields than their header, whose values cannot be assigned to columns."""
-    return records.where(has_surplus()).select(
-        "header", "fields", F.lit(loaded_at).alias(INGESTED_AT), F.col("file_name").alias(SOURCE_FILE)
-    )
+    """The records with more fields than their header, whose values fit no columns."""
+    lineage = F.lit(loaded_at).alias(INGESTED_AT), F.col("file_name").alias(SOURCE_FILE)
+    return records.where(has_surplus()).select("header", "fields", *lineage)
 
 
 @scratch_scope()
@@ -70,30 +75,34 @@ def load_bronze(
 
     Columns are matched by name to each file's own header. Short records are padded with nulls and
     records with surplus fields are quarantined. A table is published only if it holds as many rows
-    as were parsed for it; otherwise the load stops there.
+    as were parsed for it; otherwise it keeps its old rows and `RowCountMismatch` is raised.
     """
-    loaded_at, owner = datetime.now(UTC), source_of_file(file_prefix)
-    files = scan_csv(warehouse.spark, csv_folder, owner.isin([source.name for source in sources]))
-    headers = header_columns(files, file_prefix)
+    loaded_at, owner = datetime.now(UTC), source_of_file(sources, file_prefix)
+    files = scan_csv(warehouse.spark, csv_folder, owner.isNotNull())
+    headers = header_columns(files, owner)
     parsed = dict(files.records.where(~has_surplus()).groupBy(owner).count().collect())
-    warehouse.quarantine("surplus_records").replace(surplus_rows(files.records, loaded_at))
-    for source in sources:
+
+    def publish(source: Source) -> None:
+        records = files.records.where(is_file_of(source, file_prefix))
         found = headers.get(source.name, [])
         names = stored_names(source, found)
+        warehouse.quarantine(source.surplus_table).replace(surplus_rows(records, loaded_at))
         warehouse.bronze(source.raw_table).replace(
-            bronze_rows(files.records.where(owner == source.name), names, loaded_at),
+            bronze_rows(records, names, loaded_at),
             marks={**(marks or {}), "header_columns": {name: names[name] for name in found}},
             expected_rows=parsed.get(source.name, 0),
         )
 
+    concurrently(warehouse.spark, publish, sources)
+
 
 def _column_values(table: Table, source: Source) -> DataFrame:
-    """Each stored value of a header column, plus one row of weight 0 so that none goes unlisted."""
+    """Each stored value of a header column, and a row of weight 0 so that none goes unlisted."""
     columns = table.mark("header_columns")
     names = F.lit(list(columns)).cast("array<string>").alias("column_name")
     values = F.array(*map(quoted, columns.values())).cast("array<string>").alias("value")
     stored = table.read().select(F.inline(F.arrays_zip(names, values)), F.lit(1).alias("rows"))
-    listed = table.spark.range(1).select(F.explode(names), F.lit(None), F.lit(0))
+    listed = one_row(table.spark).select(F.explode(names), F.lit(None), F.lit(0))
     return stored.union(listed).withColumn("source_name", F.lit(source.name))
 
 
@@ -118,6 +127,7 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_raw_scan(spark: SparkSession, folder: str, source: Source = CUSTOMERS) -> DataFrame:
     """One source's archived CSV records exactly as written, with their lineage."""
-    landing = unpack_files(ExportedShop(spark, folder).landing_lines.where(source_of_file() == source.name))
-    rows = bronze_rows(scan_csv(spark, landing).records, stored_names(source, []), datetime.now(UTC))
+    landing = unpack_files(ExportedShop(spark, folder).landing_lines.where(is_file_of(source)))
+    records = scan_csv(spark, landing).records
+    rows = bronze_rows(records, stored_names(source, []), datetime.now(UTC))
     return rows.select(*source.columns, SOURCE_FILE, INGESTED_AT)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.change_log import apply_change_log
 from starloom.operators.keys import max_key
-from starloom.operators.merge import Revision, merge_batch
+from starloom.operators.merge import Revision, change_feed, merge_batch
+from starloom.plans.addresses import conformed
 from starloom.plans.customers import Purchases, dimension_with_changes, keeping_keys
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, CUSTOMER_DIMENSION, CUSTOMERS, ORDERS
@@ -26,7 +27,9 @@ def highest_key(dimension: Table) -> int:
 
 
 @scratch_scope()
-def rebuild_customers(warehouse: Warehouse, purchases: Purchases, marks: Marks | None = None) -> Table:
+def rebuild_customers(
+    warehouse: Warehouse, purchases: Purchases, marks: Marks | None = None
+) -> Table:
     """Replace the dimension with the history that the orders show, keyed afresh from 1.
 
     This discards merged changes and may renumber versions, so the fact must be rebuilt after it.
@@ -41,8 +44,8 @@ def rebuild_customers_keeping_keys(warehouse: Warehouse, purchases: Purchases) -
     """Replace the dimension with the history that the orders show, renumbering no version."""
     table = warehouse.gold("dim_customers")
     issued = highest_key(table)
-    rebuilt = keeping_keys(table.read(), purchases.history(), after=issued)
-    table.replace(rebuilt.drop("previous_key"), {"highest_key": issued})
+    rebuilt = keeping_keys(table.read(), purchases.history(), issued, purchases.hot_people)
+    table.replace(rebuilt, {"highest_key": issued})
     return table
 
 
@@ -79,7 +82,15 @@ def merge_staged_changes(warehouse: Warehouse, *, keep_intermediate: bool = Fals
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's address history, rebuilt from their orders and published."""
-    return rebuild_customers(Warehouse.temporary(spark), ExportedShop(spark, folder).purchases).read()
+    warehouse, shop = Warehouse.temporary(spark), ExportedShop(spark, folder)
+    return rebuild_customers(warehouse, shop.purchases).read()
+
+
+def dim_customers_conformed(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension on repaired addresses, where a respelled or missing city opens no version."""
+    warehouse, shop = Warehouse.temporary(spark), ExportedShop(spark, folder)
+    purchases = Purchases(shop.clean_orders, conformed(shop.clean_customers))
+    return rebuild_customers(warehouse, purchases).read()
 
 
 def dim_customers_stable_keys(
@@ -118,6 +129,13 @@ def scd2_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     return merge_staged_changes(_ready_to_merge(spark, folder)).read()
 
 
+def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that merging the staged changes closed and opened, for copies to catch up on."""
+    table = merge_staged_changes(_ready_to_merge(spark, folder))
+    before = table.read(table.manifest().version - 1)
+    return change_feed(before, table.read(), CUSTOMER_DIMENSION)
+
+
 def scd2_apply_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dimension after catching up on every staged change in date order."""
     return merge_staged_changes(_ready_to_merge(spark, folder), keep_intermediate=True).read()

@@ -57,11 +57,13 @@ def load_increment(warehouse: Warehouse, shop: Shop) -> None:
 
 
 def _people_with_news(known: Shop, fresh: Shop) -> DataFrame:
-    """The people with a new order or customer row, and the day `since` which their history may move.
+    """The people with a new order or customer row, and `since` when their history may move.
 
     An undated purchase sorts before all others, so it can move everything.
     """
-    records = union_all(r.select("customer_id") for r in (fresh.clean_orders, fresh.clean_customers))
+    records = fresh.clean_orders.select("customer_id").union(
+        fresh.clean_customers.select("customer_id")
+    )
     orders = having_key_in(known.clean_orders, records, "customer_id")
     return materialize(
         orders_with_buyers(orders, known.clean_customers)
@@ -70,16 +72,18 @@ def _people_with_news(known: Shop, fresh: Shop) -> DataFrame:
     )
 
 
-def _restate_people(dimension: Table, people: DataFrame, purchases: Purchases, marks: Marks) -> None:
+def _restate_people(
+    dimension: Table, people: DataFrame, purchases: Purchases, marks: Marks
+) -> None:
     stored, issued = dimension.read(), highest_key(dimension)
     theirs = having_key_in(stored, people, PERSON, nulls_match=True)
     others = lacking_key_in(stored, people, PERSON, nulls_match=True)
-    rebuilt = keeping_keys(theirs, purchases.history(), after=issued).drop("previous_key")
+    rebuilt = keeping_keys(theirs, purchases.history(), issued, purchases.hot_people)
     dimension.update(others.unionByName(rebuilt), {**marks, "highest_key": issued})
 
 
 def _restate_orders(fact: Table, restated: DataFrame, marks: Marks) -> None:
-    """Swap in all rows of some orders. Orders only gain rows, so their old ones lie on these days."""
+    """Swap in some whole orders. Orders only gain rows, so the old ones lie on these days."""
     days = distinct_days(restated, SALE_DATE)
     others = lacking_key_in(fact.read_days(days), restated, "order_id")
     fact.replace_days(others.unionByName(restated), days, marks)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import distinct_days
 from starloom.plans import silver
 from starloom.plans.orders import allocated_payments, refund_fact
-from starloom.plans.shop import ExportedShop, Shop, last_load_time, open_shop
+from starloom.plans.shop import ExportedShop, Shop, latest_load, open_shop
 from starloom.schemas import CUSTOMERS, INGESTED_AT, ITEMS, ORDERS, PAYMENTS
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Table
@@ -32,16 +32,15 @@ def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame, period: str = "qu
     table.ensure(_current_rows(raw_orders).schema)
     if reached := table.mark(_REACHED):
         raw_orders = raw_orders.where(F.col(INGESTED_AT) > reached)
-    batches = materialize(
-        silver.latest_rows(raw_orders.withColumn("batch", F.trunc(INGESTED_AT, period)), ORDERS, "batch")
-    )
-    for start in distinct_days(batches, "batch"):
+    in_batches = raw_orders.withColumn("batch", F.trunc(INGESTED_AT, period))
+    batches = materialize(silver.latest_rows(in_batches, ORDERS, "batch"))
+    for start, through in sorted(batches.groupBy("batch").agg(latest_load()).collect()):
         batch = batches.where(F.col("batch") == start)
         arriving = _current_rows(batch)
         leaving = table.read().join(batch, "order_id", "left_semi")
         months = distinct_days(leaving.unionByName(arriving), "load_month")
         staying = table.read_days(months).join(batch, "order_id", "left_anti")
-        table.replace_days(staying.unionByName(arriving), months, {_REACHED: last_load_time([batch])})
+        table.replace_days(staying.unionByName(arriving), months, {_REACHED: through})
     return table
 
 

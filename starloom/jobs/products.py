@@ -83,7 +83,8 @@ def catalogue_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension, built from the published Silver catalogue."""
-    return load_catalogue(Warehouse.temporary(spark), ExportedShop(spark, folder).raw(PRODUCTS)).read()
+    warehouse, shop = Warehouse.temporary(spark), ExportedShop(spark, folder)
+    return load_catalogue(warehouse, shop.raw(PRODUCTS)).read()
 
 
 def dim_products_overwrite(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,9 @@ on record as finished exactly when it is visible, and a restart needs no other s
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
-from itertools import dropwhile
+from itertools import starmap
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,24 @@ from starloom.jobs.bronze import load_bronze
 from starloom.jobs.customers import rebuild_customers
 from starloom.jobs.products import rebuild_products
 from starloom.jobs.sales import rebuild_sales
-from starloom.jobs.silver import SILVER_STEPS
+from starloom.jobs.silver import SILVER_WAVES
 from starloom.operators.frames import null_cells, union_all
 from starloom.plans.shop import ExportedShop, PublishedShop, RawTables
-from starloom.schemas import SOURCES
+from starloom.schemas import SOURCES, Source
+from starloom.session import concurrently
 from starloom.sources.line_archive import unpack_files
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 
-Step = tuple[list[Table], Callable[[Marks], object]]
+
+@dataclass(frozen=True)
+class _Step:
+    """Something to `build`, given the marks to publish with, and the `tables` that it publishes."""
+
+    build: Callable[[Marks], object]
+    tables: list[Table]
+
 
 # The column whose sum is each table's control total.
 _CONTROL_TOTALS = {
@@ -39,50 +48,54 @@ _CONTROL_TOTALS = {
 def refresh_from_files(
     warehouse: Warehouse, csv_folder: str, refresh_id: str | None = None, file_prefix: str = ""
 ) -> None:
-    """Rebuild all thirteen Bronze, Silver and Gold tables, stopping at the first failure.
+    """Rebuild all thirteen Bronze, Silver and Gold tables; no step starts after one has failed.
 
     Calling again with the same `refresh_id`, such as the business date, skips what is finished.
     """
-    bronze = [warehouse.bronze(source.raw_table) for source in SOURCES]
     load = partial(load_bronze, warehouse, csv_folder, SOURCES, file_prefix)
-    steps = [(bronze, load), *_silver_and_gold(warehouse, PublishedShop(warehouse).raw)]
-    _run(warehouse, steps, refresh_id)
+    bronze = _Step(load, [warehouse.bronze(source.raw_table) for source in SOURCES])
+    waves = [[bronze], *_silver_and_gold(warehouse, PublishedShop(warehouse).raw)]
+    _run(warehouse, waves, refresh_id)
 
 
-def refresh_from_bronze(warehouse: Warehouse, raw: RawTables, refresh_id: str | None = None) -> None:
+def refresh_from_bronze(
+    warehouse: Warehouse, raw: RawTables, refresh_id: str | None = None
+) -> None:
     """Like `refresh_from_files`, for raw tables that are already loaded."""
     _run(warehouse, _silver_and_gold(warehouse, raw), refresh_id)
 
 
-def _silver_and_gold(warehouse: Warehouse, raw: RawTables) -> list[Step]:
+def _silver_and_gold(warehouse: Warehouse, raw: RawTables) -> list[list[_Step]]:
+    """The steps in waves, each of which depends only on the waves before it."""
     published = PublishedShop(warehouse)
 
-    def customers(marks: Marks) -> Table:
+    def silver_step(source: Source, publish: Callable[..., Table]) -> _Step:
+        return _Step(partial(publish, warehouse, raw), [warehouse.silver(source.clean_table)])
+
+    def build_customers(marks: Marks) -> Table:
         return rebuild_customers(warehouse, published.purchases, marks)
 
-    return [
-        *(
-            ([warehouse.silver(f"clean_{source.name}")], partial(publish, warehouse, raw))
-            for source, publish in SILVER_STEPS.items()
-        ),
-        ([warehouse.gold("dim_customers")], customers),
-        ([warehouse.gold("dim_products")], partial(rebuild_products, warehouse)),
-        ([warehouse.gold("fact_sales")], partial(rebuild_sales, warehouse, published)),
-    ]
+    customers = _Step(build_customers, [warehouse.gold("dim_customers")])
+    products = _Step(partial(rebuild_products, warehouse), [warehouse.gold("dim_products")])
+    sales = _Step(partial(rebuild_sales, warehouse, published), [warehouse.gold("fact_sales")])
+    silver = [list(starmap(silver_step, wave.items())) for wave in SILVER_WAVES]
+    return [*silver, [customers, products], [sales]]
 
 
 @scratch_scope()
-def _run(warehouse: Warehouse, steps: list[Step], refresh_id: str | None) -> None:
+def _run(warehouse: Warehouse, waves: list[list[_Step]], refresh_id: str | None) -> None:
     warehouse.create_namespaces()
     refresh_id = refresh_id or uuid4().hex
     marks = {"refresh": refresh_id, "run": _record_run(warehouse, refresh_id)}
 
-    def is_finished(step: Step) -> bool:
-        return all(table.mark("refresh") == refresh_id for table in step[0])
+    def is_finished(step: _Step) -> bool:
+        return all(table.mark("refresh") == refresh_id for table in step.tables)
 
-    # Once one step has to run, so do all after it, as they may depend on it.
-    for _, build in dropwhile(is_finished, steps):
-        build(marks)
+    due = []
+    for wave in waves:
+        # Once a step has had to run, so do all later waves, as they may depend on it.
+        due = wave if due else [step for step in wave if not is_finished(step)]
+        concurrently(warehouse.spark, lambda step: step.build(marks), due)
 
 
 def _record_run(warehouse: Warehouse, refresh_id: str) -> int:
@@ -94,7 +107,7 @@ def _record_run(warehouse: Warehouse, refresh_id: str) -> int:
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """Per Bronze, Silver and Gold table: the run that built it, its rows, nulls and control total."""
+    """Per Bronze, Silver and Gold table: the run that built it, rows, nulls and control total."""
     layers = {getattr(warehouse.namespaces, layer): layer for layer in ("bronze", "silver", "gold")}
 
     def describe(table: Table) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom.jobs.customers import merge_staged_changes, rebuild_customers, sta
 from starloom.operators.dedupe import greatest_per_key
 from starloom.operators.frames import distinct_days
 from starloom.operators.point_in_time import point_in_time_join
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import NO_HOT_KEYS
 from starloom.plans.customers import Purchases
 from starloom.plans.sales import sales_fact, with_version_start
 from starloom.plans.shop import ExportedShop, Shop
@@ -103,9 +103,11 @@ def _key_moves(fact: DataFrame, versions: DataFrame) -> DataFrame:
         .select("customer_key", SALE_DATE, PERSON, "old_valid_from", "old_city")
         .distinct()
     )
-    successors = versions.withColumnsRenamed({"customer_key": "new_key", "customer_city": "new_city"})
+    successors = versions.withColumnsRenamed(
+        {"customer_key": "new_key", "customer_city": "new_city"}
+    )
     # With one row per person and day, nobody can be hot.
-    covering = point_in_time_join(stale, successors, PERSON, SALE_DATE, hot=HotKeys((PERSON,)))
+    covering = point_in_time_join(stale, successors, PERSON, SALE_DATE, hot=NO_HOT_KEYS)
     newest = greatest_per_key(covering, stale.columns, ["valid_from", "new_key", "new_city"])
     return newest.withColumnRenamed("valid_from", "new_valid_from").drop("copies")
 
@@ -116,6 +118,15 @@ def stored_sales(warehouse: Warehouse) -> DataFrame:
     return with_version_start(fact.read(), versions.read())
 
 
+def warehouse_with_star(spark: SparkSession, folder: str) -> Warehouse:
+    """`folder` itself if it has a published fact, or else a temporary warehouse built from it."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.gold("fact_sales").exists():
+        warehouse = Warehouse.temporary(spark)
+        rebuild_star(warehouse, ExportedShop(spark, folder))
+    return warehouse
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The item-grain fact, stored by purchase date under the customer version valid on that day."""
     warehouse = Warehouse.temporary(spark)
@@ -129,7 +140,7 @@ def fact_partition_backfill(
     first_day: date = date(2023, 11, 1),
     last_day: date = date(2023, 11, 30),
 ) -> DataFrame:
-    """Store the fact with the items loaded up to `last_day`, backfill the range, and total by day."""
+    """Store the fact with the items loaded by `last_day`, backfill the range, and total by day."""
     warehouse, shop = Warehouse.temporary(spark), ExportedShop(spark, folder)
     rebuild_star(warehouse, shop.loaded_before(last_day + timedelta(days=1), ITEMS))
     fact = backfill_sales(warehouse, shop, first_day, last_day).read()

@@ -18,12 +18,14 @@ from starloom.schemas import (
     SOURCES,
     Source,
 )
-from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.tables import Marks, RowCountMismatch, Table
+from starloom.session import concurrently
+from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 
 
-def _publish(table: Table, rows: DataFrame, marks: Marks | None, expected: int | None = None) -> Table:
+def _publish(
+    table: Table, rows: DataFrame, marks: Marks | None, expected: int | None = None
+) -> Table:
     table.replace(rows, {**(marks or {}), "expected_rows": expected}, expected)
     return table
 
@@ -60,14 +62,22 @@ def publish_customers(warehouse: Warehouse, raw: RawTables, marks: Marks | None
     return _publish(warehouse.silver("clean_customers"), rows, marks)
 
 
-# In dependency order: payments are filtered by the published orders.
-SILVER_STEPS = {
-    ORDERS: publish_orders,
-    PAYMENTS: publish_payments,
-    PRODUCTS: publish_products,
-    ITEMS: publish_items,
-    CUSTOMERS: publish_customers,
-}
+# The tables of one wave are independent. Payments are filtered by the published orders.
+SILVER_WAVES = (
+    {
+        ORDERS: publish_orders,
+        PRODUCTS: publish_products,
+        ITEMS: publish_items,
+        CUSTOMERS: publish_customers,
+    },
+    {PAYMENTS: publish_payments},
+)
+
+
+def publish_silver(warehouse: Warehouse, raw: RawTables) -> None:
+    """Publish all five tables. One that fails its gate keeps its old rows and stops the run."""
+    for wave in SILVER_WAVES:
+        concurrently(warehouse.spark, lambda publish: publish(warehouse, raw), wave.values())
 
 
 def quarantine_orders(warehouse: Warehouse, raw: RawTables) -> Table:
@@ -77,21 +87,19 @@ def quarantine_orders(warehouse: Warehouse, raw: RawTables) -> Table:
     return table
 
 
-@scratch_scope()
 def publish_latest_rows(warehouse: Warehouse, raw: RawTables, source: Source) -> Table:
     """Publish `latest_<source>`, one typed row per key, and quarantine the rows without a key.
 
-    Nothing is published unless kept, superseded and quarantined rows add up to the raw table.
+    The table is published only if kept, superseded and quarantined rows add up to the raw table.
     """
     table = warehouse.silver(f"latest_{source.name}")
     keyless = warehouse.quarantine(f"keyless_{source.name}")
     keyless.replace(raw(source).where(~all_present(source.key)))
-    latest = materialize(silver.latest_typed(raw(source), source, "copies", INGESTED_AT))
-    placed = latest.select("copies").union(keyless.read().select(F.lit(1)))
-    expected, accounted = raw(source).count(), placed.agg(F.sum("copies")).first()[0] or 0
-    if accounted != expected:
-        raise RowCountMismatch(table.name, expected, accounted)
-    table.replace(latest)
+    table.replace(
+        silver.latest_typed(raw(source), source, "copies", INGESTED_AT),
+        expected_rows=raw(source).count() - keyless.read().count(),
+        stands_for="copies",
+    )
     return table
 
 
@@ -125,11 +133,13 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all five Silver tables and report each one's raw, expected and stored counts."""
     warehouse, raw = Warehouse.temporary(spark), ExportedShop(spark, folder).raw
+    publish_silver(warehouse, raw)
 
-    def report(source: Source, table: Table) -> DataFrame:
+    def report(source: Source) -> DataFrame:
+        table = warehouse.silver(source.clean_table)
         stored, expected = table.read(), table.mark("expected_rows")
         return stored.agg(F.count("*").alias("published_rows"), null_cells(stored)).select(
-            F.lit(f"clean_{source.name}").alias("table_name"),
+            F.lit(source.clean_table).alias("table_name"),
             raw(source).agg(F.count("*")).scalar().alias("raw_rows"),
             F.lit(expected).cast("bigint").alias("expected_rows"),
             "published_rows",
@@ -137,7 +147,7 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(expected is not None).alias("gated"),
         )
 
-    return union_all(report(source, step(warehouse, raw)) for source, step in SILVER_STEPS.items())
+    return union_all(map(report, SOURCES))
 
 
 def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,5 +161,5 @@ def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
 def silver_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the latest row per key of all five sources; returns the items and their copies."""
     warehouse, raw = Warehouse.temporary(spark), ExportedShop(spark, folder).raw
-    tables = {source: publish_latest_rows(warehouse, raw, source) for source in SOURCES}
-    return tables[ITEMS].read().drop(INGESTED_AT)
+    concurrently(spark, lambda source: publish_latest_rows(warehouse, raw, source), SOURCES)
+    return warehouse.silver(f"latest_{ITEMS.name}").read().drop(INGESTED_AT)

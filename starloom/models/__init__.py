@@ -1 +1 @@
-"""Predictions learned from the star. Each takes a folder of raw exports, or a refreshed warehouse."""
+"""Predictions learned from the star. Each takes a folder of raw exports, or a warehouse."""

@@ -15,6 +15,7 @@ from starloom.operators.keys import number_rows
 from starloom.operators.quantiles import impute_medians
 from starloom.plans.shop import open_shop
 from starloom.schemas import PRODUCT_MEASURES, PRODUCTS, SALE_DATE, UNKNOWN
+from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 
 _LEVEL_WEEKS = 8
@@ -23,7 +24,7 @@ _SHARE_HALF_LIFE_DAYS = 90
 
 
 def _shape() -> Column:
-    """Overall size, heaviness for that size, and two proportions; these vary nearly independently."""
+    """Overall size, heaviness for that size, and two proportions, which are nearly independent."""
     weight, length, height, width = (F.coalesce(F.log(m), F.lit(0.0)) for m in PRODUCT_MEASURES)
     size = (length + height + width) / 3
     return array_to_vector(F.array(size, weight - size, length - width, height - size))
@@ -35,7 +36,9 @@ def _predicted(products: DataFrame, examples: DataFrame) -> DataFrame:
         NaiveBayes(modelType="gaussian"),
     ]
     indexer, classifier = Pipeline(stages=stages).fit(examples).stages
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    namer = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
     return namer.transform(classifier.transform(products))
 
 
@@ -56,17 +59,18 @@ def missing_category_prediction(spark: SparkSession, folder: str, folds: int = 4
     products = impute_medians(dealt, PRODUCT_MEASURES).withColumns(
         {"features": _shape(), "fold": F.when(is_known, F.col("turn") % folds).otherwise(folds)}
     )
-    filled_folds = {row.fold for row in products.where(is_known).select("fold").distinct().collect()}
+    known = products.where(is_known)
+    filled_folds = {row.fold for row in known.select("fold").distinct().collect()}
 
     def predict(fold: int) -> DataFrame:
         held_out = products.where(F.col("fold") == fold)
         if filled_folds - {fold}:
-            held_out = _predicted(held_out, products.where(is_known & (F.col("fold") != fold)))
+            held_out = _predicted(held_out, known.where(F.col("fold") != fold))
         else:
             held_out = held_out.withColumn("predicted_category", F.lit(None).cast("string"))
         return held_out.select("product_id", "known_category", "predicted_category")
 
-    return union_all(map(predict, range(folds + 1)))
+    return union_all(concurrently(spark, predict, range(folds + 1)))
 
 
 def _shop_outlook(units_by_day: dict[int, int], days: int) -> list[float]:
@@ -74,7 +78,7 @@ def _shop_outlook(units_by_day: dict[int, int], days: int) -> list[float]:
 
     The level and the weekly rhythm are both medians, so a sale week moves neither.
     """
-    weeks = np.array([units_by_day.get(day, 0) for day in range(-7 * _RHYTHM_WEEKS, 0)]).reshape(-1, 7)
+    weeks = np.reshape([units_by_day.get(day, 0) for day in range(-7 * _RHYTHM_WEEKS, 0)], (-1, 7))
     weeks = weeks[weeks.any(axis=1).argmax() :]
     rhythm = np.median(weeks, axis=0) + 1e-9
     week = np.median(weeks[-_LEVEL_WEEKS:].sum(axis=1)) * rhythm / rhythm.sum()
@@ -92,7 +96,8 @@ def category_demand_forecast(
     day, units = F.col("day"), F.col("units")
     daily = materialize(
         open_shop(spark, folder)
-        .sales.groupBy("category", F.datediff(SALE_DATE, F.lit(first_day)).alias("day"))
+        .sales()
+        .groupBy("category", F.datediff(SALE_DATE, F.lit(first_day)).alias("day"))
         .agg(F.count("*").alias("units"))
     )
     last_year = daily.where(day.between(-7 * _RHYTHM_WEEKS, -1)).groupBy(day).agg(F.sum(units))

@@ -34,7 +34,7 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
 
 
 def loyalty_on(orders: DataFrame, day: date) -> DataFrame:
-    """Per person with orders before `day`: features of those, and `bought_again` within a quarter."""
+    """Per person with orders before `day`: their features, and `bought_again` within a quarter."""
     age = F.datediff(F.lit(day), "purchase_date")
     years_ago = F.when(age > 0, age / 365)
     features = (

@@ -17,7 +17,7 @@ _RANKS_PER_ROW = 10_000
 
 
 def companion_rules(sales: DataFrame, least_confidence: float) -> DataFrame:
-    """Rules "an order with `bought` also has `product_id`", seen at least twice, and their strength.
+    """Rules "an order with `bought` also has `product_id`", seen at least twice, with strengths.
 
     A product's confidences add up to at most its mean basket size, which bounds its rules.
     """
@@ -30,7 +30,8 @@ def companion_rules(sales: DataFrame, least_confidence: float) -> DataFrame:
         )
         for given, other in ("ab", "ba")
     )
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= least_confidence)
+    rules = pairs.select(F.inline(F.array(*directions)))
+    return rules.where(F.col("confidence") >= least_confidence)
 
 
 def recommend(sales: DataFrame, count: int, least_confidence: float = 0.02) -> DataFrame:
@@ -83,5 +84,5 @@ def product_recommendations(
     spark: SparkSession, folder: str, learned_before: date = date(2023, 7, 1), count: int = 10
 ) -> DataFrame:
     """Ten new products for everyone who bought before a date, learned from the sales before it."""
-    sales = open_shop(spark, folder).sales.where(F.col(SALE_DATE) < learned_before)
+    sales = open_shop(spark, folder).sales(PERSON).where(F.col(SALE_DATE) < learned_before)
     return recommend(materialize(sales.select(PERSON, "order_id", "product_id")), count)

@@ -1 +1 @@
-"""Reusable DataFrame operators. They take column names as arguments and know nothing of the shop."""
+"""Reusable DataFrame operators. They take column names as arguments and know no shop table."""

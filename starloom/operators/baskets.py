@@ -1,9 +1,9 @@
 """Exact co-occurrence measures that do not expand a large basket into all its pairs.
 
-An ordinary basket has at most `tile` items, so its pairs are a bounded multiple of its rows. A large
-one is not paired for an item until that is unavoidable: each item sets its largest baskets aside,
-and their contribution is worked out by membership lookups instead. What is left of a large basket
-is paired tile by tile, spread over many tasks.
+An ordinary basket has at most `tile` items, so its pairs are a bounded multiple of its rows. A
+large one is not paired for an item until that is unavoidable: each item sets its largest baskets
+aside, and their contribution is worked out by membership lookups instead. What is left of a large
+basket is paired tile by tile, spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,8 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, basket: str, item: str, tile: int = 64):
         self._tile = tile
-        self.members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
+        members = rows.select(basket, item).toDF("basket", "item")
+        self.members = materialize(members.dropna().distinct())
         self.sizes = materialize(self.members.groupBy("basket").agg(F.count("*").alias("size")))
         self.items = self.members.groupBy("item").agg(F.count("*").alias("baskets"))
 
@@ -95,13 +96,17 @@ class Baskets:
         lone_items, lone_score = total - linked.count(), 1 / total
         scores = linked.withColumn("score", F.lit(lone_score))
         stake = F.col("score") / F.col("links")
+        received = F.col("won") - F.col("baskets") * stake
         for _ in range(iterations):
             lone_score = (1 - damping + damping * lone_items * lone_score) / total
             pots = shared.join(scores, "item").groupBy("basket").agg(F.sum(stake).alias("pot"))
-            won = lookup(shared, pots, "basket", "inner").groupBy("item").agg(F.sum("pot").alias("won"))
-            received = F.col("won") - F.col("baskets") * stake
             scores = materialize(
-                scores.join(won, "item").withColumn("score", lone_score + damping * received).drop("won")
+                lookup(shared, pots, "basket", "inner")
+                .groupBy("item")
+                .agg(F.sum("pot").alias("won"))
+                .join(scores, "item")
+                .withColumn("score", lone_score + damping * received)
+                .drop("won")
             )
         return self.items.join(scores, "item", "left").select(
             "item", F.coalesce("score", F.lit(lone_score)).alias("score")
@@ -161,8 +166,9 @@ def _pairs_within(ordinary: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    directions = (F.struct(F.col(x).alias("item"), F.col(y).alias("other")) for x, y in ("ab", "ba"))
-    return pairs.distinct().select(F.inline(F.array(*directions)))
+    forth = F.struct(F.col("a").alias("item"), F.col("b").alias("other"))
+    back = F.struct(F.col("b").alias("item"), F.col("a").alias("other"))
+    return pairs.distinct().select(F.inline(F.array(forth, back)))
 
 
 def _largest(members: DataFrame, count: int) -> DataFrame:

@@ -120,7 +120,8 @@ def _opened(log: Column, forced: Column, attributes: Sequence[str]) -> Column:
             F.concat(state["closed"], ended).alias("closed"),
             F.array_append(staying, as_version(change)).alias("open"),
         )
-        return F.when((F.size(ending) > 0) | F.array_contains(forced, day), applied).otherwise(state)
+        opens = (F.size(ending) > 0) | F.array_contains(forced, day)
+        return F.when(opens, applied).otherwise(state)
 
     nothing = _empty_like(as_version(F.get(log, 0)))
     start = F.struct(nothing.alias("closed"), nothing.alias("open"))

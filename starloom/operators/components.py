@@ -35,7 +35,9 @@ def connected_components(
         roots = _follow(merged, "target", roots)
     roots = materialize(roots)
 
-    groups = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = roots.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return (
         nodes.toDF("node")
         .join(lookup(roots, groups, "target"), "node", "left")

@@ -4,10 +4,15 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row in a single partition, from which to select constants."""
+    return spark.range(0, 1, numPartitions=1).select()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -65,7 +65,8 @@ def rebuild_history(
         versions.add_next("valid_to", F.col("valid_from"))
         return versions.rows.withColumn("is_current", F.col("valid_to").isNull())
 
-    return scan_groups(observations, [key], [observed_at, *tiebreak, *attributes], collapse, hot)
+    order = [observed_at, *tiebreak, *attributes]
+    return scan_groups(observations.select(key, *order), [key], order, collapse, hot)
 
 
 def daily_history(
@@ -77,6 +78,7 @@ def daily_history(
     The calendar bounds the size of each window, however busy the member is.
     """
     by_day = Window.partitionBy(key).orderBy(day)
+    by_version = Window.partitionBy(key).orderBy("_version")
     state = F.struct(*tracked)
     starts = ~state.eqNullSafe(F.lag(state).over(by_day))
     return (
@@ -84,7 +86,7 @@ def daily_history(
         .withColumn("_version", F.sum("_starts").over(by_day))
         .groupBy(key, "_version", *tracked)
         .agg(F.min(day).alias("valid_from"), *(F.sum(name).alias(name) for name in summed))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("_version")))
+        .withColumn("valid_to", F.lead("valid_from").over(by_version))
         .withColumn("is_current", F.col("valid_to").isNull())
         .drop("_version")
     )
@@ -114,9 +116,10 @@ def history_faults(versions: DataFrame, key: str) -> DataFrame:
         | (F.max("_reach").over(others.orderBy(start)) > first_day)
         | (F.min(first_day).over(others.orderBy(start.desc())) < F.col("_reach"))
     )
+    overlapping = F.when(overlaps, F.col("_covering")).otherwise(0)
     faults = ["undated_versions", "empty_versions", "inverted_versions", "overlapping_versions"]
     return (
-        per_start.withColumn("overlapping_versions", F.when(overlaps, F.col("_covering")).otherwise(0))
+        per_start.withColumn("overlapping_versions", overlapping)
         .groupBy(key)
         .agg(*(F.sum(name).alias(name) for name in ["versions", "current_versions", *faults]))
         .where((F.col("current_versions") != 1) | (F.greatest(*faults) > 0))

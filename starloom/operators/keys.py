@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import Order, WholeGroups, scan_groups
+from starloom.operators.skew import HotKeys
 from starloom.sources.scratch import materialize
 
 # monotonically_increasing_id is the partition number, followed by a row counter of this many bits.
@@ -39,18 +40,17 @@ def carry_keys(
     identity: Sequence[str],
     tiebreak: Order,
     after: int,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give the `new` rows the keys of the `old` rows they continue, and fresh keys otherwise.
 
     Rows continue each other if they agree in `identity`, nulls alike; where several do, they are
     paired off in `tiebreak` order. Fresh keys are consecutive from `after + 1`. `old` has the
     columns of `new` and `key`. The result has those and `previous_key`, null for fresh rows.
+    `hot` may name the hot values of some of the `identity` columns, which saves looking for them.
     """
-    both = materialize(
-        old.select(*new.columns, F.col(key).alias("previous_key")).unionByName(
-            new, allowMissingColumns=True
-        )
-    )
+    keyed = old.select(*new.columns, F.col(key).alias("previous_key"))
+    both = keyed.unionByName(new, allowMissingColumns=True)
     is_old = F.col("previous_key").isNotNull()
 
     def count_off(groups: WholeGroups) -> DataFrame:
@@ -62,7 +62,7 @@ def carry_keys(
             F.max(F.when(~is_old, F.struct(*new.columns))).alias("_values"),
         )
 
-    paired = scan_groups(both, identity, [*tiebreak, "previous_key"], count_off)
+    paired = scan_groups(both, identity, [*tiebreak, "previous_key"], count_off, hot)
     present = materialize(
         paired.where(F.col("_values").isNotNull()).select("_values.*", "previous_key", "_turn")
     )

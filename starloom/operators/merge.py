@@ -50,9 +50,8 @@ def incomplete_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
 def close_versions(versions: DataFrame, closing_date: Column) -> DataFrame:
     """End each current version for which `closing_date` is not null."""
     ends = F.when(F.col("is_current"), closing_date)
-    return versions.withColumns(
-        {"valid_to": F.coalesce(ends, "valid_to"), "is_current": F.col("is_current") & ends.isNull()}
-    )
+    stays = F.col("is_current") & ends.isNull()
+    return versions.withColumns({"valid_to": F.coalesce(ends, "valid_to"), "is_current": stays})
 
 
 def _as_change(dimension: Dimension) -> Column:
@@ -131,3 +130,19 @@ def merge_batch(
         .withColumnRenamed("action", "reason")
     )
     return Revision(dimension, existing.select(*versions.columns), opened, refused)
+
+
+def change_feed(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of `after` that merges have altered or added since `before`, with that `change`.
+
+    It is 'closed', 'new_member' (the member had no current version) or else 'successor'.
+    """
+    key, member = dimension.surrogate_key, dimension.natural_key
+    was_current = F.col("_was_current")
+    touched = after.join(before.select(key, F.col("is_current").alias("_was_current")), key, "left")
+    touched = touched.where(was_current.isNull() | (was_current != F.col("is_current")))
+    members = before.where("is_current").select(member, F.lit(True).alias("_known")).distinct()
+    change = F.when(was_current, "closed").when(F.col("_known"), "successor")
+    return lookup(touched, members, member).select(
+        *after.columns, change.otherwise("new_member").alias("change")
+    )

@@ -79,17 +79,22 @@ class SlicedGroups(WholeGroups):
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
-        slices = shuffle_partitions(rows.sparkSession)
+        self._slices = shuffle_partitions(rows.sparkSession)
+        position = {
+            "_group": F.struct(F.lit(0), *keys),
+            "_slice": F.spark_partition_id(),
+            "_place": F.monotonically_increasing_id(),
+        }
         # Range bounds are sampled anew by every action, so the cut has to be written down.
         cut = materialize(
-            rows.repartitionByRange(slices, *keys, *order).withColumns(
-                {"_group": F.struct(F.lit(0), *keys), "_slice": F.spark_partition_id()}
-            )
+            rows.repartitionByRange(self._slices, *keys, *order)
+            .sortWithinPartitions(*keys, *order)
+            .withColumns(position)
         )
-        super().__init__(cut.repartitionById(slices, "_slice"), ["_group", "_slice"], order)
+        super().__init__(cut, ["_slice", "_group"], ["_place"])
         self._keys = keys
         self._across = Window.partitionBy("_group").orderBy("_slice")
-        self._add("_place", F.row_number().over(self._window))
+        self._is_dealt_out = False
 
     @property
     def rows(self) -> DataFrame:
@@ -97,8 +102,8 @@ class SlicedGroups(WholeGroups):
 
     def add_previous(self, name: str, value: Column) -> None:
         carried = self._carry(F.max_by(value, "_place"), F.lag("_own").over(self._across))
-        within = F.lag(value).over(self._window)
-        self._add(name, F.when(F.col("_place") == 1, carried).otherwise(within))
+        is_first = F.lag("_place").over(self._window).isNull()
+        self._add(name, F.when(is_first, carried).otherwise(F.lag(value).over(self._window)))
 
     def add_next(self, name: str, value: Column) -> None:
         carried = self._carry(F.min_by(value, "_place"), F.lead("_own").over(self._across))
@@ -119,6 +124,13 @@ class SlicedGroups(WholeGroups):
     def add_total(self, name: str, value: Column) -> None:
         self._add(name, self._carry(F.sum(value), F.sum("_own").over(_all(self._across))))
 
+    def _add(self, name: str, value: Column) -> None:
+        # Hashing would put several slices in one task. Waiting spares the first summary a shuffle.
+        if not self._is_dealt_out:
+            self._rows = self._rows.repartitionById(self._slices, "_slice")
+            self._is_dealt_out = True
+        super()._add(name, value)
+
     def _carry(self, own: Column, from_other_slices: Column) -> Column:
         """Summarise each slice as `_own`, and hand its rows a window result over those summaries.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import AMOUNT
+from starloom.operators.frames import one_row
 from starloom.operators.ordered import SlicedGroups, WholeGroups, scan_groups
 from starloom.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def approximate_percentiles(
         for name, count, values in _estimates(rows, amounts, percentiles, accuracy)
         for percentile, value in zip(percentiles, values)
     ]
-    return rows.sparkSession.range(1).select(F.inline(F.array(*found)))
+    return one_row(rows.sparkSession).select(F.inline(F.array(*found)))
 
 
 def impute_medians(rows: DataFrame, amounts: Sequence[str], accuracy: int = 10_000) -> DataFrame:

@@ -17,7 +17,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 class HotKeys:
     """Hashes of the values of `columns` that are too frequent for one task."""
 
-    columns: tuple[str, ...]
+    columns: tuple[str, ...] = ()
     hashes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
@@ -28,6 +28,9 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
 
+NO_HOT_KEYS = HotKeys()
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys would fill over half an average shuffle partition.
 
@@ -57,7 +60,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows whose keys may be skewed to a summary that was aggregated by the same keys.
+    """Join rows whose keys may be skewed to a summary that was grouped or joined by the same keys.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight out of a
     shuffle. A plain join would reuse the summary's partitioning and lose that, so the keys are
@@ -87,4 +90,5 @@ def _filter_by_key(
     rows: DataFrame, other: DataFrame, key: str, how: str, nulls_match: bool
 ) -> DataFrame:
     probe = (F.struct(key) if nulls_match else F.col(key)).alias("_probe")
-    return lookup(rows.select("*", probe), other.select(probe).distinct(), "_probe", how).drop("_probe")
+    keys = other.select(probe).distinct()
+    return lookup(rows.select("*", probe), keys, "_probe", how).drop("_probe")

@@ -1,4 +1,4 @@
-"""The customer dimension. Each order records an address, which is what makes history recoverable."""
+"""The customer dimension. Each order records an address, which makes history recoverable."""
 
 from functools import cached_property
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import all_present, greatest_per_key
-from starloom.operators.history import daily_history, rebuild_history
+from starloom.operators.history import daily_history, number_runs, rebuild_history
 from starloom.operators.keys import carry_keys, number_rows
+from starloom.operators.ordered import WholeGroups, scan_groups
 from starloom.operators.point_in_time import point_in_time_join
-from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.operators.skew import HotKeys, find_hot_keys, lookup
 from starloom.schemas import (
     ADDRESS,
+    CITY,
     CUSTOMER_DIMENSION,
     DIM_CUSTOMERS_COLUMNS,
     PERSON,
@@ -19,17 +21,18 @@ from starloom.schemas import (
 )
 from starloom.sources.scratch import materialize
 
+_PURCHASED_AT = "order_purchase_timestamp"
 _ATTRIBUTES = CUSTOMER_DIMENSION.attributes
 _VERSION_COLUMNS = DIM_CUSTOMERS_COLUMNS[1:]
 
 
 def orders_with_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every pair of a typed order row and a customer row made for it."""
-    return orders.join(customers, "customer_id").select(
+    return lookup(customers, orders, "customer_id", "inner").select(
         "order_id",
         "order_status",
-        "order_purchase_timestamp",
-        F.to_date("order_purchase_timestamp").alias(SALE_DATE),
+        _PURCHASED_AT,
+        F.to_date(_PURCHASED_AT).alias(SALE_DATE),
         F.to_date("order_delivered_customer_date").alias("order_delivered_date"),
         PERSON,
         *ADDRESS,
@@ -43,7 +46,8 @@ class Purchases:
         self.rows = materialize(orders_with_buyers(orders, customers))
 
     @cached_property
-    def _hot_people(self) -> HotKeys:
+    def hot_people(self) -> HotKeys:
+        """The people with too many purchases for one task."""
         return find_hot_keys(self.rows, [PERSON])
 
     def history(self) -> DataFrame:
@@ -51,12 +55,28 @@ class Purchases:
         return rebuild_history(
             self.rows,
             CUSTOMER_DIMENSION,
-            tracked=["customer_city"],
-            observed_at="order_purchase_timestamp",
+            tracked=[CITY],
+            observed_at=_PURCHASED_AT,
             tiebreak=["order_id"],
-            hot=self._hot_people,
+            hot=self.hot_people,
         )
 
+    def stays(self) -> DataFrame:
+        """Per person and run of `history`: its city, first and last purchase, and their number."""
+
+        def summarise(people: WholeGroups) -> DataFrame:
+            numbered = number_runs(people, [CITY]).withColumnRenamed("run", "stay_number")
+            return numbered.groupBy(PERSON, "stay_number").agg(
+                F.max(CITY).alias(CITY),
+                F.min(_PURCHASED_AT).alias("first_purchase"),
+                F.max(_PURCHASED_AT).alias("last_purchase"),
+                F.count("*").alias("purchases"),
+            )
+
+        order = [_PURCHASED_AT, "order_id", *_ATTRIBUTES]
+        observations = self.rows.select(PERSON, *order)
+        return scan_groups(observations, [PERSON], order, summarise, self.hot_people)
+
     def dimension(self) -> DataFrame:
         """The history keyed 1 to N by person and time, so equal input gives equal keys."""
         order = [PERSON, "run", "first_seen", *_ATTRIBUTES]
@@ -65,15 +85,15 @@ class Purchases:
     def at_versions(self, versions: DataFrame) -> DataFrame:
         """Each purchase with the version valid that day, in place of the address it recorded."""
         return point_in_time_join(
-            self.rows.drop(*ADDRESS), versions, PERSON, SALE_DATE, hot=self._hot_people
+            self.rows.drop(*ADDRESS), versions, PERSON, SALE_DATE, hot=self.hot_people
         )
 
 
-def keeping_keys(stored: DataFrame, versions: DataFrame, after: int) -> DataFrame:
+def keeping_keys(stored: DataFrame, versions: DataFrame, after: int, hot: HotKeys) -> DataFrame:
     """Key rebuilt `versions` so that facts pointing at `stored` ones stay right.
 
     A version is the same as before if its person, address and start are; its end may have moved.
-    The result also has `previous_key`, which is null for the versions keyed from `after + 1`.
+    The others are keyed from `after + 1`. `hot` names the people with very many versions.
     """
     keyed = carry_keys(
         stored,
@@ -82,11 +102,14 @@ def keeping_keys(stored: DataFrame, versions: DataFrame, after: int) -> DataFram
         identity=[PERSON, "valid_from", *_ATTRIBUTES],
         tiebreak=[F.asc_nulls_last("valid_to")],
         after=after,
+        hot=hot,
     )
-    return keyed.select(*DIM_CUSTOMERS_COLUMNS, "previous_key")
+    return keyed.select(*DIM_CUSTOMERS_COLUMNS)
 
 
-def dimension_with_changes(orders: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:
+def dimension_with_changes(
+    orders: DataFrame, customers: DataFrame, changes: DataFrame
+) -> DataFrame:
     """Full-address history from orders and reported changes together.
 
     One observation counts per person and day: a reported change if there is one, otherwise the last
@@ -98,7 +121,7 @@ def dimension_with_changes(orders: DataFrame, customers: DataFrame, changes: Dat
     winners = greatest_per_key(
         observations.where(all_present([PERSON, "day"])),
         [PERSON, "day"],
-        ["reported", "order_purchase_timestamp", "order_id", *_ATTRIBUTES],
+        ["reported", _PURCHASED_AT, "order_id", *_ATTRIBUTES],
     )
     versions = daily_history(winners, PERSON, "day", _ATTRIBUTES)
     keyed = number_rows(versions, "customer_key", [PERSON, "valid_from"])

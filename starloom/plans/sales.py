@@ -15,23 +15,23 @@ from starloom.plans.customers import Purchases
 from starloom.schemas import PERSON, SALE_LINE_COLUMNS
 
 
-def paid_purchases(purchases: Purchases, versions: DataFrame, payments: DataFrame) -> DataFrame:
-    """The order side of the fact. Payments are reduced to one row per order so they multiply none."""
+def of_paid_orders(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows whose order has a payment, with its instalments. Several payments multiply none."""
     instalments = payments.groupBy("order_id").agg(
         F.sum("payment_installments").alias("total_payment_installments")
     )
-    return lookup(purchases.at_versions(versions), instalments, "order_id", "inner")
+    return lookup(rows, instalments, "order_id", "inner")
 
 
-def sale_lines(paid: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Items joined to their product and their `paid_purchases`, with the columns of all three.
+def sale_lines(purchases: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items joined to their product and their purchase, with the columns of all three.
 
-    The order is joined last, which leaves the rows partitioned as their totals need them.
+    The purchase is joined last, which leaves the rows partitioned by order for payments and totals.
     """
+    priced = items.withColumnRenamed("price", "product_unit_price")
     return (
-        items.withColumnRenamed("price", "product_unit_price")
-        .join(products, "product_id")
-        .join(paid, "order_id")
+        lookup(priced, products, "product_id", "inner")
+        .join(purchases, "order_id")
         .withColumn("fact_id", F.concat("order_id", F.lit("-"), "order_item_id"))
     )
 
@@ -66,9 +66,9 @@ def sales_fact(
     payments: DataFrame,
 ) -> DataFrame:
     """The sixteen-column fact for the given purchases."""
-    lines = sale_lines(paid_purchases(purchases, dim_customers, payments), items, dim_products)
+    lines = sale_lines(purchases.at_versions(dim_customers), items, dim_products)
     order_ids = items.select("order_id").union(purchases.rows.select("order_id"))
-    return with_order_totals(lines, order_ids)
+    return with_order_totals(of_paid_orders(lines, payments), order_ids)
 
 
 def with_version_start(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from starloom.operators.dedupe import all_present
 from starloom.operators.frames import union_all
 from starloom.operators.skew import lookup
 from starloom.plans import silver
-from starloom.plans.customers import Purchases
+from starloom.plans.customers import Purchases, orders_with_buyers
 from starloom.plans.orders import order_fact
-from starloom.plans.sales import paid_purchases, product_categories, sale_lines
+from starloom.plans.sales import of_paid_orders, product_categories, sale_lines
 from starloom.schemas import (
+    ADDRESS,
     CUSTOMER_CHANGES_SCHEMA,
     CUSTOMERS,
     DELIVERED,
@@ -41,10 +42,6 @@ _SALE_COLUMNS = (
     SALE_DATE,
     "product_unit_price",
     "freight_value",
-    PERSON,
-    "valid_from",
-    "customer_city",
-    "customer_state",
 )
 
 
@@ -93,17 +90,30 @@ class Shop:
     def purchases(self) -> Purchases:
         return Purchases(self.clean_orders, self.clean_customers)
 
-    @property
+    @cached_property
     def customer_versions(self) -> DataFrame:
         """The customer dimension without its surrogate key, which would cost a sort to derive."""
         return self.purchases.history().select(*DIM_CUSTOMERS_COLUMNS[1:])
 
-    @property
-    def sales(self) -> DataFrame:
-        """One row per row of the sales fact: its additive measures, its buyer and its category."""
-        paid = paid_purchases(self.purchases, self.customer_versions, self.payments)
+    def versioned_purchases(self, *buyer: str) -> DataFrame:
+        """The purchases that a customer version covers, with that version's `buyer` columns.
+
+        A history rebuilt from the purchases covers each dated one of a known person exactly once,
+        so it has to be derived only if more than the person is asked for.
+        """
+        if set(buyer) - {PERSON}:
+            return self.purchases.at_versions(self.customer_versions)
+        pairs = orders_with_buyers(self.clean_orders, self.clean_customers)
+        return pairs.where(all_present([PERSON, SALE_DATE])).drop(*ADDRESS)
+
+    def sales(self, *buyer: str) -> DataFrame:
+        """One row per row of the sales fact: its order, product, category, date and amounts.
+
+        `buyer` names further columns, taken from the customer version valid at the purchase.
+        """
         products = lookup(self.catalogue, product_categories(self.catalogue), "product_id")
-        return sale_lines(paid, self.clean_items, products).select(*_SALE_COLUMNS)
+        lines = sale_lines(self.versioned_purchases(*buyer), self.clean_items, products)
+        return of_paid_orders(lines, self.payments).select(*_SALE_COLUMNS, *buyer)
 
     @property
     def fact_orders(self) -> DataFrame:
@@ -176,11 +186,15 @@ class PublishedShop(Shop):
     def customer_versions(self) -> DataFrame:
         return self._warehouse.gold("dim_customers").read().drop("customer_key")
 
-    @property
-    def sales(self) -> DataFrame:
-        fact, versions = self._warehouse.gold("fact_sales"), self._warehouse.gold("dim_customers")
-        keyed = fact.read().join(versions.read(), "customer_key")
-        return lookup(keyed, product_categories(self.catalogue), "product_id").select(*_SALE_COLUMNS)
+    def versioned_purchases(self, *buyer: str) -> DataFrame:
+        return self.purchases.at_versions(self.customer_versions)
+
+    def sales(self, *buyer: str) -> DataFrame:
+        fact = self._warehouse.gold("fact_sales").read()
+        if buyer:
+            fact = fact.join(self._warehouse.gold("dim_customers").read(), "customer_key")
+        categorised = lookup(fact, product_categories(self.catalogue), "product_id")
+        return categorised.select(*_SALE_COLUMNS, *buyer)
 
 
 def open_shop(spark: SparkSession, folder: str) -> ExportedShop | PublishedShop:
@@ -191,7 +205,12 @@ def open_shop(spark: SparkSession, folder: str) -> ExportedShop | PublishedShop:
     return ExportedShop(spark, folder)
 
 
+def latest_load() -> Column:
+    """An aggregate: the latest load time, as UTC text that sorts as the times do."""
+    return F.date_format(F.max(INGESTED_AT), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
 def last_load_time(raw_tables: Iterable[DataFrame]) -> str | None:
-    """The latest load time in any of the tables, as UTC text that sorts as the times do."""
+    """The `latest_load` in any of the tables."""
     times = union_all(rows.select(INGESTED_AT) for rows in raw_tables)
-    return times.agg(F.date_format(F.max(INGESTED_AT), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return times.agg(latest_load()).first()[0]

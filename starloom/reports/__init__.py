@@ -1 +1 @@
-"""Business questions over the star. Each takes a folder of raw exports, or a refreshed warehouse."""
+"""Business questions over the star. Each takes a folder of raw exports, or a warehouse."""

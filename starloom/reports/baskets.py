@@ -1,4 +1,4 @@
-"""What is bought together. A basket is the set of distinct products, or categories, of one order."""
+"""What is bought together. A basket is the set of distinct products or categories of an order."""
 
 from fractions import Fraction
 from math import ceil
@@ -16,7 +16,7 @@ from starloom.sources.scratch import materialize
 
 
 def _delivered_baskets(spark: SparkSession, folder: str) -> Baskets:
-    """The baskets of all delivered orders, whether or not they are paid or their products listed."""
+    """The baskets of all delivered orders, paid or not, with products listed or not."""
     shop = open_shop(spark, folder)
     items = having_key_in(shop.clean_items, shop.clean_orders, "order_id")
     return Baskets(items, "order_id", "product_id")
@@ -24,7 +24,7 @@ def _delivered_baskets(spark: SparkSession, folder: str) -> Baskets:
 
 def product_pair_affinity(spark: SparkSession, folder: str, least_orders: int = 3) -> DataFrame:
     """Pairs of products that share enough sales orders, with confidence both ways and lift."""
-    baskets = Baskets(open_shop(spark, folder).sales, "order_id", "product_id")
+    baskets = Baskets(open_shop(spark, folder).sales(), "order_id", "product_id")
     shared, in_a, in_b = F.col("shared"), F.col("baskets_a"), F.col("baskets_b")
     return baskets.frequent_pairs(least_orders).select(
         F.col("a").alias("product_a"),
@@ -48,8 +48,9 @@ def product_families(
     """
     baskets = _delivered_baskets(spark, folder)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
-    links = baskets.frequent_pairs(least_orders).where(F.col("shared") * 100 >= either * least_percent)
-    families = connected_components(baskets.items.select("item"), links.select("a", "b"))
+    is_strong = F.col("shared") * 100 >= either * least_percent
+    links = baskets.frequent_pairs(least_orders).where(is_strong).select("a", "b")
+    families = connected_components(baskets.items.select("item"), links)
     return families.toDF("product_id", "family_id", "family_size")
 
 
@@ -71,7 +72,8 @@ def frequent_category_sets(
     least_support: Fraction = Fraction(2, 1000),
 ) -> DataFrame:
     """Every set of categories that enough sales orders contain, found with parallel FP-growth."""
-    members = materialize(open_shop(spark, folder).sales.select("order_id", "category").distinct())
+    sales = open_shop(spark, folder).sales()
+    members = materialize(sales.select("order_id", "category").distinct())
     orders = max(members.select("order_id").distinct().count(), 1)
     needed = max(least_orders, ceil(orders * least_support))
 

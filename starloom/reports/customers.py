@@ -33,7 +33,7 @@ def buying_habits(shop: Shop) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every person's recency, frequency and spend, each scored 1 to 5 by its fifth of all people."""
+    """Every person's recency, frequency and spend, each scored 1 to 5 against all people."""
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
@@ -43,7 +43,7 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """For the first-time buyers of each month: how many bought, and for how much, in later months."""
+    """For each month's first-time buyers: how many bought in later months, and for how much."""
     active = (
         open_shop(spark, folder)
         .delivered_orders(PERSON, "purchase_date")
@@ -86,7 +86,7 @@ def publish_buyer_sketches(warehouse: Warehouse, shop: Shop, sketch_bits: int =
 
 
 def roll_up_buyers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct buyers by month and state, by each alone and overall, from the sketches."""
+    """Estimated distinct buyers by month and state, by each alone and overall, from sketches."""
     level = F.lit(["month_state", "month", "state", "all"])[F.grouping_id().cast("int")]
     buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (

@@ -21,11 +21,9 @@ def orders_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     Orders without one stay, and `outcome` says what they lack.
     """
     shop = open_shop(spark, folder)
-    orders = materialize(
-        lookup(shop.latest(ORDERS), shop.latest(CUSTOMERS), "customer_id").select(
-            "order_id", "order_status", PERSON, F.to_date("order_purchase_timestamp").alias(SALE_DATE)
-        )
-    )
+    with_buyers = lookup(shop.latest(ORDERS), shop.latest(CUSTOMERS), "customer_id")
+    day = F.to_date("order_purchase_timestamp").alias(SALE_DATE)
+    orders = materialize(with_buyers.select("order_id", "order_status", PERSON, day))
     versions = shop.customer_versions.select(
         PERSON, "valid_from", "valid_to", "customer_city", "customer_state"
     )
@@ -40,7 +38,7 @@ def orders_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_in_transit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and state: the orders bought but not yet delivered, those overdue, and their value."""
+    """Per day and state: orders bought but not yet delivered, those overdue, and their value."""
     orders = open_shop(spark, folder).delivered_orders("purchase_date", "delivered_date")
     bought, delivered = F.col("purchase_date"), F.col("delivered_date")
     past_promise = F.date_add("estimated_date", 1)
@@ -94,10 +92,11 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("payment_value").alias("paid"),
         F.sum("payment_installments").alias("instalments"),
     )
-    orders = shop.clean_orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("at"))
+    first_purchase = F.min("order_purchase_timestamp").alias("purchased_at")
+    orders = shop.clean_orders.groupBy("order_id").agg(first_purchase)
     return (
         paid.join(orders, "order_id")
-        .groupBy(purchase_month("at"), "methods")
+        .groupBy(purchase_month("purchased_at"), "methods")
         .agg(
             F.count("*").alias("order_count"),
             F.sum("payments").alias("payment_count"),

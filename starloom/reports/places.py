@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.text import spelling_key
 from starloom.functions.validity import covers_any_day, differs
 from starloom.operators.calendar import Stock, fill_forward, stock_levels
-from starloom.operators.dedupe import most_frequent
 from starloom.operators.skew import lookup
+from starloom.plans.addresses import likeliest_cities, standard_spellings
 from starloom.plans.shop import open_shop
-from starloom.schemas import CUSTOMERS, PERSON
+from starloom.schemas import CITY, PERSON, STATE, ZIP
 from starloom.sources.scratch import materialize
 
-_CITY, _STATE, _ZIP = "customer_city", "customer_state", "customer_zip_code_prefix"
 
-
-def _stays(versions: DataFrame) -> DataFrame:
+def _lasting(versions: DataFrame) -> DataFrame:
     """Known people's versions that last a day or more, so at most one per person and day."""
     return versions.where(F.col(PERSON).isNotNull() & covers_any_day())
 
@@ -23,33 +20,33 @@ def _stays(versions: DataFrame) -> DataFrame:
 def monthly_residents_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by the state they lived in at each month's end, and those new in that month."""
     versions = materialize(
-        open_shop(spark, folder).customer_versions.select(PERSON, _STATE, "valid_from", "valid_to")
+        open_shop(spark, folder).customer_versions.select(PERSON, STATE, "valid_from", "valid_to")
     )
     last_start = F.lit(versions.agg(F.max("valid_from")).first()[0]).cast("date")
     arrived, left = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
     first_month = F.min(arrived).over(Window.partitionBy(PERSON))
-    stays = _stays(versions).withColumn("first_month", first_month)
+    stays = _lasting(versions).withColumn("first_month", first_month)
     stocks = {
         "customers": Stock(arrived, left, F.lit(1)),
         "new_customers": Stock(arrived, F.least(left, F.add_months("first_month", 1)), F.lit(1)),
     }
-    levels = stock_levels(stays, [_STATE], stocks).where(F.col("since") <= last_start)
+    levels = stock_levels(stays, [STATE], stocks).where(F.col("since") <= last_start)
     return (
-        fill_forward(levels, [_STATE], "since", "month", "MONTH", until=last_start)
+        fill_forward(levels, [STATE], "since", "month", "MONTH", until=last_start)
         .where(F.col("customers") > 0)
-        .select(F.last_day("month").alias("month_end"), _STATE, *stocks)
+        .select(F.last_day("month").alias("month_end"), STATE, *stocks)
     )
 
 
 def customer_migration_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Moves to another city or state, by the two states, with the mean stay before the move."""
-    here = F.struct(_CITY, _STATE)
+    here = F.struct(CITY, STATE)
     there = F.lead(here).over(Window.partitionBy(PERSON).orderBy("valid_from"))
     return (
-        _stays(open_shop(spark, folder).customer_versions)
+        _lasting(open_shop(spark, folder).customer_versions)
         .withColumn("there", there)
-        .where(differs(here, F.col("there"), [_CITY, _STATE]))
-        .groupBy(F.col(_STATE).alias("from_state"), F.col("there")[_STATE].alias("to_state"))
+        .where(differs(here, F.col("there"), [CITY, STATE]))
+        .groupBy(F.col(STATE).alias("from_state"), F.col("there")[STATE].alias("to_state"))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct(PERSON).alias("movers"),
@@ -58,39 +55,25 @@ def customer_migration_flows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def city_name_conformance(spark: SparkSession, folder: str) -> DataFrame:
-    """Each spelling of a city in a state, mapped to its most used spelling there.
+def customer_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's unbroken stretches of ordering from one city, numbered in time.
 
-    Case, accents, Unicode form and spacing are ignored. Typing errors and namesakes stay apart.
+    This is the evidence behind the customer dimension: how many purchases support each stay, and
+    from when to when. Coming back to a city starts a new stay.
     """
-    spellings = materialize(
-        open_shop(spark, folder)
-        .raw(CUSTOMERS)
-        .groupBy(_STATE, _CITY)
-        .agg(F.count("*").alias("record_count"))
-        .dropna()
-        .withColumns({"match_key": spelling_key(F.col(_CITY)), "state": F.upper(_STATE)})
-    )
-    group = ["match_key", "state"]
-    usage = spellings.groupBy(*group, F.col(_CITY).alias("standard_city")).agg(
-        F.sum("record_count").alias("uses")
-    )
-    standards = most_frequent(usage, group, "standard_city", "uses")
-    return lookup(spellings, standards, group).select(
-        _STATE, _CITY, "match_key", "standard_city", "record_count"
-    )
+    return open_shop(spark, folder).purchases.stays().where(F.col(PERSON).isNotNull())
+
+
+def city_name_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spelling of a city in a state, mapped to the most used spelling of that city there."""
+    return standard_spellings(open_shop(spark, folder).clean_customers)
 
 
 def missing_city_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """For each customer record without a city, the most frequent city of its zip prefix."""
     records = open_shop(spark, folder).clean_customers
-    votes = records.groupBy(_ZIP, F.col(_CITY).alias("imputed_city")).count().dropna()
-    likeliest = most_frequent(votes, [_ZIP], "imputed_city", "count")
-    return lookup(records.where(F.col(_CITY).isNull()), likeliest, _ZIP).select(
-        "customer_id",
-        PERSON,
-        _ZIP,
-        "imputed_city",
-        F.coalesce("count", F.lit(0)).alias("supporting_rows"),
-        (F.col("count") / F.col("total")).alias("confidence"),
+    return (
+        lookup(records.where(F.col(CITY).isNull()), likeliest_cities(records), ZIP)
+        .select("customer_id", PERSON, ZIP, "imputed_city", "supporting_rows", "confidence")
+        .fillna({"supporting_rows": 0})
     )

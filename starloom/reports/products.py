@@ -22,7 +22,8 @@ def top_products_by_category(spark: SparkSession, folder: str, count: int = 10)
     group = ["purchase_month", "category"]
     earned = materialize(
         open_shop(spark, folder)
-        .sales.groupBy(purchase_month(), "category", "product_id")
+        .sales()
+        .groupBy(purchase_month(), "category", "product_id")
         .agg(*units_and_revenue())
     )
     totals = earned.groupBy(*group).agg(F.sum("revenue").alias("total"))
@@ -46,7 +47,7 @@ def product_abc_classes(
         shop.catalogue.select("product_id")
         .dropna()
         .distinct()
-        .join(shop.sales.groupBy("product_id").agg(*units_and_revenue()), "product_id", "left")
+        .join(shop.sales().groupBy("product_id").agg(*units_and_revenue()), "product_id", "left")
         .withColumns({"units": F.coalesce("units", F.lit(0)), "revenue": or_zero("revenue")})
     )
     revenue, total = F.col("revenue"), F.col("total")
@@ -86,7 +87,7 @@ def freight_by_weight_band(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("bulky"),
     )
     return (
-        lookup(shop.sales.where(freight.isNotNull()), weights, "product_id")
+        lookup(shop.sales("customer_state").where(freight.isNotNull()), weights, "product_id")
         .groupBy(band.alias("weight_band"), "customer_state")
         .agg(
             F.count("*").alias("units"),
@@ -100,13 +101,14 @@ def freight_by_weight_band(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's Type 2 price history. A day's price is its most frequent, then its highest."""
     shop = open_shop(spark, folder)
+    usual_price = F.max(F.struct("count", "price"))["price"]
     daily = (
         shop.clean_items.join(shop.clean_orders, "order_id")
         .groupBy("product_id", F.to_date("order_purchase_timestamp").alias("day"), "price")
         .count()
         .dropna()
         .groupBy("product_id", "day")
-        .agg(F.max(F.struct("count", "price"))["price"].alias("price"), F.sum("count").alias("units"))
+        .agg(usual_price.alias("price"), F.sum("count").alias("units"))
     )
     versions = daily_history(daily, "product_id", "day", tracked=["price"], summed=["units"])
     return versions.select("product_id", *VALIDITY, "price", "units")

@@ -22,14 +22,15 @@ def purchase_month(day: str = SALE_DATE) -> Column:
 
 
 def revenue_by_city_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue by the city each buyer lived in when ordering, beside the same by their current city.
+    """Revenue by the city each buyer lived in when ordering, and by the city they live in now.
 
     The gap between the two is what a customer dimension without history would get wrong.
     """
     shop = open_shop(spark, folder)
     homes = shop.customer_versions.where(F.col("is_current") & F.col("valid_from").isNotNull())
     credits = (
-        shop.sales.groupBy(PERSON, F.struct(*_PLACE).alias("then"))
+        shop.sales(PERSON, *_PLACE)
+        .groupBy(PERSON, F.struct(*_PLACE).alias("then"))
         .agg(*units_and_revenue())
         .join(homes.select(PERSON, F.struct(*_PLACE).alias("now")), PERSON)
         .select("units", "revenue", F.posexplode(F.array("then", "now")).alias("way", "place"))
@@ -48,7 +49,7 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     `grouping_level` adds 4 where month is totalled, 2 for state and 1 for category, which tells a
     subtotal from a state that is really null.
     """
-    sales = open_shop(spark, folder).sales.select("*", purchase_month())
+    sales = open_shop(spark, folder).sales(PERSON, "customer_state").select("*", purchase_month())
     cube = cube_with_distinct_counts(
         sales,
         ["purchase_month", "customer_state", "category"],
@@ -66,7 +67,8 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's daily revenue, with its trailing week, month to date and 52 weeks earlier."""
-    daily = open_shop(spark, folder).sales.groupBy("category", SALE_DATE).agg(*units_and_revenue())
+    sales = open_shop(spark, folder).sales()
+    daily = sales.groupBy("category", SALE_DATE).agg(*units_and_revenue())
     days = Window.partitionBy("category").orderBy(F.unix_date(SALE_DATE))
     month = Window.partitionBy("category", F.trunc(SALE_DATE, "month")).orderBy(SALE_DATE)
     revenue, year_before = F.col("revenue"), F.col("revenue_year_before")

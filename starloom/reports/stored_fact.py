@@ -5,23 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.sales import days_between, rebuild_star
+from starloom.jobs.sales import days_between, warehouse_with_star
 from starloom.operators.skew import having_key_in, lookup
 from starloom.plans.sales import product_categories
-from starloom.plans.shop import Shop, open_shop
+from starloom.plans.shop import open_shop
 from starloom.schemas import PERSON, SALE_DATE
 from starloom.sources.warehouse import Warehouse
 
 
-def _warehouse_with_star(spark: SparkSession, folder: str, shop: Shop) -> Warehouse:
-    """`folder` itself if it has a published fact, or else a temporary warehouse with one."""
-    warehouse = Warehouse(spark, folder)
-    if not warehouse.gold("fact_sales").exists():
-        warehouse = Warehouse.temporary(spark)
-        rebuild_star(warehouse, shop)
-    return warehouse
-
-
 def fact_date_range_sales(
     spark: SparkSession,
     folder: str,
@@ -30,7 +21,7 @@ def fact_date_range_sales(
 ) -> DataFrame:
     """Daily sales by category over a range of dates, read from only those dates' partitions."""
     shop = open_shop(spark, folder)
-    fact = _warehouse_with_star(spark, folder, shop).gold("fact_sales")
+    fact = warehouse_with_star(spark, folder).gold("fact_sales")
     sales = fact.read_days(days_between(first_day, last_day))
     return (
         lookup(sales, product_categories(shop.catalogue), "product_id")
@@ -65,4 +56,4 @@ def purchase_history(warehouse: Warehouse, people: DataFrame) -> DataFrame:
 def fact_customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The `purchase_history` of everyone who has a staged address change."""
     shop = open_shop(spark, folder)
-    return purchase_history(_warehouse_with_star(spark, folder, shop), shop.customer_changes)
+    return purchase_history(warehouse_with_star(spark, folder), shop.customer_changes)

@@ -1,4 +1,4 @@
-"""The shop's data model: what the five sources send, and the shape of the star built from them."""
+"""The shop's data model: what the five sources send, and the shape of the star built on them."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -36,6 +36,14 @@ class Source:
     def raw_table(self) -> str:
         return f"raw_{self.name}"
 
+    @property
+    def surplus_table(self) -> str:
+        return f"surplus_{self.name}"
+
+    @property
+    def clean_table(self) -> str:
+        return f"clean_{self.name}"
+
     @property
     def columns(self) -> list[str]:
         return list(self.fields)
@@ -116,11 +124,9 @@ UNKNOWN = "unknown"
 
 # A customer_id is made for one order; this is the column that follows a person across orders.
 PERSON = "customer_unique_id"
-ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
+ZIP, CITY, STATE = ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 CUSTOMER_DIMENSION = Dimension(
-    surrogate_key="customer_key",
-    natural_key=PERSON,
-    attributes=("customer_city", "customer_state", "customer_zip_code_prefix"),
+    surrogate_key="customer_key", natural_key=PERSON, attributes=(CITY, STATE, ZIP)
 )
 DIM_CUSTOMERS_COLUMNS = ("customer_key", PERSON, *ADDRESS, *VALIDITY)
 CUSTOMER_CHANGES_SCHEMA = StructType(

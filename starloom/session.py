@@ -1,10 +1,17 @@
 """Session settings that the library's results and plans depend on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Input = TypeVar("Input")
+Output = TypeVar("Output")
+
 REQUIRED_SETTINGS = {
     # Source times carry no zone and mean UTC; every date is cut from them in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -16,18 +23,30 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These can only be chosen when a session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh has more stages than the default cache keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that somebody else may have started."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # Left alone, Spark starts a task for each date folder just to list it.
+    listers = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listers)
     return spark
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Master and sizing come from `settings` or from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return configure(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -35,6 +54,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def concurrently(
+    spark: SparkSession, job: Callable[[Input], Output], inputs: Iterable[Input]
+) -> list[Output]:
+    """Run a job on a few independent inputs at once, so that no executor waits for a last task.
+
+    Every job is left to finish. Then the first failure, in the order of `inputs`, is raised.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, in_callers_job_group(job), one) for one in inputs
+        ]
+    return [future.result() for future in started]
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then restore the earlier ones."""

@@ -1,8 +1,9 @@
 """Read headed CSV files as text, in parallel even within one large file.
 
-Spark's CSV reader has to give a whole file to one task once fields may hold line breaks, applies one
-header to all files, and does not tell a short record from one with empty fields. So the files are
-read as lines, which split anywhere. Only the lines of records that span several are shuffled.
+Spark's CSV reader has to give a whole file to one task once fields may hold line breaks, applies
+one header to all files, and does not tell a short record from one with empty fields. So the files
+are read as lines, which split anywhere, and the lines of a record that spans several are grouped
+again. Files without such records are not shuffled.
 
 A very large file may arrive in volumes that continue each other: `orders_1.csv`,
 `orders_1.csv.00001`, and so on. Together they count as the file `orders_1.csv`.
@@ -45,7 +46,6 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _END_OF_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_FIELD})*+\z'
-_VOLUME_SUFFIX = r"(?<=\.csv)\.(\d+)\z"
 
 
 class UnclosedQuote(ValueError):
@@ -96,23 +96,23 @@ def scan_csv(spark: SparkSession, folder: str, wanted: Column | None = None) ->
     """
     lines = materialize(_lines(spark, folder, F.lit(True) if wanted is None else wanted))
     blocks = materialize(_blocks(lines))
-    texts = _whole_records(lines, blocks).select(
-        "file_name", "line_id", _fields(F.regexp_replace("text", r"\r\z", "")).alias("fields")
-    )
-    first_lines = blocks.groupBy("file_name").agg(
-        F.min_by("first_filled", F.col("first_filled") + F.col("to_line_no")).alias("line_id")
+    records = lines.join(blocks, ["file_name", "block"]).withColumn(
+        "line_no", F.col("line_id") + F.col("to_line_no")
     )
+    if blocks.where("has_spans").isEmpty():
+        records = _split(records)
+    else:
+        records = materialize(_split(_joined_across_lines(records)))
+
+    first_records = records.where("is_header").select("file_name", "fields")
     headers = materialize(
-        texts.join(first_lines, ["file_name", "line_id"], "left_semi")
-        .join(first_lines.select("file_name"), "file_name", "right")
-        .select(
-            "file_name",
-            F.col("line_id").alias("header_id"),
-            F.coalesce("fields", F.array()).alias("header"),
-        )
+        blocks.select("file_name")
+        .unionByName(first_records, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.coalesce(F.max("fields"), F.array()).alias("header"))
     )
-    records = texts.join(headers, "file_name").where(F.col("line_id") != F.col("header_id"))
-    return CsvFiles(headers.drop("header_id"), records.select("file_name", "header", "fields"))
+    body = records.where(~F.col("is_header")).join(headers, "file_name")
+    return CsvFiles(headers, body.select("file_name", "header", "fields"))
 
 
 def _lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
@@ -121,12 +121,15 @@ def _lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     `opens` says that the line, read from the start of a record, ends inside quotes. `closes` says
     that, read from inside quotes, it ends the record. Which reading applies is not yet known.
     """
-    name, text = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), F.col("value")
-    volume = F.coalesce(F.regexp_extract(name, _VOLUME_SUFFIX, 1).try_cast("int"), F.lit(0))
+    text = F.col("value")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    is_volume = ~F.col("_metadata.file_name").endswith(".csv")
+    volume = F.when(is_volume, F.substring_index(name, ".", -1).try_cast("int")).otherwise(0)
+    file_name = F.when(is_volume, F.regexp_replace(name, r"\.\d+\z", "")).otherwise(name)
     return (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,csv.[0-9]*}")
+        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,csv.[0-9]*[0-9]}")
         .select(
-            F.regexp_replace(name, _VOLUME_SUFFIX, "").alias("file_name"),
+            file_name.alias("file_name"),
             F.struct(volume.alias("volume"), "_metadata.file_block_start").alias("block"),
             text.alias("text"),
             (text.contains('"') & ~text.rlike(_WHOLE_RECORD)).alias("opens"),
@@ -139,42 +142,58 @@ def _lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block, its first non-empty line, and what to add to a line id to get a line number."""
-    earlier = Window.partitionBy("file_name").orderBy("block")
+    """Per block, what to add to a line id to get a line number, and what is known of its file."""
+    whole_file = Window.partitionBy("file_name")
+    first_filled_line = F.min(F.col("first_filled") + F.col("to_line_no")).over(whole_file)
     return (
         lines.groupBy("file_name", "block")
         .agg(
             F.count("*").alias("lines"),
             F.max("line_id").alias("last"),
             F.min(F.when(~F.col("is_empty"), F.col("line_id"))).alias("first_filled"),
+            F.bool_or("opens").alias("any_opens"),
+        )
+        .withColumn("to_line_no", F.sum("lines").over(whole_file.orderBy("block")) - F.col("last"))
+        .select(
+            "file_name",
+            "block",
+            "to_line_no",
+            first_filled_line.alias("header_line_no"),
+            F.bool_or("any_opens").over(whole_file).alias("has_spans"),
         )
-        .withColumn("to_line_no", F.sum("lines").over(earlier) - F.col("last"))
     )
 
 
-def _whole_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One `text` per non-empty record, under the id of its first line."""
-    singles = lines.where(~F.col("is_empty")).select("file_name", "line_id", "text")
-    if lines.where("opens").isEmpty():
-        return singles
-    numbered = lines.join(blocks, ["file_name", "block"]).withColumn(
-        "line_no", F.col("line_id") + F.col("to_line_no")
+def _joined_across_lines(lines: DataFrame) -> DataFrame:
+    """The lines, with those of each record that spans several joined under the first one."""
+    columns = ["file_name", "header_line_no", "line_no", "text", "is_empty"]
+    in_doubt = lines.where("has_spans")
+    spanned = _spans(in_doubt).withColumn("line_no", F.explode(F.sequence("start", "end")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = (
+        in_doubt.join(spanned, ["file_name", "line_no"])
+        .groupBy("file_name", "header_line_no", "start")
+        .agg(F.array_join(in_order["text"], "\n"), F.lit(False))
     )
-    spanned = _spans(numbered).withColumn("line_no", F.explode(F.sequence("start", "end")))
-    pieces = materialize(
-        numbered.join(spanned, ["file_name", "line_no"]).select(
-            "file_name", "start", "line_no", "line_id", "text"
+    singles = in_doubt.join(spanned, ["file_name", "line_no"], "left_anti")
+    return lines.where(~F.col("has_spans")).unionByName(singles).select(columns).union(joined)
+
+
+def _split(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        records.where(~F.col("is_empty"))
+        .withColumn("text", without_return)
+        .select(
+            "file_name",
+            (F.col("line_no") == F.col("header_line_no")).alias("is_header"),
+            _fields(text).alias("fields"),
         )
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = pieces.groupBy("file_name", "start").agg(
-        F.min_by("line_id", "line_no").alias("line_id"),
-        F.array_join(in_order["text"], "\n").alias("text"),
-    )
-    return singles.join(pieces, "line_id", "left_anti").unionByName(joined.drop("start"))
 
 
-def _spans(numbered: DataFrame) -> DataFrame:
+def _spans(lines: DataFrame) -> DataFrame:
     """The `start` and `end` line numbers of every record that spans lines.
 
     After a line that only opens, or only closes, the state is the same whatever came before. A line
@@ -195,7 +214,7 @@ def _spans(numbered: DataFrame) -> DataFrame:
             F.max(F.when(ends_record, F.col("line_no"))).alias("end"),
         )
 
-    turning = numbered.where(F.col("opens") | F.col("closes"))
+    turning = lines.where(F.col("opens") | F.col("closes"))
     turning = turning.select("file_name", "line_no", "opens", "closes")
     spans = materialize(scan_groups(turning, ["file_name"], ["line_no"], follow_quotes))
     unclosed = spans.where(F.col("end").isNull()).first()
@@ -207,7 +226,9 @@ def _spans(numbered: DataFrame) -> DataFrame:
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), undoubled).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(record, ","))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)

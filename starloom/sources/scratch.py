@@ -57,7 +57,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, cutting their lineage, and read them back, by default in their session."""
+    """Compute `rows` once, cutting lineage, and read them back in `reader` or their session."""
     spark = reader or rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)

@@ -14,7 +14,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import overriding, shuffle_partitions
+from starloom.session import shuffle_partitions
 from starloom.sources.filesystem import FileSystem
 
 Marks = Mapping[str, Any]
@@ -115,14 +115,28 @@ class Table:
             self._publish(Manifest(1, schema.jsonValue()))
 
     def replace(
-        self, rows: DataFrame, marks: Marks | None = None, expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        expected_rows: int | None = None,
+        stands_for: str | None = None,
     ) -> None:
         """Make `rows` the whole table, forgetting earlier marks.
 
         With `expected_rows` the written files are counted before they are published; on any other
-        count `RowCountMismatch` is raised and readers keep the earlier table.
+        count `RowCountMismatch` is raised and readers keep the earlier table. A row counts once,
+        or as often as its column `stands_for` says.
         """
-        self._write(rows, self.manifest(), [], marks or {}, expected_rows=expected_rows)
+
+        def check_count(written: list[str]) -> None:
+            if expected_rows is None:
+                return
+            staged = self._scan(rows.schema.jsonValue(), written)
+            staged_rows = staged.agg(F.sum(stands_for or F.lit(1))).first()[0] or 0
+            if staged_rows != expected_rows:
+                raise RowCountMismatch(self.name, expected_rows, staged_rows)
+
+        self._write(rows, self.manifest(), [], marks or {}, check_count)
 
     def update(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows`, a revision of the stored ones, the whole table. Earlier marks stay."""
@@ -143,14 +157,19 @@ class Table:
     def replace_days(
         self, rows: DataFrame, days: Collection[date], marks: Marks | None = None
     ) -> None:
-        """Make `rows` the whole content of some date partitions and leave the others' files alone.
+        """Make `rows` the whole content of some date partitions; the others keep their files.
 
         A listed day without rows becomes empty. A row of an unlisted day is an error.
         """
+
+        def check_days(written: list[str]) -> None:
+            if written != self.layout.folders_of(days, written):
+                raise ValueError(f"{self.name}: some rows lie outside the days being replaced")
+
         base = self.manifest()
         kept = sorted(set(base.folders) - set(self.layout.folders_of(days, base.folders)))
         rows = self._conform(rows, base, add_columns=False)
-        self._write(rows, base, kept, {**base.marks, **(marks or {})}, days=days)
+        self._write(rows, base, kept, {**base.marks, **(marks or {})}, check_days)
 
     def superseded_paths(self) -> list[str]:
         """Writes that the newest version no longer reads, for the operator's retention policy."""
@@ -179,12 +198,7 @@ class Table:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         paths = [f"{self.data_path}/{folder}" for folder in folders]
-        # Left alone, Spark starts a task for each folder just to list it.
-        listers = str(shuffle_partitions(self.spark))
-        with overriding(
-            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
-        ):
-            rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
         return rows.select(*map(quoted, schema.names))
 
     def _write(
@@ -193,25 +207,18 @@ class Table:
         base: Manifest,
         kept: list[str],
         marks: Marks,
-        *,
-        expected_rows: int | None = None,
-        days: Collection[date] | None = None,
+        check: Callable[[list[str]], None] = lambda written: None,
     ) -> None:
-        """Stage `rows`, check them, and publish them along with the `kept` folders of `base`."""
+        """Stage `rows`, `check` their folders, and publish those with the `kept` ones of `base`."""
         write = f"write_id={uuid4()}"
         staging = self._files.new_folder(f"{self.data_path}/{write}")
-        schema = rows.schema.jsonValue()
         try:
             written = self._stage(rows, write)
-            if days is not None and written != self.layout.folders_of(days, written):
-                raise ValueError(f"{self.name}: some rows lie outside the days being replaced")
-            if expected_rows is not None:
-                staged_rows = self._scan(schema, written).count()
-                if staged_rows != expected_rows:
-                    raise RowCountMismatch(self.name, expected_rows, staged_rows)
+            check(written)
         except Exception:
             staging.remove()
             raise
+        schema = rows.schema.jsonValue()
         self._publish(Manifest(base.version + 1, schema, kept + written, dict(marks)))
 
     def _stage(self, rows: DataFrame, write: str) -> list[str]:

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.jobs.bronze import (
-    bronze_rows,
-    header_columns,
-    source_of_file,
-    stored_names,
-    surplus_rows,
-)
+from starloom.jobs.bronze import bronze_rows, header_columns, is_file_of, stored_names, surplus_rows
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import INGESTED_AT, ITEMS, SOURCE_FILE, Source
 from starloom.sources.csv_files import scan_csv
@@ -26,6 +20,7 @@ def start_bronze_feed(
     warehouse: Warehouse,
     csv_folder: str,
     source: Source,
+    file_prefix: str = "",
     files_per_batch: int = 1_000,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -34,13 +29,14 @@ def start_bronze_feed(
     Files must appear whole, and the first volume of a split file after its others. The stream only
     announces names, at most `files_per_batch` at a time; the contents are read in parallel.
     """
-    table, quarantine = warehouse.bronze(source.raw_table), warehouse.quarantine(f"surplus_{source.name}")
+    table = warehouse.bronze(source.raw_table)
+    quarantine = warehouse.quarantine(source.surplus_table)
     table.ensure(source.raw_schema)
 
     def commit(batch: Batch) -> None:
         arrived = [row.file_name for row in batch.rows.collect()]
         files = scan_csv(warehouse.spark, csv_folder, F.col("file_name").isin(arrived))
-        names = stored_names(source, header_columns(files).get(source.name, []))
+        names = stored_names(source, header_columns(files, F.lit(source.name)).get(source.name, []))
         loaded_at = datetime.now(UTC)
         batch.append_to(quarantine, surplus_rows(files.records, loaded_at))
         batch.append_to(table, bronze_rows(files.records, names, loaded_at), add_columns=True)
@@ -53,7 +49,7 @@ def start_bronze_feed(
         .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(csv_folder)
         .select(F.substring_index("path", "/", -1).alias("file_name"))
-        .where(source_of_file() == source.name)
+        .where(is_file_of(source, file_prefix))
     )
     return start_stream(warehouse, source.raw_table, names, commit, interval)
 
@@ -61,11 +57,11 @@ def start_bronze_feed(
 def stream_bronze_files(spark: SparkSession, folder: str, source: Source = ITEMS) -> DataFrame:
     """The Bronze table after the source's archived files landed in two waves, around a restart."""
     warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark, "inbox")
-    lines = ExportedShop(spark, folder).landing_lines.where(source_of_file() == source.name)
-    waiting = unpack_files(lines)
+    waiting = unpack_files(ExportedShop(spark, folder).landing_lines.where(is_file_of(source)))
     names = warehouse.files.names(waiting)[::-1]
     for wave in (names[: len(names) // 2], names[len(names) // 2 :]):
         for name in wave:
             warehouse.files.move(f"{waiting}/{name}", f"{inbox}/{name}")
         start_bronze_feed(warehouse, inbox, source).awaitTermination()
-    return warehouse.bronze(source.raw_table).read().select(*source.columns, SOURCE_FILE, INGESTED_AT)
+    stored = warehouse.bronze(source.raw_table).read()
+    return stored.select(*source.columns, SOURCE_FILE, INGESTED_AT)

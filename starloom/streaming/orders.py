@@ -52,7 +52,10 @@ def _weekly_windows(daily: DataFrame) -> DataFrame:
 
 
 def start_order_volume(
-    warehouse: Warehouse, raw_orders: DataFrame, late_after_days: int = 30, interval: str | None = None
+    warehouse: Warehouse,
+    raw_orders: DataFrame,
+    late_after_days: int = 30,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep `order_volume` current: delivered orders per sliding week of purchase time.
 
@@ -89,7 +92,7 @@ def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Timely and late delivered orders per sliding week, as stored after streaming all raw orders."""
+    """Timely and late delivered orders per sliding week, after streaming all raw orders."""
     warehouse, orders = Warehouse.temporary(spark), _replayed_orders(spark, folder)
     play([orders], lambda: start_order_volume(warehouse, orders.stream))
     return warehouse.gold("order_volume").read()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.skew import HotKeys, find_hot_keys
-from starloom.plans import silver
+from starloom.functions.parsing import safe_decimal, safe_integer
+from starloom.operators.frames import one_row
+from starloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from starloom.plans.shop import ExportedShop, last_load_time
 from starloom.schemas import INGESTED_AT, ORDERS, PAYMENTS, SOURCE_FILE
 from starloom.session import shuffle_partitions
@@ -23,26 +24,29 @@ def heartbeat(like: DataFrame, after: str | None) -> DataFrame:
     A payment is given up on only when both streams have moved past it. A stream that has gone quiet
     sends this to move on. It is told from real rows by having no source file.
     """
-    clock = F.lit(after).cast("timestamp") + F.make_dt_interval(F.lit(MATCH_DAYS + DISORDER_DAYS + 1))
-    beat = like.sparkSession.range(1 if after else 0).select(
-        F.lit("heartbeat").alias("order_id"), clock.alias(INGESTED_AT)
-    )
-    return like.limit(0).unionByName(beat, allowMissingColumns=True)
+    beyond_reach = F.make_dt_interval(F.lit(MATCH_DAYS + DISORDER_DAYS + 1))
+    clock = (F.lit(after).cast("timestamp") + beyond_reach).alias(INGESTED_AT)
+    beat = one_row(like.sparkSession).select(F.lit("heartbeat").alias("order_id"), clock)
+    return like.limit(0).unionByName(beat.dropna(), allowMissingColumns=True)
 
 
 def _salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, salts: int) -> DataFrame:
-    """Deal the rows of `spread` keys over `own_salt`; repeat those of `copied` for each `other_salt`."""
-    own = F.when(spread.contains_row(), F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(0)
+    """Deal rows of `spread` keys over `own_salt`; repeat those of `copied` per `other_salt`."""
+    own = F.when(spread.contains_row(), F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     last = F.when(copied.contains_row(), salts - 1).otherwise(0).cast("bigint")
-    return rows.select("*", own.alias("own_salt"), F.explode(F.sequence(F.lit(0), last)).alias("other_salt"))
+    return (
+        rows.withWatermark(INGESTED_AT, f"{DISORDER_DAYS} days")
+        .withColumn("own_salt", own.otherwise(0))
+        .withColumn("other_salt", F.explode(F.sequence(F.lit(0), last)))
+    )
 
 
 def start_payment_matching(
     warehouse: Warehouse,
     raw_payments: DataFrame,
     raw_orders: DataFrame,
-    hot_in_payments: HotKeys = HotKeys(("order_id",)),
-    hot_in_orders: HotKeys = HotKeys(("order_id",)),
+    hot_in_payments: HotKeys = NO_HOT_KEYS,
+    hot_in_orders: HotKeys = NO_HOT_KEYS,
     salts: int = 1,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -52,13 +56,12 @@ def start_payment_matching(
     match leave the state. Both streams must arrive in load order, give or take a day.
 
     Streaming joins are not rebalanced at run time, so orders known to be hot on either side are
-    spread over `salts` state partitions. These settings must stay the same across restarts.
+    spread over `salts` state partitions by a hash of all their columns; a column with the position
+    in the source lets identical rows spread too. These settings must stay the same across restarts.
     """
     table = warehouse.silver("payment_matches")
-    disorder = f"{DISORDER_DAYS} days"
-    payments = silver.typed(raw_payments.withWatermark(INGESTED_AT, disorder), PAYMENTS, INGESTED_AT, SOURCE_FILE)
-    payment = _salted(payments, hot_in_payments, hot_in_orders, salts)
-    order = _salted(raw_orders.withWatermark(INGESTED_AT, disorder), hot_in_orders, hot_in_payments, salts)
+    payment = _salted(raw_payments, hot_in_payments, hot_in_orders, salts)
+    order = _salted(raw_orders, hot_in_orders, hot_in_payments, salts)
     reach = F.expr(f"INTERVAL {MATCH_DAYS} DAYS")
     matches = (
         (payment["order_id"] == order["order_id"])
@@ -68,8 +71,8 @@ def start_payment_matching(
     )
     joined = payment.join(order, matches, "left").select(
         payment["order_id"],
-        "payment_sequential",
-        "payment_value",
+        safe_integer(payment["payment_sequential"]).alias("payment_sequential"),
+        safe_decimal(payment["payment_value"]).alias("payment_value"),
         payment[INGESTED_AT].alias("payment_loaded_at"),
         "order_status",
         order[INGESTED_AT].alias("order_loaded_at"),
@@ -89,11 +92,9 @@ def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, shop = Warehouse.temporary(spark), ExportedShop(spark, folder)
     tables = [shop.raw(PAYMENTS), shop.raw(ORDERS).where(F.col("order_id").isNotNull())]
     delivery, end = by_load_time(*tables), last_load_time(tables)
-    payments, orders = (Replay(rows.union(heartbeat(rows, end)), delivery) for rows in tables)
+    replays = [Replay(rows.union(heartbeat(rows, end)), delivery) for rows in tables]
+    streams = [replay.stream.select("*", "_metadata.row_index") for replay in replays]
     hot = [find_hot_keys(rows, ["order_id"]) for rows in tables]
     salts = shuffle_partitions(spark)
-    play(
-        [payments, orders],
-        lambda: start_payment_matching(warehouse, payments.stream, orders.stream, *hot, salts),
-    )
+    play(replays, lambda: start_payment_matching(warehouse, *streams, *hot, salts))
     return warehouse.silver("payment_matches").read()

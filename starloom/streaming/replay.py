@@ -38,7 +38,8 @@ class Replay:
         self._files = FileSystem(spark, root)
         self._files.make_folder(self._inbox)
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
-        self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
+        reader = spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
         waiting = f"{self._waiting}/delivery={number}"

@@ -15,12 +15,15 @@ from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 
-# Keeps state on disk rather than on the executors' heap, and checkpoints only what changed.
+# Keeps state on disk rather than on the executors' heap, checkpoints only what changed, and gives a
+# join one store per partition instead of four.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

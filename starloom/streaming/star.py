@@ -8,10 +8,10 @@ from starloom.jobs.sales import stored_sales
 from starloom.operators.change_log import apply_change_log
 from starloom.operators.frames import distinct_days
 from starloom.operators.merge import incomplete_changes, missing_part
-from starloom.operators.skew import having_key_in, lacking_key_in
+from starloom.operators.skew import NO_HOT_KEYS, having_key_in, lacking_key_in
 from starloom.plans import silver
 from starloom.plans.customers import keeping_keys
-from starloom.plans.sales import paid_purchases, sale_lines, with_order_totals
+from starloom.plans.sales import of_paid_orders, sale_lines, with_order_totals
 from starloom.plans.shop import ExportedShop, Shop
 from starloom.schemas import (
     CUSTOMER_DIMENSION,
@@ -52,11 +52,10 @@ def start_customer_history(
             return having_key_in(rows, batch.rows, PERSON)
 
         stored, issued = dimension.read(), highest_key(dimension)
-        revision = apply_change_log(
-            materialize(of_these_people(start.read())), of_these_people(log.read()), CUSTOMER_DIMENSION
-        )
+        their_start = materialize(of_these_people(start.read()))
+        revision = apply_change_log(their_start, of_these_people(log.read()), CUSTOMER_DIMENSION)
         streamed = of_these_people(stored.where(stored["customer_key"] > start.mark("highest_key")))
-        opened = keeping_keys(streamed, revision.opened, after=issued).drop("previous_key")
+        opened = keeping_keys(streamed, revision.opened, issued, NO_HOT_KEYS)
         others = lacking_key_in(stored, batch.rows, PERSON)
         dimension.update(
             others.unionByName(revision.existing).unionByName(opened),
@@ -77,7 +76,7 @@ def start_sales_feed(
     fact, paid = warehouse.gold("fact_sales"), warehouse.silver("paid_purchases")
     if not paid.exists():
         versions = warehouse.gold("dim_customers").read()
-        paid.replace(paid_purchases(shop.purchases, versions, shop.payments))
+        paid.replace(of_paid_orders(shop.purchases.at_versions(versions), shop.payments))
 
     def lines_of(items: DataFrame) -> DataFrame:
         lines = sale_lines(paid.read(), silver.typed(items, ITEMS), shop.catalogue)
@@ -88,9 +87,9 @@ def start_sales_feed(
             return
         arriving = materialize(lines_of(batch.rows))
         days = distinct_days(arriving, SALE_DATE)
-        stored = materialize(fact.read_days(days))
+        stored = fact.read_days(days)
         earlier = having_key_in(stored, arriving, "order_id").select(*SALE_LINE_COLUMNS)
-        lines = arriving.union(earlier)
+        lines = arriving.union(materialize(earlier))
         others = lacking_key_in(stored, arriving, "order_id")
         fact.replace_days(others.union(with_order_totals(lines, lines)), days, batch.marks)
 
