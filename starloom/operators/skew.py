@@ -68,7 +68,7 @@ def lookup(
     when it is too large to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    opaque = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    opaque = {key: F.greatest(key, key) for key in keys}
     return rows.join(summary.withColumns(opaque), keys, how)
 
 

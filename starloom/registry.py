@@ -15,17 +15,19 @@ _PACKAGES = ("jobs", "streaming", "audits", "reports", "models")
 
 @cache
 def named_queries() -> dict[str, Query]:
-    """Every public function that needs only `(spark, folder)`, by its name."""
+    """Every public function from `(spark, folder)` to a DataFrame, by its name."""
     packages = [import_module(f"starloom.{name}") for name in _PACKAGES]
     modules = [
         import_module(f"{package.__name__}.{module.name}")
         for package in packages
         for module in pkgutil.iter_modules(package.__path__)
     ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    }
+    return dict(member for module in modules for member in inspect.getmembers(module, _is_query))
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    takes_a_folder = list(signature.parameters)[:2] == ["spark", "folder"]
+    return takes_a_folder and signature.return_annotation is DataFrame
