@@ -4,6 +4,8 @@ Amounts are `decimal(38,9)`. At that precision Spark makes room for a carry by d
 places, so these helpers narrow their operands first and keep all nine.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,15 +50,20 @@ def to_cents(amount: Column) -> Column:
 
 def from_cents(cents: Column) -> Column:
     """Whole cents as a `decimal(38,2)` amount."""
-    return (cents / 100).cast("decimal(38,2)")
+    return cents.cast(_WHOLE) * Decimal("0.01")
 
 
-def divide_rounded(dividend: Column, divisor: Column) -> Column:
-    """The quotient of two whole decimals, rounded half away from zero; `divisor` is positive.
+def share_rounded(amount: Column, part: Column, whole: Column) -> Column:
+    """`amount * part / whole` for whole decimals, rounded half away from zero; `whole` is positive.
 
-    Decimal division rounds to six places first, which can tip a later rounding the wrong way.
-    Taking the remainder off beforehand leaves nothing to round.
+    Decimal division rounds to six places first, which can tip a later rounding the wrong way, so
+    the remainder is taken off beforehand. That is slow, and done only where 64 bits are too few.
     """
-    shifted, doubled = F.abs(dividend) * 2 + divisor, divisor * 2
+    short = [number.try_cast("bigint") for number in (amount, part, whole)]
+    product = F.try_multiply(*short[:2])
+    halves = F.call_function("div", F.try_multiply(product, F.lit(2)), short[2])
+    quick = halves - F.call_function("div", halves, F.lit(2))
+
+    shifted, doubled = F.abs(amount * part) * 2 + whole, whole * 2
     magnitude = ((shifted - shifted % doubled) / doubled).cast(_WHOLE)
-    return F.when(dividend < 0, -magnitude).otherwise(magnitude)
+    return F.coalesce(quick, F.when(amount * part < 0, -magnitude).otherwise(magnitude))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import distinct_days
+from starloom.operators.skew import find_hot_keys
 from starloom.plans import silver
 from starloom.plans.orders import allocated_payments, refund_fact
 from starloom.plans.shop import ExportedShop, Shop, latest_load, open_shop
@@ -80,4 +81,5 @@ def fact_refunds(spark: SparkSession, folder: str) -> DataFrame:
 def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """What was paid for each item: its order's payments spread over the items to the cent."""
     shop = open_shop(spark, folder)
-    return allocated_payments(shop.latest(ITEMS), shop.latest(PAYMENTS))
+    hot_orders = find_hot_keys(shop.raw(ITEMS), ["order_id"])
+    return allocated_payments(shop.latest(ITEMS), shop.latest(PAYMENTS), hot_orders)

@@ -7,13 +7,11 @@ from starloom.jobs.silver import publish_products
 from starloom.operators.skew import having_key_in, lacking_key_in
 from starloom.plans import silver
 from starloom.plans.shop import ExportedShop
-from starloom.schemas import PRODUCTS, UNKNOWN
+from starloom.schemas import CATEGORY, PRODUCTS, UNKNOWN
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 
-_CATEGORY = "product_category_name"
-
 
 def rebuild_products(warehouse: Warehouse, marks: Marks | None = None) -> Table:
     """Replace the dimension with the published `clean_products`; nothing of the old one stays."""
@@ -42,7 +40,7 @@ def add_placeholders(warehouse: Warehouse, items: DataFrame) -> Table:
     table = warehouse.gold("dim_products")
     members = _members(table)
     unlisted = lacking_key_in(items.select("product_id").dropna().distinct(), members, "product_id")
-    placeholders = unlisted.withColumns({_CATEGORY: F.lit(UNKNOWN), "is_placeholder": F.lit(True)})
+    placeholders = unlisted.withColumns({CATEGORY: F.lit(UNKNOWN), "is_placeholder": F.lit(True)})
     table.update(members.unionByName(placeholders, allowMissingColumns=True))
     return table
 
@@ -95,7 +93,7 @@ def dim_products_overwrite(spark: SparkSession, folder: str) -> DataFrame:
         load_catalogue(warehouse, shop.next_catalogue)
         .read()
         .groupBy("product_id")
-        .agg(F.count("*").alias("stored_rows"), F.min(_CATEGORY).alias(_CATEGORY))
+        .agg(F.count("*").alias("stored_rows"), F.min(CATEGORY).alias(CATEGORY))
     )
     changes = catalogue_changes(shop.raw(PRODUCTS), shop.next_catalogue)
     return changes.join(stored, "product_id", "left").fillna({"stored_rows": 0})
@@ -116,5 +114,5 @@ def late_product_members(spark: SparkSession, folder: str) -> DataFrame:
     return (
         lacking_key_in(sold, listed, "product_id")
         .join(members, "product_id")
-        .select(*sold.columns, resolved, _CATEGORY, "product_weight_g")
+        .select(*sold.columns, resolved, CATEGORY, "product_weight_g")
     )

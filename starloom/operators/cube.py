@@ -1,8 +1,8 @@
-"""A cube with exact distinct counts that does not shuffle each row once per subtotal."""
+"""A cube with exact distinct counts that does not repeat each row for every subtotal."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,32 +15,40 @@ def cube_with_distinct_counts(
     """`grouping_level`, the dimensions, the `sums`, and the distinct count of each id column.
 
     `DataFrame.cube` would shuffle every row once per level and per count. Here each id's rows are
-    first reduced to the cells it occurs in, which are at most the cube's own cells. With those in
-    one partition, they are expanded to all levels and deduplicated without another shuffle. The id
-    columns must have one type; the sums travel with the first of them.
+    reduced to the cells it occurs in, of which there are no more than in the result. For each level
+    the id is then marked in just one of its cells per group. Marks can be added up like any sum, so
+    only the totals per cell are cubed. The id columns must have one type.
     """
-    totals = [F.sum(name).alias(name) for name in sums]
-    is_first = F.col("_counted") == 0
+    levels = range(2 ** len(dimensions))
+    marks = {f"_mark_{level}": _is_first_in_group(dimensions, level) for level in levels}
+    counted, level = F.col("_counted"), F.grouping_id().cast("int")
     cells = (
         rows.select("*", F.posexplode(F.array(*distinct.values())).alias("_counted", "_id"))
-        .groupBy("_counted", "_id", *dimensions)
-        .agg(*(F.sum(F.when(is_first, value)).alias(name) for name, value in sums.items()))
-        .repartition("_id")
+        .groupBy(counted, "_id", *dimensions)
+        .agg(*(F.sum(F.when(counted == 0, value)).alias(name) for name, value in sums.items()))
+        .withColumns(marks)
+        .groupBy(counted, *dimensions)
+        .agg(*(F.sum(name).alias(name) for name in [*sums, *marks]))
     )
-    levels = F.lit(list(range(2 ** len(dimensions))))
-    kept = {
-        name: F.when(F.bit_get("grouping_level", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(dimensions))
-    }
     counts = (
-        F.count(F.when(F.col("_counted") == n, F.col("_id"))).alias(name)
+        F.array(*(F.sum(F.when(counted == n, F.col(mark))) for mark in marks))[level].alias(name)
         for n, name in enumerate(distinct)
     )
     return (
-        cells.withColumn("grouping_level", F.explode(levels))
-        .withColumns(kept)
-        .groupBy("_counted", "_id", "grouping_level", *dimensions)
-        .agg(*totals)
-        .groupBy("grouping_level", *dimensions)
-        .agg(*totals, *counts)
+        cells.cube(*dimensions)
+        .agg(level.alias("grouping_level"), *(F.sum(name).alias(name) for name in sums), *counts)
+        .select("grouping_level", *dimensions, *sums, *distinct)
     )
+
+
+def _is_first_in_group(dimensions: Sequence[str], level: int) -> Column:
+    """1 on one of an id's cells for each value of the dimensions that `level` does not total."""
+    kept = [name for bit, name in enumerate(reversed(dimensions)) if not level >> bit & 1]
+    # Any order that starts with the kept dimensions will do, and levels share a sort if they can.
+    rotations = [[*dimensions[n:], *dimensions[:n]] for n in range(len(dimensions))]
+    order = next((names for names in rotations if set(names[: len(kept)]) == set(kept)), kept)
+    own_cells = Window.partitionBy("_id", "_counted").orderBy(*order)
+    is_first = F.row_number().over(own_cells) == 1
+    for name in kept:
+        is_first |= ~F.lag(name).over(own_cells).eqNullSafe(F.col(name))
+    return (is_first & F.col("_id").isNotNull()).cast("int")

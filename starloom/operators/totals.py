@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.money import divide_rounded
+from starloom.functions.money import share_rounded
 from starloom.operators.ordered import Order, WholeGroups, scan_groups
 from starloom.operators.skew import HotKeys, lookup
 from starloom.sources.scratch import materialize
@@ -36,7 +36,13 @@ def with_group_totals(rows: DataFrame, grains: Grains, hot: HotKeys) -> DataFram
 
 
 def allocate(
-    rows: DataFrame, keys: Sequence[str], order: Order, amount: str, weight: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amount: str,
+    weight: str,
+    name: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Split each group's whole-number `amount` over its rows in proportion to `weight`.
 
@@ -52,9 +58,9 @@ def allocate(
         groups.add_running_sum("_reached", own)
 
         def share(weights: Column) -> Column:
-            return divide_rounded(F.col(amount) * weights, F.col("_all"))
+            return share_rounded(F.col(amount), weights, F.col("_all"))
 
         part = share(F.col("_reached")) - share(F.col("_reached") - own)
         return groups.rows.withColumn(name, part).drop("_weights", "_all", "_reached")
 
-    return scan_groups(materialize(rows), keys, order, split)
+    return scan_groups(rows, keys, order, split, hot)

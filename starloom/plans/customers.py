@@ -52,14 +52,7 @@ class Purchases:
 
     def history(self) -> DataFrame:
         """Unkeyed versions. A run is a stay in one city; each address within it is a version."""
-        return rebuild_history(
-            self.rows,
-            CUSTOMER_DIMENSION,
-            tracked=[CITY],
-            observed_at=_PURCHASED_AT,
-            tiebreak=["order_id"],
-            hot=self.hot_people,
-        )
+        return self._history_of(self.rows)
 
     def stays(self) -> DataFrame:
         """Per person and run of `history`: its city, first and last purchase, and their number."""
@@ -79,8 +72,11 @@ class Purchases:
 
     def dimension(self) -> DataFrame:
         """The history keyed 1 to N by person and time, so equal input gives equal keys."""
+        # Unless someone has to be sliced, one range shuffle serves both history and numbering.
+        rows = self.rows if self.hot_people else self.rows.repartitionByRange(PERSON)
         order = [PERSON, "run", "first_seen", *_ATTRIBUTES]
-        return number_rows(self.history(), "customer_key", order).select(*DIM_CUSTOMERS_COLUMNS)
+        keyed = number_rows(self._history_of(rows), "customer_key", order)
+        return keyed.select(*DIM_CUSTOMERS_COLUMNS)
 
     def at_versions(self, versions: DataFrame) -> DataFrame:
         """Each purchase with the version valid that day, in place of the address it recorded."""
@@ -88,6 +84,16 @@ class Purchases:
             self.rows.drop(*ADDRESS), versions, PERSON, SALE_DATE, hot=self.hot_people
         )
 
+    def _history_of(self, rows: DataFrame) -> DataFrame:
+        return rebuild_history(
+            rows,
+            CUSTOMER_DIMENSION,
+            tracked=[CITY],
+            observed_at=_PURCHASED_AT,
+            tiebreak=["order_id"],
+            hot=self.hot_people,
+        )
+
 
 def keeping_keys(stored: DataFrame, versions: DataFrame, after: int, hot: HotKeys) -> DataFrame:
     """Key rebuilt `versions` so that facts pointing at `stored` ones stay right.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import add_amounts, from_cents, or_zero, to_cents
-from starloom.operators.skew import lookup
+from starloom.operators.skew import HotKeys, lookup
 from starloom.operators.totals import allocate
 from starloom.schemas import PERSON
 
@@ -66,7 +66,7 @@ def refund_fact(
     )
 
 
-def allocated_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
+def allocated_payments(items: DataFrame, payments: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Each item's part of what was paid for its order, by price plus freight, to the cent."""
     paid = _payment_totals(payments).where(F.col("paid_value").isNotNull())
     billed = to_cents(add_amounts(or_zero("price"), or_zero("freight_value")))
@@ -76,5 +76,5 @@ def allocated_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
         to_cents(F.col("paid_value")).alias("paid"),
         F.greatest(billed, F.lit(0)).alias("weight"),
     )
-    parts = allocate(weighted, ["order_id"], ["order_item_id"], "paid", "weight", "cents")
+    parts = allocate(weighted, ["order_id"], ["order_item_id"], "paid", "weight", "cents", hot_orders)
     return parts.select(*ids, from_cents(F.col("cents")).alias("allocated_value"))

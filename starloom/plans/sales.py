@@ -12,7 +12,7 @@ from starloom.functions.money import add_amounts
 from starloom.operators.skew import find_hot_keys, lookup
 from starloom.operators.totals import with_group_totals
 from starloom.plans.customers import Purchases
-from starloom.schemas import PERSON, SALE_LINE_COLUMNS
+from starloom.schemas import CATEGORY, PERSON, SALE_LINE_COLUMNS
 
 
 def of_paid_orders(rows: DataFrame, payments: DataFrame) -> DataFrame:
@@ -79,4 +79,4 @@ def with_version_start(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 
 def product_categories(products: DataFrame) -> DataFrame:
     """One `category` per product: the least, where it is listed under several."""
-    return products.groupBy("product_id").agg(F.min("product_category_name").alias("category"))
+    return products.groupBy("product_id").agg(F.min(CATEGORY).alias("category"))

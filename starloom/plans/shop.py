@@ -17,6 +17,7 @@ from starloom.plans.orders import order_fact
 from starloom.plans.sales import of_paid_orders, product_categories, sale_lines
 from starloom.schemas import (
     ADDRESS,
+    CATEGORY,
     CUSTOMER_CHANGES_SCHEMA,
     CUSTOMERS,
     DELIVERED,
@@ -63,28 +64,27 @@ class Shop:
         """The source's last loaded row per key, typed."""
         return silver.latest_typed(self.raw(source), source)
 
-    @property
+    @cached_property
     def clean_orders(self) -> DataFrame:
         return silver.delivered_orders(self.raw(ORDERS))
 
-    @property
+    @cached_property
     def payments(self) -> DataFrame:
         """Typed payments: all those of `clean_orders`, and possibly others."""
         return silver.typed(self.raw(PAYMENTS), PAYMENTS)
 
-    @property
+    @cached_property
     def clean_items(self) -> DataFrame:
         return silver.typed(self.raw(ITEMS), ITEMS)
 
-    @property
+    @cached_property
     def clean_customers(self) -> DataFrame:
         return silver.typed(self.raw(CUSTOMERS), CUSTOMERS)
 
-    @property
+    @cached_property
     def catalogue(self) -> DataFrame:
         """The id and category of each row of the product dimension."""
-        listed = silver.listed_products(self.raw(PRODUCTS))
-        return listed.select("product_id", "product_category_name")
+        return silver.with_category(self.raw(PRODUCTS)).select("product_id", CATEGORY)
 
     @cached_property
     def purchases(self) -> Purchases:
@@ -179,8 +179,7 @@ class PublishedShop(Shop):
 
     @property
     def catalogue(self) -> DataFrame:
-        products = self._warehouse.gold("dim_products").read()
-        return products.select("product_id", "product_category_name")
+        return self._warehouse.gold("dim_products").read().select("product_id", CATEGORY)
 
     @property
     def customer_versions(self) -> DataFrame:

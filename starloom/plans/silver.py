@@ -8,6 +8,7 @@ from starloom.operators.dedupe import all_present, greatest_per_key
 from starloom.operators.quantiles import impute_medians
 from starloom.operators.skew import having_key_in
 from starloom.schemas import (
+    CATEGORY,
     DELIVERED,
     INGESTED_AT,
     ORDERS,
@@ -54,9 +55,14 @@ def payments_of(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     return typed(having_key_in(raw_payments.select(PAYMENTS.columns), orders, "order_id"), PAYMENTS)
 
 
+def with_category(products: DataFrame) -> DataFrame:
+    """The products with a default in place of a missing category."""
+    return products.fillna({CATEGORY: UNKNOWN})
+
+
 def listed_products(raw_products: DataFrame) -> DataFrame:
     """The catalogue as stated: typed, with a default category but no estimated measures."""
-    return typed(raw_products, PRODUCTS).fillna({"product_category_name": UNKNOWN})
+    return with_category(typed(raw_products, PRODUCTS))
 
 
 def completed_products(raw_products: DataFrame) -> DataFrame:

@@ -118,6 +118,7 @@ PAYMENTS = Source(
 )
 SOURCES = (ORDERS, ITEMS, CUSTOMERS, PRODUCTS, PAYMENTS)
 
+CATEGORY = "product_category_name"
 PRODUCT_MEASURES = tuple(PRODUCTS.parsers)
 DELIVERED = "delivered"
 UNKNOWN = "unknown"

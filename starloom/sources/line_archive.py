@@ -1,5 +1,6 @@
 """Restore files that were archived as a table with one row per line."""
 
+from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -29,12 +30,14 @@ def unpack_files(lines: DataFrame, lines_per_volume: int = 200_000) -> str:
     )
     files = FileSystem(spark, root)
     files.make_folder(landing)
-    for file_folder in files.names(written):
-        name = unquote(file_folder.partition("=")[2])
-        volumes = files.names(f"{written}/{file_folder}")
-        for number, volume in enumerate(sorted(volumes, key=lambda v: int(v.partition("=")[2]))):
-            folder = f"{written}/{file_folder}/{volume}"
-            (part,) = files.names(folder)
+    volumes = defaultdict(dict)
+    for part in files.matching(f"{written}/file_name=*/volume=*/part-*"):
+        name, volume = (unquote(folder.partition("=")[2]) for folder in part.split("/")[-3:-1])
+        volumes[name][int(volume)] = part
+    for name, parts in volumes.items():
+        if "/" in name:
+            raise ValueError(f"an archived file may not name a folder: {name}")
+        for number, volume in enumerate(sorted(parts)):
             suffix = f".{number:05d}" if number else ""
-            files.move(f"{folder}/{part}", f"{landing}/{name}{suffix}")
+            files.move(parts[volume], f"{landing}/{name}{suffix}")
     return landing

@@ -16,6 +16,7 @@ from starloom.functions.validity import covers
 from tests.support import frame, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+weights = st.integers(1, 10**6)
 
 
 def assert_maps(spark, function, expected):
@@ -75,13 +76,16 @@ def test_adding_amounts_keeps_the_ninth_place(spark):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.integers(-(10**28), 10**28), st.integers(1, 10**15)), min_size=30))
-def test_division_rounds_once(spark, pairs):
-    pairs += [(1, 2), (-1, 2), (10**9 - 1, 2 * 10**9)]
-    rows = frame(spark, [tuple(map(Decimal, p)) for p in pairs], "a decimal(38,0), b decimal(38,0)")
-    for a, b, quotient in rows_of(rows.select("*", money.divide_rounded(F.col("a"), F.col("b")))):
-        magnitude = floor(Fraction(abs(int(a)), int(b)) + Fraction(1, 2))
-        assert quotient == (-magnitude if a < 0 else magnitude)
+@given(st.lists(st.tuples(st.integers(-(10**24), 10**24), weights, weights), min_size=30))
+def test_a_share_is_rounded_once(spark, cases):
+    edges = [(1, 1, 2), (3, 1, 2), (10**9 - 1, 1, 2 * 10**9), (2**62, 1, 3), (10**24 + 1, 1, 2)]
+    cases += [*edges, *((-amount, part, whole) for amount, part, whole in edges)]
+    schema = ", ".join(f"{name} decimal(38,0)" for name in ("amount", "part", "whole"))
+    rows = frame(spark, [tuple(map(Decimal, case)) for case in cases], schema)
+    for row in rows_of(rows.select("*", money.share_rounded(*map(F.col, rows.columns)))):
+        amount, part, whole, share = map(int, row)
+        magnitude = floor(Fraction(abs(amount) * part, whole) + Fraction(1, 2))
+        assert share == (-magnitude if amount < 0 else magnitude)
 
 
 def test_spelling_keys_ignore_case_accents_and_spacing_only(spark):
