@@ -72,9 +72,11 @@ def merge_staged_changes(warehouse: Warehouse, *, keep_intermediate: bool = Fals
     table = warehouse.gold("dim_customers")
     apply = apply_change_log if keep_intermediate else merge_batch
     try:
-        revision: Revision = apply(table.read(), _staging(warehouse).read(), CUSTOMER_DIMENSION)
+        changes = _staging(warehouse).read()
+        touched = table.partitions_of(changes)
+        revision: Revision = apply(table.read_partitions(touched), changes, CUSTOMER_DIMENSION)
         warehouse.quarantine("refused_changes").replace(revision.refused)
-        table.update(revision.keyed(after=highest_key(table)))
+        table.replace_partitions(revision.keyed(after=highest_key(table)), touched)
     except Exception as cause:
         raise MergeFailed(f"{table.name} is unchanged, as the merge failed: {cause}") from cause
     return table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.customers import highest_key
 from starloom.jobs.sales import rebuild_star, sales_of_orders, stored_sales
-from starloom.operators.frames import distinct_days, union_all
+from starloom.operators.frames import union_all
 from starloom.operators.skew import having_key_in, lacking_key_in
 from starloom.plans.customers import Purchases, keeping_keys, orders_with_buyers
 from starloom.plans.shop import ExportedShop, Shop, last_load_time
@@ -75,18 +75,21 @@ def _people_with_news(known: Shop, fresh: Shop) -> DataFrame:
 def _restate_people(
     dimension: Table, people: DataFrame, purchases: Purchases, marks: Marks
 ) -> None:
-    stored, issued = dimension.read(), highest_key(dimension)
+    touched = dimension.partitions_of(people)
+    stored, issued = dimension.read_partitions(touched), highest_key(dimension)
     theirs = having_key_in(stored, people, PERSON, nulls_match=True)
     others = lacking_key_in(stored, people, PERSON, nulls_match=True)
     rebuilt = keeping_keys(theirs, purchases.history(), issued, purchases.hot_people)
-    dimension.update(others.unionByName(rebuilt), {**marks, "highest_key": issued})
+    dimension.replace_partitions(
+        others.unionByName(rebuilt), touched, {**marks, "highest_key": issued}
+    )
 
 
 def _restate_orders(fact: Table, restated: DataFrame, marks: Marks) -> None:
     """Swap in some whole orders. Orders only gain rows, so the old ones lie on these days."""
-    days = distinct_days(restated, SALE_DATE)
-    others = lacking_key_in(fact.read_days(days), restated, "order_id")
-    fact.replace_days(others.unionByName(restated), days, marks)
+    days = fact.partitions_of(restated)
+    others = lacking_key_in(fact.read_partitions(days), restated, "order_id")
+    fact.replace_partitions(others.unionByName(restated), days, marks)
 
 
 def fact_incremental_load(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import distinct_days
 from starloom.operators.skew import find_hot_keys
 from starloom.plans import silver
 from starloom.plans.orders import allocated_payments, refund_fact
@@ -39,9 +38,9 @@ def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame, period: str = "qu
         batch = batches.where(F.col("batch") == start)
         arriving = _current_rows(batch)
         leaving = table.read().join(batch, "order_id", "left_semi")
-        months = distinct_days(leaving.unionByName(arriving), "load_month")
-        staying = table.read_days(months).join(batch, "order_id", "left_anti")
-        table.replace_days(staying.unionByName(arriving), months, {_REACHED: through})
+        months = table.partitions_of(leaving.unionByName(arriving))
+        staying = table.read_partitions(months).join(batch, "order_id", "left_anti")
+        table.replace_partitions(staying.unionByName(arriving), months, {_REACHED: through})
     return table
 
 

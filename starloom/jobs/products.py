@@ -26,10 +26,10 @@ def load_catalogue(warehouse: Warehouse, raw_products: DataFrame) -> Table:
     return rebuild_products(warehouse)
 
 
-def _members(table: Table) -> DataFrame:
-    rows = table.read()
-    flagged = "is_placeholder" in rows.columns
-    return rows if flagged else rows.withColumn("is_placeholder", F.lit(False))
+def _flagged(members: DataFrame) -> DataFrame:
+    """Rows of the dimension with `is_placeholder`, which only the writes of placeholders store."""
+    stored = F.col("is_placeholder") if "is_placeholder" in members.columns else F.lit(False)
+    return members.withColumn("is_placeholder", stored.eqNullSafe(True))
 
 
 def add_placeholders(warehouse: Warehouse, items: DataFrame) -> Table:
@@ -38,10 +38,11 @@ def add_placeholders(warehouse: Warehouse, items: DataFrame) -> Table:
     The fact's join to the dimension then keeps its sales. Such rows are flagged `is_placeholder`.
     """
     table = warehouse.gold("dim_products")
-    members = _members(table)
-    unlisted = lacking_key_in(items.select("product_id").dropna().distinct(), members, "product_id")
-    placeholders = unlisted.withColumns({CATEGORY: F.lit(UNKNOWN), "is_placeholder": F.lit(True)})
-    table.update(members.unionByName(placeholders, allowMissingColumns=True))
+    sold = items.select("product_id").dropna().distinct()
+    placeholders = lacking_key_in(sold, table.read(), "product_id").withColumns(
+        {CATEGORY: F.lit(UNKNOWN), "is_placeholder": F.lit(True)}
+    )
+    table.append(placeholders, add_columns=True)
     return table
 
 
@@ -49,11 +50,12 @@ def add_placeholders(warehouse: Warehouse, items: DataFrame) -> Table:
 def resolve_placeholders(warehouse: Warehouse, raw_products: DataFrame) -> Table:
     """Overwrite the placeholders that a catalogue export lists, and leave all other rows alone."""
     table = warehouse.gold("dim_products")
-    members = _members(table)
-    awaited = having_key_in(raw_products, members.where("is_placeholder"), "product_id")
+    placeholders = _flagged(table.read()).where("is_placeholder")
+    awaited = having_key_in(raw_products, placeholders, "product_id")
     resolved = materialize(silver.listed_products(silver.latest_rows(awaited, PRODUCTS)))
-    others = members.join(resolved, "product_id", "left_anti")
-    table.update(others.unionByName(resolved.withColumn("is_placeholder", F.lit(False))))
+    touched = table.partitions_of(resolved)
+    others = table.read_partitions(touched).join(resolved, "product_id", "left_anti")
+    table.replace_partitions(others.unionByName(resolved, allowMissingColumns=True), touched)
     return table
 
 
@@ -109,7 +111,7 @@ def late_product_members(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     add_placeholders(warehouse, sold)
-    members = resolve_placeholders(warehouse, shop.next_catalogue).read()
+    members = _flagged(resolve_placeholders(warehouse, shop.next_catalogue).read())
     resolved = (~F.col("is_placeholder")).alias("resolved")
     return (
         lacking_key_in(sold, listed, "product_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.customers import merge_staged_changes, rebuild_customers, stage_changes
 from starloom.operators.dedupe import greatest_per_key
-from starloom.operators.frames import distinct_days
 from starloom.operators.point_in_time import point_in_time_join
 from starloom.operators.skew import NO_HOT_KEYS
 from starloom.plans.customers import Purchases
@@ -56,7 +55,7 @@ def backfill_sales(warehouse: Warehouse, shop: Shop, first_day: date, last_day:
     # An order can be on record under two dates, and its totals cover both.
     rows = sales_of_orders(warehouse, shop, shop.clean_orders.where(in_range))
     table = warehouse.gold("fact_sales")
-    table.replace_days(
+    table.replace_partitions(
         rows.where(F.col(SALE_DATE).between(first_day, last_day)), days_between(first_day, last_day)
     )
     return table
@@ -75,12 +74,12 @@ def rekey_sales(warehouse: Warehouse) -> DataFrame:
     """
     table, versions = warehouse.gold("fact_sales"), warehouse.gold("dim_customers").read()
     moves = materialize(_key_moves(table.read(), versions))
-    days = distinct_days(moves, SALE_DATE)
-    stored = table.read_days(days)
+    days = table.partitions_of(moves)
+    stored = table.read_partitions(days)
     matched = stored.join(moves, ["customer_key", SALE_DATE], "left")
     if days:
         rekeyed = matched.withColumn("customer_key", F.coalesce("new_key", "customer_key"))
-        table.replace_days(rekeyed.select(*stored.columns), days)
+        table.replace_partitions(rekeyed.select(*stored.columns), days)
     return matched.where(F.col("new_key").isNotNull()).select(
         "order_id",
         "order_item_id",

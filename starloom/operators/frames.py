@@ -1,7 +1,6 @@
 """Small helpers over whole DataFrames."""
 
 from collections.abc import Iterable
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +20,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def null_cells(rows: DataFrame) -> Column:
     """An aggregate that counts the nulls over all columns of `rows`."""
     return sum(F.count_if(rows[n].isNull()) for n in range(len(rows.columns))).alias("null_cells")
-
-
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The dates that occur, in order. The calendar bounds what is collected."""
-    return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())

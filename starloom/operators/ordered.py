@@ -45,7 +45,7 @@ class WholeGroups:
         return self._rows
 
     def regroup(self, rows: DataFrame, order: Order) -> "WholeGroups":
-        """Go on with rows derived from these, under the same keys and a new, unique order."""
+        """Go on with rows derived from these, under the same keys and a new order."""
         return type(self)(rows, self._keys, order)
 
     def add_previous(self, name: str, value: Column) -> None:
@@ -75,7 +75,7 @@ class WholeGroups:
 class SlicedGroups(WholeGroups):
     """`WholeGroups` for a few very large groups, or with no keys for a whole table.
 
-    Rows that tie in `order` share a slice, so the order should be unique.
+    Rows that tie in `order` are cut by the task they come from, so even a mass of copies is split.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
@@ -87,7 +87,7 @@ class SlicedGroups(WholeGroups):
         }
         # Range bounds are sampled anew by every action, so the cut has to be written down.
         cut = materialize(
-            rows.repartitionByRange(self._slices, *keys, *order)
+            rows.repartitionByRange(self._slices, *keys, *order, F.spark_partition_id())
             .sortWithinPartitions(*keys, *order)
             .withColumns(position)
         )
@@ -161,8 +161,4 @@ def scan_groups(
     ordinary = scan(WholeGroups(rows.where(~hot.contains_row()), keys, order))
     if not hot:
         return ordinary
-    # A stored row id lets a mass of identical rows be cut too, the same way on every task attempt.
-    large = materialize(
-        rows.where(hot.contains_row()).withColumn("_row", F.monotonically_increasing_id())
-    )
-    return ordinary.unionByName(scan(SlicedGroups(large, keys, [*order, "_row"])).drop("_row"))
+    return ordinary.unionByName(scan(SlicedGroups(rows.where(hot.contains_row()), keys, order)))

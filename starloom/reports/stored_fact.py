@@ -22,7 +22,7 @@ def fact_date_range_sales(
     """Daily sales by category over a range of dates, read from only those dates' partitions."""
     shop = open_shop(spark, folder)
     fact = warehouse_with_star(spark, folder).gold("fact_sales")
-    sales = fact.read_days(days_between(first_day, last_day))
+    sales = fact.read_partitions(days_between(first_day, last_day))
     return (
         lookup(sales, product_categories(shop.catalogue), "product_id")
         .groupBy(SALE_DATE, "category")

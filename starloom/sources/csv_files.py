@@ -79,10 +79,11 @@ def pick_columns(
 
     A value is null if the file lacks the column, the record is too short, or it is a null token.
     """
+    tokens = F.lit(list(null_tokens)).cast("array<string>")
 
     def value(name: str) -> Column:
         text = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-        return F.when(~text.isin(*null_tokens), text)
+        return F.when(~F.array_contains(tokens, text), text)
 
     columns = (value(name).alias(stored) for name, stored in names.items())
     return records.select(*columns, F.col("file_name").alias("_source_file"))

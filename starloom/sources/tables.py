@@ -15,8 +15,7 @@ A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -24,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import shuffle_partitions
 from starloom.sources.filesystem import FileSystem
+from starloom.sources.layout import Layout, Partition
 
 Marks = Mapping[str, Any]
 
@@ -40,39 +39,22 @@ class RowCountMismatch(RuntimeError):
         self.staged_rows = staged_rows
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One folder per value of a date column, optionally sorted by `cluster_by` across its files."""
-
-    date_column: str
-    cluster_by: tuple[str, ...] = ()
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle so that a date gets few files, yet a very large date gets several writers."""
-        if not self.cluster_by:
-            return rows.hint("rebalance", self.date_column)
-        order = (self.date_column, *self.cluster_by)
-        writers = shuffle_partitions(rows.sparkSession)
-        return rows.repartitionByRange(writers, *order).sortWithinPartitions(*order)
-
-    def folders_of(self, days: Collection[date], folders: Collection[str]) -> list[str]:
-        """Those of `folders` that hold one of `days`."""
-        names = {f"{self.date_column}={day.isoformat()}" for day in days}
-        return [folder for folder in folders if folder.rpartition("/")[2] in names]
-
-
 @dataclass(frozen=True)
 class Manifest:
     """One published state of a table. Version 0 stands for a table that does not exist yet."""
 
     version: int = 0
+    layout: Layout | None = None
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """A table under `path`. DataFrames from `read` keep their version whatever is written later."""
+    """A table under `path`. DataFrames from `read` keep their version whatever is written later.
+
+    `layout` applies when the table is created or replaced; other writes follow the stored one.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout | None = None):
         self.spark = spark
@@ -89,8 +71,9 @@ class Table:
             names = self._files.names(self._versions_path)
             version = int(names[-1].removesuffix(".json")) if names else 0
         if version == 0:
-            return Manifest()
-        return Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+            return Manifest(layout=self.layout)
+        stored = json.loads(self._files.read_text(self._manifest_path(version)))
+        return Manifest(**stored | {"layout": stored["layout"] and Layout(**stored["layout"])})
 
     def exists(self) -> bool:
         return bool(self._files.names(self._versions_path))
@@ -104,15 +87,19 @@ class Table:
         manifest = self._existing(version)
         return self._scan(manifest.schema, manifest.folders)
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some date partitions. The others are not even listed."""
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions in which the table keeps the dates, or the keys, that `rows` have."""
+        return self.manifest().layout.partitions_of(rows)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The others are not even listed."""
         manifest = self._existing()
-        return self._scan(manifest.schema, self.layout.folders_of(days, manifest.folders))
+        return self._scan(manifest.schema, manifest.layout.folders_of(partitions, manifest.folders))
 
     def ensure(self, schema: StructType) -> None:
         """Create the table empty unless it exists, in which case nothing changes."""
         if not self.exists():
-            self._publish(Manifest(1, schema.jsonValue()))
+            self._publish(Manifest(1, self.layout, schema.jsonValue()))
 
     def replace(
         self,
@@ -136,12 +123,7 @@ class Table:
             if staged_rows != expected_rows:
                 raise RowCountMismatch(self.name, expected_rows, staged_rows)
 
-        self._write(rows, self.manifest(), [], marks or {}, check_count)
-
-    def update(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Make `rows`, a revision of the stored ones, the whole table. Earlier marks stay."""
-        base = self.manifest()
-        self._write(rows, base, [], {**base.marks, **(marks or {})})
+        self._add(rows, marks, Manifest(self.manifest().version, self.layout), check_count)
 
     def append(
         self, rows: DataFrame, marks: Marks | None = None, *, add_columns: bool = False
@@ -151,25 +133,28 @@ class Table:
         Unless `add_columns` is set, the rows must have exactly the table's columns and types.
         """
         base = self.manifest()
-        rows = self._conform(rows, base, add_columns)
-        self._write(rows, base, base.folders, {**base.marks, **(marks or {})})
+        self._add(self._conform(rows, base, add_columns), marks, base)
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date], marks: Marks | None = None
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], marks: Marks | None = None
     ) -> None:
-        """Make `rows` the whole content of some date partitions; the others keep their files.
+        """Make `rows` the whole content of some partitions; the others keep their files.
 
-        A listed day without rows becomes empty. A row of an unlisted day is an error.
+        A listed partition without rows becomes empty. A row of an unlisted one is an error.
         """
+        base = self.manifest()
+        kept = sorted(set(base.folders) - set(base.layout.folders_of(partitions, base.folders)))
 
-        def check_days(written: list[str]) -> None:
-            if written != self.layout.folders_of(days, written):
-                raise ValueError(f"{self.name}: some rows lie outside the days being replaced")
+        def check_partitions(written: list[str]) -> None:
+            if written != base.layout.folders_of(partitions, written):
+                raise ValueError(f"{self.name}: some rows lie outside the partitions to replace")
 
-        base = self.manifest()
-        kept = sorted(set(base.folders) - set(self.layout.folders_of(days, base.folders)))
-        rows = self._conform(rows, base, add_columns=False)
-        self._write(rows, base, kept, {**base.marks, **(marks or {})}, check_days)
+        self._add(self._conform(rows, base), marks, replace(base, folders=kept), check_partitions)
+
+    def compact(self) -> None:
+        """Rewrite the table as one write, keeping its marks, after appends have fragmented it."""
+        manifest = self._existing()
+        self.replace(self.read(manifest.version), manifest.marks)
 
     def superseded_paths(self) -> list[str]:
         """Writes that the newest version no longer reads, for the operator's retention policy."""
@@ -183,51 +168,56 @@ class Table:
             raise FileNotFoundError(f"table {self.name} has not been published")
         return manifest
 
-    def _conform(self, rows: DataFrame, base: Manifest, add_columns: bool) -> DataFrame:
+    def _conform(self, rows: DataFrame, base: Manifest, add_columns: bool = False) -> DataFrame:
         if base.version == 0:
             return rows
-        stored = self._scan(base.schema, [])
-        conformed = stored.unionByName(rows, allowMissingColumns=add_columns)
-        if not set(stored.dtypes) | set(rows.dtypes) <= set(conformed.dtypes):
-            raise TypeError(f"{self.name} holds {stored.dtypes} but was given {rows.dtypes}")
-        return conformed
+        held = {c.name: c.dataType.simpleString() for c in StructType.fromJson(base.schema)}
+        if held == dict(rows.dtypes):
+            return rows.select(*map(quoted, held))
+        if not add_columns or any(held.get(name, kind) != kind for name, kind in rows.dtypes):
+            raise TypeError(f"{self.name} holds {held} but was given {dict(rows.dtypes)}")
+        return self._scan(base.schema, []).unionByName(rows, allowMissingColumns=True)
 
     def _scan(self, schema_json: dict, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(schema_json)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.sql(empty_query(schema))
         paths = [f"{self.data_path}/{folder}" for folder in folders]
         rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
         return rows.select(*map(quoted, schema.names))
 
-    def _write(
+    def _add(
         self,
         rows: DataFrame,
+        marks: Marks | None,
         base: Manifest,
-        kept: list[str],
-        marks: Marks,
         check: Callable[[list[str]], None] = lambda written: None,
     ) -> None:
-        """Stage `rows`, `check` their folders, and publish those with the `kept` ones of `base`."""
+        """Stage `rows`, `check` their folders, and publish them on top of what `base` holds."""
         write = f"write_id={uuid4()}"
         staging = self._files.new_folder(f"{self.data_path}/{write}")
         try:
-            written = self._stage(rows, write)
+            written = self._stage(rows, write, base.layout)
             check(written)
         except Exception:
             staging.remove()
             raise
-        schema = rows.schema.jsonValue()
-        self._publish(Manifest(base.version + 1, schema, kept + written, dict(marks)))
-
-    def _stage(self, rows: DataFrame, write: str) -> list[str]:
+        self._publish(
+            Manifest(
+                version=base.version + 1,
+                layout=base.layout,
+                schema=rows.schema.jsonValue(),
+                folders=base.folders + written,
+                marks={**base.marks, **(marks or {})},
+            )
+        )
+
+    def _stage(self, rows: DataFrame, write: str, layout: Layout | None) -> list[str]:
         path = f"{self.data_path}/{write}"
-        if self.layout is None:
+        if layout is None:
             rows.write.mode("append").parquet(path)
             return [write]
-        writer = self.layout.arrange(rows).write.partitionBy(self.layout.date_column)
-        writer.mode("append").parquet(path)
+        layout.arrange(rows).write.partitionBy(layout.folder_column).mode("append").parquet(path)
         return [f"{write}/{name}" for name in self._files.names(path)]
 
     def _publish(self, manifest: Manifest) -> None:
@@ -242,3 +232,9 @@ class Table:
 def quoted(name: str) -> str:
     """A column name or path as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def empty_query(schema: StructType) -> str:
+    """SQL for no rows of the given shape."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"

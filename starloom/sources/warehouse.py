@@ -6,18 +6,29 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.schemas import SALE_DATE
-from starloom.session import configure
+from starloom.schemas import PERSON, SALE_DATE
+from starloom.session import configure, shuffle_partitions
 from starloom.sources.filesystem import FileSystem
+from starloom.sources.layout import Layout
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import Layout, Table, quoted
+from starloom.sources.tables import Table, empty_query, quoted
 
-# fact_id comes last only so that one customer's run on one product can span several files.
-LAYOUTS = {
-    "fact_sales": Layout(SALE_DATE, cluster_by=("customer_key", "product_id", "fact_id")),
-    "current_orders": Layout("load_month"),
-    "distinct_orders": Layout("delivery_month"),
-}
+# Shuffle partitions are sized for the fact, which is about this many times a dimension.
+_PARTITIONS_PER_BUCKET = 16
+
+
+def _layouts(spark: SparkSession) -> dict[str, Layout]:
+    """The tables that are revised a part at a time, and how each is divided."""
+    buckets = max(1, shuffle_partitions(spark) // _PARTITIONS_PER_BUCKET)
+    return {
+        "fact_sales": Layout(SALE_DATE, cluster_by=("customer_key", "product_id")),
+        "current_orders": Layout("load_month"),
+        "distinct_orders": Layout("delivery_month"),
+        "dim_customers": Layout(PERSON, buckets),
+        "customer_change_log": Layout(PERSON, buckets),
+        "customers_before_change_log": Layout(PERSON, buckets),
+        "dim_products": Layout("product_id", buckets),
+    }
 
 
 @dataclass(frozen=True)
@@ -38,6 +49,7 @@ class Warehouse:
         self.files = FileSystem(spark, location)
         self.location = self.files.absolute(location)
         self.namespaces = namespaces or Namespaces()
+        self._layouts = _layouts(spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -46,7 +58,7 @@ class Warehouse:
 
     def table(self, namespace: str, name: str) -> Table:
         path = f"{self.location}/{namespace}/{name}"
-        return Table(self.spark, f"{namespace}.{name}", path, LAYOUTS.get(name))
+        return Table(self.spark, f"{namespace}.{name}", path, self._layouts.get(name))
 
     def bronze(self, name: str) -> Table:
         return self.table(self.namespaces.bronze, name)
@@ -88,15 +100,14 @@ def _view_query(table: Table) -> str:
     manifest = table.manifest()
     schema = StructType.fromJson(manifest.schema)
     if not manifest.folders:
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
-    live_days = defaultdict(list)
+        return empty_query(schema)
+    live = defaultdict(list)
     for folder in manifest.folders:
         write, _, partition = folder.partition("/")
-        live_days[write].append(f"DATE '{partition.partition('=')[2]}'")
-    columns = ", ".join(map(quoted, schema.names))
+        live[write].append(f"'{partition.partition('=')[2]}'")
+    columns, layout = ", ".join(map(quoted, schema.names)), manifest.layout
     return " UNION ALL ".join(
         f"SELECT {columns} FROM parquet.{quoted(f'{table.data_path}/{write}')}"
-        + (f" WHERE {table.layout.date_column} IN ({', '.join(days)})" if table.layout else "")
-        for write, days in live_days.items()
+        + (f" WHERE {layout.folder_column} IN ({', '.join(partitions)})" if layout else "")
+        for write, partitions in live.items()
     )

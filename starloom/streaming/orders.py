@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.frames import distinct_days
 from starloom.plans import silver
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import INGESTED_AT, ORDERS
@@ -31,7 +30,7 @@ def start_order_cleaning(
     def commit(batch: Batch) -> None:
         batch.append_to(quarantine, silver.refused_orders(batch.rows))
         arriving = accepted(batch.rows)
-        seen = table.read_days(distinct_days(arriving, "delivery_month"))
+        seen = table.read_partitions(table.partitions_of(arriving))
         batch.append_to(table, arriving.distinct().subtract(seen))
 
     table.ensure(accepted(raw_orders).schema)

@@ -32,7 +32,8 @@ def heartbeat(like: DataFrame, after: str | None) -> DataFrame:
 
 def _salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, salts: int) -> DataFrame:
     """Deal rows of `spread` keys over `own_salt`; repeat those of `copied` per `other_salt`."""
-    own = F.when(spread.contains_row(), F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    draw = F.xxhash64(*rows.columns, F.spark_partition_id())
+    own = F.when(spread.contains_row(), F.pmod(draw, F.lit(salts)))
     last = F.when(copied.contains_row(), salts - 1).otherwise(0).cast("bigint")
     return (
         rows.withWatermark(INGESTED_AT, f"{DISORDER_DAYS} days")
@@ -56,8 +57,7 @@ def start_payment_matching(
     match leave the state. Both streams must arrive in load order, give or take a day.
 
     Streaming joins are not rebalanced at run time, so orders known to be hot on either side are
-    spread over `salts` state partitions by a hash of all their columns; a column with the position
-    in the source lets identical rows spread too. These settings must stay the same across restarts.
+    spread over `salts` state partitions. These settings must stay the same across restarts.
     """
     table = warehouse.silver("payment_matches")
     payment = _salted(raw_payments, hot_in_payments, hot_in_orders, salts)
@@ -93,7 +93,7 @@ def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     tables = [shop.raw(PAYMENTS), shop.raw(ORDERS).where(F.col("order_id").isNotNull())]
     delivery, end = by_load_time(*tables), last_load_time(tables)
     replays = [Replay(rows.union(heartbeat(rows, end)), delivery) for rows in tables]
-    streams = [replay.stream.select("*", "_metadata.row_index") for replay in replays]
+    streams = [replay.stream for replay in replays]
     hot = [find_hot_keys(rows, ["order_id"]) for rows in tables]
     salts = shuffle_partitions(spark)
     play(replays, lambda: start_payment_matching(warehouse, *streams, *hot, salts))

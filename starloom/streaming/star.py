@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.jobs.customers import highest_key, rebuild_customers
 from starloom.jobs.sales import stored_sales
 from starloom.operators.change_log import apply_change_log
-from starloom.operators.frames import distinct_days
+from starloom.operators.frames import union_all
 from starloom.operators.merge import incomplete_changes, missing_part
 from starloom.operators.skew import NO_HOT_KEYS, having_key_in, lacking_key_in
 from starloom.plans import silver
@@ -22,6 +22,7 @@ from starloom.schemas import (
     SALE_LINE_COLUMNS,
 )
 from starloom.sources.scratch import materialize
+from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.replay import Replay, by_load_time, in_no_order, play
 from starloom.streaming.sinks import Batch, start_stream
@@ -44,25 +45,35 @@ def start_customer_history(
     def commit(batch: Batch) -> None:
         refused = incomplete_changes(batch.rows, CUSTOMER_DIMENSION)
         batch.append_to(warehouse.quarantine("incomplete_changes"), refused)
-        batch.append_to(log, batch.rows.where(missing_part(CUSTOMER_DIMENSION).isNull()))
-        if not batch.is_new_to(dimension):
-            return
+        complete = batch.rows.where(missing_part(CUSTOMER_DIMENSION).isNull())
+        if batch.is_new_to(log):
+            touched = log.partitions_of(complete)
+            longer = log.read_partitions(touched).unionByName(complete)
+            log.replace_partitions(longer, touched, batch.marks)
+        if batch.is_new_to(dimension):
+            _replay_people(complete, dimension, start, log, batch.marks)
+
+    log.ensure(changes.schema)
+    return start_stream(warehouse, "dim_customers", changes, commit, interval)
 
-        def of_these_people(rows: DataFrame) -> DataFrame:
-            return having_key_in(rows, batch.rows, PERSON)
 
-        stored, issued = dimension.read(), highest_key(dimension)
-        their_start = materialize(of_these_people(start.read()))
-        revision = apply_change_log(their_start, of_these_people(log.read()), CUSTOMER_DIMENSION)
-        streamed = of_these_people(stored.where(stored["customer_key"] > start.mark("highest_key")))
-        opened = keeping_keys(streamed, revision.opened, issued, NO_HOT_KEYS)
-        others = lacking_key_in(stored, batch.rows, PERSON)
-        dimension.update(
-            others.unionByName(revision.existing).unionByName(opened),
-            {**batch.marks, "highest_key": issued},
-        )
+def _replay_people(
+    people: DataFrame, dimension: Table, start: Table, log: Table, marks: Marks
+) -> None:
+    """Replace some people's versions with those they had at the `start`, revised by the `log`."""
 
-    return start_stream(warehouse, "dim_customers", changes, commit, interval)
+    def theirs_in(table: Table) -> DataFrame:
+        return having_key_in(table.read_partitions(table.partitions_of(people)), people, PERSON)
+
+    revision = apply_change_log(materialize(theirs_in(start)), theirs_in(log), CUSTOMER_DIMENSION)
+    touched, issued = dimension.partitions_of(people), highest_key(dimension)
+    stored = dimension.read_partitions(touched)
+    streamed = stored.where(stored["customer_key"] > start.mark("highest_key"))
+    opened = keeping_keys(
+        having_key_in(streamed, people, PERSON), revision.opened, issued, NO_HOT_KEYS
+    )
+    revised = union_all([lacking_key_in(stored, people, PERSON), revision.existing, opened])
+    dimension.replace_partitions(revised, touched, {**marks, "highest_key": issued})
 
 
 def start_sales_feed(
@@ -86,12 +97,12 @@ def start_sales_feed(
         if not batch.is_new_to(fact):
             return
         arriving = materialize(lines_of(batch.rows))
-        days = distinct_days(arriving, SALE_DATE)
-        stored = fact.read_days(days)
+        days = fact.partitions_of(arriving)
+        stored = fact.read_partitions(days)
         earlier = having_key_in(stored, arriving, "order_id").select(*SALE_LINE_COLUMNS)
         lines = arriving.union(materialize(earlier))
         others = lacking_key_in(stored, arriving, "order_id")
-        fact.replace_days(others.union(with_order_totals(lines, lines)), days, batch.marks)
+        fact.replace_partitions(others.union(with_order_totals(lines, lines)), days, batch.marks)
 
     fact.ensure(FACT_SALES_SCHEMA)
     return start_stream(warehouse, "fact_sales", raw_items, commit, interval)

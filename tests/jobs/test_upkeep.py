@@ -12,6 +12,7 @@ from starloom.jobs.orders import upsert_orders
 from starloom.jobs.sales import backfill_sales, rekey_sales
 from starloom.plans.shop import PublishedShop, Shop
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from starloom.sources.warehouse import Warehouse
 from tests.jobs.faults import stopping_at
 from tests.support import frame, rows_of
 
@@ -69,6 +70,17 @@ def test_a_failed_merge_changes_nothing_and_a_replay_adds_nothing(refreshed):
         assert rows_of(refreshed.quarantine("refused_changes").read(), "reason") == [("null_key",)]
 
 
+def test_a_merge_rewrites_only_the_buckets_of_the_people_it_changes(spark, refreshed):
+    sized_for_a_cluster = spark.newSession()
+    sized_for_a_cluster.conf.set("spark.sql.shuffle.partitions", 160)
+    Warehouse(sized_for_a_cluster, refreshed.location).gold("dim_customers").compact()
+    before = refreshed.gold("dim_customers").manifest().folders
+    stage(refreshed, ("u3", "04000", "delta", "DD", MOVING_DAY))
+    dimension = customers.merge_staged_changes(refreshed)
+    assert rows_of(dimension.read().where("is_current"), "customer_key") == [(3,), (5,)]
+    assert (len(before), len(set(before) & set(dimension.manifest().folders))) == (2, 1)
+
+
 def test_sales_are_repointed_after_a_change_that_predates_them(spark, refreshed):
     fact, day = refreshed.gold("fact_sales"), date(2018, 4, 10)
     stage(refreshed, ("u1", "04000", "delta", "DD", day))
@@ -101,7 +113,7 @@ def test_the_integrity_audit_notices_each_kind_of_damage(refreshed):
 def test_an_increment_restates_what_late_rows_touch_and_survives_a_stop(refreshed):
     fact, shop = refreshed.gold("fact_sales"), with_late_rows(refreshed)
     load_increment(refreshed, PublishedShop(refreshed))
-    january = fact.read_days([date(2018, 1, 10)]).inputFiles()
+    january = fact.read_partitions([date(2018, 1, 10)]).inputFiles()
     with stopping_at("fact_sales"):
         load_increment(refreshed, shop)
     load_increment(refreshed, shop)
@@ -113,7 +125,7 @@ def test_an_increment_restates_what_late_rows_touch_and_survives_a_stop(refreshe
         ("o4-2", 3, 46),
         ("o7-1", 4, 6),
     ]
-    assert fact.read_days([date(2018, 1, 10)]).inputFiles() == january
+    assert fact.read_partitions([date(2018, 1, 10)]).inputFiles() == january
 
     finished = fact.manifest()
     load_increment(refreshed, shop)

@@ -19,7 +19,7 @@ def day(number):
 
 
 def rebuilt(spark, observations):
-    rows = frame(spark, observations, OBSERVATION)
+    rows = frame(spark, observations, OBSERVATION).repartition(5)
     return rebuild_history(rows, DIMENSION, ["city"], "at", ["order_id"])
 
 

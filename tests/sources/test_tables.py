@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.session import concurrently
+from starloom.sources.layout import Layout
 from starloom.sources.scratch import scratch_folder, scratch_scope
-from starloom.sources.tables import Layout, RowCountMismatch, Table
+from starloom.sources.tables import RowCountMismatch, Table
 from tests.support import frame, rows_of
 
 DAYS = [date(2020, 1, n) for n in (1, 2, 3)]
@@ -44,12 +45,19 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
 
 def test_a_table_can_be_rewritten_from_itself_under_a_reader(table):
     earlier = table.read()
-    table.update(earlier.where("id > 1"))
-    assert (rows_of(table.read()), table.mark("batch")) == ([(2,)], 1)
+    table.replace(earlier.where("id > 1"))
+    assert (rows_of(table.read()), table.mark("batch")) == ([(2,)], None)
     assert earlier.count() == table.read(version=1).count() == 3
     assert len(table.superseded_paths()) == 1
 
 
+def test_compacting_keeps_rows_and_marks(spark, table):
+    table.append(spark.range(2), {"stream": 7})
+    table.compact()
+    assert (table.read().count(), table.manifest().marks) == (5, {"batch": 1, "stream": 7})
+    assert len(table.manifest().folders) == 1
+
+
 def test_appends_match_columns_by_name_and_ensure_never_empties(spark, tmp_path):
     table, first = Table(spark, "pairs", str(tmp_path)), frame(spark, [(1, "x")], "a int, b string")
     for rows in (first, frame(spark, [("y", 2)], "b string, a int")):
@@ -63,13 +71,13 @@ def test_appends_match_columns_by_name_and_ensure_never_empties(spark, tmp_path)
 
 def test_replacing_days_leaves_the_files_of_other_days(spark, daily):
     daily.replace(frame(spark, [(day, 0) for day in DAYS], "day date, id int"))
-    untouched = daily.read_days(DAYS[:1]).inputFiles()
+    untouched = daily.read_partitions(DAYS[:1]).inputFiles()
     restated = frame(spark, [(DAYS[1], 1)], "day date, id int")
-    with pytest.raises(ValueError, match="outside the days"):
-        daily.replace_days(restated, DAYS[2:])
-    daily.replace_days(restated, DAYS[1:])
+    with pytest.raises(ValueError, match="outside the partitions"):
+        daily.replace_partitions(restated, DAYS[2:])
+    daily.replace_partitions(restated, DAYS[1:])
     assert rows_of(daily.read()) == [(DAYS[0], 0), (DAYS[1], 1)]
-    assert daily.read_days(DAYS[:1]).inputFiles() == untouched
+    assert daily.read_partitions(DAYS[:1]).inputFiles() == untouched
 
 
 def test_a_large_day_gets_several_files_that_do_not_overlap(spark, daily):
@@ -81,6 +89,22 @@ def test_a_large_day_gets_several_files_that_do_not_overlap(spark, daily):
     assert [n for run in runs for n in run] == list(range(5000))
 
 
+def test_identical_rows_do_not_all_go_to_one_writer(spark, daily):
+    copies = {"day": F.lit(DAYS[0]), "id": F.lit(0)}
+    daily.replace(spark.range(0, 1000, numPartitions=4).withColumns(copies))
+    assert len(daily.read().inputFiles()) > 1
+    assert daily.read().count() == 1000
+
+
+def test_buckets_are_found_by_the_count_that_the_table_was_written_with(spark, tmp_path):
+    Table(spark, "hashed", str(tmp_path), Layout("id", buckets=5)).replace(spark.range(100))
+    table = Table(spark, "hashed", str(tmp_path), Layout("id", buckets=7))
+    touched = table.partitions_of(spark.range(1))
+    table.replace_partitions(table.read_partitions(touched).where("id > 0"), touched)
+    assert rows_of(table.read()) == [(n,) for n in range(1, 100)]
+    assert len(set(table.manifest(1).folders) & set(table.manifest(2).folders)) == 4
+
+
 def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
     outside = Path(scratch_folder(spark, "kept"))
     with scratch_scope():
