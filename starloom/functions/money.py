@@ -56,14 +56,15 @@ def from_cents(cents: Column) -> Column:
 def share_rounded(amount: Column, part: Column, whole: Column) -> Column:
     """`amount * part / whole` for whole decimals, rounded half away from zero; `whole` is positive.
 
-    Decimal division rounds to six places first, which can tip a later rounding the wrong way, so
-    the remainder is taken off beforehand. That is slow, and done only where 64 bits are too few.
+    Integer arithmetic is used where 64 bits suffice. Decimal division rounds to six places first,
+    which can lift a value just under a half onto it, so its result is checked by multiplying back.
     """
-    short = [number.try_cast("bigint") for number in (amount, part, whole)]
-    product = F.try_multiply(*short[:2])
-    halves = F.call_function("div", F.try_multiply(product, F.lit(2)), short[2])
+    short_amount, short_part, short_whole = (n.try_cast("bigint") for n in (amount, part, whole))
+    doubled = F.try_multiply(F.try_multiply(short_amount, short_part), F.lit(2))
+    halves = F.call_function("div", doubled, short_whole)
     quick = halves - F.call_function("div", halves, F.lit(2))
 
-    shifted, doubled = F.abs(amount * part) * 2 + whole, whole * 2
-    magnitude = ((shifted - shifted % doubled) / doubled).cast(_WHOLE)
+    product = F.abs(amount * part)
+    nearest = (product / whole).cast(_WHOLE)
+    magnitude = F.when((nearest * 2 - 1) * whole > product * 2, nearest - 1).otherwise(nearest)
     return F.coalesce(quick, F.when(amount * part < 0, -magnitude).otherwise(magnitude))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import share_rounded
 from starloom.operators.ordered import Order, WholeGroups, scan_groups
 from starloom.operators.skew import HotKeys, lookup
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 Grains = Mapping[tuple[str, ...], Mapping[str, Column]]
@@ -28,7 +29,9 @@ def with_group_totals(rows: DataFrame, grains: Grains, hot: HotKeys) -> DataFram
         )
     if not hot:
         return ordinary
-    large = totalled = materialize(rows.where(hot.contains_row()))
+    # Dealt out by count: a hot group's rows compress too well to be balanced by their size.
+    tasks = shuffle_partitions(rows.sparkSession)
+    large = totalled = materialize(rows.where(hot.contains_row()).repartition(tasks))
     for keys, totals in grains.items():
         summary = large.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
         totalled = lookup(totalled, summary, keys)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.parsing import safe_decimal, safe_integer
 from starloom.operators.frames import one_row
-from starloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from starloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, having_key_in
 from starloom.plans.shop import ExportedShop, last_load_time
 from starloom.schemas import INGESTED_AT, ORDERS, PAYMENTS, SOURCE_FILE
 from starloom.session import shuffle_partitions
@@ -42,6 +42,19 @@ def _salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, salts: int) -> Da
     )
 
 
+def _unsalted(joined: DataFrame, copied: HotKeys, salts: int) -> DataFrame:
+    """Report a repeated payment as unmatched once, and only if it was so under every salt."""
+    in_doubt = copied.contains_row() & ~F.col("is_matched")
+    misses = joined.where(in_doubt).withColumn("sought", F.struct("order_id", "payment_loaded_at"))
+    found_nowhere = (
+        misses.groupBy("sought")
+        .agg(F.count_distinct("other_salt").alias("salts"))
+        .where(F.col("salts") == salts)
+    )
+    unmatched = having_key_in(misses.where(F.col("other_salt") == 0), found_nowhere, "sought")
+    return joined.where(~in_doubt).unionByName(unmatched.drop("sought")).drop("other_salt")
+
+
 def start_payment_matching(
     warehouse: Warehouse,
     raw_payments: DataFrame,
@@ -78,12 +91,14 @@ def start_payment_matching(
         order[INGESTED_AT].alias("order_loaded_at"),
         order[INGESTED_AT].isNotNull().alias("is_matched"),
         payment[SOURCE_FILE].isNull().alias("is_heartbeat"),
+        payment["other_salt"],
     )
 
     def commit(batch: Batch) -> None:
-        batch.append_to(table, batch.rows.where(~F.col("is_heartbeat")).drop("is_heartbeat"))
+        real = batch.rows.where(~F.col("is_heartbeat")).drop("is_heartbeat")
+        batch.append_to(table, _unsalted(real, hot_in_orders, salts))
 
-    table.ensure(joined.drop("is_heartbeat").schema)
+    table.ensure(joined.drop("is_heartbeat", "other_salt").schema)
     return start_stream(warehouse, "payment_matches", joined, commit, interval)
 
 

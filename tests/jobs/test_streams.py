@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, ITEMS, ORDERS, PAYMENTS
 from starloom.streaming.bronze import start_bronze_feed
 from starloom.streaming.orders import start_order_cleaning
-from starloom.streaming.payments import start_payment_matching
+from starloom.streaming.payments import start_payment_matching, stream_order_payment_match
 from starloom.streaming.replay import Replay
 from starloom.streaming.star import start_customer_history
 from tests.jobs import example_shop
 from tests.jobs.faults import stopping_at
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_exports
 
 
 def crash_and_restart(table_name, start):
@@ -78,3 +78,15 @@ def test_matching_reaches_exactly_thirty_days_and_then_lets_go(spark, warehouse)
     start_payment_matching(warehouse, *(replay.stream for replay in replays)).awaitTermination()
     matches = rows_of(warehouse.silver("payment_matches").read(), "order_id", "is_matched")
     assert matches == [("early", True), ("late", True), ("too early", False), ("too late", False)]
+
+
+def test_a_payment_of_a_hot_order_is_unmatched_only_if_no_row_matches(either_plan, tmp_path):
+    orders = [*[order("hot", day=0)] * 30, order("hot", "canceled", day=100)]
+    payments = [("hot", str(day), "card", "1", "5", *lineage(day)) for day in (0, 100, 200, 200)]
+    folder = write_exports(tmp_path, {"raw_orders": orders, "raw_order_payments": payments})
+    matches = stream_order_payment_match(either_plan, folder)
+    assert rows_of(matches.groupBy("payment_sequential", "order_status").count()) == [
+        (0, "delivered", 30),
+        (100, "canceled", 1),
+        (200, None, 2),
+    ]
