@@ -80,5 +80,5 @@ def bronze_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived CSV files into Bronze, then account for every record of every file."""
     warehouse = Warehouse.temporary(spark)
     landing = unpack_files(ExportedShop(spark, folder).landing_lines)
-    load_bronze(warehouse, landing)
+    load_bronze(warehouse, landing, allow_missing=True)
     return reconcile_files(warehouse, landing)

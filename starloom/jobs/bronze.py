@@ -70,16 +70,24 @@ def load_bronze(
     sources: Sequence[Source] = SOURCES,
     file_prefix: str = "",
     marks: Marks | None = None,
+    *,
+    allow_missing: bool = False,
 ) -> None:
     """Replace each source's table with its files `<file_prefix><source>_<anything>.csv`.
 
     Columns are matched by name to each file's own header. Short records are padded with nulls and
     records with surplus fields are quarantined. A table is published only if it holds as many rows
     as were parsed for it; otherwise it keeps its old rows and `RowCountMismatch` is raised.
+
+    A source without files stops the load before anything is replaced, since that is more often a
+    wrong folder or prefix than an empty shop. With `allow_missing` its table is emptied instead.
     """
     loaded_at, owner = datetime.now(UTC), source_of_file(sources, file_prefix)
     files = scan_csv(warehouse.spark, csv_folder, owner.isNotNull())
     headers = header_columns(files, owner)
+    missing = [source.name for source in sources if source.name not in headers]
+    if missing and not allow_missing:
+        raise FileNotFoundError(f"{csv_folder} has no files for {', '.join(missing)}")
     parsed = dict(files.records.where(~has_surplus()).groupBy(owner).count().collect())
 
     def publish(source: Source) -> None:
@@ -109,7 +117,8 @@ def _column_values(table: Table, source: Source) -> DataFrame:
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived CSV files into Bronze and profile every column that their headers name."""
     warehouse = Warehouse.temporary(spark)
-    load_bronze(warehouse, unpack_files(ExportedShop(spark, folder).landing_lines))
+    landing = unpack_files(ExportedShop(spark, folder).landing_lines)
+    load_bronze(warehouse, landing, allow_missing=True)
     values = union_all(_column_values(warehouse.bronze(s.raw_table), s) for s in SOURCES)
     rows, value = F.col("rows"), F.col("value")
     return (

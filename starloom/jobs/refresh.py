@@ -46,13 +46,21 @@ _CONTROL_TOTALS = {
 
 
 def refresh_from_files(
-    warehouse: Warehouse, csv_folder: str, refresh_id: str | None = None, file_prefix: str = ""
+    warehouse: Warehouse,
+    csv_folder: str,
+    refresh_id: str | None = None,
+    file_prefix: str = "",
+    *,
+    allow_missing: bool = False,
 ) -> None:
     """Rebuild all thirteen Bronze, Silver and Gold tables; no step starts after one has failed.
 
     Calling again with the same `refresh_id`, such as the business date, skips what is finished.
+    `file_prefix` and `allow_missing` are those of `load_bronze`.
     """
-    load = partial(load_bronze, warehouse, csv_folder, SOURCES, file_prefix)
+    load = partial(
+        load_bronze, warehouse, csv_folder, SOURCES, file_prefix, allow_missing=allow_missing
+    )
     bronze = _Step(load, [warehouse.bronze(source.raw_table) for source in SOURCES])
     waves = [[bronze], *_silver_and_gold(warehouse, PublishedShop(warehouse).raw)]
     _run(warehouse, waves, refresh_id)
@@ -129,5 +137,6 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build a whole warehouse from the archived CSV files and take its inventory."""
     warehouse = Warehouse.temporary(spark)
-    refresh_from_files(warehouse, unpack_files(ExportedShop(spark, folder).landing_lines))
+    landing = unpack_files(ExportedShop(spark, folder).landing_lines)
+    refresh_from_files(warehouse, landing, allow_missing=True)
     return inventory(warehouse).drop("built_by_run")

@@ -29,11 +29,9 @@ def sale_lines(purchases: DataFrame, items: DataFrame, products: DataFrame) -> D
     The purchase is joined last, which leaves the rows partitioned by order for payments and totals.
     """
     priced = items.withColumnRenamed("price", "product_unit_price")
-    return (
-        lookup(priced, products, "product_id", "inner")
-        .join(purchases, "order_id")
-        .withColumn("fact_id", F.concat("order_id", F.lit("-"), "order_item_id"))
-    )
+    listed = lookup(priced, products, "product_id", "inner")
+    lines = lookup(listed, purchases, "order_id", "inner")
+    return lines.withColumn("fact_id", F.concat("order_id", F.lit("-"), "order_item_id"))
 
 
 def with_order_totals(lines: DataFrame, order_ids: DataFrame) -> DataFrame:

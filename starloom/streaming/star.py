@@ -90,7 +90,9 @@ def start_sales_feed(
         paid.replace(of_paid_orders(shop.purchases.at_versions(versions), shop.payments))
 
     def lines_of(items: DataFrame) -> DataFrame:
-        lines = sale_lines(paid.read(), silver.typed(items, ITEMS), shop.catalogue)
+        # Filtering first means that a small batch does not shuffle every purchase.
+        purchases = having_key_in(paid.read(), items, "order_id")
+        lines = sale_lines(purchases, silver.typed(items, ITEMS), shop.catalogue)
         return lines.select(*SALE_LINE_COLUMNS)
 
     def commit(batch: Batch) -> None:

@@ -15,6 +15,12 @@ from starloom.sources.warehouse import Warehouse
 from tests import odd_shop
 from tests.support import Result, write_exports
 
+JVM_FOR_SHORT_JOBS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,8 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # These jobs are too short to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_FOR_SHORT_JOBS),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -78,7 +83,7 @@ def result_of(request, spark, exports) -> Iterator[Callable[[str, str], Result]]
         return Result.of(named_queries()[query](session, exports[shop]))
 
     tests = [test for test in request.session.items if "result" in test.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         started = {case: pool.submit(run, *case) for case in dict.fromkeys(map(_query_of, tests))}
         yield lambda query, shop: started[query, shop].result()
         pool.shutdown(cancel_futures=True)

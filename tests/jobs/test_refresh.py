@@ -98,6 +98,12 @@ def test_a_load_that_loses_rows_is_refused(refreshed, csv_folder, monkeypatch):
     assert refreshed.bronze("raw_orders").read().count() == 7
 
 
+def test_a_wrong_file_prefix_empties_no_table(refreshed, csv_folder):
+    with pytest.raises(FileNotFoundError, match="no files for orders, order_items"):
+        refresh_from_files(refreshed, csv_folder, file_prefix="mistyped_")
+    assert {table.manifest().version for table in refreshed.tables()} == {1}
+
+
 def test_any_source_loads_under_the_names_in_its_headers(warehouse, tmp_path):
     folder = write_files(tmp_path / "landing", {"ratings_1.csv": "id,ID,a.b c,\n1,2,3,4\n"})
     bronze.load_bronze(warehouse, folder, [Source("ratings", key=(), fields={})])
