@@ -9,7 +9,7 @@ from starloom.operators.frames import union_all
 from starloom.operators.skew import lookup
 from starloom.plans import silver
 from starloom.plans.shop import Shop, open_shop
-from starloom.schemas import CUSTOMERS, INGESTED_AT, ITEMS, ORDERS, PAYMENTS, Source
+from starloom.schemas import INGESTED_AT, ITEMS, NIGHTLY_SOURCES, ORDERS, PAYMENTS, Source
 
 
 def _arrivals(shop: Shop, sources: tuple[Source, ...], *columns: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _arrivals(shop: Shop, sources: tuple[Source, ...], *columns: str) -> DataFra
 def load_volume_monitor(spark: SparkSession, folder: str, baseline_days: int = 28) -> DataFrame:
     """Each table's rows per day, flagged if missing, under half or over twice the recent mean."""
     loads = (
-        _arrivals(open_shop(spark, folder), (ORDERS, CUSTOMERS, ITEMS, PAYMENTS))
+        _arrivals(open_shop(spark, folder), NIGHTLY_SOURCES)
         .groupBy("table_name", F.col("load_date").alias("last_load"))
         .count()
     )

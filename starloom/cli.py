@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.audits.files import audit_csv_folder, reconcile_files
 from starloom.jobs.customers import merge_staged_changes, stage_changes
-from starloom.jobs.increments import NIGHTLY_SOURCES, load_increment
+from starloom.jobs.increments import extend_silver, load_increment
 from starloom.jobs.refresh import inventory, refresh_from_files
 from starloom.jobs.sales import backfill_sales, rekey_sales
 from starloom.plans.shop import PublishedShop, Shop
 from starloom.registry import named_queries
+from starloom.schemas import NIGHTLY_SOURCES
 from starloom.session import start_session
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.bronze import start_bronze_feed
@@ -27,11 +28,13 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def increment(spark: SparkSession, args: Namespace) -> None:
-    """Append an inbox's new CSV files to Bronze and bring the star up to date with them."""
+    """Append an inbox's new CSV files to Bronze and bring Silver and the star up to date."""
     warehouse = Warehouse(spark, args.warehouse)
     for source in NIGHTLY_SOURCES:
         start_bronze_feed(warehouse, args.csv_folder, source, args.file_prefix).awaitTermination()
-    load_increment(warehouse, PublishedShop(warehouse))
+    shop = PublishedShop(warehouse)
+    extend_silver(warehouse, shop.raw)
+    load_increment(warehouse, shop)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:

@@ -1,39 +1,76 @@
-"""Bring the stored star up to date with newly loaded Bronze rows.
+"""Bring Silver and the star up to date with newly loaded Bronze rows.
 
-Both tables carry the load time they have reached. A run that stops after publishing the dimension
-finds that out when it is restarted and only finishes the fact.
+Every table carries the load time it has reached. A run that stops between two tables finds that out
+when it is restarted and only finishes the rest. Bronze must only grow, and not during a run.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.customers import highest_key
 from starloom.jobs.sales import rebuild_star, sales_of_orders, stored_sales
 from starloom.operators.frames import union_all
 from starloom.operators.skew import having_key_in, lacking_key_in
+from starloom.plans import silver
 from starloom.plans.customers import Purchases, keeping_keys, orders_with_buyers
-from starloom.plans.shop import ExportedShop, Shop, last_load_time
-from starloom.schemas import CUSTOMERS, INGESTED_AT, ITEMS, ORDERS, PAYMENTS, PERSON, SALE_DATE
+from starloom.plans.shop import ExportedShop, RawTables, Shop, last_load_time
+from starloom.schemas import (
+    CUSTOMERS,
+    INGESTED_AT,
+    ITEMS,
+    LOADED_THROUGH,
+    NIGHTLY_SOURCES,
+    ORDERS,
+    PAYMENTS,
+    PERSON,
+    SALE_DATE,
+    Source,
+)
+from starloom.session import concurrently
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 
-NIGHTLY_SOURCES = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS)
-_REACHED = "loaded_through"
+
+def _loaded_after(since: str | None) -> Column:
+    return F.col(INGESTED_AT) > since if since else F.lit(True)
+
+
+def extend_silver(warehouse: Warehouse, raw: RawTables) -> None:
+    """Append to the Silver tables of a refresh what the nightly sources have gained since."""
+    through = last_load_time(map(raw, NIGHTLY_SOURCES))
+    admitted = {
+        ORDERS: raw(ORDERS).where(silver.is_delivered()),
+        CUSTOMERS: raw(CUSTOMERS),
+        ITEMS: raw(ITEMS),
+        PAYMENTS: silver.payments_as_admitted(raw(ORDERS), raw(PAYMENTS)),
+    }
+
+    def extend(source: Source) -> None:
+        table = warehouse.silver(source.clean_table)
+        marks = table.manifest().marks
+        if LOADED_THROUGH not in marks:
+            raise ValueError(f"{table.name} can only be extended after a refresh has built it")
+        if marks[LOADED_THROUGH] != through:
+            gained = admitted[source].where(_loaded_after(marks[LOADED_THROUGH]))
+            table.append(silver.typed(gained, source), {LOADED_THROUGH: through})
+
+    concurrently(warehouse.spark, extend, admitted)
 
 
 @scratch_scope()
 def load_increment(warehouse: Warehouse, shop: Shop) -> None:
-    """Apply the orders, customers, items and payments loaded since the last run.
+    """Apply to the star the orders, customers, items and payments loaded since it was last built.
 
-    The result equals a full rebuild, except that surviving versions keep their keys. Bronze must
-    only grow; a changed catalogue calls for a backfill. The first run builds the star whole.
+    People with new orders get the history of a full rebuild, in which surviving versions keep their
+    keys; their staged changes have to be merged again. A changed catalogue calls for a backfill. A
+    star that records no load time is built whole.
     """
     fact, dimension = warehouse.gold("fact_sales"), warehouse.gold("dim_customers")
-    since, through = fact.mark(_REACHED), last_load_time(map(shop.raw, NIGHTLY_SOURCES))
-    marks = {_REACHED: through}
+    since, through = fact.mark(LOADED_THROUGH), last_load_time(map(shop.raw, NIGHTLY_SOURCES))
+    marks = {LOADED_THROUGH: through}
     known = shop.restricted(F.col(INGESTED_AT) <= through, *NIGHTLY_SOURCES)
     if since is None:
         rebuild_star(warehouse, known, marks)
@@ -41,12 +78,12 @@ def load_increment(warehouse: Warehouse, shop: Shop) -> None:
     if through <= since:
         return
 
-    fresh = known.restricted(F.col(INGESTED_AT) > since, *NIGHTLY_SOURCES)
-    people = _people_with_news(known, fresh)
+    fresh = known.restricted(_loaded_after(since), *NIGHTLY_SOURCES)
+    people = _people_with_news(known, fresh, warehouse.gold("stg_customer_changes"))
     purchases = Purchases(
         known.clean_orders, having_key_in(known.clean_customers, people, PERSON, nulls_match=True)
     )
-    if dimension.mark(_REACHED) != through:
+    if dimension.mark(LOADED_THROUGH) != through:
         _restate_people(dimension, people, purchases, marks)
 
     may_have_moved = purchases.rows.join(people, PERSON).where(F.col(SALE_DATE) >= F.col("since"))
@@ -56,20 +93,21 @@ def load_increment(warehouse: Warehouse, shop: Shop) -> None:
     _restate_orders(fact, materialize(sales_of_orders(warehouse, known, orders)), marks)
 
 
-def _people_with_news(known: Shop, fresh: Shop) -> DataFrame:
+def _people_with_news(known: Shop, fresh: Shop, staging: Table) -> DataFrame:
     """The people with a new order or customer row, and `since` when their history may move.
 
-    An undated purchase sorts before all others, so it can move everything.
+    An undated purchase sorts before all others, so it can move everything. A version that came from
+    a staged change vanishes, so the history also moves from that change's date.
     """
     records = fresh.clean_orders.select("customer_id").union(
         fresh.clean_customers.select("customer_id")
     )
     orders = having_key_in(known.clean_orders, records, "customer_id")
-    return materialize(
-        orders_with_buyers(orders, known.clean_customers)
-        .groupBy(PERSON)
-        .agg(F.min(F.coalesce(SALE_DATE, F.lit("0001-01-01").cast("date"))).alias("since"))
-    )
+    day = F.coalesce(SALE_DATE, F.lit("0001-01-01").cast("date")).alias("day")
+    news = orders_with_buyers(orders, known.clean_customers).select(PERSON, day)
+    if staging.exists():
+        news = news.union(having_key_in(staging.read(), news, PERSON).select(PERSON, "change_date"))
+    return materialize(news.groupBy(PERSON).agg(F.min("day").alias("since")))
 
 
 def _restate_people(

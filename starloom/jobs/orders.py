@@ -7,13 +7,11 @@ from starloom.operators.skew import find_hot_keys
 from starloom.plans import silver
 from starloom.plans.orders import allocated_payments, refund_fact
 from starloom.plans.shop import ExportedShop, Shop, latest_load, open_shop
-from starloom.schemas import CUSTOMERS, INGESTED_AT, ITEMS, ORDERS, PAYMENTS
+from starloom.schemas import CUSTOMERS, INGESTED_AT, ITEMS, LOADED_THROUGH, ORDERS, PAYMENTS
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
-_REACHED = "loaded_through"
-
 
 def _current_rows(latest: DataFrame) -> DataFrame:
     delivered = silver.delivered_orders(latest, INGESTED_AT)
@@ -30,7 +28,7 @@ def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame, period: str = "qu
     """
     table = warehouse.silver("current_orders")
     table.ensure(_current_rows(raw_orders).schema)
-    if reached := table.mark(_REACHED):
+    if reached := table.mark(LOADED_THROUGH):
         raw_orders = raw_orders.where(F.col(INGESTED_AT) > reached)
     in_batches = raw_orders.withColumn("batch", F.trunc(INGESTED_AT, period))
     batches = materialize(silver.latest_rows(in_batches, ORDERS, "batch"))
@@ -40,7 +38,7 @@ def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame, period: str = "qu
         leaving = table.read().join(batch, "order_id", "left_semi")
         months = table.partitions_of(leaving.unionByName(arriving))
         staying = table.read_partitions(months).join(batch, "order_id", "left_anti")
-        table.replace_partitions(staying.unionByName(arriving), months, {_REACHED: through})
+        table.replace_partitions(staying.unionByName(arriving), months, {LOADED_THROUGH: through})
     return table
 
 

@@ -4,10 +4,10 @@ Every table is published with a mark naming the refresh and the run that built i
 on record as finished exactly when it is visible, and a restart needs no other state.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from starloom.jobs.products import rebuild_products
 from starloom.jobs.sales import rebuild_sales
 from starloom.jobs.silver import SILVER_WAVES
 from starloom.operators.frames import null_cells, union_all
-from starloom.plans.shop import ExportedShop, PublishedShop, RawTables
-from starloom.schemas import SOURCES, Source
+from starloom.plans.shop import ExportedShop, PublishedShop, RawTables, last_load_time
+from starloom.schemas import LOADED_THROUGH, NIGHTLY_SOURCES, SOURCES
 from starloom.session import concurrently
 from starloom.sources.line_archive import unpack_files
 from starloom.sources.scratch import scratch_scope
@@ -62,7 +62,7 @@ def refresh_from_files(
         load_bronze, warehouse, csv_folder, SOURCES, file_prefix, allow_missing=allow_missing
     )
     bronze = _Step(load, [warehouse.bronze(source.raw_table) for source in SOURCES])
-    waves = [[bronze], *_silver_and_gold(warehouse, PublishedShop(warehouse).raw)]
+    waves = chain([[bronze]], _silver_and_gold(warehouse, PublishedShop(warehouse).raw))
     _run(warehouse, waves, refresh_id)
 
 
@@ -73,25 +73,31 @@ def refresh_from_bronze(
     _run(warehouse, _silver_and_gold(warehouse, raw), refresh_id)
 
 
-def _silver_and_gold(warehouse: Warehouse, raw: RawTables) -> list[list[_Step]]:
-    """The steps in waves, each of which depends only on the waves before it."""
+def _silver_and_gold(warehouse: Warehouse, raw: RawTables) -> Iterator[list[_Step]]:
+    """The steps in waves, each of which depends only on the waves before it.
+
+    Bronze is not read until the first wave is asked for, so it may still have to be loaded.
+    """
     published = PublishedShop(warehouse)
+    reached = {LOADED_THROUGH: last_load_time(map(raw, NIGHTLY_SOURCES))}
 
-    def silver_step(source: Source, publish: Callable[..., Table]) -> _Step:
-        return _Step(partial(publish, warehouse, raw), [warehouse.silver(source.clean_table)])
+    def step(table: Table, build: Callable[..., Table], *inputs: object) -> _Step:
+        return _Step(lambda marks: build(warehouse, *inputs, {**marks, **reached}), [table])
 
-    def build_customers(marks: Marks) -> Table:
-        return rebuild_customers(warehouse, published.purchases, marks)
+    def build_customers(target: Warehouse, marks: Marks) -> Table:
+        return rebuild_customers(target, published.purchases, marks)
 
-    customers = _Step(build_customers, [warehouse.gold("dim_customers")])
-    products = _Step(partial(rebuild_products, warehouse), [warehouse.gold("dim_products")])
-    sales = _Step(partial(rebuild_sales, warehouse, published), [warehouse.gold("fact_sales")])
-    silver = [list(starmap(silver_step, wave.items())) for wave in SILVER_WAVES]
-    return [*silver, [customers, products], [sales]]
+    for wave in SILVER_WAVES:
+        yield [step(warehouse.silver(source.clean_table), wave[source], raw) for source in wave]
+    yield [
+        step(warehouse.gold("dim_customers"), build_customers),
+        step(warehouse.gold("dim_products"), rebuild_products),
+    ]
+    yield [step(warehouse.gold("fact_sales"), rebuild_sales, published)]
 
 
 @scratch_scope()
-def _run(warehouse: Warehouse, waves: list[list[_Step]], refresh_id: str | None) -> None:
+def _run(warehouse: Warehouse, waves: Iterable[list[_Step]], refresh_id: str | None) -> None:
     warehouse.create_namespaces()
     refresh_id = refresh_id or uuid4().hex
     marks = {"refresh": refresh_id, "run": _record_run(warehouse, refresh_id)}

@@ -9,10 +9,12 @@ from starloom.jobs.customers import merge_staged_changes, rebuild_customers, sta
 from starloom.operators.dedupe import greatest_per_key
 from starloom.operators.point_in_time import point_in_time_join
 from starloom.operators.skew import NO_HOT_KEYS
+from starloom.plans import silver
 from starloom.plans.customers import Purchases
 from starloom.plans.sales import sales_fact, with_version_start
 from starloom.plans.shop import ExportedShop, Shop
-from starloom.schemas import ITEMS, PERSON, SALE_DATE
+from starloom.schemas import ITEMS, PERSON, SALE_DATE, SOURCES
+from starloom.session import concurrently
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
@@ -133,6 +135,18 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return stored_sales(warehouse)
 
 
+def fact_sales_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact on each source's latest row per key, in which no `fact_id` repeats.
+
+    Resends multiply nothing, corrections replace what they correct, and an order that was canceled
+    after its delivery is no sale.
+    """
+    warehouse, raw = Warehouse.temporary(spark), ExportedShop(spark, folder).raw
+    latest = concurrently(spark, lambda s: materialize(silver.latest_rows(raw(s), s)), SOURCES)
+    rebuild_star(warehouse, Shop(dict(zip(SOURCES, latest)).get))
+    return stored_sales(warehouse)
+
+
 def fact_partition_backfill(
     spark: SparkSession,
     folder: str,

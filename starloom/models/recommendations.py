@@ -69,7 +69,7 @@ def recommend(sales: DataFrame, count: int, least_confidence: float = 0.02) -> D
 
 
 def _places_to_consider(owned: DataFrame, count: int) -> DataFrame:
-    """Per person, the first places by popularity: as many as they own products, and `count` more."""
+    """Per person, the first places by popularity: one per product they own, and `count` more."""
     last = F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")
     return (
         owned.groupBy(PERSON)

@@ -76,5 +76,7 @@ def allocated_payments(items: DataFrame, payments: DataFrame, hot_orders: HotKey
         to_cents(F.col("paid_value")).alias("paid"),
         F.greatest(billed, F.lit(0)).alias("weight"),
     )
-    parts = allocate(weighted, ["order_id"], ["order_item_id"], "paid", "weight", "cents", hot_orders)
+    parts = allocate(
+        weighted, ["order_id"], ["order_item_id"], "paid", "weight", name="cents", hot=hot_orders
+    )
     return parts.select(*ids, from_cents(F.col("cents")).alias("allocated_value"))

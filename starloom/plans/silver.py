@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.parsing import safe_timestamp
 from starloom.operators.dedupe import all_present, greatest_per_key
 from starloom.operators.quantiles import impute_medians
-from starloom.operators.skew import having_key_in
+from starloom.operators.skew import having_key_in, lookup
 from starloom.schemas import (
     CATEGORY,
     DELIVERED,
@@ -55,6 +55,17 @@ def payments_of(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     return typed(having_key_in(raw_payments.select(PAYMENTS.columns), orders, "order_id"), PAYMENTS)
 
 
+def payments_as_admitted(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """The raw payments of delivered orders, stamped with when both they and that were loaded."""
+    deliveries = (
+        raw_orders.where(is_delivered())
+        .groupBy("order_id")
+        .agg(F.min(INGESTED_AT).alias("delivery_loaded_at"))
+    )
+    paid = lookup(raw_payments, deliveries, "order_id", "inner")
+    return paid.withColumn(INGESTED_AT, F.greatest(INGESTED_AT, "delivery_loaded_at"))
+
+
 def with_category(products: DataFrame) -> DataFrame:
     """The products with a default in place of a missing category."""
     return products.fillna({CATEGORY: UNKNOWN})

@@ -21,6 +21,8 @@ Parser = Callable[[Column], Column]
 
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
+# The mark with which a table records the latest load time that it reflects.
+LOADED_THROUGH = "loaded_through"
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,6 +119,8 @@ PAYMENTS = Source(
     },
 )
 SOURCES = (ORDERS, ITEMS, CUSTOMERS, PRODUCTS, PAYMENTS)
+# These grow by nightly loads, whereas the catalogue is always exported whole.
+NIGHTLY_SOURCES = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS)
 
 CATEGORY = "product_category_name"
 PRODUCT_MEASURES = tuple(PRODUCTS.parsers)

@@ -13,14 +13,7 @@ from starloom.plans import silver
 from starloom.plans.customers import keeping_keys
 from starloom.plans.sales import of_paid_orders, sale_lines, with_order_totals
 from starloom.plans.shop import ExportedShop, Shop
-from starloom.schemas import (
-    CUSTOMER_DIMENSION,
-    FACT_SALES_SCHEMA,
-    ITEMS,
-    PERSON,
-    SALE_DATE,
-    SALE_LINE_COLUMNS,
-)
+from starloom.schemas import CUSTOMER_DIMENSION, FACT_SALES_SCHEMA, ITEMS, PERSON, SALE_LINE_COLUMNS
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse

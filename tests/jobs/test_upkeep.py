@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.audits.integrity import broken_rules, star_integrity_audit
 from starloom.jobs import customers, products
-from starloom.jobs.increments import load_increment
+from starloom.jobs.increments import extend_silver, load_increment
 from starloom.jobs.orders import upsert_orders
 from starloom.jobs.sales import backfill_sales, rekey_sales
+from starloom.jobs.silver import publish_silver
 from starloom.plans.shop import PublishedShop, Shop
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from starloom.sources.warehouse import Warehouse
@@ -23,7 +24,6 @@ LATE_ROWS = {
     CUSTOMERS: [("c8", "u1", "03000", "gamma", "CC")],
     ITEMS: [("o4", "2", "p4", None, "1", "1")],
     PAYMENTS: [("o7", "1", "card", "1", "6")],
-    PRODUCTS: [],
 }
 
 
@@ -31,9 +31,9 @@ def loaded_late(spark, source, records):
     return frame(spark, [(*record, *LATE_LOAD) for record in records], source.raw_schema)
 
 
-def with_late_rows(warehouse):
+def with_late_rows(warehouse, late=LATE_ROWS):
     raw = PublishedShop(warehouse).raw
-    return Shop(lambda s: raw(s).unionByName(loaded_late(warehouse.spark, s, LATE_ROWS[s])))
+    return Shop(lambda s: raw(s).unionByName(loaded_late(warehouse.spark, s, late.get(s, []))))
 
 
 def stage(warehouse, *changes):
@@ -112,7 +112,6 @@ def test_the_integrity_audit_notices_each_kind_of_damage(refreshed):
 
 def test_an_increment_restates_what_late_rows_touch_and_survives_a_stop(refreshed):
     fact, shop = refreshed.gold("fact_sales"), with_late_rows(refreshed)
-    load_increment(refreshed, PublishedShop(refreshed))
     january = fact.read_partitions([date(2018, 1, 10)]).inputFiles()
     with stopping_at("fact_sales"):
         load_increment(refreshed, shop)
@@ -132,6 +131,29 @@ def test_an_increment_restates_what_late_rows_touch_and_survives_a_stop(refreshe
     assert fact.manifest() == finished
 
 
+def test_an_increment_leaves_no_sale_on_a_version_that_it_discards(spark, refreshed):
+    stage(refreshed, ("u1", "04000", "delta", "DD", date(2018, 4, 10)))
+    customers.merge_staged_changes(refreshed)
+    rekey_sales(refreshed)
+    much_later = ("o9", "c5", "delivered", "2019-01-01 09:00:00", "2019-01-05 09:00:00", None)
+    load_increment(refreshed, with_late_rows(refreshed, {ORDERS: [much_later]}))
+    assert violations(star_integrity_audit(spark, refreshed.location)) == {}
+
+
+def test_silver_gains_new_rows_and_the_old_payments_of_a_new_delivery(refreshed):
+    redelivered = ("o5", "c5", "delivered", None, "2018-06-01 09:00:00", None)
+    resent = ("o1", "c1", "delivered", None, "2018-06-01 09:00:00", None)
+    raw = with_late_rows(refreshed, LATE_ROWS | {ORDERS: [redelivered, resent]}).raw
+    with stopping_at("clean_order_payments"):
+        extend_silver(refreshed, raw)
+    extend_silver(refreshed, raw)
+    tables = [refreshed.silver(source.clean_table) for source in LATE_ROWS]
+    extended = [rows_of(table.read()) for table in tables]
+    assert list(map(len, extended)) == [7, 8, 10, 7]
+    publish_silver(refreshed, raw)
+    assert extended == [rows_of(table.read()) for table in tables]
+
+
 def test_a_backfill_leaves_other_dates_stale_and_can_be_repeated(refreshed):
     before = sales(refreshed)
     for _ in range(2):

@@ -1,10 +1,11 @@
-"""Jobs that are free to choose new surrogate keys, checked on everything else."""
+"""Variants of the star that no SQL file states, checked against the plain build or by hand."""
 
 from collections import Counter
 
+from starloom.schemas import SOURCES
 from tests import brute_force
 from tests.brute_force import Version
-from tests.support import assert_same_rows, runs, sql_result, sql_rows, write_exports
+from tests.support import assert_same_rows, nulls_first, runs, sql_result, sql_rows, write_exports
 
 
 @runs(["scd2_apply_change_log", "stream_customer_history"], "medium", "odd")
@@ -44,6 +45,18 @@ def test_increment_equals_a_full_build(result, folder):
     assert_same_rows(result.select(*expected.columns), expected.rows)
 
 
+@runs("fact_sales_deduplicated", "odd")
+def test_deduplicated_fact_is_the_fact_of_the_latest_rows(result, folder, tmp_path):
+    latest = {}
+    for source in SOURCES:
+        rows = sql_rows(folder, f"FROM {source.raw_table}")
+        oldest_first = sorted(rows, key=lambda row: nulls_first((row[-2], *row)))
+        by_key = {row[: len(source.key)]: row for row in oldest_first}
+        latest[source.raw_table] = [row for key, row in by_key.items() if None not in key]
+    assert_same_rows(result.rows, sql_rows(write_exports(tmp_path, latest), "FROM fact_sales"))
+    assert set(Counter(result.column("fact_id")).values()) == {1}
+
+
 @runs("dim_customers_conformed", "medium", "odd")
 def test_conformed_history_is_the_history_of_repaired_records(result, folder):
     standards = {row[:2]: row[3] for row in sql_rows(folder, "FROM city_name_conformance")}
