@@ -16,6 +16,9 @@ from starloom.sources.scratch import scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 
+# The mark with which the dimension records the highest key issued before its latest write.
+HIGHEST_KEY = "highest_key"
+
 
 class MergeFailed(RuntimeError):
     """A merge stopped before publishing, so the dimension is as it was."""
@@ -23,7 +26,10 @@ class MergeFailed(RuntimeError):
 
 def highest_key(dimension: Table) -> int:
     """The highest customer key ever issued, counting those of versions that have since vanished."""
-    return max(dimension.mark("highest_key", 0), max_key(dimension.read(), "customer_key"))
+    recorded = dimension.mark(HIGHEST_KEY, 0)
+    # The filter lets file statistics skip everything but the latest write.
+    since = dimension.read().where(F.col("customer_key") > recorded)
+    return max(recorded, max_key(since, "customer_key"))
 
 
 @scratch_scope()
@@ -45,7 +51,7 @@ def rebuild_customers_keeping_keys(warehouse: Warehouse, purchases: Purchases) -
     table = warehouse.gold("dim_customers")
     issued = highest_key(table)
     rebuilt = keeping_keys(table.read(), purchases.history(), issued, purchases.hot_people)
-    table.replace(rebuilt, {"highest_key": issued})
+    table.replace(rebuilt, {HIGHEST_KEY: issued})
     return table
 
 
@@ -76,7 +82,8 @@ def merge_staged_changes(warehouse: Warehouse, *, keep_intermediate: bool = Fals
         touched = table.partitions_of(changes)
         revision: Revision = apply(table.read_partitions(touched), changes, CUSTOMER_DIMENSION)
         warehouse.quarantine("refused_changes").replace(revision.refused)
-        table.replace_partitions(revision.keyed(after=highest_key(table)), touched)
+        issued = highest_key(table)
+        table.replace_partitions(revision.keyed(after=issued), touched, {HIGHEST_KEY: issued})
     except Exception as cause:
         raise MergeFailed(f"{table.name} is unchanged, as the merge failed: {cause}") from cause
     return table
@@ -103,7 +110,7 @@ def dim_customers_stable_keys(
     early = shop.loaded_before(first_build_before, ORDERS, CUSTOMERS)
     rebuild_customers(warehouse, early.purchases)
     table = rebuild_customers_keeping_keys(warehouse, shop.purchases)
-    kept = F.col("customer_key") <= table.mark("highest_key")
+    kept = F.col("customer_key") <= table.mark(HIGHEST_KEY)
     return table.read().withColumns(
         {"key_kept": kept, "previous_key": F.when(kept, F.col("customer_key"))}
     )

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.customers import highest_key
+from starloom.jobs.customers import HIGHEST_KEY, highest_key
 from starloom.jobs.sales import rebuild_star, sales_of_orders, stored_sales
 from starloom.operators.frames import union_all
 from starloom.operators.skew import having_key_in, lacking_key_in
@@ -119,7 +119,7 @@ def _restate_people(
     others = lacking_key_in(stored, people, PERSON, nulls_match=True)
     rebuilt = keeping_keys(theirs, purchases.history(), issued, purchases.hot_people)
     dimension.replace_partitions(
-        others.unionByName(rebuilt), touched, {**marks, "highest_key": issued}
+        others.unionByName(rebuilt), touched, marks={**marks, HIGHEST_KEY: issued}
     )
 
 

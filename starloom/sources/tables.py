@@ -21,7 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.layout import Layout, Partition
@@ -234,7 +234,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def null_as(column: StructField) -> str:
+    """SQL for a null with the name and type of `column`."""
+    return f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+
+
 def empty_query(schema: StructType) -> str:
     """SQL for no rows of the given shape."""
-    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
-    return f"SELECT {', '.join(nulls)} LIMIT 0"
+    return f"SELECT {', '.join(map(null_as, schema))} LIMIT 0"

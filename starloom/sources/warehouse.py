@@ -11,7 +11,7 @@ from starloom.session import configure, shuffle_partitions
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.layout import Layout
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import Table, empty_query, quoted
+from starloom.sources.tables import Table, empty_query, null_as, quoted
 
 # Shuffle partitions are sized for the fact, which is about this many times a dimension.
 _PARTITIONS_PER_BUCKET = 16
@@ -105,9 +105,15 @@ def _view_query(table: Table) -> str:
     for folder in manifest.folders:
         write, _, partition = folder.partition("/")
         live[write].append(f"'{partition.partition('=')[2]}'")
-    columns, layout = ", ".join(map(quoted, schema.names)), manifest.layout
-    return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.{quoted(f'{table.data_path}/{write}')}"
-        + (f" WHERE {layout.folder_column} IN ({', '.join(partitions)})" if layout else "")
-        for write, partitions in live.items()
-    )
+
+    def select(write: str) -> str:
+        path = f"{table.data_path}/{write}"
+        # A write has only the columns that the table had at the time.
+        stored = table.spark.read.parquet(path).columns
+        columns = (quoted(c.name) if c.name in stored else null_as(c) for c in schema)
+        query = f"SELECT {', '.join(columns)} FROM parquet.{quoted(path)}"
+        if manifest.layout is None:
+            return query
+        return f"{query} WHERE {manifest.layout.folder_column} IN ({', '.join(live[write])})"
+
+    return " UNION ALL ".join(map(select, live))

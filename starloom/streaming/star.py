@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.jobs.customers import highest_key, rebuild_customers
+from starloom.jobs.customers import HIGHEST_KEY, highest_key, rebuild_customers
 from starloom.jobs.sales import stored_sales
 from starloom.operators.change_log import apply_change_log
 from starloom.operators.frames import union_all
@@ -33,7 +33,7 @@ def start_customer_history(
     dimension, log = warehouse.gold("dim_customers"), warehouse.silver("customer_change_log")
     start = warehouse.silver("customers_before_change_log")
     if not start.exists():
-        start.replace(dimension.read(), {"highest_key": highest_key(dimension)})
+        start.replace(dimension.read(), {HIGHEST_KEY: highest_key(dimension)})
 
     def commit(batch: Batch) -> None:
         refused = incomplete_changes(batch.rows, CUSTOMER_DIMENSION)
@@ -61,12 +61,12 @@ def _replay_people(
     revision = apply_change_log(materialize(theirs_in(start)), theirs_in(log), CUSTOMER_DIMENSION)
     touched, issued = dimension.partitions_of(people), highest_key(dimension)
     stored = dimension.read_partitions(touched)
-    streamed = stored.where(stored["customer_key"] > start.mark("highest_key"))
+    streamed = stored.where(stored["customer_key"] > start.mark(HIGHEST_KEY))
     opened = keeping_keys(
         having_key_in(streamed, people, PERSON), revision.opened, issued, NO_HOT_KEYS
     )
     revised = union_all([lacking_key_in(stored, people, PERSON), revision.existing, opened])
-    dimension.replace_partitions(revised, touched, {**marks, "highest_key": issued})
+    dimension.replace_partitions(revised, touched, {**marks, HIGHEST_KEY: issued})
 
 
 def start_sales_feed(

@@ -53,3 +53,11 @@ def test_sql_reads_the_newest_version_and_prunes_dates(refreshed, tmp_path, spar
     assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == [("o2-1",)]
     ((plan,),) = spark.sql(f"EXPLAIN FORMATTED {february}").collect()
     assert any("PartitionFilters" in line and "= 2018-02-10" in line for line in plan.splitlines())
+
+
+def test_sql_reads_a_table_that_has_gained_a_column(spark, refreshed, tmp_path):
+    wider = frame(spark, [("c8", "yes")], "customer_id string, newsletter string")
+    refreshed.bronze("raw_customers").append(wider, add_columns=True)
+    counts = "SELECT count(*) AS rows, count(newsletter) AS asked FROM bronze_raw.raw_customers"
+    main(["sql", refreshed.location, counts, "--output", f"{tmp_path}/counts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [(8, 1)]
