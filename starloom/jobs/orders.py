@@ -1,6 +1,6 @@
 """Tables at order grain, which follow each order to its last known state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import find_hot_keys
@@ -13,9 +13,30 @@ from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
 
+def _with_load_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_month", F.trunc(INGESTED_AT, "month"))
+
+
 def _current_rows(latest: DataFrame) -> DataFrame:
-    delivered = silver.delivered_orders(latest, INGESTED_AT)
-    return delivered.withColumn("load_month", F.trunc(INGESTED_AT, "month"))
+    return _with_load_month(silver.delivered_orders(latest, INGESTED_AT))
+
+
+def _reach_of_batches(stored: DataFrame, batches: DataFrame) -> list[Row]:
+    """Per batch, oldest first: its last load time, and the months in which it can change rows.
+
+    Those are its own months and the ones in which its orders were last seen before.
+    """
+    earlier = stored.join(batches, "order_id", "left_semi").select("order_id", "load_month")
+    sightings = _with_load_month(batches).unionByName(earlier, allowMissingColumns=True)
+    last_seen = F.lag("load_month").over(Window.partitionBy("order_id").orderBy("batch"))
+    months = F.array_union(F.collect_set("load_month"), F.collect_set("last_seen"))
+    return sorted(
+        sightings.withColumn("last_seen", last_seen)
+        .where(F.col("batch").isNotNull())
+        .groupBy("batch")
+        .agg(latest_load(), months)
+        .collect()
+    )
 
 
 @scratch_scope()
@@ -32,13 +53,11 @@ def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame, period: str = "qu
         raw_orders = raw_orders.where(F.col(INGESTED_AT) > reached)
     in_batches = raw_orders.withColumn("batch", F.trunc(INGESTED_AT, period))
     batches = materialize(silver.latest_rows(in_batches, ORDERS, "batch"))
-    for start, through in sorted(batches.groupBy("batch").agg(latest_load()).collect()):
+    for start, through, months in _reach_of_batches(table.read(), batches):
         batch = batches.where(F.col("batch") == start)
-        arriving = _current_rows(batch)
-        leaving = table.read().join(batch, "order_id", "left_semi")
-        months = table.partitions_of(leaving.unionByName(arriving))
         staying = table.read_partitions(months).join(batch, "order_id", "left_anti")
-        table.replace_partitions(staying.unionByName(arriving), months, {LOADED_THROUGH: through})
+        rows = staying.unionByName(_current_rows(batch))
+        table.replace_partitions(rows, months, {LOADED_THROUGH: through})
     return table
 
 

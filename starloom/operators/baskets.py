@@ -9,7 +9,8 @@ basket is paired tile by tile, spread over many tasks.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import lookup
+from starloom.operators.skew import find_hot_keys
+from starloom.operators.totals import with_group_totals
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
@@ -85,28 +86,22 @@ class Baskets:
         is the sum of the stakes in its baskets, less its own. Items without links all have one
         score, which they spread evenly, so that part is plain arithmetic.
         """
-        shared = self.members.join(self.sizes.where(F.col("size") > 1), "basket")
-        shared = materialize(shared)
-        linked = materialize(
-            shared.groupBy("item").agg(
-                F.sum(F.col("size") - 1).alias("links"), F.count("*").alias("baskets")
-            )
-        )
+        shared = materialize(self.members.join(self.sizes.where(F.col("size") > 1), "basket"))
+        hot_baskets = find_hot_keys(shared, ["basket"])
+        links = F.sum(F.col("size") - 1).alias("links")
+        linked = materialize(shared.groupBy("item").agg(links))
         total = max(self.items.count(), 1)
         lone_items, lone_score = total - linked.count(), 1 / total
         scores = linked.withColumn("score", F.lit(lone_score))
-        stake = F.col("score") / F.col("links")
-        received = F.col("won") - F.col("baskets") * stake
+        stake = (F.col("score") / F.col("links")).alias("stake")
+        received = F.sum(F.col("pot") - F.col("stake"))
         for _ in range(iterations):
             lone_score = (1 - damping + damping * lone_items * lone_score) / total
-            pots = shared.join(scores, "item").groupBy("basket").agg(F.sum(stake).alias("pot"))
+            staked = shared.join(scores.select("item", stake), "item")
             scores = materialize(
-                lookup(shared, pots, "basket", "inner")
+                with_group_totals(staked, {("basket",): {"pot": F.sum("stake")}}, hot_baskets)
                 .groupBy("item")
-                .agg(F.sum("pot").alias("won"))
-                .join(scores, "item")
-                .withColumn("score", lone_score + damping * received)
-                .drop("won")
+                .agg(links, (lone_score + damping * received).alias("score"))
             )
         return self.items.join(scores, "item", "left").select(
             "item", F.coalesce("score", F.lit(lone_score)).alias("score")

@@ -27,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = start_session(
         "starloom tests",
         {
-            "spark.master": "local[*,2]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(JVM_FOR_SHORT_JOBS),
             "spark.sql.shuffle.partitions": "8",
