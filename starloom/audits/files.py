@@ -72,7 +72,7 @@ def reconcile_files(warehouse: Warehouse, csv_folder: str, file_prefix: str = ""
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """`audit_csv_folder` for the archived CSV files among the raw exports."""
+    """Check each archived CSV file for header drift and malformed records before it is loaded."""
     return audit_csv_folder(spark, unpack_files(ExportedShop(spark, folder).landing_lines))
 
 

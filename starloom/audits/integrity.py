@@ -49,7 +49,7 @@ def _misstated_totals(fact: DataFrame) -> DataFrame:
 
 
 def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """`broken_rules` of the stored star: its grain, references, validity ranges and totals."""
+    """Count the stored fact rows that break its grain, references, validity ranges or totals."""
     warehouse = warehouse_with_star(spark, folder)
     fact, versions = warehouse.gold("fact_sales").read(), warehouse.gold("dim_customers").read()
     return broken_rules(fact, versions, open_shop(spark, folder).catalogue)

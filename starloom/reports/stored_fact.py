@@ -54,6 +54,6 @@ def purchase_history(warehouse: Warehouse, people: DataFrame) -> DataFrame:
 
 
 def fact_customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The `purchase_history` of everyone who has a staged address change."""
+    """What everyone with a staged address change has bought, under all their customer versions."""
     shop = open_shop(spark, folder)
     return purchase_history(warehouse_with_star(spark, folder), shop.customer_changes)

@@ -12,24 +12,30 @@ from pyspark.sql import SparkSession
 Input = TypeVar("Input")
 Output = TypeVar("Output")
 
-REQUIRED_SETTINGS = {
+_REQUIRED_SETTINGS = {
     # Source times carry no zone and mean UTC; every date is cut from them in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default encoding, this one has Parquet statistics, so time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Repeated rows take almost no space, so size alone would not bound what one task has to read.
-    "spark.sql.files.maxRecordsPerFile": "5000000",
     # Equi-joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Applied unless the session has a value of its own.
+_DEFAULT_SETTINGS = {
+    # Repeated rows take almost no space, so size alone would not bound what one task has to read.
+    "spark.sql.files.maxRecordsPerFile": "5000000",
     # A join side whose partitions are all measured to be this small is hashed, saving two sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Left alone, Spark starts a task for each date folder just to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
-# These can only be chosen when a session starts.
+# Applied only to a session that the library starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Unlike the default encoding, this one has Parquet statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh has more stages than the default cache keeps compiled.
@@ -38,12 +44,10 @@ _STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that somebody else may have started."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Prepare a session that somebody else may have started."""
+    unset = {k: v for k, v in _DEFAULT_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for name, value in (unset | _REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
-    # Left alone, Spark starts a task for each date folder just to list it.
-    listers = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listers)
     return spark
 
 

@@ -18,15 +18,15 @@ MATCH_DAYS = 30
 DISORDER_DAYS = 1
 
 
-def heartbeat(like: DataFrame, after: str | None) -> DataFrame:
-    """A row for a stream shaped `like` that says nothing loaded up to `after` is still to come.
+def heartbeat(like: DataFrame, clock: Column) -> DataFrame:
+    """A row for a stream shaped `like` that only says its load time has reached `clock`.
 
-    A payment is given up on only when both streams have moved past it. A stream that has gone quiet
-    sends this to move on. It is told from real rows by having no source file.
+    A payment is given up on only when both streams have moved past it, so one that has gone quiet
+    sends this with the current time. It is told from real rows by having no source file.
     """
-    beyond_reach = F.make_dt_interval(F.lit(MATCH_DAYS + DISORDER_DAYS + 1))
-    clock = (F.lit(after).cast("timestamp") + beyond_reach).alias(INGESTED_AT)
-    beat = one_row(like.sparkSession).select(F.lit("heartbeat").alias("order_id"), clock)
+    beat = one_row(like.sparkSession).select(
+        F.lit("heartbeat").alias("order_id"), clock.alias(INGESTED_AT)
+    )
     return like.limit(0).unionByName(beat.dropna(), allowMissingColumns=True)
 
 
@@ -106,7 +106,10 @@ def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment with its order rows or flagged unmatched, after streaming both to their end."""
     warehouse, shop = Warehouse.temporary(spark), ExportedShop(spark, folder)
     tables = [shop.raw(PAYMENTS), shop.raw(ORDERS).where(F.col("order_id").isNotNull())]
-    delivery, end = by_load_time(*tables), last_load_time(tables)
+    delivery = by_load_time(*tables)
+    # Finished streams end on a heartbeat so late that no payment can still be waiting.
+    beyond_reach = F.make_dt_interval(F.lit(MATCH_DAYS + DISORDER_DAYS + 1))
+    end = F.lit(last_load_time(tables)).cast("timestamp") + beyond_reach
     replays = [Replay(rows.union(heartbeat(rows, end)), delivery) for rows in tables]
     streams = [replay.stream for replay in replays]
     hot = [find_hot_keys(rows, ["order_id"]) for rows in tables]

@@ -1,6 +1,7 @@
 """The command line drives the same jobs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert described.keys() == named_queries().keys()
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_an_unknown_query_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["run", "no_such_query", "anywhere"])
