@@ -46,6 +46,10 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _END_OF_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_FIELD})*+\z'
+_ALL_SIMPLY_QUOTED = r'\A"[^"]*+"(?:,"[^"]*+")*+\z'
+
+_FLAGS = ("opens", "closes")
+_MASK_BITS = 64
 
 
 class UnclosedQuote(ValueError):
@@ -215,21 +219,54 @@ def _spans(lines: DataFrame) -> DataFrame:
             F.max(F.when(ends_record, F.col("line_no"))).alias("end"),
         )
 
-    turning = lines.where(F.col("opens") | F.col("closes"))
-    turning = turning.select("file_name", "line_no", "opens", "closes")
-    spans = materialize(scan_groups(turning, ["file_name"], ["line_no"], follow_quotes))
+    turning = materialize(_turning_lines(lines))
+    records = scan_groups(turning, ["file_name"], ["line_no"], follow_quotes)
+    spans = materialize(records.where(~F.col("end").eqNullSafe(F.col("start"))).drop("record"))
     unclosed = spans.where(F.col("end").isNull()).first()
     if unclosed:
         raise UnclosedQuote(f"{unclosed.file_name}: unclosed quote from line {unclosed.start}")
-    return spans.where(F.col("end") > F.col("start")).drop("record")
+    return spans
+
+
+def _turning_lines(lines: DataFrame) -> DataFrame:
+    """The lines that may change whether the reader is inside quotes.
+
+    In a file that quotes every field, every line `closes`; but that means nothing right after a
+    line that only closes. To find those without sorting the file, each stretch of lines is
+    aggregated into one bit mask per flag.
+    """
+    line_no, place = F.col("line_no"), F.col("place")
+    opens, closes = F.col("opens"), F.col("closes")
+    own_bit = F.expr(f"shiftleft(1L, int(line_no % {_MASK_BITS}))")
+    masks = (F.bit_or(F.when(F.col(flag), own_bit).otherwise(0)).alias(flag) for flag in _FLAGS)
+    nothing_open = F.shiftleft(closes.bitwiseAND(F.bitwise_not(opens)), 1)
+    turning = opens.bitwiseOR(closes.bitwiseAND(F.bitwise_not(nothing_open)))
+    return (
+        lines.where(opens | closes)
+        .groupBy("file_name", (line_no - line_no % _MASK_BITS).alias("first_line_no"))
+        .agg(*masks)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.bit_get(turning, place) == 1)
+        .select(
+            "file_name",
+            (F.col("first_line_no") + place).alias("line_no"),
+            *((F.bit_get(flag, place) == 1).alias(flag) for flag in _FLAGS),
+        )
+    )
 
 
 def _fields(record: Column) -> Column:
+    """A record's values. The usual cases, nothing quoted or everything, need only a split."""
+
     def unquoted(field: Column) -> Column:
         inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1")
         undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), undoubled).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    inside_outer_quotes = F.substring(record, 2, F.length(record) - 2)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_ALL_SIMPLY_QUOTED), F.split(inside_outer_quotes, '","'))
+        .otherwise(F.transform(as_written, unquoted))
+    )

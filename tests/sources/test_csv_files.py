@@ -16,10 +16,10 @@ from tests.support import assert_same_rows, frame, rows_of, write_files
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
 
 
-def awkward_text(seed):
+def awkward_text(seed, quoting=csv.QUOTE_MINIMAL):
     """Records with line breaks, commas and doubled quotes in quotes, and stray quotes outside."""
     random, text = Random(seed), io.StringIO()
-    writer = csv.writer(text, lineterminator="\n")
+    writer = csv.writer(text, lineterminator="\n", quoting=quoting)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\n\n", "\\"]
     for _ in range(150):
         fields = range(random.randrange(4))
@@ -43,6 +43,8 @@ def test_files_may_be_split_anywhere(either_plan, tmp_path):
     texts = {
         "awkward.csv": awkward_text(1),
         "a b+c%20.csv": awkward_text(2),
+        "all quoted.csv": awkward_text(4, csv.QUOTE_ALL),
+        "rarely spanning.csv": ('"a",""\n' * 60 + '"b\n""c"",""d""\ne","f"\n') * 5,
         "plain.csv": "\n\na,b\n" + "1,2\n" * 200 + "3,4",
         "windows.csv": 'a,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n',
         "header.csv": '"a\nb",c\n',
