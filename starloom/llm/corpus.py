@@ -34,7 +34,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identified(documents: DataFrame) -> DataFrame:
-    """One row per `doc_id`: rows without one go, and of rows that share one the greatest text stays.
+    """One row per `doc_id`. Rows without one go; of rows that share one, the greatest text stays.
 
     Only the ids are read to find that out, so a corpus with sound ids is not shuffled.
     """

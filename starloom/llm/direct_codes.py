@@ -1,9 +1,9 @@
 """Directly addressable codes (Brisaboa, Ladra and Navarro, 2013): short numbers take few bits, and
 any one of them can be read without decoding its neighbours.
 
-A number is split into chunks, low bits first, and chunk n goes to level n. Beside its chunks a level
-has a bitmap of the numbers that continue. The count of set bits before a number, its *rank*, is its
-place in the next level, and a directory of partial counts gives that in constant time.
+A number is split into chunks, low bits first, and chunk n goes to level n. Beside its chunks a
+level has a bitmap of the numbers that continue. The count of set bits before a number, its *rank*,
+is its place in the next level, and a directory of partial counts gives that in constant time.
 
 Layout, little-endian, each array padded to 8 bytes:
 
@@ -66,8 +66,9 @@ def best_widths(numbers: np.ndarray) -> list[int]:
     reaching = [len(numbers), *(np.count_nonzero(numbers >= 1 << bit) for bit in range(1, top))]
     cheapest = {top: (0, [])}
     for low in reversed(range(top)):
+        count = reaching[low]
         cheapest[low] = min(
-            (reaching[low] * (high - low + _OVERHEAD_BITS * (high < top)) + bits, [high - low, *rest])
+            (count * (high - low + _OVERHEAD_BITS * (high < top)) + bits, [high - low, *rest])
             for high, (bits, rest) in cheapest.items()
         )
     return cheapest[0][1]

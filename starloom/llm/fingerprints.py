@@ -34,7 +34,8 @@ def fingerprint_terms(
     ignored. Rows that share their keys count as one, in which each term has its greatest weight, so
     repeated rows change nothing. Other columns are ignored. Only the samples are shuffled.
     """
-    weighted = rows.select(F.struct(*keys).alias("key"), F.inline_outer(terms).alias("term", "weight"))
+    key = F.struct(*keys).alias("key")
+    weighted = rows.select(key, F.inline_outer(terms).alias("term", "weight"))
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
     hashed = weighted.select("key", F.xxhash64("term").alias("term"), weight.alias("weight"))
     # The least draw depends on nothing but its term and level, so it stands for both.
@@ -45,11 +46,12 @@ def fingerprint_terms(
 
 
 def _draw(sample: int) -> str:
-    """SQL for a term's draw `c / exp(r * (level + 1 - b))`, where `level = floor(ln(weight) / r + b)`.
+    """SQL for the draw `c / exp(r * (t + 1 - b))`, at its level `t = floor(ln(weight) / r + b)`.
 
     From four uniform numbers, `r = -ln(u * v)` and `c = -ln(x * y)` are Gamma(2, 1), and
-    `b = ln(v) / ln(u * v)` is uniform and independent of `r`. The draw is then `c * u * (u * v) ^ level`,
-    and the level is 0 for `v <= weight < 1 / u`, which spares most terms two logarithms.
+    `b = ln(v) / ln(u * v)` is uniform and independent of `r`. The draw is then
+    `c * u * (u * v) ^ t`, and the level is 0 for `v <= weight < 1 / u`, which spares most terms two
+    logarithms.
     """
     hashes = [f"xxhash64(term ^ {2 * sample + half}L)" for half in (0, 1)]
     halves = [f"(shiftright({one}, {shift}) & {2**32 - 1})" for one in hashes for shift in (0, 32)]

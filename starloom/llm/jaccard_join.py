@@ -6,8 +6,9 @@
 3. Similar sets share one of their rarest shingles. The first document with that shingle names a
    *cell* in which they meet, so a set travels to a few cells rather than once per shingle.
 4. Each cell is searched with inverted lists (`divide_skip`). A large one is cut into blocks, which
-   are searched on their own first. Only the members that this leaves unconnected to the cell's first
-   document then query the other blocks, so a mass of near copies costs no more than linear work.
+   are searched on their own first. Only the members that this leaves unconnected to the cell's
+   first document then query the other blocks, so a mass of near copies costs no more than linear
+   work.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -133,7 +134,8 @@ def _first_copies(texts: DataFrame, words: int) -> DataFrame:
             columns = batch["doc_id"], np.diff(offsets), pa.array(digests, pa.binary())
             yield pa.record_batch(list(columns), names=["doc_id", "n_shingles", "digest"])
 
-    summaries = materialize(texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary"))
+    schema = "doc_id long, n_shingles long, digest binary"
+    summaries = materialize(texts.mapInArrow(summarise, schema))
     firsts = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least"))
     first_copy = F.coalesce("least", "doc_id").alias("first_copy")
     return lookup(summaries, firsts, "digest").select("doc_id", "n_shingles", first_copy)
@@ -174,10 +176,11 @@ def _shared_postings(texts: DataFrame, words: int) -> DataFrame:
         is_shared = bucket["is_shared"].to_numpy().repeat(np.diff(offsets)) | _repeated(shingles)[0]
         return pa.table({"doc_id": doc_ids[is_shared], "shingle": shingles[is_shared]})
 
+    schema = "bucket int, is_shared boolean, doc_ids array<long>, shingles array<long>"
     # The sort makes a repeated task form the same batches, and so send each posting the same way.
     return (
         texts.sortWithinPartitions("doc_id")
-        .mapInArrow(deal, "bucket int, is_shared boolean, doc_ids array<long>, shingles array<long>")
+        .mapInArrow(deal, schema)
         .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(keep_shared, "doc_id long, shingle long")
@@ -208,7 +211,8 @@ def _cells(sets: DataFrame) -> DataFrame:
         .where("place <= prefix AND count > 1")
         .select("shingle", "doc_id")
     )
-    names = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("sets"))
+    cell = F.min("doc_id").alias("cell")
+    names = prefixes.groupBy("shingle").agg(cell, F.count("*").alias("sets"))
     members = lookup(prefixes, names.where("sets > 1"), "shingle", "inner").select("cell", "doc_id")
     return members.distinct().join(sets.select("doc_id", cost), "doc_id")
 
@@ -231,7 +235,7 @@ def _tiles_within_blocks(cells: DataFrame) -> DataFrame:
 
 def _tiles_across_blocks(cells: DataFrame, askers: DataFrame) -> DataFrame:
     """One tile for each block of `askers` with each block of their cell."""
-    askers = askers.select("cell", "doc_id", F.col("block").alias("turn"), F.col("blocks").alias("turns"))
+    askers = askers.selectExpr("cell", "doc_id", "block AS turn", "blocks AS turns")
     asking = lookup(askers, cells.select("cell", "blocks").distinct(), "cell", "inner")
     listed = lookup(cells, askers.select("cell", "turns").distinct(), "cell", "inner")
     asking = _in_tile(asking.withColumn("block", _each_of("blocks")), True, False, "turn", "block")

@@ -118,10 +118,10 @@ def fit_language_model(
     languages = np.array(sample["lang"].to_pylist(), object)
     family_of = {code: family for family, codes in families.items() for code in codes}
     kin = np.array([family_of.get(language, "other") for language in languages], object)
-    return LanguageModel(
-        OneVersusOne.fit(features, kin),
-        {name: OneVersusOne.fit(features[kin == name], languages[kin == name]) for name in set(kin)},
-    )
+    members = {
+        name: OneVersusOne.fit(features[kin == name], languages[kin == name]) for name in set(kin)
+    }
+    return LanguageModel(OneVersusOne.fit(features, kin), members)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

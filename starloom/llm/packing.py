@@ -1,7 +1,7 @@
 """Pack tokenized documents into sequences of a fixed size, with few cuts and little padding.
 
-Only a document longer than a sequence is cut. The histogram of piece lengths goes to a cutting-stock
-solver, and the pieces, ranked by length, take the places that its patterns provide.
+Only a document longer than a sequence is cut. The histogram of piece lengths goes to a
+cutting-stock solver, and the pieces, ranked by length, take the places that its patterns provide.
 """
 
 from collections.abc import Iterator
@@ -26,11 +26,11 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most `capacity` tokens.
 
-    Columns: `doc_id`; `start`, the document's tokens before the piece; `length`; `doc_tokens`; `ids`
-    and their checksum `ids_crc32`; `sequence_id`, from 0; and `offset` in that sequence.
+    Columns: `doc_id`; `start`, the document's tokens before the piece; `length`; `doc_tokens`;
+    `ids` and their checksum `ids_crc32`; `sequence_id`, from 0; and `offset` in that sequence.
 
-    Every document ends with `end_id`, so a null text is one token. Null and repeated ids are treated
-    as in `identified`, other columns are ignored, and an empty corpus gives no rows.
+    Every document ends with `end_id`, so a null text is one token. Null and repeated ids are
+    treated as in `identified`, other columns are ignored, and an empty corpus gives no rows.
     """
     start_encoder = library_encoder(tokenizer_path)
 

@@ -60,7 +60,7 @@ class QualityRules:
             F.lit(self.min_separators - 1), length / self.min_chars_per_separator
         )
         phrases = F.lit(list(self.boilerplate_phrases)).cast("array<string>")
-        has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lambda p: lower.contains(p)))
+        has_phrase = let(F.lower(line), lambda text: F.exists(phrases, lambda p: text.contains(p)))
         unfinished = length - F.length(F.regexp_extract(line, _UP_TO_LAST_SENTENCE_END, 0))
         symbols = F.regexp_count(line, F.lit(_SYMBOL)).cast("long")
         return (
@@ -75,12 +75,14 @@ class QualityRules:
 def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each document's cleaned text, its measures, and the verdict `kept`.
 
-    - `clean_text`: the lines that break no rule. `removed_lines`: the `line` and `rule` of the rest.
+    - `clean_text`: the lines that break no rule. `removed_lines`: the `line` and `rule` of the
+      rest.
     - `n_words`; `word_chars`, their code points; `n_symbols`; `n_dup_lines`, the lines with a word
       that equal an earlier one; `n_repeat_words`, those in five-word windows that occur twice.
       All are measured before cleaning.
     - `base_failed`: too few words or too many repeated ones.
-    - `kept`: not `base_failed`, and the removed lines hold no more than the allowed share of the text.
+    - `kept`: not `base_failed`, and the removed lines hold no more than the allowed share of the
+      text.
 
     Every row is returned, repeated or not. A null text counts as empty and is not kept. Existing
     columns of those names are replaced.

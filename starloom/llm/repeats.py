@@ -1,13 +1,13 @@
 """Remove passages that occur earlier in the corpus, found with suffix arrays.
 
-A *window* is a string of `length` bytes in one document. It is a repeat if the same bytes also start
-in a document with a smaller id, or earlier in its own.
+A *window* is a string of `length` bytes in one document. It is a repeat if the same bytes also
+start in a document with a smaller id, or earlier in its own.
 
 No machine can hold one suffix array of a large corpus, so the windows are first dealt out such that
-equal ones meet. A window's *anchor* is the least hash among its shorter substrings, and neighbouring
-windows with the same anchor form a *passage*. Equal windows have equal anchors. Passages whose anchor
-occurs once are therefore free of repeats, and the others need one suffix array per anchor. Hashes
-only decide what is compared; every removal rests on equal bytes.
+equal ones meet. A window's *anchor* is the least hash among its shorter substrings, and
+neighbouring windows with the same anchor form a *passage*. Equal windows have equal anchors.
+Passages whose anchor occurs once are therefore free of repeats, and the others need one suffix
+array per anchor. Hashes only decide what is compared; every removal rests on equal bytes.
 
 An anchor with too many passages for one array is *crowded*. Its identical passages are combined
 first. The rest is dealt out again under hashes of whole windows, where a crowd can only consist of
@@ -48,9 +48,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out every byte that a repeated window of `length` UTF-8 bytes covers.
 
-    Adds `removed_spans`, the maximal `[start, end)` runs of those bytes, and `kept_bytes`, the rest.
-    `kept_text` is the rest without the fragments of characters that a cut went through. Windows are
-    judged on the input and may overlap, so the first occurrence of a passage always stays.
+    Adds `removed_spans`, the maximal `[start, end)` runs of those bytes, and `kept_bytes`, the
+    rest. `kept_text` is the rest without the fragments of characters that a cut went through.
+    Windows are judged on the input and may overlap, so the first occurrence of a passage always
+    stays.
 
     A null text counts as empty. Null and repeated ids are treated as in `identified`, and existing
     columns of those three names are replaced.
@@ -62,7 +63,7 @@ def remove_repeats(
 
     @F.arrow_udf("string")
     def kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = ([part.decode(errors="ignore") for part in parts] for parts in _between(texts, spans))
+        kept = ([one.decode(errors="ignore") for one in parts] for parts in _between(texts, spans))
         return pa.array(map("".join, kept), pa.string())
 
     documents = identified(documents).drop("removed_spans")
@@ -141,7 +142,7 @@ def _first_and_later_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _merged(spans: Column) -> Column:
-    """Join the spans that touch. None lies inside another, so their ends ascend with their starts."""
+    """Join the spans that touch. None lies inside another, so their ends ascend too."""
     opening = F.filter(spans, lambda span, n: (n == 0) | (F.get(spans, n - 1).end < span.start))
     closing = F.filter(
         spans, lambda span, n: (n == F.size(spans) - 1) | (span.end < F.get(spans, n + 1).start)
@@ -197,7 +198,8 @@ def _window_anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarra
     for first in range(0, len(anchors), _BYTES_AT_ONCE):
         hashes = data[first : first + _BYTES_AT_ONCE + length - 1] * GOLDEN_RATIO
         for step in _doubling_steps(gram):
-            hashes = (hashes[:-step] ^ hashes[:-step] >> 29) * (GOLDEN_RATIO + 2 * step) + hashes[step:]
+            front, back = hashes[:-step], hashes[step:]
+            hashes = (front ^ front >> 29) * (GOLDEN_RATIO + 2 * step) + back
         least = hashes
         for step in _doubling_steps(length - gram + 1):
             least = np.minimum(least[:-step], least[step:])

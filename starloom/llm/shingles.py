@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, a sum over its bytes and their places, and the offsets of the texts."""
+    """The hash of every word, a sum over its bytes and their places, and the texts' offsets."""
     data, offsets = flat_bytes(texts)
     data, offsets = np.insert(data, offsets, ord(" ")), offsets + np.arange(len(offsets))
     edges = np.diff(is_blank(data)).nonzero()[0] + 1

@@ -28,7 +28,7 @@ from starloom.llm.arrays import (
 )
 from starloom.llm.corpus import BATCH_BYTES
 
-# Columns of token ids are binary values that hold numbers of this type, as training code reads them.
+# A column of token ids holds binary values of numbers of this type, as training code reads them.
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 

@@ -47,7 +47,7 @@ def corpus(spark: SparkSession, texts: Iterable[str | None], partitions: int = 3
 
 
 def with_faulty_rows(documents: DataFrame, *clashing: str) -> DataFrame:
-    """Every row twice, again without its text and again without its id, beside some extra columns."""
+    """Every row twice, again without its text and again without its id, with extra columns."""
     nothing = F.lit(None)
     faulty = documents.union(documents).union(documents.select("doc_id", nothing))
     faulty = faulty.union(documents.select(nothing, "text"))

@@ -8,7 +8,12 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.fingerprints import fingerprint_documents, fingerprint_terms, likeness, word_counts
+from starloom.llm.fingerprints import (
+    fingerprint_documents,
+    fingerprint_terms,
+    likeness,
+    word_counts,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_faulty_rows
 from tests.support import frame, rows_of
 
@@ -16,7 +21,9 @@ from tests.support import frame, rows_of
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rng, weights = random.Random(0), {}
     for case, most in enumerate([0.5, 3, 3, 1000]):
-        weights[case] = [[rng.choice([0, 1, 1]) * rng.uniform(0, most) for _ in range(6)] for _ in "ab"]
+        weights[case] = [
+            [rng.choice([0, 1, 1]) * rng.uniform(0, most) for _ in range(6)] for _ in range(2)
+        ]
     weights |= {4: [[1.0], [4.0]], 5: [[2.0, 0.0], [0.0, 2.0]], 6: [[1.0, 7.0], [1.0, 7.0]]}
     rows = [
         (case, trial, side, [(f"{trial} {term}", weight) for term, weight in enumerate(vector)])
@@ -25,7 +32,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         for trial in range(300)
     ]
     schema = "case int, trial int, side int, terms array<struct<name: string, amount: double>>"
-    prints = fingerprint_terms(frame(spark, rows, schema), ["case", "trial", "side"], F.col("terms"))
+    keys = ["case", "trial", "side"]
+    prints = fingerprint_terms(frame(spark, rows, schema), keys, F.col("terms"))
     pairs = prints.groupBy("case", "trial").agg(
         likeness(F.min("fingerprint"), F.max("fingerprint")).alias("likeness")
     )
@@ -47,7 +55,8 @@ def test_equal_words_give_equal_fingerprints_whatever_the_rows(spark):
     prints = [fingerprint for _, fingerprint in plain]
     assert all(re.fullmatch("[0-9a-f]{192}", fingerprint) for fingerprint in prints)
     assert [prints.index(fingerprint) for fingerprint in prints[:8]] == [0, 0, 0, 0, 4, 4, 6, 7]
-    faulty = fingerprint_documents(with_faulty_rows(documents, "term", "weight", "key", "fingerprint"))
+    clashing = "term", "weight", "key", "fingerprint"
+    faulty = fingerprint_documents(with_faulty_rows(documents, *clashing))
     assert not re.search("Python|Arrow", faulty._jdf.queryExecution().executedPlan().toString())
     (no_id, _), *others = rows_of(faulty)
     assert (no_id, others) == (None, plain)

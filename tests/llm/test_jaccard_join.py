@@ -61,7 +61,7 @@ def test_components_of_copies_chains_and_odd_texts(spark, block_shingles):
     texts = [
         *ODD_TEXTS,
         *(_edited(base, seed) for seed in range(40)),
-        *(" ".join(chain[start : start + 100]) for start in random.Random(0).sample(range(300), 40)),
+        *(" ".join(chain[n : n + 100]) for n in random.Random(0).sample(range(300), 40)),
         *(f"{prose(seed, 20)} {prose(4, 40)}" for seed in range(100, 120)),
         *[prose(5, 30)] * 20,
         long,

@@ -32,7 +32,8 @@ def _labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(language, _text(language, seed)) for language in SYLLABLES for seed in range(30)]
-    rows += [("da", _text("da", seed)) for seed in range(30, 2000)] + [("es", _text("es", 0))] * 1000
+    rows += [("da", _text("da", seed)) for seed in range(30, 2000)]
+    rows += [("es", _text("es", 0))] * 1000
     rows += [(None, "no label"), ("nothing", None), ("digits", "123")]
     return fit_language_model(_labelled(spark, rows), max_training_texts=150)
 
@@ -58,7 +59,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0)), ([("en", "word")], ("en", 1))])
 def test_a_model_with_no_choice_to_make(spark, rows, expected):
-    (row,) = by_id(identify_languages(corpus(spark, ["x"]), fit_language_model(_labelled(spark, rows))))
+    model = fit_language_model(_labelled(spark, rows))
+    (row,) = by_id(identify_languages(corpus(spark, ["x"]), model))
     assert (row["lang_pred"], row["score"]) == expected
 
 

@@ -83,6 +83,7 @@ def test_an_empty_corpus_gives_no_pieces(spark):
 
 def test_the_given_documents_need_little_padding(spark, exports):
     pieces = by_id(packed_pieces(spark, exports["medium"]))
-    sizes = [sum(p["length"] for p in s) for s in _grouped(pieces, "sequence_id", "offset").values()]
+    sequences = _grouped(pieces, "sequence_id", "offset").values()
+    sizes = [sum(piece["length"] for piece in sequence) for sequence in sequences]
     assert max(sizes) <= 1024
     assert sum(sizes) > 0.99 * 1024 * len(sizes)

@@ -44,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     changed = {110: prose(110, 80), 113: texts[113], 114: f"\n{prose(114, 80)}"}
     assert kept["repeated_passages"] == clean | changed
 
-    pieces = sorted(by_id(corpus_pipeline.pack_sequences(spark, docs, "")), key=lambda p: p["start"])
+    pieces = by_id(corpus_pipeline.pack_sequences(spark, docs, "").orderBy("start"))
     for doc_id, text in kept["repeated_passages"].items():
         ids = b"".join(piece["ids"] for piece in pieces if piece["doc_id"] == doc_id)
         assert np.frombuffer(ids, "<u4").tolist() == [*library_ids(text), 0]

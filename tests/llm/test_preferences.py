@@ -24,7 +24,8 @@ def _rendered(turns) -> str:
 def test_a_pair_is_split_after_its_common_turns(spark):
     common = [("user", "Hi"), ("bot", "Hello"), ("user", "2+2?")]
     pair = (0, [*common, ("bot", "4"), ("user", "Sure?"), ("bot", "Yes")], [*common, ("bot", "5")])
-    (row,) = by_id(format_preferences(frame(spark, [pair], PAIRS), ChatTemplate("[", "]", "$", " ", "bot")))
+    template = ChatTemplate("[", "]", "$", " ", "bot")
+    (row,) = by_id(format_preferences(frame(spark, [pair], PAIRS), template))
     assert row == {
         "doc_id": 0,
         "n_prompt_turns": 3,
@@ -45,7 +46,8 @@ def test_odd_pairs_match_a_plain_rendering(spark):
     for number in range(200):
         common, *endings = (rng.choices(turns, k=rng.randint(0, 3)) for _ in range(3))
         rows.append((number, *(common + ending for ending in endings)))
-    formatted = format_preferences(with_columns_named(frame(spark, rows, PAIRS), "prompt", "trainable"))
+    pairs = with_columns_named(frame(spark, rows, PAIRS), "prompt", "trainable")
+    formatted = format_preferences(pairs)
     plan = formatted._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Exchange|Python|Arrow", plan)
 

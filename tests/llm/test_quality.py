@@ -78,7 +78,8 @@ def test_the_given_documents_are_judged_like_their_labels(spark, exports):
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Exchange|Python|Arrow", plan)
     rows, texts = by_id(verdicts), given_texts(exports["medium"])
-    assert [[row[name] for name in MEASURES] for row in rows] == list(map(_brute_force, texts.values()))
+    for row, text in zip(rows, texts.values(), strict=True):
+        assert [row[name] for name in MEASURES] == _brute_force(text)
     labels = spark.read.parquet(f"{exports['medium']}/labels.parquet")
     quality = dict(labels.select("doc_id", "quality").collect())
     agreeing = sum(row["kept"] == quality.get(row["doc_id"]) for row in rows)

@@ -62,7 +62,8 @@ def test_repeats_of_every_kind_are_removed(spark, passages_per_array):
         "abcdefg" * 100,
         prose(4, 12) * 5,
     ]
-    documents = with_faulty_rows(corpus(spark, texts), "start", "data", "removed_spans", "kept_bytes")
+    clashing = "start", "data", "removed_spans", "kept_bytes"
+    documents = with_faulty_rows(corpus(spark, texts), *clashing)
     assert _found(remove_repeats(documents, 100, passages_per_array)) == _brute_force(texts, 100)
 
 

@@ -39,7 +39,7 @@ def test_skewed_numbers_take_several_levels_and_the_least_room():
     positions = random.integers(0, len(numbers), 50_000)
     assert len(best_widths(numbers)) > 2
     reaching = [len(numbers), *((numbers >> bit > 0).sum() for bit in range(1, 16))]
-    layouts = ([0, *cuts, 16] for levels in range(16) for cuts in combinations(range(1, 16), levels))
+    layouts = ([0, *cuts, 16] for n in range(16) for cuts in combinations(range(1, 16), n))
     least_bits = min(
         sum(reaching[low] * (high - low + 1.25 * (high < 16)) for low, high in pairwise(edges))
         for edges in layouts

@@ -49,7 +49,8 @@ def encoder(request, codec) -> TextEncoder:
 @given(texts=tricky_texts)
 def test_cutting_and_batching_change_no_id(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library_ids, texts))
+    encoded = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+    assert encoded == list(map(library_ids, texts))
     assert encoder.lengths(pa.array(texts, pa.string())).tolist() == np.diff(offsets).tolist()
 
 
@@ -82,7 +83,8 @@ def test_every_row_is_counted_as_by_the_library(spark, name):
 
 def test_every_row_survives_a_round_trip(spark, codec):
     documents = with_faulty_rows(corpus(spark, TEXTS, 1), "ids", "decoded")
-    rows = by_id(decode_ids(encode_texts(documents, codec), codec).withColumn("ids", id_list("ids")))
+    round_trip = decode_ids(encode_texts(documents, codec), codec)
+    rows = by_id(round_trip.withColumn("ids", id_list("ids")))
     assert len(rows) == 4 * len(TEXTS)
     for row in rows:
         assert (row["ids"], row["decoded"]) == (library_ids(row["text"]), row["text"] or "")
