@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur earlier in the corpus, and drop documents that were all repeats."""
+    """Cut out passages that occur earlier in the corpus, and drop documents left empty."""
     cut = remove_repeats(_wrapped(docs))
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     something_left = (removed == 0) | (removed < F.octet_length("text"))
