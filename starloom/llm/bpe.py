@@ -128,10 +128,11 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
 def _word_pattern() -> re.Pattern:
     """Engines differ in their Unicode version, so the classes are asked of the library's own."""
     characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    stretches = [characters[n : n + 0x10000] for n in range(0, len(characters), 0x10000)]
 
     def spelled_out(name: str) -> str:
-        found = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
-        return "".join(f"{run[0]}-{run[-1]}" for run, _ in found)
+        find = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str
+        return "".join(f"{run[0]}-{run[-1]}" for some in stretches for run, _ in find(some))
 
     letter, number, space = map(spelled_out, (r"\p{L}", r"\p{N}", r"\s"))
     return re.compile(_WORD_PATTERN.format(letter=letter, number=number, space=space))
