@@ -1,9 +1,11 @@
 """Exact arithmetic on amounts.
 
 Amounts are `decimal(38,9)`. At that precision Spark makes room for a carry by dropping decimal
-places, so these helpers narrow their operands first and keep all nine.
+places, so these helpers work on whole and fractional parts and are exact over the whole range.
 """
 
+import operator
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -11,26 +13,44 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,9)"
 _ADDEND = "decimal(37,9)"
-_FACTOR = "decimal(34,9)"
+_FRACTION = "decimal(9,9)"
 _WHOLE = "decimal(38,0)"
 
 
+def _parts(amount: Column) -> tuple[Column, Column]:
+    """The whole units and the fraction of an amount, both with its sign."""
+    amount = amount.cast(AMOUNT)
+    units = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+    return units.cast(_WHOLE), (amount % 1).cast(_FRACTION)
+
+
+def _billionths(amount: Column) -> Column:
+    units, fraction = _parts(amount)
+    return units * 10**9 + (fraction * 10**9).cast(_WHOLE)
+
+
+def _combined(operation: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    """Operands that leave a digit free for the carry get the same result without being split."""
+    direct = operation(left.try_cast(_ADDEND), right.try_cast(_ADDEND))
+    billionths = operation(_billionths(left), _billionths(right))
+    return F.coalesce(direct, F.concat(billionths.cast("string"), F.lit("E-9")).cast(AMOUNT))
+
+
 def add_amounts(left: Column, right: Column) -> Column:
-    """`left + right` to nine places (eight from 1e28 upward); null if either is."""
-    exact = left.try_cast(_ADDEND) + right.try_cast(_ADDEND)
-    return F.coalesce(exact, (left + right).cast(AMOUNT))
+    """`left + right` to all nine places; null if either is."""
+    return _combined(operator.add, left, right)
 
 
 def subtract_amounts(left: Column, right: Column) -> Column:
-    """`left - right`, as exact as `add_amounts`."""
-    exact = left.try_cast(_ADDEND) - right.try_cast(_ADDEND)
-    return F.coalesce(exact, (left - right).cast(AMOUNT))
+    """`left - right` to all nine places; null if either is."""
+    return _combined(operator.sub, left, right)
 
 
 def is_below_percent(part: Column, percent: int, whole: Column) -> Column:
     """Whether `part` is strictly below `percent` (0 to 100) of `whole`, without rounding."""
-    exact = part.try_cast(_FACTOR) * 100 < whole.try_cast(_FACTOR) * percent
-    return F.coalesce(exact, part.cast(_WHOLE) * 100 < whole.cast(_WHOLE) * percent)
+    units, fraction = (a * 100 - b * percent for a, b in zip(_parts(part), _parts(whole)))
+    # The fractions make up less than 200, so a greater gap in units need not be known exactly.
+    return F.greatest(F.lit(-200), F.least(units, F.lit(200))).cast("int") + fraction < 0
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -56,15 +76,22 @@ def from_cents(cents: Column) -> Column:
 def share_rounded(amount: Column, part: Column, whole: Column) -> Column:
     """`amount * part / whole` for whole decimals, rounded half away from zero; `whole` is positive.
 
-    Integer arithmetic is used where 64 bits suffice. Decimal division rounds to six places first,
-    which can lift a value just under a half onto it, so its result is checked by multiplying back.
+    Integer arithmetic is used where 64 bits suffice. Otherwise `amount` is multiplied and divided
+    digit by digit, so that no intermediate value is much larger than `whole` or the result.
     """
     short_amount, short_part, short_whole = (n.try_cast("bigint") for n in (amount, part, whole))
     doubled = F.try_multiply(F.try_multiply(short_amount, short_part), F.lit(2))
     halves = F.call_function("div", doubled, short_whole)
     quick = halves - F.call_function("div", halves, F.lit(2))
 
-    product = F.abs(amount * part)
-    nearest = (product / whole).cast(_WHOLE)
-    magnitude = F.when((nearest * 2 - 1) * whole > product * 2, nearest - 1).otherwise(nearest)
-    return F.coalesce(quick, F.when(amount * part < 0, -magnitude).otherwise(magnitude))
+    def take_digit(so_far: Column, digit: Column) -> Column:
+        carried = so_far[1] * 10 + digit.cast("int") * part
+        return F.array(so_far[0] * 10 + F.call_function("div", carried, whole), carried % whole)
+
+    def rounded(divided: Column) -> Column:
+        magnitude = divided[0] + (divided[1] * 2 >= whole).cast("int")
+        return F.when(amount < 0, 0 - magnitude).otherwise(magnitude)
+
+    digits = F.regexp_extract_all(amount.cast("string"), F.lit(r"\d"), 0)
+    quotient_and_remainder = F.lit([0, 0]).cast(f"array<{_WHOLE}>")
+    return F.coalesce(quick, F.aggregate(digits, quotient_and_remainder, take_digit, rounded))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 from math import floor
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,10 +76,27 @@ def test_adding_amounts_keeps_the_ninth_place(spark):
     assert rows_of(results) == [(None, None), (Decimal("2.000000002"), Decimal("2.000000002"))]
 
 
+def test_amounts_are_exact_over_their_whole_range(spark):
+    random, most = Random(0), 10**38 - 1
+    sizes = [10**digits for digits in (1, 9, 10, 20, 34, 37)] + [most // 2]
+    pairs = [(random.randint(-a, a), random.randint(-b, b)) for a in sizes * 9 for b in sizes]
+    pairs += [(10**37, 1), (most, 0), (0, -most), (1 - most, 1)]
+    pairs += [(fifth + n, 5 * fifth) for n in (-1, 0) for fifth in (10**37 + 1, -(10**37) - 1)]
+    amounts = [[Decimal(f"{billionths}E-9") for billionths in pair] for pair in pairs]
+    a, b = F.col("a"), F.col("b")
+    results = [money.add_amounts(a, b), money.subtract_amounts(a, b)]
+    results += [money.is_below_percent(a, 20, b)]
+    rows = frame(spark, amounts, f"a {money.AMOUNT}, b {money.AMOUNT}").select(a, b, *results)
+    for a, b, *found in (map(Fraction, row) for row in rows_of(rows)):
+        assert found == [a + b, a - b, 5 * a < b]
+
+
 @few_examples
 @given(st.lists(st.tuples(st.integers(-(10**24), 10**24), weights, weights), min_size=30))
 def test_a_share_is_rounded_once(spark, cases):
     edges = [(1, 1, 2), (3, 1, 2), (10**9 - 1, 1, 2 * 10**9), (2**62, 1, 3), (10**24 + 1, 1, 2)]
+    edges += [(10**20, 10**20, 10**20), (10**31 - 1, 10**33 + 1, 2 * 10**33 + 2)]
+    edges += [(10**31 - 1, 10**34 - 7, 10**34 + 3)]
     cases += [*edges, *((-amount, part, whole) for amount, part, whole in edges)]
     schema = ", ".join(f"{name} decimal(38,0)" for name in ("amount", "part", "whole"))
     rows = frame(spark, [tuple(map(Decimal, case)) for case in cases], schema)
