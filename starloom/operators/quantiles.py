@@ -11,9 +11,6 @@ from starloom.operators.frames import one_row
 from starloom.operators.ordered import SlicedGroups, WholeGroups, scan_groups
 from starloom.sources.scratch import materialize
 
-# Below this size, an amount with nine decimal places survives a round trip through a double.
-_EXACT_AS_DOUBLE = 1e6
-
 
 def histogram_percentiles(
     histogram: WholeGroups, value: str, percentiles: Mapping[str, int]
@@ -72,8 +69,8 @@ def approximate_percentiles(
 ) -> DataFrame:
     """Per amount column and percentile: `value_count`, and an `approx_value` that occurs in it.
 
-    One pass sketches all columns to a rank error of `1 / accuracy`. Sketches hold doubles; a column
-    with an estimate too large to name one amount beyond doubt is worked out exactly instead.
+    One pass sketches all columns to a rank error of `1 / accuracy`, and a second finds the amounts
+    behind the estimates. Sketches hold doubles, so amounts equal in 15 digits may rank as ties.
     """
     found = [
         F.struct(
@@ -107,13 +104,12 @@ def _estimates(
         F.struct(F.count(name), F.percentile_approx(F.col(name).cast("double"), shares, accuracy))
         for name in amounts
     )
-    for name, (count, estimates) in zip(amounts, rows.agg(*sketches).first()):
-        if count == 0:
-            yield name, count, [None] * len(percentiles)
-        elif all(abs(estimate) < _EXACT_AS_DOUBLE for estimate in estimates):
-            yield name, count, [Decimal(f"{estimate:.9f}") for estimate in estimates]
-        else:
-            wanted = {f"p{p}": p for p in percentiles}
-            column = rows.select(F.lit(name).alias("_column"), name)
-            exact = exact_percentiles(column, ["_column"], name, wanted)
-            yield name, count, exact.select(*wanted).first()
+    sketched = dict(zip(amounts, rows.agg(*sketches).first()))
+
+    def observed(name: str) -> Column:
+        estimates = sketched[name][1] or [None] * len(percentiles)
+        amount = F.col(name)
+        return F.array(*(F.min(F.when(amount.cast("double") == e, amount)) for e in estimates))
+
+    for name, values in zip(amounts, rows.agg(*map(observed, amounts)).first()):
+        yield name, sketched[name][0], values
