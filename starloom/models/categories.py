@@ -18,8 +18,6 @@ from starloom.schemas import PRODUCT_MEASURES, PRODUCTS, SALE_DATE, UNKNOWN
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 
-_LEVEL_WEEKS = 8
-_RHYTHM_WEEKS = 52
 _SHARE_HALF_LIFE_DAYS = 90
 
 
@@ -73,25 +71,33 @@ def missing_category_prediction(spark: SparkSession, folder: str, folds: int = 4
     return union_all(concurrently(spark, predict, range(folds + 1)))
 
 
-def _shop_outlook(units_by_day: dict[int, int], days: int) -> list[float]:
+def _shop_outlook(
+    units_by_day: dict[int, int], days: int, rhythm_weeks: int, level_weeks: int
+) -> list[float]:
     """The whole shop's expected units from day 0 on, given those of the days before it.
 
     The level and the weekly rhythm are both medians, so a sale week moves neither.
     """
-    weeks = np.reshape([units_by_day.get(day, 0) for day in range(-7 * _RHYTHM_WEEKS, 0)], (-1, 7))
+    weeks = np.reshape([units_by_day.get(day, 0) for day in range(-7 * rhythm_weeks, 0)], (-1, 7))
     weeks = weeks[weeks.any(axis=1).argmax() :]
     rhythm = np.median(weeks, axis=0) + 1e-9
-    week = np.median(weeks[-_LEVEL_WEEKS:].sum(axis=1)) * rhythm / rhythm.sum()
+    week = np.median(weeks[-level_weeks:].sum(axis=1)) * rhythm / rhythm.sum()
     return np.resize(week, days).tolist()
 
 
 def category_demand_forecast(
-    spark: SparkSession, folder: str, first_day: date = date(2023, 12, 4), days: int = 28
+    spark: SparkSession,
+    folder: str,
+    first_day: date = date(2023, 12, 4),
+    days: int = 28,
+    rhythm_weeks: int = 52,
+    level_weeks: int = 8,
 ) -> DataFrame:
     """Each category's daily units from `first_day`, forecast from earlier days, beside the actual.
 
     A single category's days are noisy, so the shop's total is forecast and then split by each
-    category's recent share.
+    category's recent share. The total takes its weekly rhythm from the last `rhythm_weeks` and its
+    level from the last `level_weeks` of those.
     """
     day, units = F.col("day"), F.col("units")
     daily = materialize(
@@ -100,8 +106,8 @@ def category_demand_forecast(
         .groupBy("category", F.datediff(SALE_DATE, F.lit(first_day)).alias("day"))
         .agg(F.count("*").alias("units"))
     )
-    last_year = daily.where(day.between(-7 * _RHYTHM_WEEKS, -1)).groupBy(day).agg(F.sum(units))
-    outlook = _shop_outlook(dict(last_year.collect()), days)
+    last_year = daily.where(day.between(-7 * rhythm_weeks, -1)).groupBy(day).agg(F.sum(units))
+    outlook = _shop_outlook(dict(last_year.collect()), days, rhythm_weeks, level_weeks)
 
     past, recent_units = daily.where(day < 0), F.sum(units * F.pow(2, day / _SHARE_HALF_LIFE_DAYS))
     share = recent_units / (past.agg(recent_units).first()[0] or 1)

@@ -1,5 +1,6 @@
 """Recommend to each person the products that go with what they bought."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,25 +17,31 @@ _DOUBT_BASKETS = 10
 _RANKS_PER_ROW = 10_000
 
 
-def companion_rules(sales: DataFrame, least_confidence: float) -> DataFrame:
-    """Rules "an order with `bought` also has `product_id`", seen at least twice, with strengths.
+@dataclass(frozen=True)
+class RuleLimits:
+    """The model keeps each product's strongest rules among those with enough evidence."""
 
-    A product's confidences add up to at most its mean basket size, which bounds its rules.
+    per_product: int = 20
+    least_orders: int = 2
+    least_confidence: float = 0.02
+
+
+def companion_rules(sales: DataFrame, limits: RuleLimits) -> DataFrame:
+    """Rules "an order with `bought` also has `product_id`", with their `confidence`.
+
+    Orders of every size count, and the number of rules is linear in the number of products.
     """
-    pairs = Baskets(sales, "order_id", "product_id").frequent_pairs(at_least=2)
-    directions = (
-        F.struct(
-            F.col(given).alias("bought"),
-            F.col(other).alias("product_id"),
-            (F.col("shared") / (F.col(f"baskets_{given}") + _DOUBT_BASKETS)).alias("confidence"),
-        )
-        for given, other in ("ab", "ba")
+    baskets = Baskets(sales, "order_id", "product_id")
+    companions = baskets.top_companions(limits.least_orders, limits.per_product)
+    rules = companions.join(baskets.items, "item").select(
+        F.col("item").alias("bought"),
+        F.col("other").alias("product_id"),
+        (F.col("shared") / (F.col("baskets") + _DOUBT_BASKETS)).alias("confidence"),
     )
-    rules = pairs.select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= least_confidence)
+    return rules.where(F.col("confidence") >= limits.least_confidence)
 
 
-def recommend(sales: DataFrame, count: int, least_confidence: float = 0.02) -> DataFrame:
+def recommend(sales: DataFrame, count: int, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """Each buyer's `count` best products among those that others bought and they did not.
 
     A product scores its share of all purchases, plus the confidence of each rule that leads to it
@@ -48,7 +55,7 @@ def recommend(sales: DataFrame, count: int, least_confidence: float = 0.02) -> D
         [F.desc("popularity"), "product_id"],
     )
     by_rule = owned.withColumnRenamed("product_id", "bought").join(
-        materialize(companion_rules(sales, least_confidence)), "bought"
+        materialize(companion_rules(sales, limits)), "bought"
     )
     by_popularity = _places_to_consider(owned, count).join(popular, "place")
     candidates = (
@@ -81,8 +88,12 @@ def _places_to_consider(owned: DataFrame, count: int) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, folder: str, learned_before: date = date(2023, 7, 1), count: int = 10
+    spark: SparkSession,
+    folder: str,
+    learned_before: date = date(2023, 7, 1),
+    count: int = 10,
+    limits: RuleLimits = RuleLimits(),
 ) -> DataFrame:
     """Ten new products for everyone who bought before a date, learned from the sales before it."""
     sales = open_shop(spark, folder).sales(PERSON).where(F.col(SALE_DATE) < learned_before)
-    return recommend(materialize(sales.select(PERSON, "order_id", "product_id")), count)
+    return recommend(materialize(sales.select(PERSON, "order_id", "product_id")), count, limits)

@@ -4,12 +4,18 @@ An ordinary basket has at most `tile` items, so its pairs are a bounded multiple
 large one is not paired for an item until that is unavoidable: each item sets its largest baskets
 aside, and their contribution is worked out by membership lookups instead. What is left of a large
 basket is paired tile by tile, spread over many tasks.
+
+Items that lie in exactly the same large baskets, and in equally many baskets overall, are *twins*.
+Unless the pairs themselves are asked for, only the least of them, their *leader*, is ever paired
+through a large basket.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import find_hot_keys, lookup
 from starloom.operators.totals import with_group_totals
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
@@ -56,25 +62,82 @@ class Baskets:
             .select("a", "b", "shared", "baskets_a", "baskets_b")
         )
 
+    def spanning_links(self, at_least: int, is_strong: Column) -> DataFrame:
+        """Links `a`, `b` that connect the same items as the `frequent_pairs` that are strong.
+
+        `is_strong` is a condition on their counts that stays true as `shared` grows. Where large
+        baskets alone make two leaders' link strong, all their twins are linked to them in turn.
+        """
+
+        def strong(pairs: DataFrame) -> DataFrame:
+            for side in "ab":
+                pairs = lookup(pairs, self.items.toDF(side, f"baskets_{side}"), side, "inner")
+            return pairs.where(is_strong).select("a", "b")
+
+        links = strong(self._ordinary_pairs(at_least))
+        if not self._any_large:
+            return links
+        leading = materialize(strong(self._leader_pairs(at_least)))
+        linked = leading.select(F.explode(F.array("a", "b")).alias("leader")).distinct()
+        following = lookup(self._twins, linked, "leader", "inner").select("leader", "item")
+        return links.union(leading).union(following)
+
+    def top_companions(self, at_least: int, count: int) -> DataFrame:
+        """Per `item`, the `count` `other` items of its `frequent_pairs` that are most `shared`.
+
+        Ties go to the least item, so of any twins only the first few can be among the best.
+        """
+        candidates = _both_ways(self._ordinary_pairs(at_least))
+        if self._any_large:
+            firsts = _first(self._twins, count + 1, "leader", "item")
+            offers = (
+                _both_ways(self._leader_pairs(at_least))
+                .distinct()
+                .toDF("asking", "leader", "shared")
+                .join(firsts, "leader")
+                .selectExpr("asking AS leader", "item AS other", "shared")
+            )
+            best = _first(offers, count + 1, "leader", F.desc("shared"), "other")
+            through_large = lookup(self._twins, best, "leader", "inner").where("item != other")
+            candidates = (
+                candidates.union(through_large.select(*candidates.columns))
+                .groupBy("item", "other")
+                .agg(F.max("shared").alias("shared"))
+            )
+        return _first(candidates, count, "item", F.desc("shared"), "other")
+
     def neighbour_counts(self) -> DataFrame:
         """Per `item` that shares a basket with any other, the number of such `neighbours`.
 
         All of an item's largest basket are its neighbours, so only those outside it are listed.
         """
-        pairs = _pairs_within(self._ordinary)
+        near = _both_ways(_pairs_within(self._ordinary).distinct())
         if not self._any_large:
-            return _both_ways(pairs).groupBy("item").agg(F.count("*").alias("neighbours"))
-        aside = _largest(self._large, 1)
-        rest = self._large.join(aside, ["basket", "item"], "left_anti")
-        tiled = self._tiled_pairs(rest, self._large).where(F.col("a") != F.col("b"))
-        outside = (
-            _both_ways(pairs.union(tiled.select(F.least("a", "b"), F.greatest("a", "b"))))
-            .join(aside, "item", "left")
-            .join(self._large.withColumnRenamed("item", "other"), ["basket", "other"], "left_anti")
+            return near.groupBy("item").agg(F.count("*").alias("neighbours"))
+        leading, twins = self._leaders_in_large, self._twins
+        aside = _largest(leading, 1).select("item", "basket")
+        rest = leading.join(aside, ["basket", "item"], "left_anti")
+
+        def outside_largest(pairs: DataFrame) -> DataFrame:
+            inside = leading.select("basket", F.col("item").alias("b"))
+            placed = pairs.join(aside.toDF("a", "basket"), "a", "left")
+            return placed.join(inside, ["basket", "b"], "left_anti").drop("basket")
+
+        beyond = materialize(outside_largest(self._tiled_pairs(rest, leading).distinct()))
+        through_large = (
+            aside.join(self.sizes, "basket")
+            .selectExpr("item AS leader", "size - 1 AS found")
+            .union(beyond.join(twins.withColumnRenamed("item", "b"), "b").select("a", "twins"))
+            .groupBy("leader")
+            .agg(F.sum("found").alias("found"))
         )
+        for item, leader in (("item", "a"), ("other", "b")):
+            near = near.join(twins.select("item", "leader").toDF(item, leader), item, "left")
+        only_ordinary = outside_largest(near).join(beyond, ["a", "b"], "left_anti")
         return (
-            aside.select("item", (F.col("size") - 1).alias("found"))
-            .union(outside.select("item", F.lit(1)))
+            lookup(twins, through_large, "leader", "inner")
+            .select("item", "found")
+            .union(only_ordinary.select("item", F.lit(1)))
             .groupBy("item")
             .agg(F.sum("found").alias("neighbours"))
         )
@@ -107,19 +170,80 @@ class Baskets:
             "item", F.coalesce("score", F.lit(lone_score)).alias("score")
         )
 
+    @cached_property
+    def _twins(self) -> DataFrame:
+        """Per `item` of a large basket: its `leader`, and how many `twins` and `large` baskets."""
+        digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+        signed = materialize(
+            self._large.groupBy("item")
+            .agg(digest.alias("digest"), F.count("*").alias("large"))
+            .join(self.items, "item")
+        )
+        alike = ["digest", "large", "baskets"]
+        sets = signed.groupBy(alike).agg(F.min("item").alias("leader"), F.count("*").alias("twins"))
+        return materialize(lookup(signed, sets, alike).select("item", "leader", "twins", "large"))
+
+    @cached_property
+    def _leaders_in_large(self) -> DataFrame:
+        """The large baskets reduced to their leaders, with the `size` that is left."""
+        leaders = self._twins.where("item = leader")
+        members = materialize(self._large.drop("size").join(leaders, "item", "left_semi"))
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        return materialize(lookup(members, sizes, "basket"))
+
+    def _leader_pairs(self, at_least: int) -> DataFrame:
+        """Leaders `a` <= `b` whose twins have enough large baskets `shared` with each other."""
+        among_leaders = Baskets(self._leaders_in_large, "basket", "item", self._tile)
+        own = self._twins.where((F.col("item") == F.col("leader")) & (F.col("large") >= at_least))
+        pairs = among_leaders.frequent_pairs(at_least).select("a", "b", "shared")
+        return pairs.union(own.select("item", "leader", "large"))
+
+    def _ordinary_pairs(self, at_least: int) -> DataFrame:
+        """Those `frequent_pairs` that lie in an ordinary basket, with every `shared` basket."""
+        pairs = _pairs_within(self._ordinary).groupBy("a", "b").agg(F.count("*").alias("shared"))
+        if self._any_large:
+            # A pair looks through the large baskets of whichever leader has fewer.
+            ends = self._twins.select("item", F.struct("large", "leader"))
+            both = F.least("end_a", "end_b")["leader"], F.greatest("end_a", "end_b")["leader"]
+            pairs = materialize(pairs)
+            led = materialize(
+                pairs.join(ends.toDF("a", "end_a"), "a")
+                .join(ends.toDF("b", "end_b"), "b")
+                .select("a", "b", both[0].alias("rarer"), both[1].alias("item"))
+            )
+            in_large = (
+                led.select("rarer", "item")
+                .distinct()
+                .join(self._leaders_in_large.withColumnRenamed("item", "rarer"), "rarer")
+                .join(self._leaders_in_large, ["basket", "item"], "left_semi")
+                .groupBy("rarer", "item")
+                .count()
+            )
+            more = lookup(led, in_large, ["rarer", "item"], "inner").select("a", "b", "count")
+            pairs = pairs.union(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+        return pairs.where(F.col("shared") >= at_least)
+
     def _tiled_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """An `a` from `left` with each `b` from `right` in the same large basket."""
+        """An `a` from `left` with each `b` from `right` in the same large basket.
 
-        def tiles(members: DataFrame, side: str) -> DataFrame:
-            tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self._tile))
-            return members.groupBy("basket", tile.alias(f"tile_{side}")).agg(
-                F.collect_list("item").alias(side)
+        Each tile is copied once per tile of the other side, so both numbers are in the join key.
+        """
+        tasks = shuffle_partitions(left.sparkSession)
+        count, key = F.ceil(F.col("size") / self._tile), ["basket", "tile_a", "tile_b"]
+
+        def tiles(members: DataFrame, side: str, other: str) -> DataFrame:
+            return (
+                members.withColumn(f"tile_{side}", F.pmod(F.xxhash64("item"), count))
+                .repartition(tasks, "basket", f"tile_{side}")
+                .groupBy("basket", "size", f"tile_{side}")
+                .agg(F.collect_list("item").alias(side))
+                .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), count - 1)))
+                .repartition(tasks, *key)
             )
 
         return (
-            tiles(left, "a")
-            .join(tiles(right, "b"), "basket")
-            .repartition(shuffle_partitions(left.sparkSession), "basket", "tile_a", "tile_b")
+            tiles(left, "a", "b")
+            .join(tiles(right, "b", "a"), key)
             .select(F.explode("a").alias("a"), "b")
             .select("a", F.explode("b").alias("b"))
         )
@@ -163,11 +287,15 @@ def _pairs_within(ordinary: DataFrame) -> DataFrame:
 def _both_ways(pairs: DataFrame) -> DataFrame:
     forth = F.struct(F.col("a").alias("item"), F.col("b").alias("other"))
     back = F.struct(F.col("b").alias("item"), F.col("a").alias("other"))
-    return pairs.distinct().select(F.inline(F.array(forth, back)))
+    return pairs.select(F.inline(F.array(forth, back)), *pairs.drop("a", "b").columns)
+
+
+def _first(rows: DataFrame, count: int, key: str, *order: Column | str) -> DataFrame:
+    """The first `count` rows of each key. Spark trims to these before it shuffles."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count).drop("rank")
 
 
 def _largest(members: DataFrame, count: int) -> DataFrame:
-    """Each item's `count` largest baskets. Spark trims to these before it shuffles."""
-    by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    ranked = members.withColumn("rank", F.row_number().over(by_size))
-    return materialize(ranked.where(F.col("rank") <= count).drop("rank"))
+    """Each item's `count` largest baskets."""
+    return materialize(_first(members, count, "item", F.desc("size"), "basket"))

@@ -49,7 +49,7 @@ def product_families(
     baskets = _delivered_baskets(spark, folder)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
     is_strong = F.col("shared") * 100 >= either * least_percent
-    links = baskets.frequent_pairs(least_orders).where(is_strong).select("a", "b")
+    links = baskets.spanning_links(least_orders, is_strong)
     families = connected_components(baskets.items.select("item"), links)
     return families.toDF("product_id", "family_id", "family_size")
 

@@ -5,7 +5,9 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.models.recommendations import recommend
 from starloom.operators.baskets import Baskets
 from starloom.operators.components import connected_components
 from tests import brute_force
@@ -14,11 +16,12 @@ from tests.support import assert_same_rows, frame, rows_of
 
 @pytest.fixture(scope="module")
 def members():
-    """Many small baskets, several large ones that overlap, and an item that is always alone."""
+    """Many small baskets, large ones that overlap and hold twins, and an item always alone."""
     random = Random(5)
     sizes = [1, 2, 3, 4] * 20 + [6, 9, 12, 15, 20, 25, 40]
     picked = [(n, item) for n, size in enumerate(sizes) for item in random.sample(range(45), size)]
-    return [*picked, *picked[::7], (-1, 99)]
+    twins = [(n, item) for item in range(50, 62) for n in range(83 + item % 3, 87)]
+    return [*picked, *picked[::7], *twins, (0, 50), (0, 53), (4, 51), (4, 52), (-1, 99)]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +46,59 @@ def test_a_neighbour_in_several_baskets_counts_once(baskets, members):
     assert_same_rows(rows_of(baskets.neighbour_counts()), expected.items())
 
 
+@pytest.mark.parametrize("at_least, percent", [(1, 70), (2, 45)])
+def test_spanning_links_connect_what_all_strong_links_do(baskets, members, at_least, percent):
+    def families(links):
+        found = {item: {item} for _, item in members}
+        for a, b in links:
+            found |= dict.fromkeys(found[a] | found[b], found[a] | found[b])
+        return found
+
+    holding = Counter(item for _, item in set(members))
+    strong = [
+        (a, b)
+        for (a, b), shared in brute_force.shared_baskets(members).items()
+        if shared >= at_least and 100 * shared >= percent * (holding[a] + holding[b] - shared)
+    ]
+    is_strong = F.expr(f"100 * shared >= {percent} * (baskets_a + baskets_b - shared)")
+    assert families(rows_of(baskets.spanning_links(at_least, is_strong))) == families(strong)
+
+
+def test_top_companions_are_those_of_all_pairs(baskets, members):
+    pairs = brute_force.shared_baskets(members).items()
+    ranked = brute_force.grouped((a, (-shared, b)) for (a, b), shared in pairs if shared >= 2)
+    expected = ((a, b, -shared) for a in ranked for shared, b in sorted(ranked[a])[:2])
+    assert_same_rows(rows_of(baskets.top_companions(2, 2)), expected)
+
+
+def test_two_huge_equal_baskets_are_not_paired_out(spark, monkeypatch):
+    def checked(self, left, right):
+        assert right.count() < 10
+        return tiled_pairs(self, left, right)
+
+    tiled_pairs, size = Baskets._tiled_pairs, 20_000
+    monkeypatch.setattr(Baskets, "_tiled_pairs", checked)
+    sales = spark.range(2 * size + 1).selectExpr(
+        f"id div {size} AS order_id", f"id % {size} AS product_id", "order_id AS customer_unique_id"
+    )
+    huge = Baskets(sales, "order_id", "product_id")
+    assert rows_of(huge.neighbour_counts()) == [(item, size - 1) for item in range(size)]
+    links = huge.spanning_links(2, F.lit(True))
+    assert links.count() < 2 * size
+    families = connected_components(huge.items.select("item"), links)
+    assert rows_of(families) == [(item, 0, size) for item in range(size)]
+    found = rows_of(recommend(sales, 3), "customer_unique_id", "product_id")
+    assert found == [(2, 1), (2, 2), (2, 3)]
+
+
+def test_the_tile_pairs_of_one_basket_are_spread_over_the_tasks(spark, baskets):
+    one = spark.range(200).selectExpr("0 AS basket", "id AS item", "200L AS size")
+    per_task = baskets._tiled_pairs(one, one).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 200**2
+    assert max(counts) < sum(counts) / 4
+
+
 def test_page_rank_needs_no_links(baskets, members):
     assert_same_rows(rows_of(baskets.page_rank(3)), brute_force.page_rank(members, 3).items())
 
