@@ -3,20 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.bronze import is_file_of, load_bronze, source_of_file
+from starloom.jobs.bronze import files_of, is_file_of, load_bronze
 from starloom.operators.frames import union_all
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import SOURCE_FILE, SOURCES
 from starloom.sources.csv_files import has_surplus, is_short, scan_csv
-from starloom.sources.line_archive import unpack_files
+from starloom.sources.landing import file_names, is_hidden, landed_files, unpack_files
 from starloom.sources.warehouse import Warehouse
 
 
 def audit_csv_folder(spark: SparkSession, csv_folder: str, file_prefix: str = "") -> DataFrame:
-    """Per file: whether Bronze loads it, its malformed records, and how its header has drifted."""
-    files = scan_csv(spark, csv_folder)
+    """Per file: whether Bronze loads it, its malformed records, and how its header has drifted.
+
+    A file that Spark hides, such as `_SUCCESS`, is reported too, with null counts.
+    """
+    landed = landed_files(spark, csv_folder)
+    files = scan_csv(spark, {name: path for name, path in landed.items() if not is_hidden(path)})
     counts = files.records.groupBy("file_name").agg(
-        F.count("*").alias("record_count"),
         F.count_if(is_short()).alias("short_records"),
         F.count_if(has_surplus()).alias("surplus_records"),
     )
@@ -27,11 +30,12 @@ def audit_csv_folder(spark: SparkSession, csv_folder: str, file_prefix: str = ""
         return F.array_join(F.sort_array(F.array_except(these, others)), ",")
 
     return (
-        files.headers.join(counts, "file_name", "left")
-        .fillna(0)
+        file_names(spark, landed)
+        .join(files.summaries.join(counts, "file_name", "left").fillna(0), "file_name", "left")
         .select(
             "file_name",
             expected.isNotNull().alias("listed"),
+            "record_count",
             *counts.columns[1:],
             only_in(expected, header).alias("missing_columns"),
             only_in(header, expected).alias("extra_columns"),
@@ -45,14 +49,14 @@ def reconcile_files(warehouse: Warehouse, csv_folder: str, file_prefix: str = ""
     A file is `balanced` if each record is either stored or quarantined, once. Unlike the count gate
     of a load, this finds a file that was skipped, loaded twice or changed after it was loaded.
     """
-    listed = source_of_file(SOURCES, file_prefix).isNotNull()
-    files = scan_csv(warehouse.spark, csv_folder, listed)
+    listed = files_of(landed_files(warehouse.spark, csv_folder), SOURCES, file_prefix)
+    files = scan_csv(warehouse.spark, listed)
     tables = {
         "stored_rows": [warehouse.bronze(source.raw_table) for source in SOURCES],
         "quarantined_rows": [warehouse.quarantine(source.surplus_table) for source in SOURCES],
     }
     sightings = [
-        files.headers.select("file_name", F.lit("header")),
+        files.summaries.select("file_name", F.lit("header")),
         files.records.select("file_name", F.lit("record_count")),
         *(
             table.read().select(SOURCE_FILE, F.lit(place))

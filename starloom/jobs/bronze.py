@@ -1,7 +1,13 @@
-"""Bronze: copy the sources' CSV files into all-text tables, with lineage and nothing typed."""
+"""Bronze: copy the sources' CSV files into all-text tables, with lineage and nothing typed.
+
+A table records the names of the files that it holds in the same commit as their rows. Whichever job
+loads a file, no other will therefore load it again until the table is replaced.
+"""
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +17,26 @@ from starloom.plans.shop import ExportedShop
 from starloom.schemas import CUSTOMERS, INGESTED_AT, SOURCE_FILE, SOURCES, Source
 from starloom.session import concurrently
 from starloom.sources.csv_files import CsvFiles, has_surplus, pick_columns, scan_csv
-from starloom.sources.line_archive import unpack_files
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.landing import Files, landed_files, unpack_files
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Marks, Table, quoted
 from starloom.sources.warehouse import Warehouse
 
+# Marks: the names of the files that a table holds, and an id that changes when it is replaced.
+LOADED_FILES = "files"
+LOAD_ID = "load_id"
+
+
+def source_name(file_name: str, prefix: str = "") -> str:
+    """What stands between `prefix` and the last underscore; empty if either is missing."""
+    return file_name[len(prefix) :].rpartition("_")[0] if file_name.startswith(prefix) else ""
+
+
+def files_of(landed: Files, sources: Iterable[Source], prefix: str = "") -> Files:
+    """The files that belong to one of `sources`, whatever their names end with."""
+    wanted = {source.name for source in sources}
+    return {name: path for name, path in landed.items() if source_name(name, prefix) in wanted}
+
 
 def is_file_of(source: Source, prefix: str = "") -> Column:
     """Whether, in a `file_name`, the source stands between `prefix` and the last underscore."""
@@ -23,31 +44,21 @@ def is_file_of(source: Source, prefix: str = "") -> Column:
     return name.startswith(start) & (F.locate("_", name, len(start) + 1) == 0)
 
 
-def source_of_file(sources: Sequence[Source], prefix: str = "") -> Column:
-    """The name of the source that a `file_name` belongs to; null if it is none of `sources`."""
-    return F.coalesce(*(F.when(is_file_of(source, prefix), source.name) for source in sources))
-
-
-def header_columns(files: CsvFiles, owner: Column) -> dict[str, list[str]]:
-    """Per source that `owner` names, every name in a header of its files: its table's columns."""
-    names = files.headers.select(owner.alias("source"), F.explode("header").alias("name"))
-    return dict(names.groupBy("source").agg(F.sort_array(F.collect_set("name"))).collect())
+def column_names(names: Iterable[str]) -> list[str]:
+    """A table column for each name. Columns ignore case, so a clash gets underscores."""
+    taken, columns = {INGESTED_AT, SOURCE_FILE, "write_id", ""}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(name)
+    return columns
 
 
 def stored_names(source: Source, found: Iterable[str]) -> dict[str, str]:
-    """The table column for each of the source's expected names and each other name `found`.
-
-    Headers are told apart exactly but table columns ignore case, so a clash gets an underscore.
-    """
-    taken = {INGESTED_AT, SOURCE_FILE, "write_id", ""}
-    names = {}
-    for name in dict.fromkeys([*source.columns, *found]):
-        stored = name
-        while stored.lower() in taken:
-            stored += "_"
-        taken.add(stored.lower())
-        names[name] = stored
-    return names
+    """The table column for each of the source's expected names and each other name `found`."""
+    names = list(dict.fromkeys([*source.columns, *found]))
+    return dict(zip(names, column_names(names)))
 
 
 def bronze_rows(records: DataFrame, names: dict[str, str], loaded_at: datetime) -> DataFrame:
@@ -63,6 +74,59 @@ def surplus_rows(records: DataFrame, loaded_at: datetime) -> DataFrame:
     return records.where(has_surplus()).select("header", "fields", *lineage)
 
 
+class Delivery:
+    """Scanned files that are loaded together, and what their tables must end up holding."""
+
+    def __init__(self, scanned: CsvFiles):
+        self._scanned = scanned
+        self.loaded_at = datetime.now(UTC)
+        self.surplus = materialize(surplus_rows(scanned.records, self.loaded_at))
+        refused = self.surplus.groupBy(F.col(SOURCE_FILE).alias("file_name")).count()
+        files = scanned.summaries.join(refused, "file_name", "left").fillna(0).collect()
+        self.headers = {file.file_name: file.header for file in files}
+        self.fitting = {file.file_name: file.record_count - file["count"] for file in files}
+
+    def records(self, group: str) -> DataFrame:
+        """The records of one group of files, which may be empty."""
+        groups = self._scanned.groups
+        return groups[group] if group in groups else self._scanned.records.limit(0)
+
+
+def _store(
+    warehouse: Warehouse,
+    source: Source,
+    files: Files,
+    delivery: Delivery,
+    replacing: Marks | None = None,
+) -> None:
+    """Add a source's files to its two tables, or with `replacing` marks replace both."""
+    table = warehouse.bronze(source.raw_table)
+    quarantine = warehouse.quarantine(source.surplus_table)
+    earlier = table.manifest().marks if replacing is None else replacing
+    found = sorted({name for file in files for name in delivery.headers[file]})
+    found = [*earlier.get("header_columns", {}), *found]
+    names = stored_names(source, found)
+
+    def quarantine_surplus() -> None:
+        # A run that stopped between the two tables has quarantined its files already.
+        held = quarantine.mark(LOADED_FILES, []) if replacing is None else []
+        new = sorted(files.keys() - held)
+        write = quarantine.append if replacing is None else quarantine.replace
+        write(delivery.surplus.where(F.col(SOURCE_FILE).isin(new)), {LOADED_FILES: held + new})
+
+    write = partial(table.append, add_columns=True) if replacing is None else table.replace
+    write(
+        bronze_rows(delivery.records(source.name), names, delivery.loaded_at),
+        marks={
+            **earlier,
+            LOADED_FILES: [*earlier.get(LOADED_FILES, []), *files],
+            "header_columns": {name: names[name] for name in found},
+        },
+        expected_rows=sum(delivery.fitting[file] for file in files),
+        once_accepted=quarantine_surplus,
+    )
+
+
 @scratch_scope()
 def load_bronze(
     warehouse: Warehouse,
@@ -73,35 +137,39 @@ def load_bronze(
     *,
     allow_missing: bool = False,
 ) -> None:
-    """Replace each source's table with its files `<file_prefix><source>_<anything>.csv`.
+    """Replace each source's table with its files `<file_prefix><source>_<anything>`.
 
     Columns are matched by name to each file's own header. Short records are padded with nulls and
     records with surplus fields are quarantined. A table is published only if it holds as many rows
-    as were parsed for it; otherwise it keeps its old rows and `RowCountMismatch` is raised.
+    as its files have left; otherwise nothing changes and `RowCountMismatch` is raised.
 
     A source without files stops the load before anything is replaced, since that is more often a
     wrong folder or prefix than an empty shop. With `allow_missing` its table is emptied instead.
     """
-    loaded_at, owner = datetime.now(UTC), source_of_file(sources, file_prefix)
-    files = scan_csv(warehouse.spark, csv_folder, owner.isNotNull())
-    headers = header_columns(files, owner)
-    missing = [source.name for source in sources if source.name not in headers]
+    spark = warehouse.spark
+    wanted = files_of(landed_files(spark, csv_folder), sources, file_prefix)
+    files = {source: files_of(wanted, [source], file_prefix) for source in sources}
+    missing = [source.name for source in sources if not files[source]]
     if missing and not allow_missing:
         raise FileNotFoundError(f"{csv_folder} has no files for {', '.join(missing)}")
-    parsed = dict(files.records.where(~has_surplus()).groupBy(owner).count().collect())
-
-    def publish(source: Source) -> None:
-        records = files.records.where(is_file_of(source, file_prefix))
-        found = headers.get(source.name, [])
-        names = stored_names(source, found)
-        warehouse.quarantine(source.surplus_table).replace(surplus_rows(records, loaded_at))
-        warehouse.bronze(source.raw_table).replace(
-            bronze_rows(records, names, loaded_at),
-            marks={**(marks or {}), "header_columns": {name: names[name] for name in found}},
-            expected_rows=parsed.get(source.name, 0),
-        )
+    delivery = Delivery(scan_csv(spark, wanted, partial(source_name, prefix=file_prefix)))
+    marks = {**(marks or {}), LOAD_ID: uuid4().hex}
+    concurrently(spark, lambda one: _store(warehouse, one, files[one], delivery, marks), sources)
+
 
-    concurrently(warehouse.spark, publish, sources)
+@scratch_scope()
+def append_new_files(
+    warehouse: Warehouse, landed: Files, sources: Sequence[Source] = SOURCES, file_prefix: str = ""
+) -> None:
+    """Add to each source's table the `landed` files that it lacks, as `load_bronze` would."""
+    spark = warehouse.spark
+    held = {name for s in sources for name in warehouse.bronze(s.raw_table).mark(LOADED_FILES, [])}
+    new = files_of({name: landed[name] for name in landed.keys() - held}, sources, file_prefix)
+    if not new:
+        return
+    files = {source: own for source in sources if (own := files_of(new, [source], file_prefix))}
+    delivery = Delivery(scan_csv(spark, new, partial(source_name, prefix=file_prefix)))
+    concurrently(spark, lambda source: _store(warehouse, source, files[source], delivery), files)
 
 
 def _column_values(table: Table, source: Source) -> DataFrame:
@@ -137,6 +205,6 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 def csv_raw_scan(spark: SparkSession, folder: str, source: Source = CUSTOMERS) -> DataFrame:
     """One source's archived CSV records exactly as written, with their lineage."""
     landing = unpack_files(ExportedShop(spark, folder).landing_lines.where(is_file_of(source)))
-    records = scan_csv(spark, landing).records
+    records = scan_csv(spark, landed_files(spark, landing)).records
     rows = bronze_rows(records, stored_names(source, []), datetime.now(UTC))
     return rows.select(*source.columns, SOURCE_FILE, INGESTED_AT)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.change_log import apply_change_log
@@ -12,12 +12,16 @@ from starloom.plans.addresses import conformed
 from starloom.plans.customers import Purchases, dimension_with_changes, keeping_keys
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, CUSTOMER_DIMENSION, CUSTOMERS, ORDERS
-from starloom.sources.scratch import scratch_scope
-from starloom.sources.tables import Marks, Table
+from starloom.sources.csv_files import has_surplus, pick_columns, scan_csv, stated_fields
+from starloom.sources.landing import Files
+from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.tables import Marks, OpenTable, Table
 from starloom.sources.warehouse import Warehouse
 
 # The mark with which the dimension records the highest key issued before its latest write.
 HIGHEST_KEY = "highest_key"
+# The mark that lists the keys after which numbering passed from orders to reported changes or back.
+_ORIGIN_TURNS = "origin_turns"
 
 
 class MergeFailed(RuntimeError):
@@ -32,6 +36,28 @@ def highest_key(dimension: Table) -> int:
     return max(recorded, max_key(since, "customer_key"))
 
 
+def issuing_keys(dimension: Table, *, for_reported_changes: bool) -> Marks:
+    """The marks of a write that numbers its new versions from their `HIGHEST_KEY` + 1."""
+    issued, turns = highest_key(dimension), dimension.mark(_ORIGIN_TURNS, [])
+    is_turn = for_reported_changes != (len(turns) % 2 == 1)
+    return {HIGHEST_KEY: issued, _ORIGIN_TURNS: [*turns, issued] if is_turn else turns}
+
+
+def is_reported(dimension: Table) -> Column:
+    """Whether a stored version was opened by a merged or streamed change rather than an order."""
+    turns = F.lit(dimension.mark(_ORIGIN_TURNS, [])).cast("array<bigint>")
+    return F.size(F.filter(turns, lambda turn: turn < F.col("customer_key"))) % 2 == 1
+
+
+def revise_versions(
+    dimension: Table, stored: DataFrame, revised: DataFrame, buckets: list[int], marks: Marks
+) -> None:
+    """Replace some `stored` versions with `revised` ones, rewriting only files that differ."""
+    revised = materialize(revised.select(*stored.columns))
+    outgoing, incoming = stored.subtract(revised), revised.subtract(stored)
+    dimension.exchange_rows("customer_key", outgoing, incoming, buckets, marks)
+
+
 @scratch_scope()
 def rebuild_customers(
     warehouse: Warehouse, purchases: Purchases, marks: Marks | None = None
@@ -55,7 +81,8 @@ def rebuild_customers_keeping_keys(warehouse: Warehouse, purchases: Purchases) -
     return table
 
 
-def _staging(warehouse: Warehouse) -> Table:
+def staging_table(warehouse: Warehouse) -> OpenTable:
+    """The table of address changes, created if absent. Under its SQL name it takes an `INSERT`."""
     table = warehouse.gold("stg_customer_changes")
     table.ensure(CUSTOMER_CHANGES_SCHEMA)
     return table
@@ -63,11 +90,27 @@ def _staging(warehouse: Warehouse) -> Table:
 
 def stage_changes(warehouse: Warehouse, delivery: DataFrame) -> Table:
     """Append address changes, unchecked, to the staging table, which is created if absent."""
-    table = _staging(warehouse)
-    table.append(delivery)
+    table = staging_table(warehouse)
+    table.insert(delivery)
     return table
 
 
+@scratch_scope()
+def stage_csv_changes(warehouse: Warehouse, files: Files) -> Table:
+    """Stage headed CSV files of changes, matching their columns by name.
+
+    Values stay as written, and only an empty field without quotes is null. A date that is not
+    year-month-day becomes null, so a merge refuses it. A record with surplus fields stages nothing.
+    """
+    records = scan_csv(warehouse.spark, files).records
+    if malformed := records.where(has_surplus()).first():
+        raise ValueError(f"{malformed.file_name}: more fields than the header: {malformed.text}")
+    names = {name: name for name in CUSTOMER_CHANGES_SCHEMA.names}
+    texts = pick_columns(records.withColumn("fields", stated_fields()), names, null_tokens=())
+    day = F.when(F.col("change_date").like("%-%-%"), F.col("change_date").try_cast("date"))
+    return stage_changes(warehouse, texts.withColumn("change_date", day).select(*names))
+
+
 @scratch_scope()
 def merge_staged_changes(warehouse: Warehouse, *, keep_intermediate: bool = False) -> Table:
     """Apply the staging table to the dimension, and quarantine the changes that are refused.
@@ -78,12 +121,12 @@ def merge_staged_changes(warehouse: Warehouse, *, keep_intermediate: bool = Fals
     table = warehouse.gold("dim_customers")
     apply = apply_change_log if keep_intermediate else merge_batch
     try:
-        changes = _staging(warehouse).read()
+        changes = staging_table(warehouse).read()
         touched = table.partitions_of(changes)
         revision: Revision = apply(table.read_partitions(touched), changes, CUSTOMER_DIMENSION)
         warehouse.quarantine("refused_changes").replace(revision.refused)
-        issued = highest_key(table)
-        table.replace_partitions(revision.keyed(after=issued), touched, {HIGHEST_KEY: issued})
+        marks = issuing_keys(table, for_reported_changes=True)
+        table.replace_partitions(revision.keyed(after=marks[HIGHEST_KEY]), touched, marks)
     except Exception as cause:
         raise MergeFailed(f"{table.name} is unchanged, as the merge failed: {cause}") from cause
     return table

@@ -1,34 +1,52 @@
-"""Bring Silver and the star up to date with newly loaded Bronze rows.
+"""Carry newly landed files through Bronze, Silver and the star.
 
 Every table carries the load time it has reached. A run that stops between two tables finds that out
 when it is restarted and only finishes the rest. Bronze must only grow, and not during a run.
 """
 
+from collections import ChainMap, Counter
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.customers import HIGHEST_KEY, highest_key
+from starloom.jobs.bronze import LOADED_FILES, append_new_files, source_name
+from starloom.jobs.customers import HIGHEST_KEY, is_reported, issuing_keys, revise_versions
+from starloom.jobs.products import rebuild_products
+from starloom.jobs.refresh import (
+    inventory,
+    is_built_on_bronze,
+    refresh_from_bronze,
+    refresh_from_files,
+)
 from starloom.jobs.sales import rebuild_star, sales_of_orders, stored_sales
+from starloom.jobs.silver import publish_products
 from starloom.operators.frames import union_all
-from starloom.operators.skew import having_key_in, lacking_key_in
+from starloom.operators.skew import having_key_in
 from starloom.plans import silver
-from starloom.plans.customers import Purchases, keeping_keys, orders_with_buyers
-from starloom.plans.shop import ExportedShop, RawTables, Shop, last_load_time
+from starloom.plans.customers import (
+    Purchases,
+    keeping_keys,
+    orders_with_buyers,
+    with_reported_versions,
+)
+from starloom.plans.shop import ExportedShop, PublishedShop, RawTables, Shop, loads_reached
 from starloom.schemas import (
-    CUSTOMERS,
+    CATALOGUE_THROUGH,
     INGESTED_AT,
-    ITEMS,
     LOADED_THROUGH,
     NIGHTLY_SOURCES,
     ORDERS,
     PAYMENTS,
     PERSON,
+    PRODUCTS,
     SALE_DATE,
+    SOURCES,
     Source,
 )
 from starloom.session import concurrently
+from starloom.sources.landing import landed_files, unpack_files
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
@@ -38,96 +56,118 @@ def _loaded_after(since: str | None) -> Column:
     return F.col(INGESTED_AT) > since if since else F.lit(True)
 
 
+def increment_from_files(
+    warehouse: Warehouse, csv_folders: Sequence[str], file_prefix: str = ""
+) -> None:
+    """Load the files in `csv_folders` that Bronze lacks, and bring Silver and Gold up to date.
+
+    A file is known by its name, so it may move between folders, and without new ones nothing
+    changes. Where no refresh has finished on the present Bronze tables, the layers above them are
+    built whole.
+    """
+    landed = ChainMap(*(landed_files(warehouse.spark, folder) for folder in csv_folders))
+    append_new_files(warehouse, landed, SOURCES, file_prefix)
+    shop = PublishedShop(warehouse)
+    if is_built_on_bronze(warehouse):
+        load_increment(warehouse, shop)
+        return
+    for source in SOURCES:
+        warehouse.bronze(source.raw_table).ensure(source.raw_schema)
+    refresh_from_bronze(warehouse, shop.raw)
+
+
+@scratch_scope()
 def extend_silver(warehouse: Warehouse, raw: RawTables) -> None:
-    """Append to the Silver tables of a refresh what the nightly sources have gained since."""
-    through = last_load_time(map(raw, NIGHTLY_SOURCES))
-    admitted = {
-        ORDERS: raw(ORDERS).where(silver.is_delivered()),
-        CUSTOMERS: raw(CUSTOMERS),
-        ITEMS: raw(ITEMS),
-        PAYMENTS: silver.payments_as_admitted(raw(ORDERS), raw(PAYMENTS)),
-    }
+    """Append to the Silver tables of a refresh what the nightly sources have gained since.
+
+    New products move the medians that fill all gaps, so they rebuild both product tables.
+    """
+    reached = loads_reached(raw)
+
+    def gained(source: Source, is_new: Column) -> DataFrame:
+        if source is ORDERS:
+            return raw(ORDERS).where(is_new & silver.is_delivered())
+        if source is not PAYMENTS:
+            return raw(source).where(is_new)
+        both = [raw(ORDERS), raw(PAYMENTS)]
+        touched = materialize(union_all(rows.where(is_new).select("order_id") for rows in both))
+        theirs = (having_key_in(rows, touched, "order_id") for rows in both)
+        return silver.payments_as_admitted(*theirs).where(is_new)
 
     def extend(source: Source) -> None:
         table = warehouse.silver(source.clean_table)
         marks = table.manifest().marks
         if LOADED_THROUGH not in marks:
             raise ValueError(f"{table.name} can only be extended after a refresh has built it")
-        if marks[LOADED_THROUGH] != through:
-            gained = admitted[source].where(_loaded_after(marks[LOADED_THROUGH]))
-            table.append(silver.typed(gained, source), {LOADED_THROUGH: through})
+        if marks[LOADED_THROUGH] != reached[LOADED_THROUGH]:
+            rows = gained(source, _loaded_after(marks[LOADED_THROUGH]))
+            table.append(silver.typed(rows, source), reached)
 
-    concurrently(warehouse.spark, extend, admitted)
+    concurrently(warehouse.spark, extend, NIGHTLY_SOURCES)
+    if warehouse.gold("dim_products").mark(CATALOGUE_THROUGH) != reached[CATALOGUE_THROUGH]:
+        publish_products(warehouse, raw, reached)
+        rebuild_products(warehouse, reached)
 
 
 @scratch_scope()
 def load_increment(warehouse: Warehouse, shop: Shop) -> None:
-    """Apply to the star the orders, customers, items and payments loaded since it was last built.
+    """Apply to the star the rows of all five sources that were loaded since it was last built.
 
-    People with new orders get the history of a full rebuild, in which surviving versions keep their
-    keys; their staged changes have to be merged again. A changed catalogue calls for a backfill. A
-    star that records no load time is built whole.
+    People with new orders get the history of a full rebuild, along with the versions that merges
+    have opened for them. Surviving versions keep their keys. A star that records no load time is
+    built whole. A published shop, whose Silver tables are read, has those extended first.
     """
+    if isinstance(shop, PublishedShop):
+        extend_silver(warehouse, shop.raw)
     fact, dimension = warehouse.gold("fact_sales"), warehouse.gold("dim_customers")
-    since, through = fact.mark(LOADED_THROUGH), last_load_time(map(shop.raw, NIGHTLY_SOURCES))
-    marks = {LOADED_THROUGH: through}
-    known = shop.restricted(F.col(INGESTED_AT) <= through, *NIGHTLY_SOURCES)
-    if since is None:
-        rebuild_star(warehouse, known, marks)
+    since, reached = fact.manifest().marks, loads_reached(shop.raw)
+    if LOADED_THROUGH not in since:
+        rebuild_star(warehouse, shop, reached)
         return
-    if through <= since:
+    if all((reached[mark] or "") <= (since.get(mark) or "") for mark in reached):
         return
 
-    fresh = known.restricted(_loaded_after(since), *NIGHTLY_SOURCES)
-    people = _people_with_news(known, fresh, warehouse.gold("stg_customer_changes"))
-    purchases = Purchases(
-        known.clean_orders, having_key_in(known.clean_customers, people, PERSON, nulls_match=True)
-    )
-    if dimension.mark(LOADED_THROUGH) != through:
-        _restate_people(dimension, people, purchases, marks)
+    fresh = shop.restricted(_loaded_after(since[LOADED_THROUGH]), *NIGHTLY_SOURCES)
+    people = _people_with_news(shop, fresh)
+    records = materialize(having_key_in(shop.clean_customers, people, PERSON, nulls_match=True))
+    purchases = Purchases(shop.clean_orders, records)
+    if dimension.mark(LOADED_THROUGH) != reached[LOADED_THROUGH]:
+        _restate_people(dimension, people, purchases, reached)
 
     may_have_moved = purchases.rows.join(people, PERSON).where(F.col(SALE_DATE) >= F.col("since"))
-    orders = union_all(
-        rows.select("order_id") for rows in (may_have_moved, fresh.clean_items, fresh.payments)
-    )
-    _restate_orders(fact, materialize(sales_of_orders(warehouse, known, orders)), marks)
+    affected = [may_have_moved, fresh.clean_items, fresh.payments]
+    if since.get(CATALOGUE_THROUGH) != reached[CATALOGUE_THROUGH]:
+        listed = shop.raw(PRODUCTS).where(_loaded_after(since.get(CATALOGUE_THROUGH)))
+        affected.append(having_key_in(shop.clean_items, listed, "product_id"))
+    orders = union_all(rows.select("order_id") for rows in affected)
+    restated = materialize(sales_of_orders(warehouse, shop, orders))
+    # Orders only gain rows, so their old ones lie on the days of their new ones.
+    fact.exchange_rows("order_id", restated, restated, fact.partitions_of(restated), reached)
 
 
-def _people_with_news(known: Shop, fresh: Shop, staging: Table) -> DataFrame:
+def _people_with_news(shop: Shop, fresh: Shop) -> DataFrame:
     """The people with a new order or customer row, and `since` when their history may move.
 
-    An undated purchase sorts before all others, so it can move everything. A version that came from
-    a staged change vanishes, so the history also moves from that change's date.
+    An undated purchase sorts before all others, so it can move everything.
     """
-    records = fresh.clean_orders.select("customer_id").union(
-        fresh.clean_customers.select("customer_id")
-    )
-    orders = having_key_in(known.clean_orders, records, "customer_id")
-    day = F.coalesce(SALE_DATE, F.lit("0001-01-01").cast("date")).alias("day")
-    news = orders_with_buyers(orders, known.clean_customers).select(PERSON, day)
-    if staging.exists():
-        news = news.union(having_key_in(staging.read(), news, PERSON).select(PERSON, "change_date"))
-    return materialize(news.groupBy(PERSON).agg(F.min("day").alias("since")))
+    new_rows = fresh.clean_orders, fresh.clean_customers
+    records = materialize(union_all(rows.select("customer_id") for rows in new_rows))
+    all_rows = shop.clean_orders, shop.clean_customers
+    news = orders_with_buyers(*(having_key_in(rows, records, "customer_id") for rows in all_rows))
+    day = F.coalesce(SALE_DATE, F.lit("0001-01-01").cast("date"))
+    return materialize(news.groupBy(PERSON).agg(F.min(day).alias("since")))
 
 
 def _restate_people(
     dimension: Table, people: DataFrame, purchases: Purchases, marks: Marks
 ) -> None:
-    touched = dimension.partitions_of(people)
-    stored, issued = dimension.read_partitions(touched), highest_key(dimension)
-    theirs = having_key_in(stored, people, PERSON, nulls_match=True)
-    others = lacking_key_in(stored, people, PERSON, nulls_match=True)
-    rebuilt = keeping_keys(theirs, purchases.history(), issued, purchases.hot_people)
-    dimension.replace_partitions(
-        others.unionByName(rebuilt), touched, marks={**marks, HIGHEST_KEY: issued}
-    )
-
-
-def _restate_orders(fact: Table, restated: DataFrame, marks: Marks) -> None:
-    """Swap in some whole orders. Orders only gain rows, so the old ones lie on these days."""
-    days = fact.partitions_of(restated)
-    others = lacking_key_in(fact.read_partitions(days), restated, "order_id")
-    fact.replace_partitions(others.unionByName(restated), days, marks)
+    touched, hot = dimension.partitions_of(people), purchases.hot_people
+    marks = {**marks, **issuing_keys(dimension, for_reported_changes=False)}
+    stored = dimension.read_partitions(touched)
+    theirs = materialize(having_key_in(stored, people, PERSON, nulls_match=True))
+    history = with_reported_versions(purchases.history(), theirs.where(is_reported(dimension)), hot)
+    rebuilt = keeping_keys(theirs, history, marks[HIGHEST_KEY], hot)
+    revise_versions(dimension, theirs, rebuilt, touched, marks)
 
 
 def fact_incremental_load(
@@ -138,3 +178,39 @@ def fact_incremental_load(
     load_increment(warehouse, shop.loaded_before(first_build_before, *NIGHTLY_SOURCES))
     load_increment(warehouse, shop)
     return stored_sales(warehouse)
+
+
+def warehouse_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventories as refreshes of half the archived files alternate with increments of all."""
+    lines, location = ExportedShop(spark, folder).landing_lines, Warehouse.temporary(spark).location
+    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())
+    by_source = ([name for name in names if source_name(name) == s.name] for s in SOURCES)
+    is_early = F.col("file_name").isin([n for own in by_source for n in own[: (len(own) + 1) // 2]])
+    main, inbox = unpack_files(lines.where(is_early)), unpack_files(lines.where(~is_early))
+
+    def run(number: int) -> DataFrame:
+        warehouse, before = Warehouse(spark, location), Counter()
+        if number % 2:
+            refresh_from_files(warehouse, main, allow_missing=True)
+        else:
+            before = _files_held(warehouse)
+            increment_from_files(warehouse, [main, inbox])
+        loaded = (
+            F.when(F.col("table_name") == table, held - before[table])
+            for table, held in _files_held(warehouse).items()
+        )
+        return inventory(warehouse).select(
+            F.lit(number).alias("run_no"),
+            "table_name",
+            F.coalesce(*loaded).cast("bigint").alias("files_loaded"),
+            "row_count",
+            "null_cells",
+            "amount",
+        )
+
+    return union_all(materialize(run(number)) for number in (1, 2, 3, 4))
+
+
+def _files_held(warehouse: Warehouse) -> dict[str, int]:
+    tables = (source.raw_table for source in SOURCES)
+    return {name: len(warehouse.bronze(name).mark(LOADED_FILES, [])) for name in tables}

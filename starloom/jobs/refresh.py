@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import AMOUNT
-from starloom.jobs.bronze import load_bronze
+from starloom.jobs.bronze import LOAD_ID, load_bronze
 from starloom.jobs.customers import rebuild_customers
 from starloom.jobs.products import rebuild_products
 from starloom.jobs.sales import rebuild_sales
 from starloom.jobs.silver import SILVER_WAVES
 from starloom.operators.frames import null_cells, union_all
-from starloom.plans.shop import ExportedShop, PublishedShop, RawTables, last_load_time
-from starloom.schemas import LOADED_THROUGH, NIGHTLY_SOURCES, SOURCES
+from starloom.plans.shop import ExportedShop, PublishedShop, RawTables, loads_reached
+from starloom.schemas import SOURCES
 from starloom.session import concurrently
-from starloom.sources.line_archive import unpack_files
+from starloom.sources.landing import unpack_files
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
@@ -73,13 +73,22 @@ def refresh_from_bronze(
     _run(warehouse, _silver_and_gold(warehouse, raw), refresh_id)
 
 
+def is_built_on_bronze(warehouse: Warehouse) -> bool:
+    """Whether a refresh has run to its end since any Bronze table was last replaced."""
+    return warehouse.gold("fact_sales").mark("bronze_loads") == _bronze_loads(warehouse)
+
+
+def _bronze_loads(warehouse: Warehouse) -> list[str | None]:
+    return [warehouse.bronze(source.raw_table).mark(LOAD_ID) for source in SOURCES]
+
+
 def _silver_and_gold(warehouse: Warehouse, raw: RawTables) -> Iterator[list[_Step]]:
     """The steps in waves, each of which depends only on the waves before it.
 
     Bronze is not read until the first wave is asked for, so it may still have to be loaded.
     """
     published = PublishedShop(warehouse)
-    reached = {LOADED_THROUGH: last_load_time(map(raw, NIGHTLY_SOURCES))}
+    reached = {**loads_reached(raw), "bronze_loads": _bronze_loads(warehouse)}
 
     def step(table: Table, build: Callable[..., Table], *inputs: object) -> _Step:
         return _Step(lambda marks: build(warehouse, *inputs, {**marks, **reached}), [table])

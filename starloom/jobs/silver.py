@@ -62,15 +62,16 @@ def publish_customers(warehouse: Warehouse, raw: RawTables, marks: Marks | None
     return _publish(warehouse.silver("clean_customers"), rows, marks)
 
 
-# The tables of one wave are independent. Payments are filtered by the published orders.
+# The tables of one wave are independent. Orders go first and alone: payments are filtered by them,
+# and if they are refused no other table should move ahead of them.
 SILVER_WAVES = (
+    {ORDERS: publish_orders},
     {
-        ORDERS: publish_orders,
+        PAYMENTS: publish_payments,
         PRODUCTS: publish_products,
         ITEMS: publish_items,
         CUSTOMERS: publish_customers,
     },
-    {PAYMENTS: publish_payments},
 )
 
 

@@ -1,9 +1,11 @@
 """Dense, repeatable surrogate keys without sending a table through one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import Order, WholeGroups, scan_groups
@@ -33,6 +35,17 @@ def max_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
+def near_keys(wanted: DataFrame, key: str, ranges: int = 32) -> Column:
+    """A condition that every `key` in `wanted` meets, and that Parquet statistics can check.
+
+    It has at most `ranges` ranges however long the list is. A reader of a table clustered by the
+    key skips the files outside them, and a join then picks out the exact rows.
+    """
+    spread = wanted.select(key).dropna().distinct().repartitionByRange(ranges, key)
+    bounds = spread.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))
+
+
 def carry_keys(
     old: DataFrame,
     new: DataFrame,

@@ -10,7 +10,7 @@ from starloom.operators.history import daily_history, number_runs, rebuild_histo
 from starloom.operators.keys import carry_keys, number_rows
 from starloom.operators.ordered import WholeGroups, scan_groups
 from starloom.operators.point_in_time import point_in_time_join
-from starloom.operators.skew import HotKeys, find_hot_keys, lookup
+from starloom.operators.skew import HotKeys, find_hot_keys, having_key_in, lacking_key_in, lookup
 from starloom.schemas import (
     ADDRESS,
     CITY,
@@ -113,6 +113,25 @@ def keeping_keys(stored: DataFrame, versions: DataFrame, after: int, hot: HotKey
     return keyed.select(*DIM_CUSTOMERS_COLUMNS)
 
 
+def with_reported_versions(history: DataFrame, reported: DataFrame, hot: HotKeys) -> DataFrame:
+    """Put the stored versions that reported changes opened back into a rebuilt, unkeyed `history`.
+
+    Every version of such a person lasts until the next one starts. On one day, reported changes
+    come after orders.
+    """
+
+    def chain(people: WholeGroups) -> DataFrame:
+        people.add_next("_next_start", F.col("valid_from"))
+        end = F.col("_next_start")
+        return people.rows.withColumns({"valid_to": end, "is_current": end.isNull()})
+
+    history = materialize(history)
+    both = having_key_in(history, reported, PERSON).unionByName(reported, allowMissingColumns=True)
+    order = ["valid_from", "customer_key", "run", "first_seen", *_ATTRIBUTES]
+    chained = scan_groups(both, [PERSON], order, chain, hot).select(*_VERSION_COLUMNS)
+    return chained.union(lacking_key_in(history, reported, PERSON).select(*_VERSION_COLUMNS))
+
+
 def dimension_with_changes(
     orders: DataFrame, customers: DataFrame, changes: DataFrame
 ) -> DataFrame:

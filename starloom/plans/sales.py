@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import add_amounts
-from starloom.operators.skew import find_hot_keys, lookup
+from starloom.operators.skew import HotKeys, find_hot_keys, lookup
 from starloom.operators.totals import with_group_totals
 from starloom.plans.customers import Purchases
 from starloom.schemas import CATEGORY, PERSON, SALE_LINE_COLUMNS
 
 
-def of_paid_orders(rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rows whose order has a payment, with its instalments. Several payments multiply none."""
+def of_paid_orders(
+    rows: DataFrame, payments: DataFrame, *, may_be_skewed: bool = True
+) -> DataFrame:
+    """The rows whose order has a payment, with its instalments. Several payments multiply none.
+
+    If no order is hot, the join need not be splittable, and payments are shuffled only once.
+    """
     instalments = payments.groupBy("order_id").agg(
         F.sum("payment_installments").alias("total_payment_installments")
     )
-    return lookup(rows, instalments, "order_id", "inner")
+    if may_be_skewed:
+        return lookup(rows, instalments, "order_id", "inner")
+    return rows.join(instalments, "order_id")
 
 
 def sale_lines(purchases: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -34,11 +41,8 @@ def sale_lines(purchases: DataFrame, items: DataFrame, products: DataFrame) -> D
     return lines.withColumn("fact_id", F.concat("order_id", F.lit("-"), "order_item_id"))
 
 
-def with_order_totals(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Fact rows from all the lines of some orders.
-
-    `order_ids` is anything cheap to read that has about as many rows per order as `lines`.
-    """
+def with_order_totals(lines: DataFrame, hot_orders: HotKeys) -> DataFrame:
+    """Fact rows from all the lines of some orders."""
     price = F.col("product_unit_price")
     per_product = {"order_product_qty": F.count("*"), "order_product_total_sale": F.sum(price)}
     per_order = {
@@ -48,7 +52,7 @@ def with_order_totals(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
     totalled = with_group_totals(
         lines.select(*SALE_LINE_COLUMNS),
         {("order_id", "product_id"): per_product, ("order_id",): per_order},
-        find_hot_keys(order_ids, ["order_id"]),
+        hot_orders,
     )
     total = add_amounts(F.col("order_products_total_sale"), F.col("order_freight_value"))
     return totalled.select(
@@ -66,7 +70,8 @@ def sales_fact(
     """The sixteen-column fact for the given purchases."""
     lines = sale_lines(purchases.at_versions(dim_customers), items, dim_products)
     order_ids = items.select("order_id").union(purchases.rows.select("order_id"))
-    return with_order_totals(of_paid_orders(lines, payments), order_ids)
+    hot = find_hot_keys(order_ids, ["order_id"])
+    return with_order_totals(of_paid_orders(lines, payments, may_be_skewed=bool(hot)), hot)
 
 
 def with_version_start(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -78,3 +83,10 @@ def with_version_start(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 def product_categories(products: DataFrame) -> DataFrame:
     """One `category` per product: the least, where it is listed under several."""
     return products.groupBy("product_id").agg(F.min(CATEGORY).alias("category"))
+
+
+def listings_with_category(products: DataFrame) -> DataFrame:
+    """`product_categories`, with each product's row repeated as often as it is listed."""
+    listings = F.array_repeat(F.min(CATEGORY), F.count("product_id").cast("int"))
+    per_product = products.groupBy("product_id").agg(listings.alias("listings"))
+    return per_product.select("product_id", F.explode("listings").alias("category"))

@@ -14,9 +14,15 @@ from starloom.operators.skew import lookup
 from starloom.plans import silver
 from starloom.plans.customers import Purchases, orders_with_buyers
 from starloom.plans.orders import order_fact
-from starloom.plans.sales import of_paid_orders, product_categories, sale_lines
+from starloom.plans.sales import (
+    listings_with_category,
+    of_paid_orders,
+    product_categories,
+    sale_lines,
+)
 from starloom.schemas import (
     ADDRESS,
+    CATALOGUE_THROUGH,
     CATEGORY,
     CUSTOMER_CHANGES_SCHEMA,
     CUSTOMERS,
@@ -24,6 +30,8 @@ from starloom.schemas import (
     DIM_CUSTOMERS_COLUMNS,
     INGESTED_AT,
     ITEMS,
+    LOADED_THROUGH,
+    NIGHTLY_SOURCES,
     ORDERS,
     PAYMENTS,
     PERSON,
@@ -32,6 +40,7 @@ from starloom.schemas import (
     Source,
 )
 from starloom.session import configure
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 RawTables = Callable[[Source], DataFrame]
@@ -93,7 +102,7 @@ class Shop:
     @cached_property
     def customer_versions(self) -> DataFrame:
         """The customer dimension without its surrogate key, which would cost a sort to derive."""
-        return self.purchases.history().select(*DIM_CUSTOMERS_COLUMNS[1:])
+        return materialize(self.purchases.history().select(*DIM_CUSTOMERS_COLUMNS[1:]))
 
     def versioned_purchases(self, *buyer: str) -> DataFrame:
         """The purchases that a customer version covers, with that version's `buyer` columns.
@@ -111,7 +120,7 @@ class Shop:
 
         `buyer` names further columns, taken from the customer version valid at the purchase.
         """
-        products = lookup(self.catalogue, product_categories(self.catalogue), "product_id")
+        products = listings_with_category(self.catalogue)
         lines = sale_lines(self.versioned_purchases(*buyer), self.clean_items, products)
         return of_paid_orders(lines, self.payments).select(*_SALE_COLUMNS, *buyer)
 
@@ -213,3 +222,14 @@ def last_load_time(raw_tables: Iterable[DataFrame]) -> str | None:
     """The `latest_load` in any of the tables."""
     times = union_all(rows.select(INGESTED_AT) for rows in raw_tables)
     return times.agg(latest_load()).first()[0]
+
+
+def loads_reached(raw: RawTables) -> dict[str, str | None]:
+    """The marks of a table that reflects all that the raw tables now hold."""
+    sources = {LOADED_THROUGH: NIGHTLY_SOURCES, CATALOGUE_THROUGH: [PRODUCTS]}
+    times = union_all(
+        raw(source).select(F.lit(mark).alias("mark"), INGESTED_AT)
+        for mark in sources
+        for source in sources[mark]
+    )
+    return dict.fromkeys(sources) | dict(times.groupBy("mark").agg(latest_load()).collect())

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.sales import days_between, warehouse_with_star
+from starloom.operators.keys import near_keys
 from starloom.operators.skew import having_key_in, lookup
 from starloom.plans.sales import product_categories
 from starloom.plans.shop import open_shop
 from starloom.schemas import PERSON, SALE_DATE
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 
@@ -37,10 +39,13 @@ def fact_date_range_sales(
 
 def purchase_history(warehouse: Warehouse, people: DataFrame) -> DataFrame:
     """What each of `people` bought, by product, under all their customer versions."""
-    versions = having_key_in(warehouse.gold("dim_customers").read(), people, PERSON)
+    dimension = warehouse.gold("dim_customers")
+    buckets = dimension.read_partitions(dimension.partitions_of(people))
+    versions = materialize(having_key_in(buckets, people, PERSON).select("customer_key", PERSON))
     return (
         warehouse.gold("fact_sales")
         .read()
+        .where(near_keys(versions, "customer_key"))
         .join(versions, "customer_key")
         .groupBy(PERSON, "product_id")
         .agg(

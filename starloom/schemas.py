@@ -21,8 +21,9 @@ Parser = Callable[[Column], Column]
 
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
-# The mark with which a table records the latest load time that it reflects.
+# The marks with which a table records the latest nightly load and catalogue load that it reflects.
 LOADED_THROUGH = "loaded_through"
+CATALOGUE_THROUGH = "catalogue_through"
 
 
 @dataclass(frozen=True, eq=False)

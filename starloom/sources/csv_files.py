@@ -3,19 +3,23 @@
 Spark's CSV reader has to give a whole file to one task once fields may hold line breaks, applies
 one header to all files, and does not tell a short record from one with empty fields. So the files
 are read as lines, which split anywhere, and the lines of a record that spans several are grouped
-again. Files without such records are not shuffled.
+again.
 
-A very large file may arrive in volumes that continue each other: `orders_1.csv`,
-`orders_1.csv.00001`, and so on. Together they count as the file `orders_1.csv`.
+A first pass keeps only where quotes open and close. A second picks out the headers and the records
+that span lines, which alone are stored. All other records are parsed straight from the files.
 """
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import union_all
 from starloom.operators.ordered import WholeGroups, scan_groups
+from starloom.sources.landing import Files, file_names, is_hidden, name_in_path
 from starloom.sources.scratch import materialize
 
 # Spellings of a missing value in spreadsheet and dataframe exports.
@@ -50,6 +54,11 @@ _ALL_SIMPLY_QUOTED = r'\A"[^"]*+"(?:,"[^"]*+")*+\z'
 
 _FLAGS = ("opens", "closes")
 _MASK_BITS = 64
+# monotonically_increasing_id counts a task's rows in this many low bits.
+_ROW_BITS = 33
+_BLOCK = ["path", "block_start", "block_length"]
+_MOST_BROADCAST_BLOCKS = 1_000_000
+_LEAST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class UnclosedQuote(ValueError):
@@ -60,10 +69,15 @@ class UnclosedQuote(ValueError):
 class CsvFiles:
     """Scanned files, before any column is picked out."""
 
-    headers: DataFrame
-    """One row per file: `file_name`, and `header`, its column names (none for a blank file)."""
-    records: DataFrame
-    """One row per record after the header: `file_name`, `header` and `fields`."""
+    summaries: DataFrame
+    """One row per file: `file_name`, `header` (no names for a blank file) and `record_count`."""
+    groups: Mapping[str, DataFrame]
+    """The `records` of each group of files, which can be read without opening the other files."""
+
+    @property
+    def records(self) -> DataFrame:
+        """One row per record after the header: `file_name`, `header`, `text` and `fields`."""
+        return union_all(self.groups.values())
 
 
 def is_short() -> Column:
@@ -73,7 +87,20 @@ def is_short() -> Column:
 
 def has_surplus() -> Column:
     """Whether a record has more fields than its file's header."""
-    return F.size("fields") > F.size("header")
+    # Counting commas rules out nearly every record without splitting it.
+    commas = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(",")))
+    return (commas >= F.size("header")) & (F.size("fields") > F.size("header"))
+
+
+def stated_fields() -> Column:
+    """A record's values where only an empty field without quotes is null."""
+    return F.transform(_as_written(F.col("text")), lambda one: F.when(one != "", _unquoted(one)))
+
+
+def field_at(position: Column | int, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """A record's value at a position from 0; null if there is none or it is a null token."""
+    text = F.get("fields", position)
+    return F.when(~text.isin(*null_tokens), text) if null_tokens else text
 
 
 def pick_columns(
@@ -83,122 +110,172 @@ def pick_columns(
 
     A value is null if the file lacks the column, the record is too short, or it is a null token.
     """
-    tokens = F.lit(list(null_tokens)).cast("array<string>")
 
     def value(name: str) -> Column:
-        text = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-        return F.when(~F.array_contains(tokens, text), text)
+        return field_at((F.array_position("header", name) - 1).cast("int"), null_tokens)
 
     columns = (value(name).alias(stored) for name, stored in names.items())
     return records.select(*columns, F.col("file_name").alias("_source_file"))
 
 
-def scan_csv(spark: SparkSession, folder: str, wanted: Column | None = None) -> CsvFiles:
-    """Split the `.csv` files of a folder into records and fields.
+def scan_csv(
+    spark: SparkSession, files: Files, group_of: Callable[[str], str] = lambda name: ""
+) -> CsvFiles:
+    """Split files into records and fields, in the groups that `group_of` makes of their names.
 
-    `wanted` is a condition on `file_name`; other files are not opened. Empty lines between records
-    are skipped and nothing is trimmed. Raises `UnclosedQuote`.
+    Empty lines between records are skipped and nothing is trimmed. Raises `UnclosedQuote`.
     """
-    lines = materialize(_lines(spark, folder, F.lit(True) if wanted is None else wanted))
-    blocks = materialize(_blocks(lines))
-    records = lines.join(blocks, ["file_name", "block"]).withColumn(
-        "line_no", F.col("line_id") + F.col("to_line_no")
-    )
-    if blocks.where("has_spans").isEmpty():
-        records = _split(records)
-    else:
-        records = materialize(_split(_joined_across_lines(records)))
-
-    first_records = records.where("is_header").select("file_name", "fields")
-    headers = materialize(
-        blocks.select("file_name")
-        .unionByName(first_records, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(F.coalesce(F.max("fields"), F.array()).alias("header"))
+    if hidden := [name for name, path in files.items() if is_hidden(path)]:
+        raise ValueError(f"Spark cannot open {', '.join(hidden)}; rename such files")
+    # Every pass must cut the files alike, even if executors come or go in between.
+    if spark.conf.get(_LEAST_TASKS_SETTING, None) is None:
+        spark.conf.set(_LEAST_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    paths = defaultdict(list)
+    for name, path in files.items():
+        paths[group_of(name)].append(path)
+    lines = {group: _lines(spark, paths[group]) for group in list(paths) or [""]}
+
+    stretches = materialize(_stretches(union_all(lines.values())))
+    blocks = materialize(_blocks(stretches))
+    block_count, has_spans = blocks.agg(F.count("*"), F.bool_or("has_spans")).first()
+    small = F.broadcast if block_count <= _MOST_BROADCAST_BLOCKS else lambda rows: rows
+    apart = _lines_set_apart(blocks, _spans(stretches, blocks) if has_spans else None)
+    gathered = materialize(_gathered(_numbered(union_all(lines.values()), small(blocks)), apart))
+    summaries = materialize(_summaries(file_names(spark, files), blocks, gathered))
+
+    def records(group: str) -> DataFrame:
+        names = [name for name in files if group_of(name) == group]
+        spanning = gathered.where(~F.col("is_header")).join(file_names(spark, names), "file_name")
+        single = _numbered(lines[group].where(~_is_empty()), small(blocks))
+        single = single.join(apart, ["file_name", "line_no"], "left_anti")
+        return (
+            union_all(rows.select("file_name", _without_return()) for rows in (single, spanning))
+            .join(small(summaries), "file_name", "left")
+            .select("file_name", "header", "text", _fields(F.col("text")).alias("fields"))
+        )
+
+    return CsvFiles(summaries, {group: records(group) for group in lines})
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line's `text`, with ids that are consecutive within each block that a task reads."""
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block_start",
+        "_metadata.file_block_length AS block_length",
+        f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS line_id",
+        "value AS text",
     )
-    body = records.where(~F.col("is_header")).join(headers, "file_name")
-    return CsvFiles(headers, body.select("file_name", "header", "fields"))
 
 
-def _lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    """Every line, with ids that are consecutive within the `block` of the file that a task read.
+def _is_empty() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _without_return() -> Column:
+    return F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS text")
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Line counts per block, and a bit mask of each flag per `stretch` of lines that has any.
 
     `opens` says that the line, read from the start of a record, ends inside quotes. `closes` says
     that, read from inside quotes, it ends the record. Which reading applies is not yet known.
     """
-    text = F.col("value")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    is_volume = ~F.col("_metadata.file_name").endswith(".csv")
-    volume = F.when(is_volume, F.substring_index(name, ".", -1).try_cast("int")).otherwise(0)
-    file_name = F.when(is_volume, F.regexp_replace(name, r"\.\d+\z", "")).otherwise(name)
+    text, line_id = F.col("text"), F.col("line_id")
+    flags = {
+        "opens": text.contains('"') & ~text.rlike(_WHOLE_RECORD),
+        "closes": text.contains('"') & text.rlike(_END_OF_RECORD),
+    }
+    stretch = F.when(F.col("opens") | F.col("closes"), line_id - line_id % _MASK_BITS)
+    own_bit = F.expr(f"shiftleft(1L, int(line_id % {_MASK_BITS}))")
     return (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,csv.[0-9]*[0-9]}")
-        .select(
-            file_name.alias("file_name"),
-            F.struct(volume.alias("volume"), "_metadata.file_block_start").alias("block"),
-            text.alias("text"),
-            (text.contains('"') & ~text.rlike(_WHOLE_RECORD)).alias("opens"),
-            (text.contains('"') & text.rlike(_END_OF_RECORD)).alias("closes"),
-            text.isin("", "\r").alias("is_empty"),
+        lines.withColumns(flags)
+        .groupBy(*_BLOCK, stretch.alias("stretch"))
+        .agg(
+            F.min(line_id).alias("first"),
+            F.max(line_id).alias("last"),
+            F.min(F.when(~_is_empty(), line_id)).alias("first_filled"),
+            F.count_if(~_is_empty()).alias("filled"),
+            *(F.bit_or(F.when(F.col(flag), own_bit).otherwise(0)).alias(flag) for flag in _FLAGS),
         )
-        .where(wanted)
-        .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
+def _blocks(stretches: DataFrame) -> DataFrame:
     """Per block, what to add to a line id to get a line number, and what is known of its file."""
     whole_file = Window.partitionBy("file_name")
+    so_far = whole_file.orderBy(F.length("path"), "path", "block_start")
+    lines_so_far = F.sum(F.col("last") - F.col("first") + 1).over(so_far)
     first_filled_line = F.min(F.col("first_filled") + F.col("to_line_no")).over(whole_file)
     return (
-        lines.groupBy("file_name", "block")
+        stretches.groupBy(*_BLOCK)
         .agg(
-            F.count("*").alias("lines"),
-            F.max("line_id").alias("last"),
-            F.min(F.when(~F.col("is_empty"), F.col("line_id"))).alias("first_filled"),
-            F.bool_or("opens").alias("any_opens"),
-        )
-        .withColumn("to_line_no", F.sum("lines").over(whole_file.orderBy("block")) - F.col("last"))
-        .select(
-            "file_name",
-            "block",
-            "to_line_no",
-            first_filled_line.alias("header_line_no"),
-            F.bool_or("any_opens").over(whole_file).alias("has_spans"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min("first_filled").alias("first_filled"),
+            F.sum("filled").alias("filled"),
+            F.bool_or(F.col("opens") != 0).alias("any_opens"),
         )
+        .withColumn("file_name", name_in_path(F.col("path")))
+        .withColumn("to_line_no", lines_so_far - F.col("last"))
+        .withColumn("header_line_no", first_filled_line)
+        .withColumn("has_spans", F.bool_or("any_opens").over(whole_file))
     )
 
 
-def _joined_across_lines(lines: DataFrame) -> DataFrame:
-    """The lines, with those of each record that spans several joined under the first one."""
-    columns = ["file_name", "header_line_no", "line_no", "text", "is_empty"]
-    in_doubt = lines.where("has_spans")
-    spanned = _spans(in_doubt).withColumn("line_no", F.explode(F.sequence("start", "end")))
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`file_name`, `line_no` and `text` of lines, which must lie as they did in the first pass."""
+    line_id = F.col("line_id")
+    moved = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
+    line_no = F.when(line_id.between(F.col("first"), F.col("last")), line_id + F.col("to_line_no"))
+    placed = lines.join(blocks, _BLOCK, "left")
+    return placed.select("file_name", line_no.otherwise(moved).alias("line_no"), "text")
+
+
+def _lines_set_apart(blocks: DataFrame, spans: DataFrame | None) -> DataFrame:
+    """The lines of headers and of `spans`, with their record's `start` and `is_header`."""
+    headers = blocks.select("file_name", F.col("header_line_no").alias("start")).dropna().distinct()
+    headers = headers.withColumn("is_header", F.lit(True))
+    if spans is None:
+        return materialize(headers.withColumn("line_no", F.col("start")))
+    records = headers.join(spans, ["file_name", "start"], "full").fillna({"is_header": False})
+    line_no = F.explode(F.sequence("start", F.coalesce("end", "start")))
+    return materialize(records.withColumn("line_no", line_no).drop("end"))
+
+
+def _gathered(lines: DataFrame, apart: DataFrame) -> DataFrame:
+    """The records that were set apart, each with its `text` and its number of `filled` lines."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = (
-        in_doubt.join(spanned, ["file_name", "line_no"])
-        .groupBy("file_name", "header_line_no", "start")
-        .agg(F.array_join(in_order["text"], "\n"), F.lit(False))
+    text, filled = F.array_join(in_order["text"], "\n"), F.count_if(~_is_empty())
+    return (
+        lines.join(apart, ["file_name", "line_no"])
+        .groupBy("file_name", "start", "is_header")
+        .agg(text.alias("text"), filled.alias("filled"))
     )
-    singles = in_doubt.join(spanned, ["file_name", "line_no"], "left_anti")
-    return lines.where(~F.col("has_spans")).unionByName(singles).select(columns).union(joined)
 
 
-def _split(records: DataFrame) -> DataFrame:
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _summaries(names: DataFrame, blocks: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Each file's header, and its records counted from its lines rather than by parsing them."""
+    is_header = F.col("is_header")
+    corrections = gathered.withColumn("text", _without_return()).select(
+        "file_name",
+        F.when(is_header, _fields(F.col("text"))).alias("header"),
+        ((~is_header).cast("int") - F.col("filled")).alias("filled"),
+    )
     return (
-        records.where(~F.col("is_empty"))
-        .withColumn("text", without_return)
-        .select(
-            "file_name",
-            (F.col("line_no") == F.col("header_line_no")).alias("is_header"),
-            _fields(text).alias("fields"),
+        corrections.unionByName(blocks.select("file_name", "filled"), allowMissingColumns=True)
+        .unionByName(names.withColumn("filled", F.lit(0)), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.coalesce(F.max("header"), F.array()).alias("header"),
+            F.sum("filled").alias("record_count"),
         )
     )
 
 
-def _spans(lines: DataFrame) -> DataFrame:
+def _spans(stretches: DataFrame, blocks: DataFrame) -> DataFrame:
     """The `start` and `end` line numbers of every record that spans lines.
 
     After a line that only opens, or only closes, the state is the same whatever came before. A line
@@ -219,7 +296,7 @@ def _spans(lines: DataFrame) -> DataFrame:
             F.max(F.when(ends_record, F.col("line_no"))).alias("end"),
         )
 
-    turning = materialize(_turning_lines(lines))
+    turning = materialize(_turning_lines(stretches.join(blocks.where("has_spans"), _BLOCK)))
     records = scan_groups(turning, ["file_name"], ["line_no"], follow_quotes)
     spans = materialize(records.where(~F.col("end").eqNullSafe(F.col("start"))).drop("record"))
     unclosed = spans.where(F.col("end").isNull()).first()
@@ -228,45 +305,43 @@ def _spans(lines: DataFrame) -> DataFrame:
     return spans
 
 
-def _turning_lines(lines: DataFrame) -> DataFrame:
+def _turning_lines(stretches: DataFrame) -> DataFrame:
     """The lines that may change whether the reader is inside quotes.
 
     In a file that quotes every field, every line `closes`; but that means nothing right after a
-    line that only closes. To find those without sorting the file, each stretch of lines is
-    aggregated into one bit mask per flag.
+    line that only closes. The masks show those without the file being sorted.
     """
-    line_no, place = F.col("line_no"), F.col("place")
+    place = F.col("place")
     opens, closes = F.col("opens"), F.col("closes")
-    own_bit = F.expr(f"shiftleft(1L, int(line_no % {_MASK_BITS}))")
-    masks = (F.bit_or(F.when(F.col(flag), own_bit).otherwise(0)).alias(flag) for flag in _FLAGS)
     nothing_open = F.shiftleft(closes.bitwiseAND(F.bitwise_not(opens)), 1)
     turning = opens.bitwiseOR(closes.bitwiseAND(F.bitwise_not(nothing_open)))
     return (
-        lines.where(opens | closes)
-        .groupBy("file_name", (line_no - line_no % _MASK_BITS).alias("first_line_no"))
-        .agg(*masks)
+        stretches.where(turning != 0)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
         .where(F.bit_get(turning, place) == 1)
         .select(
             "file_name",
-            (F.col("first_line_no") + place).alias("line_no"),
+            (F.col("stretch") + place + F.col("to_line_no")).alias("line_no"),
             *((F.bit_get(flag, place) == 1).alias(flag) for flag in _FLAGS),
         )
     )
 
 
-def _fields(record: Column) -> Column:
-    """A record's values. The usual cases, nothing quoted or everything, need only a split."""
+def _as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1")
-        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), undoubled).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1")
+    undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).otherwise(field)
+
+
+def _fields(record: Column) -> Column:
+    """A record's values. The usual cases, nothing quoted or everything, need only a split."""
     inside_outer_quotes = F.substring(record, 2, F.length(record) - 2)
     return (
         F.when(~record.contains('"'), F.split(record, ","))
         .when(record.rlike(_ALL_SIMPLY_QUOTED), F.split(inside_outer_quotes, '","'))
-        .otherwise(F.transform(as_written, unquoted))
+        .otherwise(F.transform(_as_written(record), _unquoted))
     )

@@ -27,9 +27,12 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a pattern with wildcards."""
-        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
+    def entries(self, folder: str) -> dict[str, bool]:
+        """Every name in a folder, hidden or not, and whether it is a folder itself."""
+        if not self.exists(folder):
+            raise FileNotFoundError(folder)
+        listing = self._fs.listStatus(self._path(folder))
+        return {entry.getPath().getName(): entry.isDirectory() for entry in listing}
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

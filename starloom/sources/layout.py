@@ -48,9 +48,9 @@ class Layout:
         return sorted(row[0] for row in found.collect())
 
     def folders_of(self, partitions: Collection[Partition], folders: Collection[str]) -> list[str]:
-        """Those of `folders` that hold one of `partitions`."""
+        """Those of `folders`, or of single files in them, that hold one of `partitions`."""
         names = {f"{self.folder_column}={partition}" for partition in partitions}
-        return [folder for folder in folders if folder.rpartition("/")[2] in names]
+        return [folder for folder in folders if folder.split("/")[1] in names]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         if not self.buckets:

@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder in place loses the old rows if the job fails, and cannot be done by a
 job that reads them. So every write goes to a new folder, and is then published by adding one small
-manifest that lists the folders to read:
+manifest that lists the folders to read, or of a partly rewritten folder the remaining files:
 
     fact_sales/
         data/write_id=9f2c.../order_purchase_date=2023-11-24/part-00000.parquet
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starloom.sources.filesystem import FileSystem
+from starloom.sources.filesystem import FileSystem, OwnFolder
 from starloom.sources.layout import Layout, Partition
 
 Marks = Mapping[str, Any]
@@ -54,9 +54,21 @@ class Table:
     """A table under `path`. DataFrames from `read` keep their version whatever is written later.
 
     `layout` applies when the table is created or replaced; other writes follow the stored one.
+    `on_publish` hears of each new version, and `own_writes` gathers the folders that this run
+    makes.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        layout: Layout | None = None,
+        on_publish: Callable[["Table"], None] = lambda table: None,
+        own_writes: dict[str, OwnFolder] | None = None,
+    ):
+        self._on_publish = on_publish
+        self._own_writes = {} if own_writes is None else own_writes
         self.spark = spark
         self.name = name
         self.path = path
@@ -107,33 +119,33 @@ class Table:
         marks: Marks | None = None,
         expected_rows: int | None = None,
         stands_for: str | None = None,
+        once_accepted: Callable[[], None] = lambda: None,
     ) -> None:
         """Make `rows` the whole table, forgetting earlier marks.
 
         With `expected_rows` the written files are counted before they are published; on any other
         count `RowCountMismatch` is raised and readers keep the earlier table. A row counts once,
-        or as often as its column `stands_for` says.
+        or as often as its column `stands_for` says. `once_accepted` runs just before publishing.
         """
-
-        def check_count(written: list[str]) -> None:
-            if expected_rows is None:
-                return
-            staged = self._scan(rows.schema.jsonValue(), written)
-            staged_rows = staged.agg(F.sum(stands_for or F.lit(1))).first()[0] or 0
-            if staged_rows != expected_rows:
-                raise RowCountMismatch(self.name, expected_rows, staged_rows)
-
-        self._add(rows, marks, Manifest(self.manifest().version, self.layout), check_count)
+        gate = self._gate(rows, expected_rows, stands_for, once_accepted)
+        self._add(rows, marks, Manifest(self.manifest().version, self.layout), gate)
 
     def append(
-        self, rows: DataFrame, marks: Marks | None = None, *, add_columns: bool = False
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        expected_rows: int | None = None,
+        *,
+        add_columns: bool = False,
+        once_accepted: Callable[[], None] = lambda: None,
     ) -> None:
         """Add rows, matched to the table's columns by name. An absent table takes their schema.
 
-        Unless `add_columns` is set, the rows must have exactly the table's columns and types.
+        Unless `add_columns` is set, the rows must have exactly the table's columns and types. The
+        added rows pass the same gate as in `replace`.
         """
-        base = self.manifest()
-        self._add(self._conform(rows, base, add_columns), marks, base)
+        base, gate = self.manifest(), self._gate(rows, expected_rows, None, once_accepted)
+        self._add(self._conform(rows, base, add_columns), marks, base, gate)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], marks: Marks | None = None
@@ -151,6 +163,33 @@ class Table:
 
         self._add(self._conform(rows, base), marks, replace(base, folders=kept), check_partitions)
 
+    def exchange_rows(
+        self,
+        key: str,
+        outgoing: DataFrame,
+        incoming: DataFrame,
+        partitions: Collection[Partition],
+        marks: Marks | None = None,
+    ) -> None:
+        """Drop from `partitions` the rows that share their `key` with `outgoing`; add `incoming`.
+
+        Only the files that hold a dropped row are rewritten. Of the others only `key` is read.
+        """
+        base = self._existing()
+        keys, rewritten = outgoing.select(key).distinct(), set()
+        if searched := base.layout.folders_of(partitions, base.folders):
+            file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+            dropped = self._scan(base.schema, searched).select(key, file).join(keys, key, "semi")
+            rewritten = {row.file for row in dropped.select("file").distinct().collect()}
+
+        kept = set(base.folders)
+        for folder in kept & {file.rpartition("/")[0] for file in rewritten}:
+            names = self._files.names(f"{self.data_path}/{folder}")
+            kept ^= {folder, *(f"{folder}/{name}" for name in names)}
+        staying = self._scan(base.schema, rewritten).join(keys, key, "anti")
+        rows = self._conform(staying.unionByName(incoming), base)
+        self._add(rows, marks, replace(base, folders=sorted(kept - rewritten)))
+
     def compact(self) -> None:
         """Rewrite the table as one write, keeping its marks, after appends have fragmented it."""
         manifest = self._existing()
@@ -162,6 +201,29 @@ class Table:
         names = self._files.names(self.data_path)
         return [f"{self.data_path}/{name}" for name in names if name not in live]
 
+    def purge(self) -> list[str]:
+        """Delete the superseded writes that this run made, and return those of earlier runs."""
+        for path in self._own_writes.keys() & self.superseded_paths():
+            self._own_writes.pop(path).remove()
+        return self.superseded_paths()
+
+    def _gate(
+        self,
+        rows: DataFrame,
+        expected_rows: int | None,
+        stands_for: str | None,
+        once_accepted: Callable[[], None],
+    ) -> Callable[[list[str]], None]:
+        def check_count(written: list[str]) -> None:
+            if expected_rows is not None:
+                staged = self._scan(rows.schema.jsonValue(), written)
+                staged_rows = staged.agg(F.sum(stands_for or F.lit(1))).first()[0] or 0
+                if staged_rows != expected_rows:
+                    raise RowCountMismatch(self.name, expected_rows, staged_rows)
+            once_accepted()
+
+        return check_count
+
     def _existing(self, version: int | None = None) -> Manifest:
         manifest = self.manifest(version)
         if manifest.version == 0:
@@ -202,6 +264,7 @@ class Table:
         except Exception:
             staging.remove()
             raise
+        self._own_writes[staging.path] = staging
         self._publish(
             Manifest(
                 version=base.version + 1,
@@ -224,11 +287,32 @@ class Table:
         draft = f"{self._versions_path}/_draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(manifest)))
         self._files.move(draft, self._manifest_path(manifest.version))
+        self._on_publish(self)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self._versions_path}/{version:08d}.json"
 
 
+class OpenTable(Table):
+    """A table in one folder, to which other writers, such as an SQL `INSERT`, may add files."""
+
+    @property
+    def folder(self) -> str:
+        """Where the rows are. It changes only when the table is replaced."""
+        return f"{self.data_path}/{self._existing().folders[0]}"
+
+    def ensure(self, schema: StructType) -> None:
+        if not self.exists():
+            self.replace(self.spark.sql(empty_query(schema)))
+        elif len(self.manifest().folders) != 1:
+            self.compact()
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows by column name, as files that Spark commits to the table's folder."""
+        self._conform(rows, self._existing()).write.mode("append").parquet(self.folder)
+        self._on_publish(self)
+
+
 def quoted(name: str) -> str:
     """A column name or path as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,20 +1,26 @@
 """The warehouse: a folder of namespaces, each a folder of tables."""
 
-from collections import defaultdict
+import re
 from dataclasses import astuple, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from starloom.schemas import PERSON, SALE_DATE
 from starloom.session import configure, shuffle_partitions
-from starloom.sources.filesystem import FileSystem
+from starloom.sources.catalog import point_name_at
+from starloom.sources.filesystem import FileSystem, OwnFolder
 from starloom.sources.layout import Layout
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import Table, empty_query, null_as, quoted
+from starloom.sources.tables import OpenTable, Table, quoted
 
 # Shuffle partitions are sized for the fact, which is about this many times a dimension.
 _PARTITIONS_PER_BUCKET = 16
+_OPEN_TABLES = {"stg_customer_changes"}
+# The presence of this file makes every session keep the tables' SQL names current.
+_SQL_NAMES = "_sql_names"
+# What would hide a table's folder, lead out of its namespace or be taken for a wildcard.
+_UNSAFE_IN_PATH = re.compile(r"^[._]|[%/:=*?\[\]{}\\]")
 
 
 def _layouts(spark: SparkSession) -> dict[str, Layout]:
@@ -23,10 +29,11 @@ def _layouts(spark: SparkSession) -> dict[str, Layout]:
     return {
         "fact_sales": Layout(SALE_DATE, cluster_by=("customer_key", "product_id")),
         "current_orders": Layout("load_month"),
-        "distinct_orders": Layout("delivery_month"),
+        "distinct_orders": Layout("delivery_date"),
         "dim_customers": Layout(PERSON, buckets),
         "customer_change_log": Layout(PERSON, buckets),
-        "customers_before_change_log": Layout(PERSON, buckets),
+        "versions_before_change_log": Layout(PERSON, buckets),
+        "paid_purchases": Layout("order_id", buckets, cluster_by=("order_id",)),
         "dim_products": Layout("product_id", buckets),
     }
 
@@ -49,16 +56,31 @@ class Warehouse:
         self.files = FileSystem(spark, location)
         self.location = self.files.absolute(location)
         self.namespaces = namespaces or Namespaces()
+        self._revised_namespaces = self.namespaces.silver, self.namespaces.gold
         self._layouts = _layouts(spark)
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def for_results(cls, spark: SparkSession, target: str | None) -> "Warehouse":
+        """The warehouse at `target`, or without one a temporary warehouse."""
+        return cls(spark, target) if target else cls.temporary(spark)
+
     def table(self, namespace: str, name: str) -> Table:
-        path = f"{self.location}/{namespace}/{name}"
-        return Table(self.spark, f"{namespace}.{name}", path, self._layouts.get(name))
+        folder = _UNSAFE_IN_PATH.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+        kind = OpenTable if name in _OPEN_TABLES else Table
+        return kind(
+            self.spark,
+            f"{namespace}.{name}",
+            f"{self.location}/{namespace}/{folder}",
+            self._layouts.get(name) if namespace in self._revised_namespaces else None,
+            self._announce,
+            self._own_writes,
+        )
 
     def bronze(self, name: str) -> Table:
         return self.table(self.namespaces.bronze, name)
@@ -78,42 +100,23 @@ class Warehouse:
             self.files.make_folder(f"{self.location}/{namespace}")
 
     def tables(self) -> list[Table]:
-        """Every published table."""
+        """Every published table, in whatever namespace."""
         found = (
-            self.table(namespace, name)
-            for namespace in astuple(self.namespaces)
+            self.table(namespace, unquote(name))
+            for namespace in self.files.names(self.location)
             for name in self.files.names(f"{self.location}/{namespace}")
         )
         return [table for table in found if table.exists()]
 
     def register_in_catalog(self) -> None:
-        """Point a view `namespace.table` at the newest version of every table, for SQL users."""
+        """Give every table the SQL name `namespace.table`. Each later publish keeps it current."""
         for namespace in astuple(self.namespaces):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)}")
+        if not self.files.exists(marker := f"{self.location}/{_SQL_NAMES}"):
+            self.files.write_text(marker, "")
         for table in self.tables():
-            verb = "ALTER" if self.spark.catalog.tableExists(table.name) else "CREATE"
-            self.spark.sql(f"{verb} VIEW {table.name} AS {_view_query(table)}")
-
-
-def _view_query(table: Table) -> str:
-    """SQL over the table's live folders, through which date filters still prune partitions."""
-    manifest = table.manifest()
-    schema = StructType.fromJson(manifest.schema)
-    if not manifest.folders:
-        return empty_query(schema)
-    live = defaultdict(list)
-    for folder in manifest.folders:
-        write, _, partition = folder.partition("/")
-        live[write].append(f"'{partition.partition('=')[2]}'")
-
-    def select(write: str) -> str:
-        path = f"{table.data_path}/{write}"
-        # A write has only the columns that the table had at the time.
-        stored = table.spark.read.parquet(path).columns
-        columns = (quoted(c.name) if c.name in stored else null_as(c) for c in schema)
-        query = f"SELECT {', '.join(columns)} FROM parquet.{quoted(path)}"
-        if manifest.layout is None:
-            return query
-        return f"{query} WHERE {manifest.layout.folder_column} IN ({', '.join(live[write])})"
-
-    return " UNION ALL ".join(map(select, live))
+            point_name_at(table)
+
+    def _announce(self, table: Table) -> None:
+        if self.files.exists(f"{self.location}/{_SQL_NAMES}"):
+            point_name_at(table)

@@ -1,16 +1,14 @@
 """Watch a landing folder and append each new CSV file to Bronze exactly once."""
 
-from datetime import UTC, datetime
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.jobs.bronze import bronze_rows, header_columns, is_file_of, stored_names, surplus_rows
+from starloom.jobs.bronze import LOAD_ID, append_new_files, is_file_of
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import INGESTED_AT, ITEMS, SOURCE_FILE, Source
-from starloom.sources.csv_files import scan_csv
-from starloom.sources.line_archive import unpack_files
+from starloom.sources.landing import landed_files, unpack_files
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sinks import Batch, start_stream
@@ -26,32 +24,29 @@ def start_bronze_feed(
 ) -> StreamingQuery:
     """Load the source's files as they appear, by the same rules as the batch load.
 
-    Files must appear whole, and the first volume of a split file after its others. The stream only
-    announces names, at most `files_per_batch` at a time; the contents are read in parallel.
+    Files must appear whole. The stream only announces them, at most `files_per_batch` at a time,
+    and those that the table lacks are read in parallel. Once a batch load has replaced the table,
+    the next start looks at the whole folder again.
     """
-    table = warehouse.bronze(source.raw_table)
-    quarantine = warehouse.quarantine(source.surplus_table)
+    spark, table = warehouse.spark, warehouse.bronze(source.raw_table)
     table.ensure(source.raw_schema)
 
     def commit(batch: Batch) -> None:
-        arrived = [row.file_name for row in batch.rows.collect()]
-        files = scan_csv(warehouse.spark, csv_folder, F.col("file_name").isin(arrived))
-        names = stored_names(source, header_columns(files, F.lit(source.name)).get(source.name, []))
-        loaded_at = datetime.now(UTC)
-        batch.append_to(quarantine, surplus_rows(files.records, loaded_at))
-        batch.append_to(table, bronze_rows(files.records, names, loaded_at), add_columns=True)
-
-    listing = warehouse.spark.read.format("binaryFile").load(csv_folder)
-    names = (
-        warehouse.spark.readStream.format("binaryFile")
-        .schema(listing.schema)
+        paths = {path for row in batch.rows.collect() for path in (row.path, dirname(row.path))}
+        landed = landed_files(spark, csv_folder)
+        arrived = {name: path for name, path in landed.items() if path in paths}
+        append_new_files(warehouse, arrived, [source], file_prefix)
+
+    announcements = (
+        spark.readStream.format("binaryFile")
+        .schema(spark.read.format("binaryFile").load([]).schema)
         # By default a file whose modification time is a week behind the newest is never loaded.
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(csv_folder)
-        .select(F.substring_index("path", "/", -1).alias("file_name"))
-        .where(is_file_of(source, file_prefix))
+        .select("path")
     )
-    return start_stream(warehouse, source.raw_table, names, commit, interval)
+    name = f"{source.raw_table}-{table.mark(LOAD_ID, 'first')}"
+    return start_stream(warehouse, name, announcements, commit, interval)
 
 
 def stream_bronze_files(spark: SparkSession, folder: str, source: Source = ITEMS) -> DataFrame:

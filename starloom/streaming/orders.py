@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.skew import having_key_in
 from starloom.plans import silver
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import INGESTED_AT, ORDERS
@@ -19,18 +20,19 @@ def start_order_cleaning(
 
     A resend may come any time later, so no watermark could ever expire deduplication state. The
     table itself serves as that state: a resend has the same delivery time, so only the delivery
-    months that a batch mentions are read.
+    days that a batch mentions are read, and only the rows of its orders are compared.
     """
     table, quarantine = warehouse.silver("distinct_orders"), warehouse.quarantine("rejected_orders")
 
     def accepted(rows: DataFrame) -> DataFrame:
-        month = F.trunc("order_delivered_customer_date", "month")
-        return silver.delivered_orders(rows).withColumn("delivery_month", month)
+        day = F.to_date("order_delivered_customer_date")
+        return silver.delivered_orders(rows).withColumn("delivery_date", day)
 
     def commit(batch: Batch) -> None:
         batch.append_to(quarantine, silver.refused_orders(batch.rows))
         arriving = accepted(batch.rows)
-        seen = table.read_partitions(table.partitions_of(arriving))
+        stored = table.read_partitions(table.partitions_of(arriving))
+        seen = having_key_in(stored, arriving, "order_id", nulls_match=True)
         batch.append_to(table, arriving.distinct().subtract(seen))
 
     table.ensure(accepted(raw_orders).schema)
@@ -87,7 +89,7 @@ def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct delivered orders, as stored after streaming all raw orders."""
     warehouse, orders = Warehouse.temporary(spark), _replayed_orders(spark, folder)
     play([orders], lambda: start_order_cleaning(warehouse, orders.stream))
-    return warehouse.silver("distinct_orders").read().drop("delivery_month")
+    return warehouse.silver("distinct_orders").read().drop("delivery_date")
 
 
 def stream_order_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,17 @@ from starloom.operators.frames import one_row
 from starloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, having_key_in
 from starloom.plans.shop import ExportedShop, last_load_time
 from starloom.schemas import INGESTED_AT, ORDERS, PAYMENTS, SOURCE_FILE
-from starloom.session import shuffle_partitions
+from starloom.session import overriding, shuffle_partitions
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.replay import Replay, by_load_time, play
 from starloom.streaming.sinks import Batch, start_stream
 
 MATCH_DAYS = 30
-DISORDER_DAYS = 1
+DEFAULT_DISORDER_DAYS = 1
+
+# Makes the join refuse rows by the same watermark that expires its state, not by an earlier one.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+_MILLISECONDS_PER_DAY = 86_400_000
 
 
 def heartbeat(like: DataFrame, clock: Column) -> DataFrame:
@@ -35,11 +39,8 @@ def _salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, salts: int) -> Da
     draw = F.xxhash64(*rows.columns, F.spark_partition_id())
     own = F.when(spread.contains_row(), F.pmod(draw, F.lit(salts)))
     last = F.when(copied.contains_row(), salts - 1).otherwise(0).cast("bigint")
-    return (
-        rows.withWatermark(INGESTED_AT, f"{DISORDER_DAYS} days")
-        .withColumn("own_salt", own.otherwise(0))
-        .withColumn("other_salt", F.explode(F.sequence(F.lit(0), last)))
-    )
+    salted = rows.withColumn("own_salt", own.otherwise(0))
+    return salted.withColumn("other_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
 def _unsalted(joined: DataFrame, copied: HotKeys, salts: int) -> DataFrame:
@@ -63,18 +64,22 @@ def start_payment_matching(
     hot_in_orders: HotKeys = NO_HOT_KEYS,
     salts: int = 1,
     interval: str | None = None,
+    disorder_days: int = DEFAULT_DISORDER_DAYS,
 ) -> StreamingQuery:
     """Append to `payment_matches` each payment with every row of its order loaded within 30 days.
 
     A payment without any is appended once the watermark proves it, and rows that can no longer
-    match leave the state. Both streams must arrive in load order, give or take a day.
+    match leave the state. A row that arrives `disorder_days` or more behind both streams can no
+    longer be matched, and goes to the quarantine `late_order_payments` or `late_orders`.
 
     Streaming joins are not rebalanced at run time, so orders known to be hot on either side are
     spread over `salts` state partitions. These settings must stay the same across restarts.
     """
     table = warehouse.silver("payment_matches")
-    payment = _salted(raw_payments, hot_in_payments, hot_in_orders, salts)
-    order = _salted(raw_orders, hot_in_orders, hot_in_payments, salts)
+    arrivals = {PAYMENTS: raw_payments, ORDERS: raw_orders.where(F.col("order_id").isNotNull())}
+    timed = [rows.withWatermark(INGESTED_AT, f"{disorder_days} days") for rows in arrivals.values()]
+    payment = _salted(timed[0], hot_in_payments, hot_in_orders, salts)
+    order = _salted(timed[1], hot_in_orders, hot_in_payments, salts)
     reach = F.expr(f"INTERVAL {MATCH_DAYS} DAYS")
     matches = (
         (payment["order_id"] == order["order_id"])
@@ -94,12 +99,30 @@ def start_payment_matching(
         payment["other_salt"],
     )
 
+    # The join drops late rows silently, so every arrival also passes beside it to be checked.
+    stream = joined.select(F.struct("*").alias("match"))
+    for source, rows in arrivals.items():
+        passing = rows.select(F.struct("*").alias(source.name))
+        stream = stream.unionByName(passing, allowMissingColumns=True)
+
     def commit(batch: Batch) -> None:
-        real = batch.rows.where(~F.col("is_heartbeat")).drop("is_heartbeat")
-        batch.append_to(table, _unsalted(real, hot_in_orders, salts))
+        if not batch.is_new_to(table):
+            return
+        clocks = table.mark("clocks", [0, 0])
+        watermark = F.timestamp_millis(F.lit(min(clocks) - disorder_days * _MILLISECONDS_PER_DAY))
+        for source in arrivals:
+            rows = batch.rows.select(f"{source.name}.*").dropna(subset=SOURCE_FILE)
+            late = rows.where(F.col(INGESTED_AT) <= watermark)
+            batch.append_to(warehouse.quarantine(f"late_{source.name}"), late)
+
+        latest = (F.max(F.unix_millis(f"{source.name}.{INGESTED_AT}")) for source in arrivals)
+        clocks = [max(old, new or 0) for old, new in zip(clocks, batch.rows.agg(*latest).first())]
+        real = batch.rows.select("match.*").where(~F.col("is_heartbeat")).drop("is_heartbeat")
+        table.append(_unsalted(real, hot_in_orders, salts), {**batch.marks, "clocks": clocks})
 
     table.ensure(joined.drop("is_heartbeat", "other_salt").schema)
-    return start_stream(warehouse, "payment_matches", joined, commit, interval)
+    with overriding(warehouse.spark, _ONE_WATERMARK):
+        return start_stream(warehouse, "payment_matches", stream, commit, interval)
 
 
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +131,7 @@ def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     tables = [shop.raw(PAYMENTS), shop.raw(ORDERS).where(F.col("order_id").isNotNull())]
     delivery = by_load_time(*tables)
     # Finished streams end on a heartbeat so late that no payment can still be waiting.
-    beyond_reach = F.make_dt_interval(F.lit(MATCH_DAYS + DISORDER_DAYS + 1))
+    beyond_reach = F.make_dt_interval(F.lit(MATCH_DAYS + DEFAULT_DISORDER_DAYS + 1))
     end = F.lit(last_load_time(tables)).cast("timestamp") + beyond_reach
     replays = [Replay(rows.union(heartbeat(rows, end)), delivery) for rows in tables]
     streams = [replay.stream for replay in replays]

@@ -1,21 +1,31 @@
 """Keep the customer dimension and the sales fact current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.jobs.customers import HIGHEST_KEY, highest_key, rebuild_customers
+from starloom.jobs.customers import HIGHEST_KEY, issuing_keys, rebuild_customers, revise_versions
 from starloom.jobs.sales import stored_sales
 from starloom.operators.change_log import apply_change_log
-from starloom.operators.frames import union_all
+from starloom.operators.keys import near_keys
 from starloom.operators.merge import incomplete_changes, missing_part
-from starloom.operators.skew import NO_HOT_KEYS, having_key_in, lacking_key_in
+from starloom.operators.point_in_time import point_in_time_join
+from starloom.operators.skew import NO_HOT_KEYS, find_hot_keys, having_key_in
 from starloom.plans import silver
 from starloom.plans.customers import keeping_keys
 from starloom.plans.sales import of_paid_orders, sale_lines, with_order_totals
 from starloom.plans.shop import ExportedShop, Shop
-from starloom.schemas import CUSTOMER_DIMENSION, FACT_SALES_SCHEMA, ITEMS, PERSON, SALE_LINE_COLUMNS
+from starloom.schemas import (
+    ADDRESS,
+    CUSTOMER_DIMENSION,
+    FACT_SALES_SCHEMA,
+    ITEMS,
+    LOADED_THROUGH,
+    PERSON,
+    SALE_DATE,
+    SALE_LINE_COLUMNS,
+)
 from starloom.sources.scratch import materialize
-from starloom.sources.tables import Marks, Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.replay import Replay, by_load_time, in_no_order, play
 from starloom.streaming.sinks import Batch, start_stream
@@ -26,47 +36,57 @@ def start_customer_history(
 ) -> StreamingQuery:
     """Keep the published `dim_customers` current from address changes that arrive in any order.
 
-    A late change can alter what every later one does. So the starting dimension and all changes so
-    far are kept, and each batch replays the changes of just the people it mentions. A version that
-    comes out the same as before keeps its key.
+    A late change can alter what every later one does. So changes are appended to a log, and each
+    batch replays those of just the people it mentions. A version that comes out the same as before
+    keeps its key, and only the files in which a version changes are rewritten.
+
+    Replays start from the dimension as another job last published it. What a merge, an increment or
+    a refresh leaves is therefore never undone, and a change dated before it is refused.
     """
-    dimension, log = warehouse.gold("dim_customers"), warehouse.silver("customer_change_log")
-    start = warehouse.silver("customers_before_change_log")
-    if not start.exists():
-        start.replace(dimension.read(), {HIGHEST_KEY: highest_key(dimension)})
+    dimension = warehouse.gold("dim_customers")
 
     def commit(batch: Batch) -> None:
         refused = incomplete_changes(batch.rows, CUSTOMER_DIMENSION)
         batch.append_to(warehouse.quarantine("incomplete_changes"), refused)
-        complete = batch.rows.where(missing_part(CUSTOMER_DIMENSION).isNull())
-        if batch.is_new_to(log):
-            touched = log.partitions_of(complete)
-            longer = log.read_partitions(touched).unionByName(complete)
-            log.replace_partitions(longer, touched, batch.marks)
         if batch.is_new_to(dimension):
-            _replay_people(complete, dimension, start, log, batch.marks)
+            _replay_people(warehouse, batch)
 
-    log.ensure(changes.schema)
     return start_stream(warehouse, "dim_customers", changes, commit, interval)
 
 
-def _replay_people(
-    people: DataFrame, dimension: Table, start: Table, log: Table, marks: Marks
-) -> None:
-    """Replace some people's versions with those they had at the `start`, revised by the `log`."""
-
-    def theirs_in(table: Table) -> DataFrame:
-        return having_key_in(table.read_partitions(table.partitions_of(people)), people, PERSON)
-
-    revision = apply_change_log(materialize(theirs_in(start)), theirs_in(log), CUSTOMER_DIMENSION)
-    touched, issued = dimension.partitions_of(people), highest_key(dimension)
-    stored = dimension.read_partitions(touched)
-    streamed = stored.where(stored["customer_key"] > start.mark(HIGHEST_KEY))
-    opened = keeping_keys(
-        having_key_in(streamed, people, PERSON), revision.opened, issued, NO_HOT_KEYS
-    )
-    revised = union_all([lacking_key_in(stored, people, PERSON), revision.existing, opened])
-    dimension.replace_partitions(revised, touched, {**marks, HIGHEST_KEY: issued})
+def _replay_people(warehouse: Warehouse, batch: Batch) -> None:
+    """Give the batch's people the versions they had at the base, revised by all changes since."""
+    dimension = warehouse.gold("dim_customers")
+    changes = batch.rows.where(missing_part(CUSTOMER_DIMENSION).isNull())
+    marks = issuing_keys(dimension, for_reported_changes=True)
+    base, version = dimension.mark("replay_base", {}), dimension.manifest().version
+    if base.get("continued_in") != version:
+        base = {"version": version, HIGHEST_KEY: marks[HIGHEST_KEY]}
+
+    def logged(name: str, rows: DataFrame) -> DataFrame:
+        """Append `rows` to a log, and return all that it has for these people since the base."""
+        log, entries = warehouse.silver(name), rows.withColumn("base", F.lit(base["version"]))
+        log.ensure(entries.schema)
+        earlier = log.read_partitions(log.partitions_of(changes))
+        batch.append_to(log, entries)
+        earlier = having_key_in(earlier.where(F.col("base") == base["version"]), changes, PERSON)
+        return rows.unionByName(earlier.drop("base"))
+
+    touched = dimension.partitions_of(changes)
+    stored = materialize(having_key_in(dimension.read_partitions(touched), changes, PERSON))
+    is_in_base = F.col("customer_key") <= base[HIGHEST_KEY]
+    still_open = stored.where(is_in_base & F.col("is_current"))
+    once_open = logged("versions_before_change_log", still_open).distinct()
+    closed = stored.where(is_in_base).join(once_open.select("customer_key"), "customer_key", "anti")
+    start = materialize(closed.unionByName(once_open))
+
+    revision = apply_change_log(start, logged("customer_change_log", changes), CUSTOMER_DIMENSION)
+    back_dated = revision.refused.intersect(changes.withColumn("reason", F.lit("back_dated")))
+    batch.append_to(warehouse.quarantine("back_dated_changes"), back_dated)
+    streamed = stored.where(~is_in_base)
+    opened = keeping_keys(streamed, revision.opened, marks[HIGHEST_KEY], NO_HOT_KEYS)
+    marks = {**marks, **batch.marks, "replay_base": base | {"continued_in": version + 1}}
+    revise_versions(dimension, stored, revision.existing.unionByName(opened), touched, marks)
 
 
 def start_sales_feed(
@@ -74,18 +94,22 @@ def start_sales_feed(
 ) -> StreamingQuery:
     """Add arriving order items to `fact_sales`, restating the totals of the orders they join.
 
-    Orders, customers and payments are taken from `shop` and resolved against the published
-    dimension once, at the first start. A batch rewrites only the purchase dates of its orders.
+    The paid purchases of `shop` are stored by order at the first start, and again at the first one
+    after a refresh or an increment. Each batch takes its customer keys from the dimension as it is
+    then. New orders are appended, and only the files that hold a restated order are rewritten.
     """
     fact, paid = warehouse.gold("fact_sales"), warehouse.silver("paid_purchases")
-    if not paid.exists():
-        versions = warehouse.gold("dim_customers").read()
-        paid.replace(of_paid_orders(shop.purchases.at_versions(versions), shop.payments))
+    dimension = warehouse.gold("dim_customers")
+    build = {"build": [dimension.mark("refresh"), dimension.mark(LOADED_THROUGH)]}
+    if paid.manifest().marks != build:
+        paid.replace(of_paid_orders(shop.purchases.rows.drop(*ADDRESS), shop.payments), build)
 
     def lines_of(items: DataFrame) -> DataFrame:
-        # Filtering first means that a small batch does not shuffle every purchase.
-        purchases = having_key_in(paid.read(), items, "order_id")
-        lines = sale_lines(purchases, silver.typed(items, ITEMS), shop.catalogue)
+        nearby = paid.read_partitions(paid.partitions_of(items)).where(near_keys(items, "order_id"))
+        purchases = materialize(having_key_in(nearby, items, "order_id"))
+        versions = dimension.read_partitions(dimension.partitions_of(purchases))
+        keyed = point_in_time_join(purchases, versions, PERSON, SALE_DATE)
+        lines = sale_lines(keyed, silver.typed(items, ITEMS), shop.catalogue)
         return lines.select(*SALE_LINE_COLUMNS)
 
     def commit(batch: Batch) -> None:
@@ -93,11 +117,11 @@ def start_sales_feed(
             return
         arriving = materialize(lines_of(batch.rows))
         days = fact.partitions_of(arriving)
-        stored = fact.read_partitions(days)
-        earlier = having_key_in(stored, arriving, "order_id").select(*SALE_LINE_COLUMNS)
-        lines = arriving.union(materialize(earlier))
-        others = lacking_key_in(stored, arriving, "order_id")
-        fact.replace_partitions(others.union(with_order_totals(lines, lines)), days, batch.marks)
+        earlier = having_key_in(fact.read_partitions(days), arriving, "order_id")
+        earlier = materialize(earlier.select(*SALE_LINE_COLUMNS))
+        lines = arriving.union(earlier)
+        restated = with_order_totals(lines, find_hot_keys(lines, ["order_id"]))
+        fact.exchange_rows("order_id", earlier, restated, fact.partitions_of(earlier), batch.marks)
 
     fact.ensure(FACT_SALES_SCHEMA)
     return start_stream(warehouse, "fact_sales", raw_items, commit, interval)

@@ -9,12 +9,14 @@ from starloom.sources.tables import Table
 
 
 @contextmanager
-def stopping_at(table_name: str) -> Iterator[pytest.ExceptionInfo]:
-    """Expect the block to fail after it has written the table's rows, just before publishing."""
+def stopping_at(table_name: str, published: bool = False) -> Iterator[pytest.ExceptionInfo]:
+    """Expect the block to fail just before it publishes the table's rows, or just after."""
     publish = Table._publish
 
     def publish_or_stop(table: Table, manifest) -> None:
         if table.name.endswith(f".{table_name}") and manifest.folders:
+            if published:
+                publish(table, manifest)
             raise OSError("power cut")
         publish(table, manifest)
 

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from starloom.audits.files import reconcile_files
+from starloom.audits.files import audit_csv_folder, reconcile_files
 from starloom.audits.star import grain_audit, multi_city_customers
 from starloom.jobs import bronze
 from starloom.jobs.refresh import inventory, refresh_from_bronze, refresh_from_files
@@ -96,6 +96,22 @@ def test_a_load_that_loses_rows_is_refused(refreshed, csv_folder, monkeypatch):
     with pytest.raises(RowCountMismatch, match="raw_orders: expected 7 rows but staged 6"):
         bronze.load_bronze(refreshed, csv_folder, [ORDERS], example_shop.PREFIX)
     assert refreshed.bronze("raw_orders").read().count() == 7
+    assert refreshed.quarantine("surplus_orders").manifest().version == 1
+
+
+def test_refused_orders_leave_all_of_silver_alone(refreshed):
+    with stopping_at("clean_orders"):
+        refresh_from_bronze(refreshed, PublishedShop(refreshed).raw)
+    assert {table.manifest().version for table in refreshed.tables()} == {1}
+
+
+def test_files_are_chosen_by_their_source_alone_and_all_are_audited(spark, warehouse, tmp_path):
+    names = ["_orders_4.csv", "orders_1.csv", "orders_2.CSV", "orders_3.txt"]
+    folder = write_files(tmp_path / "landing", dict.fromkeys(names, "order_id\no1\n"))
+    bronze.load_bronze(warehouse, folder, [ORDERS])
+    assert rows_of(warehouse.bronze("raw_orders").read(), "_source_file") == list(zip(names[1:]))
+    audit = rows_of(audit_csv_folder(spark, folder), "file_name", "listed", "record_count")
+    assert audit == [(names[0], False, None), *((name, True, 1) for name in names[1:])]
 
 
 def test_a_wrong_file_prefix_empties_no_table(refreshed, csv_folder):

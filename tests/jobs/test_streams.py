@@ -1,23 +1,32 @@
 """A stream that dies between two of its tables loses and doubles nothing when it is restarted."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from starloom.audits.integrity import star_integrity_audit
+from starloom.jobs.bronze import load_bronze
+from starloom.jobs.customers import merge_staged_changes, stage_changes
+from starloom.jobs.refresh import refresh_from_bronze
+from starloom.plans.shop import PublishedShop
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, ITEMS, ORDERS, PAYMENTS
 from starloom.streaming.bronze import start_bronze_feed
-from starloom.streaming.orders import start_order_cleaning
+from starloom.streaming.orders import start_order_cleaning, start_order_volume
 from starloom.streaming.payments import start_payment_matching, stream_order_payment_match
 from starloom.streaming.replay import Replay
-from starloom.streaming.star import start_customer_history
+from starloom.streaming.star import start_customer_history, start_sales_feed
 from tests.jobs import example_shop
 from tests.jobs.faults import stopping_at
-from tests.support import frame, rows_of, write_exports
+from tests.support import frame, rows_of, write_exports, write_files
 
 
 def crash_and_restart(table_name, start):
+    """Stop a batch just before it publishes, then just after, and then let the stream finish."""
     with stopping_at(table_name):
         start().awaitTermination()
+    with stopping_at(table_name, published=True):
+        start().awaitTermination()
     start().awaitTermination()
 
 
@@ -90,3 +99,92 @@ def test_a_payment_of_a_hot_order_is_unmatched_only_if_no_row_matches(either_pla
         (100, "canceled", 1),
         (200, None, 2),
     ]
+
+
+def in_turn(spark, schema, *deliveries):
+    """A replay of the given lists of rows."""
+    numbered = [(*row, number) for number, rows in enumerate(deliveries) for row in rows]
+    rows = frame(spark, numbered, f"{schema.toDDL()}, delivery int")
+    replay = Replay(rows, F.col("delivery"))
+    replay.stream = replay.stream.drop("delivery")
+    return replay
+
+
+def feed(start, number, *replays):
+    for replay in replays:
+        replay.deliver(number)
+    start(*(replay.stream for replay in replays)).awaitTermination()
+
+
+def test_a_feed_and_a_batch_load_never_hold_a_file_twice(warehouse, csv_folder, tmp_path):
+    late = example_shop.files({"order_items": "o7,2,p1,,1,1"}, "late")
+    inbox = write_files(tmp_path / "in box", example_shop.files() | late)
+    for _ in range(2):
+        load_bronze(warehouse, csv_folder, [ITEMS], example_shop.PREFIX)
+        start_bronze_feed(warehouse, inbox, ITEMS, example_shop.PREFIX).awaitTermination()
+        assert warehouse.bronze("raw_order_items").read().count() == 10
+        assert warehouse.quarantine("surplus_order_items").read().count() == 1
+
+
+def test_the_customer_stream_builds_on_what_other_jobs_publish(spark, refreshed):
+    def move(city, month, person="u3"):
+        return person, "1", city, "AA", date(2019, month, 1)
+
+    def history():
+        return rows_of(dimension.read().where("customer_key > 3"), *dimension.read().columns[::3])
+
+    dimension, start = refreshed.gold("dim_customers"), partial(start_customer_history, refreshed)
+    deliveries = [move("a", 1), move("x", 1, None)], [move("c", 4), move("y", 2)], [move("d", 5)]
+    changes = in_turn(spark, CUSTOMER_CHANGES_SCHEMA, *deliveries)
+    feed(start, 0, changes)
+    log = refreshed.silver("customer_change_log").manifest().folders
+    stage_changes(refreshed, frame(spark, [move("b", 3)], CUSTOMER_CHANGES_SCHEMA))
+    merge_staged_changes(refreshed)
+    feed(start, 1, changes)
+    ends = [*(date(2019, month, 1) for month in (1, 3, 4)), None]
+    assert history() == list(zip([4, 5, 6, 7], ["beta", "a", "b", "c"], ends))
+    for quarantine, city in (("incomplete_changes", "x"), ("back_dated_changes", "y")):
+        assert rows_of(refreshed.quarantine(quarantine).read(), "customer_city") == [(city,)]
+
+    refresh_from_bronze(refreshed, PublishedShop(refreshed).raw)
+    feed(start, 2, changes)
+    assert history() == [(4, "beta", date(2019, 5, 1)), (5, "d", None)]
+    assert set(log) < set(refreshed.silver("customer_change_log").manifest().folders)
+    assert star_integrity_audit(spark, refreshed.location).where("violating_rows > 0").isEmpty()
+
+
+def test_an_item_restates_its_order_once_and_leaves_other_files(spark, refreshed):
+    fact, shop = refreshed.gold("fact_sales"), PublishedShop(refreshed)
+    files = set(fact.read().inputFiles())
+    items = in_turn(spark, ITEMS.raw_schema, [("o4", "2", "p4", None, "1", "1", *lineage(0))])
+    items.deliver(0)
+    crash_and_restart("fact_sales", lambda: start_sales_feed(refreshed, items.stream, shop))
+    restated = rows_of(fact.read().where("order_id = 'o4'"), "fact_id", "order_total_sale")
+    assert restated == [("o4-1", 46), ("o4-2", 46)]
+    assert len(files - set(fact.read().inputFiles())) == 1
+
+
+def test_an_order_is_counted_once_in_each_of_its_weeks(spark, warehouse):
+    bought = ("a", "c1", "delivered", *["2020-01-01 09:00:00"] * 3, *lineage(1))
+    orders = in_turn(spark, ORDERS.raw_schema, [bought], [bought])
+    feed(partial(start_order_volume, warehouse), 0, orders)
+    orders.deliver(1)
+    crash_and_restart("order_volume", lambda: start_order_volume(warehouse, orders.stream))
+    assert rows_of(warehouse.gold("order_volume").read(), "order_rows") == [(2,)] * 7
+
+
+def test_a_payment_is_either_matched_once_or_quarantined_as_late(spark, warehouse):
+    def payment(day):
+        return "a", str(day), "card", "1", "5", *lineage(day)
+
+    payments = in_turn(spark, PAYMENTS.raw_schema, [payment(20)], [payment(n) for n in (1, 17, 18)])
+    orders = in_turn(spark, ORDERS.raw_schema, [order("a", day=21)], [order("b", day=2)])
+    start = partial(start_payment_matching, warehouse, disorder_days=3)
+    feed(start, 0, payments, orders)
+    for replay in (payments, orders):
+        replay.deliver(1)
+    crash_and_restart("payment_matches", lambda: start(payments.stream, orders.stream))
+    matches, late = warehouse.silver("payment_matches"), warehouse.quarantine("late_order_payments")
+    assert rows_of(matches.read(), "payment_sequential") == [(18,), (20,)]
+    assert rows_of(late.read(), "payment_sequential") == [("1",), ("17",)]
+    assert rows_of(warehouse.quarantine("late_orders").read(), "order_id") == [("b",)]

@@ -2,14 +2,15 @@
 
 import csv
 import io
+from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.session import overriding
 from starloom.sources.csv_files import UnclosedQuote, pick_columns, scan_csv
-from starloom.sources.line_archive import unpack_files
+from starloom.sources.landing import landed_files, unpack_files
+from starloom.sources.scratch import scratch_folder
 from tests.brute_force import csv_records
 from tests.support import assert_same_rows, frame, rows_of, write_files
 
@@ -28,10 +29,14 @@ def awkward_text(seed, quoting=csv.QUOTE_MINIMAL):
     return text.getvalue()
 
 
+def scan(spark, folder):
+    return scan_csv(spark, landed_files(spark, folder))
+
+
 def assert_read_like_python(files, texts):
     parsed = {name: list(map(tuple, csv_records(text))) or [()] for name, text in texts.items()}
-    assert {name: tuple(header) for name, header in rows_of(files.headers)} == {
-        name: records[0] for name, records in parsed.items()
+    assert {name: (tuple(header), count) for name, header, count in rows_of(files.summaries)} == {
+        name: (records[0], len(records) - 1) for name, records in parsed.items()
     }
     assert_same_rows(
         ((name, tuple(fields)) for name, fields in rows_of(files.records, "file_name", "fields")),
@@ -49,22 +54,26 @@ def test_files_may_be_split_anywhere(either_plan, tmp_path):
         "windows.csv": 'a,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n',
         "header.csv": '"a\nb",c\n',
         "blank.csv": "\n",
+        "nothing [1].CSV": "",
+        "no {ending}*": "a\n1\n",
     }
     with overriding(either_plan, TINY_SPLITS):
-        assert_read_like_python(scan_csv(either_plan, write_files(tmp_path, texts)), texts)
+        assert_read_like_python(scan(either_plan, write_files(tmp_path, texts)), texts)
 
 
-def test_an_archived_file_is_restored_in_volumes_and_read_as_one(spark):
+def test_an_archived_file_is_restored_in_parts_and_read_as_one(spark):
     text = awkward_text(3)
-    lines = [("a b_1.csv", n, line) for n, line in enumerate(text.split("\n")[:-1], 1)]
+    lines = [("_a b/+%41_1.txt", n, line) for n, line in enumerate(text.split("\n")[:-1], 1)]
     archive = frame(spark, lines[::-1], "file_name string, line_no long, line_text string")
-    folder = unpack_files(archive, lines_per_volume=30)
-    assert_read_like_python(scan_csv(spark, folder), {"a b_1.csv": text})
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        folder = unpack_files(archive)
+    assert len(list(Path(folder).glob("*/part-*"))) > 4
+    assert_read_like_python(scan(spark, folder), {"_a b/+%41_1.txt": text})
 
 
 def test_values_stay_as_written_except_for_exact_null_tokens(spark, tmp_path):
     text = '\ufeffzip,city\n01234,NA\n"null", NA\nna,"a ""b"", c"\n7\n'
-    records = scan_csv(spark, write_files(tmp_path, {"a.csv": text})).records
+    records = scan(spark, write_files(tmp_path, {"a.csv": text})).records
     names = ["zip", "city", "state"]
     assert rows_of(pick_columns(records, dict(zip(names, names))), *names) == [
         (None, " NA", None),
@@ -77,5 +86,21 @@ def test_values_stay_as_written_except_for_exact_null_tokens(spark, tmp_path):
 def test_an_unclosed_quote_fails_unless_its_file_is_not_wanted(spark, tmp_path):
     folder = write_files(tmp_path, {"good.csv": "a\n1\n", "bad.csv": 'a\n"1\n2"\n"3\n4\n'})
     with pytest.raises(UnclosedQuote, match="bad.csv: unclosed quote from line 4"):
-        scan_csv(spark, folder)
-    assert scan_csv(spark, folder, F.col("file_name") == "good.csv").records.count() == 1
+        scan(spark, folder)
+    assert scan_csv(spark, {"good.csv": f"{folder}/good.csv"}).records.count() == 1
+
+
+def test_a_record_across_lines_causes_no_copy_of_its_file(spark, tmp_path):
+    random, scratch = Random(0), scratch_folder(spark, "measured")
+    text = 'a\n"b\nc"\n' + "".join(f"{random.getrandbits(256)}\n" for _ in range(20_000))
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", scratch)
+    assert scan(session, write_files(tmp_path, {"big.csv": text})).records.count() == 20_001
+    assert 0 < sum(part.stat().st_size for part in Path(scratch).rglob("part-*")) < len(text) / 20
+
+
+def test_a_file_that_is_cut_differently_later_fails_rather_than_being_misread(spark, tmp_path):
+    files = scan(spark, write_files(tmp_path, {"a.csv": awkward_text(1)}))
+    with overriding(spark, TINY_SPLITS), pytest.raises(Exception, match="changed while"):
+        files.records.count()

@@ -80,6 +80,22 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, daily):
     assert daily.read_partitions(DAYS[:1]).inputFiles() == untouched
 
 
+def test_exchanging_rows_rewrites_only_the_files_that_hold_them(spark, warehouse):
+    def sales(first, end):
+        day = F.lit(DAYS[0]).alias("order_purchase_date")
+        return spark.range(first, end).select(day, F.col("id").alias("customer_key"), product)
+
+    table, product = warehouse.gold("fact_sales"), F.lit("p").alias("product_id")
+    warehouse.register_in_catalog()
+    table.replace(sales(0, 5000))
+    for key in (0, 4999):
+        files = set(table.read().inputFiles())
+        table.exchange_rows("customer_key", sales(key, key + 1), sales(-1, 0), DAYS)
+        assert len(files) > len(files - set(table.read_partitions(DAYS).inputFiles())) == 1
+    for rows in (table.read(), spark.table(table.name)):
+        assert rows_of(rows, "customer_key") == list(zip([-1, -1, *range(1, 4999)]))
+
+
 def test_a_large_day_gets_several_files_that_do_not_overlap(spark, daily):
     shuffled_ids = (F.col("id") * 7919 % 5000).alias("id")
     daily.replace(spark.range(5000).select(F.lit(DAYS[0]).alias("day"), shuffled_ids))

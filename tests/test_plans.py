@@ -1,5 +1,7 @@
 """The plans that have to hold when nothing is small enough to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from starloom.operators.skew import lookup
 from starloom.plans.sales import sales_fact
 from starloom.plans.shop import ExportedShop
 from starloom.reports.products import top_products_by_category
+from starloom.reports.revenue import revenue_by_city_at_purchase
 from starloom.session import configure
 
 # Sizes scaled down so that a few megabytes behave as terabytes would.
@@ -63,9 +66,14 @@ def test_the_fact_has_no_single_task_nested_loop_or_python(large, exports, capsy
     shop = ExportedShop(large, exports["small"])
     versions = shop.purchases.dimension()
     fact = sales_fact(shop.purchases, versions, shop.clean_items, shop.catalogue, shop.payments)
-    plans = plan_of(shop.customer_versions, capsys) + plan_of(fact, capsys)
+    plans = plan_of(shop.purchases.history(), capsys) + plan_of(fact, capsys)
     for step in ("SinglePartition", "NestedLoop", "Cartesian", "Python", "Broadcast"):
         assert step not in plans
+    assert len(re.findall(r"Exchange\nInput \[2\]: \[order_id#\d+, (?:sum|total_pay)", plans)) == 1
+
+
+def test_revenue_by_city_reads_one_stored_history(large, exports, capsys):
+    assert "Window" not in plan_of(revenue_by_city_at_purchase(large, exports["small"]), capsys)
 
 
 def test_sales_without_an_address_read_none_and_rebuild_no_history(large, exports, capsys):
