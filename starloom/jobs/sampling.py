@@ -53,8 +53,12 @@ def rows_per_person(raw: RawTables) -> DataFrame:
     )
 
 
-def customer_consistent_sample(spark: SparkSession, folder: str, share: float = 0.1) -> DataFrame:
+def customer_consistent_sample(
+    spark: SparkSession, folder: str, share: float = 0.1, target: str | None = None
+) -> DataFrame:
     """Store a repeatable share of the people with all their rows, and count those per person."""
-    sample = Warehouse.temporary(spark)
+    sample = Warehouse.for_results(spark, target)
+    if sample.location == Warehouse(spark, folder).location:
+        raise ValueError("a sample would replace the tables that it is drawn from")
     write_sample(sample, open_shop(spark, folder).raw, share)
     return rows_per_person(PublishedShop(sample).raw)

@@ -62,11 +62,11 @@ def train_repeat_purchase(warehouse: Warehouse, orders: DataFrame, day: date) ->
 
 
 def repeat_purchase_propensity(
-    spark: SparkSession, folder: str, day: date = date(2023, 10, 1)
+    spark: SparkSession, folder: str, day: date = date(2023, 10, 1), target: str | None = None
 ) -> DataFrame:
     """Each existing customer's chance of buying in the quarter from `day`, and whether they did."""
     delivered = open_shop(spark, folder).delivered_orders(PERSON, "purchase_date")
     orders = materialize(delivered.select(PERSON, "purchase_date"))
-    model = train_repeat_purchase(Warehouse.temporary(spark), orders, day)
+    model = train_repeat_purchase(Warehouse.for_results(spark, target), orders, day)
     scored = with_probability(loyalty_on(orders, day), model, "repeat_probability")
     return scored.drop(*_LOYALTY_FEATURES)

@@ -47,7 +47,10 @@ def score_late_delivery(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 
 def late_delivery_risk(
-    spark: SparkSession, folder: str, scored_from: date = date(2023, 7, 1)
+    spark: SparkSession,
+    folder: str,
+    scored_from: date = date(2023, 7, 1),
+    target: str | None = None,
 ) -> DataFrame:
     """Each later order's chance of missing its promised date, learned from the earlier orders."""
     orders = materialize(
@@ -63,7 +66,7 @@ def late_delivery_risk(
         )
     )
     is_past = F.col("purchase_date") < scored_from
-    model = train_late_delivery(Warehouse.temporary(spark), orders.where(is_past))
+    model = train_late_delivery(Warehouse.for_results(spark, target), orders.where(is_past))
     scored = score_late_delivery(model, orders.where(~is_past))
     return scored.select("order_id", "is_late", "late_probability")
 

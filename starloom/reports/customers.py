@@ -96,9 +96,11 @@ def roll_up_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Store the buyer sketches and answer every rollup from them, without rereading orders."""
-    table = publish_buyer_sketches(Warehouse.temporary(spark), open_shop(spark, folder))
+    table = publish_buyer_sketches(Warehouse.for_results(spark, target), open_shop(spark, folder))
     return roll_up_buyers(table.read())
 
 

@@ -10,9 +10,19 @@ from starloom.jobs import customers, products
 from starloom.jobs.increments import extend_silver, load_increment
 from starloom.jobs.orders import upsert_orders
 from starloom.jobs.sales import backfill_sales, rekey_sales
-from starloom.jobs.silver import publish_silver
+from starloom.jobs.sampling import customer_consistent_sample
+from starloom.jobs.silver import publish_latest_rows, publish_silver
 from starloom.plans.shop import PublishedShop, Shop
-from starloom.schemas import CUSTOMER_CHANGES_SCHEMA, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from starloom.reports.stored_fact import purchase_history
+from starloom.schemas import (
+    CUSTOMER_CHANGES_SCHEMA,
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    SOURCES,
+)
 from starloom.sources.warehouse import Warehouse
 from tests.jobs.faults import stopping_at
 from tests.support import frame, rows_of
@@ -131,15 +141,52 @@ def test_an_increment_restates_what_late_rows_touch_and_survives_a_stop(refreshe
     assert fact.manifest() == finished
 
 
-def test_an_increment_leaves_no_sale_on_a_version_that_it_discards(spark, refreshed):
-    stage(refreshed, ("u1", "04000", "delta", "DD", date(2018, 4, 10)))
-    customers.merge_staged_changes(refreshed)
+def test_an_increment_keeps_merged_versions_and_their_sales(spark, refreshed):
+    dimension, moved = refreshed.gold("dim_customers"), date(2018, 4, 10)
+    stage(refreshed, ("u1", "04000", "delta", "DD", moved))
+    before = rows_of(customers.merge_staged_changes(refreshed).read())
     rekey_sales(refreshed)
     much_later = ("o9", "c5", "delivered", "2019-01-01 09:00:00", "2019-01-05 09:00:00", None)
     load_increment(refreshed, with_late_rows(refreshed, {ORDERS: [much_later]}))
+    assert rows_of(dimension.read()) == [
+        *before[:4],
+        (5, "u1", "04000", "delta", "DD", moved, date(2019, 1, 1), False),
+        (6, "u1", "03000", "gamma", "CC", date(2019, 1, 1), None, True),
+    ]
+    reported = dimension.read().where(customers.is_reported(dimension))
+    assert rows_of(reported, "customer_key") == [(5,)]
     assert violations(star_integrity_audit(spark, refreshed.location)) == {}
 
 
+def test_a_lookup_hands_its_keys_to_parquet(spark, refreshed, capsys):
+    history = purchase_history(refreshed, frame(spark, [("u3",)], "customer_unique_id string"))
+    history.explain("formatted")
+    assert "LessThanOrEqual(customer_key,4)" in capsys.readouterr().out
+
+
+def test_latest_rows_and_keyless_rows_are_stored_for_every_source(spark, warehouse):
+    def raw(source):
+        def row(key, value):
+            return [key if name in source.key else value for name in source.columns]
+
+        return loaded_late(spark, source, [row("1", "1"), row("1", "2"), row(None, "3")])
+
+    for source in SOURCES:
+        other = source.columns[len(source.key)]
+        latest = publish_latest_rows(warehouse, raw, source)
+        assert rows_of(latest.read(), other, "copies") == [("2", 2)]
+        assert rows_of(warehouse.quarantine(f"keyless_{source.name}").read(), other) == [("3",)]
+
+
+def test_a_sample_stays_in_its_target_with_the_products_it_sold(spark, refreshed, tmp_path):
+    refreshed.bronze("raw_products").append(loaded_late(spark, PRODUCTS, [("unsold", *"11111")]))
+    customer_consistent_sample(spark, refreshed.location, 1, str(tmp_path / "sample"))
+    kept = Warehouse(spark.newSession(), str(tmp_path / "sample")).bronze("raw_products").read()
+    assert rows_of(kept, "product_id") == [("p1",), ("p2",), ("p3",), ("p4",)]
+    with pytest.raises(ValueError, match="would replace"):
+        customer_consistent_sample(spark, refreshed.location, target=refreshed.location)
+
+
 def test_silver_gains_new_rows_and_the_old_payments_of_a_new_delivery(refreshed):
     redelivered = ("o5", "c5", "delivered", None, "2018-06-01 09:00:00", None)
     resent = ("o1", "c1", "delivered", None, "2018-06-01 09:00:00", None)
