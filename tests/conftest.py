@@ -3,7 +3,9 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -61,6 +63,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory) -> dict[str, str]:
     """Folders of raw exports by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),
@@ -77,10 +81,12 @@ def _query_of(test: pytest.Item) -> tuple[str, str]:
 @pytest.fixture(scope="session")
 def result_of(request, spark, exports) -> Iterator[Callable[[str, str], Result]]:
     """Runs the queries that the selected tests name, a few at a time, and hands out the results."""
+    catalog = Lock()
 
     def run(query: str, shop: str) -> Result:
         session = _quick_to_split(spark) if shop == "odd" else spark.newSession()
-        return Result.of(named_queries()[query](session, exports[shop]))
+        with catalog if query == "published_sql_names" else nullcontext():
+            return Result.of(named_queries()[query](session, exports[shop]))
 
     tests = [test for test in request.session.items if "result" in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:

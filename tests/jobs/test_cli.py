@@ -6,9 +6,15 @@ from pathlib import Path
 import pytest
 
 from starloom.cli import main
+from starloom.jobs.refresh import inventory
+from starloom.models.probability import load_model
+from starloom.models.shipping import LATE_DELIVERY_MODEL, score_late_delivery
+from starloom.plans.shop import PublishedShop
 from starloom.registry import named_queries
 from starloom.schemas import CUSTOMER_CHANGES_SCHEMA
+from starloom.sources.warehouse import Warehouse
 from tests.jobs import example_shop
+from tests.jobs.faults import stopping_at
 from tests.support import frame, rows_of, write_files
 
 PREFIX = "--file-prefix", example_shop.PREFIX
@@ -67,3 +73,65 @@ def test_sql_reads_a_table_that_has_gained_a_column(spark, refreshed, tmp_path):
     counts = "SELECT count(*) AS rows, count(newsletter) AS asked FROM bronze_raw.raw_customers"
     main(["sql", refreshed.location, counts, "--output", f"{tmp_path}/counts"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [(8, 1)]
+
+
+def test_each_file_is_held_once_as_refreshes_and_increments_alternate(
+    refreshed, warehouse, csv_folder, tmp_path
+):
+    def contents(of):
+        return rows_of(inventory(of).drop("built_by_run"))
+
+    main(["increment", refreshed.location, csv_folder, *PREFIX])
+    assert {table.manifest().version for table in refreshed.tables()} == {1}
+
+    late = example_shop.files({"order_items": "o4,3,p4,,1,1", "products": "p9,toys"}, "late")
+    inbox = write_files(tmp_path / "inbox", late)
+    main(["increment", warehouse.location, csv_folder, inbox, *PREFIX])
+    built_whole = contents(warehouse)
+    main(["refresh", warehouse.location, csv_folder, *PREFIX])
+    with stopping_at("raw_order_items"):
+        main(["increment", warehouse.location, inbox, *PREFIX])
+    main(["increment", warehouse.location, inbox, *PREFIX])
+    assert contents(warehouse) == built_whole
+    assert warehouse.gold("fact_sales").read().count() == 8
+
+
+def test_listed_files_are_loaded_into_a_chosen_namespace(warehouse, tmp_path):
+    files = {"orders.csv": "id,id,a.b\n01,NA,x\n1,2,3,4\n", "none.csv": "a\n", "other.csv": ""}
+    load = ["load", warehouse.location, write_files(tmp_path / "landing", files)]
+    with pytest.raises(FileNotFoundError, match="lacks absent.csv"):
+        main([*load, "orders.csv", "absent.csv"])
+    for _ in range(2):
+        main([*load, "orders.csv", "none.csv", "--namespace", "mine"])
+    counts = {table.name: table.read().count() for table in warehouse.tables()}
+    assert counts == {"mine.none": 0, "mine.orders": 1, "quarantine.surplus_mine": 1}
+    stored = warehouse.table("mine", "orders").read().drop("_ingested_at").first().asDict()
+    assert stored == {"id": "01", "id_": None, "a.b": "x", "_source_file": "orders.csv"}
+
+
+def test_changes_come_by_sql_or_csv_and_a_name_shows_each_merge(spark, refreshed, tmp_path):
+    def current():
+        return rows_of(reader.table("gold_dw.dim_customers").where("is_current"), "customer_city")
+
+    reader = spark.newSession()
+    move = "('u3', '1', 'a', 'A', DATE '2019-01-01')"
+    main(["sql", refreshed.location, f"INSERT INTO gold_dw.stg_customer_changes VALUES {move}"])
+    with stopping_at("dim_customers"):
+        main(["merge", refreshed.location])
+    assert current() == [("alpha",), ("beta",)]
+
+    header = "change_date,customer_city,customer_state,customer_unique_id,customer_zip_code_prefix"
+    write_files(tmp_path, {"moves.csv": f'{header}\n2019-02-01," ""b""\n",NA,u1,007\n,"",,u2\n'})
+    main(["merge", refreshed.location, "--stage-csv", f"{tmp_path}/moves.csv"])
+    assert current() == [(' "b"\n',), ("a",)]
+    assert rows_of(spark.table("gold_dw.stg_customer_changes"))[:2] == [
+        ("u1", "007", ' "b"\n', "NA", date(2019, 2, 1)),
+        ("u2", None, "", None, None),
+    ]
+
+
+def test_another_session_scores_with_a_model_that_a_run_kept(spark, refreshed):
+    main(["run", "late_delivery_risk", refreshed.location, "--target", refreshed.location])
+    later = Warehouse(spark.newSession(), refreshed.location)
+    orders = PublishedShop(later).fact_orders
+    assert len(score_late_delivery(load_model(later, LATE_DELIVERY_MODEL), orders).collect()) == 7

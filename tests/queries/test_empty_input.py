@@ -7,12 +7,15 @@ from tests.support import runs
 FIXED_ROWS = {
     "approx_column_profile": 28,
     "approx_measure_quantiles": 35,
+    "customer_erasure": 14,
     "freight_cost_model": 1,
     "full_refresh": 13,
     "orphan_key_audit": 8,
+    "published_sql_names": 24,
     "silver_refresh": 5,
     "star_integrity_audit": 6,
     "typing_loss_profile": 13,
+    "warehouse_increment": 52,
 }
 
 

@@ -1,6 +1,7 @@
 """The CSV jobs agree with Python's own CSV reader."""
 
 from datetime import datetime
+from math import ceil
 
 from starloom.schemas import CUSTOMERS, ITEMS, SOURCES
 from tests.brute_force import bronze_table, landed_files, source_of
@@ -59,9 +60,9 @@ def test_every_record_is_stored_or_quarantined(result, folder):
     assert_same_rows(result.rows, expected)
 
 
-@runs("full_refresh", "small", "odd")
-def test_refresh_builds_thirteen_tables_from_the_files(result, folder, tmp_path):
-    files, expected, raw = landed_files(folder), [], {}
+def inventory_of(files, tmp_path):
+    """The name, layer, rows, nulls and control total of each table built from some files."""
+    expected, raw = [], {}
     for source in SOURCES:
         rows = bronze_table(files, source.name)
         columns = header_names(files, source.name) | set(source.columns)
@@ -82,4 +83,37 @@ def test_refresh_builds_thirteen_tables_from_the_files(result, folder, tmp_path)
         rows = sql_rows(loaded, f"SELECT * FROM {table}")
         (amount,) = sql_rows(loaded, f"SELECT {amounts.get(table, 'NULL')} FROM {table}")[0]
         expected.append((table, layer, len(rows), sum(row.count(None) for row in rows), amount))
+    return expected
+
+
+@runs("full_refresh", "small", "odd")
+def test_refresh_builds_thirteen_tables_from_the_files(result, folder, tmp_path):
+    assert_same_rows(result.rows, inventory_of(landed_files(folder), tmp_path))
+
+
+@runs("warehouse_increment", "small", "odd")
+def test_an_increment_ends_like_a_refresh_of_all_files(result, folder, tmp_path):
+    files, expected = landed_files(folder), []
+    names = {s.raw_table: sorted(n for n in files if source_of(n) == s.name) for s in SOURCES}
+    early = {table: own[: ceil(len(own) / 2)] for table, own in names.items()}
+    main = {name: files[name] for own in early.values() for name in own}
+    for numbers, held in (((1, 3), main), ((2, 4), files)):
+        for table, _, *measures in inventory_of(held, tmp_path):
+            loaded = None
+            if table in names:
+                loaded = len(early[table] if held is main else names[table][len(early[table]) :])
+            expected += [(run, table, loaded, *measures) for run in numbers]
+    assert_same_rows(result.rows, expected)
+
+
+@runs("bronze_manifest_load", "small", "odd")
+def test_each_complete_file_gets_its_own_table(result, folder):
+    expected = []
+    for name, (header, *records) in landed_files(folder).items():
+        rows = bronze_table({name: [header, *records]}, source_of(name))
+        if EXPECTED_COLUMNS.get(source_of(name), set()) <= set(header):
+            for position, column in enumerate(header, 1):
+                values = [row[column] for row in rows if column in row]
+                counts = len(rows), len(rows) - len(values), sum(map(len, values))
+                expected.append((f"bronze_listed.{name[:-4]}", position, column, *counts))
     assert_same_rows(result.rows, expected)

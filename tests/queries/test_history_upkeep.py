@@ -1,12 +1,20 @@
 """Variants of the star that no SQL file states, checked against the plain build or by hand."""
 
 from collections import Counter
+from operator import contains
 
-from starloom.schemas import SOURCES
+from starloom.schemas import NIGHTLY_SOURCES, SOURCES
 from tests import brute_force
 from tests.brute_force import Version
 from tests.support import assert_same_rows, nulls_first, runs, sql_result, sql_rows, write_exports
 
+SILVER = [source.clean_table for source in SOURCES]
+GOLD = ["dim_customers", "dim_products", "fact_sales"]
+
+
+def rows_and_nulls(rows):
+    return len(rows), sum(row.count(None) for row in rows)
+
 
 @runs(["scd2_apply_change_log", "stream_customer_history"], "medium", "odd")
 def test_backlog_equals_merging_day_by_day(result, folder):
@@ -76,3 +84,41 @@ def test_conformed_history_is_the_history_of_repaired_records(result, folder):
     expected = brute_force.history((*r[:3], *repaired(*r[3:])) for r in sql_rows(folder, seen))
     assert_same_rows((row[1:] for row in result.rows), expected)
     assert len(result.rows) < len(sql_rows(folder, "FROM dim_customers"))
+
+
+@runs("published_sql_names", "odd")
+def test_names_show_each_published_state(result, folder, tmp_path):
+    expected = []
+    for phase, before, products in (
+        ("built", "2023-07-01", "raw_products"),
+        ("refreshed", "9999-01-01", "raw_products_next"),
+        ("merged", "9999-01-01", "raw_products_next"),
+    ):
+        loaded = f"WHERE _ingested_at < '{before}'"
+        tables = {s.raw_table: f"{s.raw_table} {loaded}" for s in NIGHTLY_SOURCES}
+        tables |= {"raw_products": products, "stg_customer_changes": "stg_customer_changes"}
+        shop = write_exports(tmp_path, {t: sql_rows(folder, f"FROM {tables[t]}") for t in tables})
+        for name in SILVER + GOLD:
+            stated = "scd2_merge_batch" if (phase, name) == ("merged", "dim_customers") else name
+            sql_name = f"{'gold_dw' if name in GOLD else 'silver_staging'}.{name}"
+            expected.append((phase, sql_name, *rows_and_nulls(sql_rows(shop, f"FROM {stated}"))))
+    assert_same_rows(result.rows, expected)
+
+
+@runs("customer_erasure", "small", "odd")
+def test_erasure_takes_the_rows_of_people_records_and_orders(result, folder):
+    def linked(table, given, known, wanted):
+        pairs = sql_rows(folder, f"SELECT {given}, {wanted} FROM {table}")
+        return {value for key, value in pairs if key in known} - {None}
+
+    people = {row[0] for row in sql_rows(folder, "FROM stg_customer_changes")} - {None}
+    records = linked("raw_customers", "customer_unique_id", people, "customer_id")
+    orders = linked("raw_orders", "customer_id", records, "order_id")
+    ids, expected = {"customer_unique_id": people, "customer_id": records, "order_id": orders}, []
+    for name in [*(s.raw_table for s in SOURCES), "stg_customer_changes", *SILVER, *GOLD]:
+        table = sql_result(folder, f"FROM {name}")
+        stored = table.columns[:16]
+        unwanted = [ids.get(column, ()) for column in stored]
+        rows = [row for row in table.select(*stored) if not any(map(contains, unwanted, row))]
+        expected.append((name, len(table.rows) - len(rows), *rows_and_nulls(rows)))
+    assert_same_rows(result.rows, expected)

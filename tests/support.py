@@ -43,6 +43,7 @@ class Result:
 
     columns: list[str]
     rows: list[tuple]
+    schema: str = ""
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Result":
@@ -50,7 +51,8 @@ class Result:
             return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
         records = rows.toArrow().to_pylist()
-        return cls(rows.columns, [tuple(map(plain, record.values())) for record in records])
+        values = [tuple(map(plain, record.values())) for record in records]
+        return cls(rows.columns, values, ", ".join(map(" ".join, rows.dtypes)))
 
     def select(self, *names: str) -> list[tuple]:
         places = [self.columns.index(name) for name in names]
