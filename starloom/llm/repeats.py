@@ -4,13 +4,14 @@ A *window* is a string of `length` bytes in one document. It is a repeat if the
 start in a document with a smaller id, or earlier in its own.
 
 No machine can hold one suffix array of a large corpus, so the windows are first dealt out such that
-equal ones meet. A window's *anchor* is the least hash among its shorter substrings, and
-neighbouring windows with the same anchor form a *passage*. Equal windows have equal anchors.
-Passages whose anchor occurs once are therefore free of repeats, and the others need one suffix
-array per anchor. Hashes only decide what is compared; every removal rests on equal bytes.
-
-An anchor with too many passages for one array is *crowded*. Its identical passages are combined
-first. The rest is dealt out again under hashes of whole windows, where a crowd can only consist of
+equal ones meet. A window's *anchor* is the least hash among its shorter substrings, and adjacent
+windows with the same anchor form a *passage*. Equal windows have equal anchors. Passages whose
+anchor occurs once are therefore free of repeats, and the others need one suffix array per anchor.
+Anchors only decide what is compared; the arrays compare the bytes themselves.
+
+Of documents with the same SHA-256, only the first is searched. An anchor that still has too many
+passages for one array is *crowded*, and its identical passages are combined too. If that is not
+enough, it is dealt out again under hashes of whole windows, where a crowd can only consist of
 identical passages.
 """
 
@@ -77,23 +78,18 @@ def remove_repeats(
 
 def _repeated_spans(documents: DataFrame, length: int, passages_per_array: int) -> DataFrame:
     """`removed_spans` by `doc_id`, for the documents that have any."""
-    spark = documents.sparkSession
-    data = whole_text().cast("binary").alias("data")
+    data = F.col("text").cast("binary").alias("data")
     texts = documents.select("doc_id", F.lit(0).cast("long").alias("start"), data)
     is_crowded = F.col("occurrences") > passages_per_array
-    spans = []
-    with working_space(spark) as keep:
+    with working_space(documents.sparkSession) as keep:
+        spans = [_copied_documents(texts.where(F.length("data") >= length))]
+        searched = texts.join(spans[0], "doc_id", "left_anti")
         for gram in (-(-length // 3), length):
-            passages = _shared_passages(texts, length, gram)
-            in_arrays = (
-                passages.where(~is_crowded)
-                .repartition(shuffle_partitions(spark), "anchor")
-                .sortWithinPartitions("occurrences", "anchor", "doc_id", "start")
-                .mapInArrow(partial(_search_arrays, length), "doc_id long, start long, end long")
-            )
-            spans.append(materialize(in_arrays))
-            texts, copies = _first_and_later_copies(passages.where(is_crowded))
-            spans.append(copies)
+            passages = _cut_out(texts, _shared_places(searched, length, gram))
+            distinct, copies = _first_and_later_copies(passages.where(is_crowded))
+            fitting = passages.unionByName(distinct).where(~is_crowded)
+            spans += [copies, _found_in_suffix_arrays(fitting, length)]
+            searched = texts = distinct.where(is_crowded).select("doc_id", "start", "data")
             if texts.isEmpty():
                 break
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
@@ -101,11 +97,19 @@ def _repeated_spans(documents: DataFrame, length: int, passages_per_array: int)
         return keep(union_all(spans).groupBy("doc_id").agg(merged))
 
 
-def _shared_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """The passages that may hold a repeat, with their anchor and its number of `occurrences`.
+def _as_span() -> list[Column | str]:
+    return ["doc_id", "start", (F.col("start") + F.length("data")).alias("end")]
 
-    Only positions are shuffled to find them; their bytes are cut from the texts afterwards.
-    """
+
+def _copied_documents(texts: DataFrame) -> DataFrame:
+    """The whole span of each document whose text also has a smaller id."""
+    spans = materialize(texts.select(*_as_span(), F.unhex(F.sha2("data", 256)).alias("digest")))
+    firsts = spans.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return materialize(spans.drop("digest").join(firsts, "doc_id", "left_anti"))
+
+
+def _shared_places(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """Per text, the `places` of the passages that may hold a repeat. Their bytes stay behind."""
     schema = "doc_id long, start long, offset int, size int, anchor long, recurs boolean"
     anchors = materialize(texts.mapInArrow(partial(_find_anchors, length, gram), schema))
     shared = (
@@ -113,12 +117,16 @@ def _shared_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
         .agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
         .where("occurrences > 1")
     )
-    wanted = materialize(
+    return materialize(
         lookup(anchors, materialize(shared), "anchor", "inner")
         .groupBy("doc_id", "start")
         .agg(F.collect_list(F.struct("offset", "size", "anchor", "occurrences")).alias("places"))
     )
 
+
+def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The passages at the wanted places, with their anchor and its number of `occurrences`."""
+
     def passage(data: Column, place: Column) -> Column:
         return F.struct(
             (F.col("start") + place["offset"]).alias("start"),
@@ -132,13 +140,24 @@ def _shared_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def _first_and_later_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of identical passages, and the spans of all the others."""
-    place = F.struct("doc_id", "start")
+    """The first of each set of identical passages, counted anew, and the spans of the others."""
     firsts = materialize(
-        passages.groupBy("data").agg(F.min(place).alias("first")).select("first.*", "data")
+        passages.groupBy("anchor", "data")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .select("first.*", "data", "anchor")
+    )
+    counts = firsts.groupBy("anchor").agg(F.count("*").alias("occurrences"))
+    later = passages.select(_as_span()).join(firsts, ["doc_id", "start"], "left_anti")
+    return materialize(lookup(firsts, counts, "anchor")), later
+
+
+def _found_in_suffix_arrays(passages: DataFrame, length: int) -> DataFrame:
+    """The repeated spans among the passages of each anchor. Arrays of a size are built together."""
+    return materialize(
+        passages.repartition(shuffle_partitions(passages.sparkSession), "anchor")
+        .sortWithinPartitions("occurrences", "anchor", "doc_id", "start")
+        .mapInArrow(partial(_search_arrays, length), "doc_id long, start long, end long")
     )
-    spans = passages.select("doc_id", "start", (F.col("start") + F.length("data")).alias("end"))
-    return firsts, spans.join(firsts, ["doc_id", "start"], "left_anti")
 
 
 def _merged(spans: Column) -> Column:
