@@ -1,17 +1,18 @@
 """Tokenizing Arrow arrays of texts in batches of even size, each distinct word only once.
 
-A byte-level BPE tokenizer never lets a token run from a word into the white space after it. Those
-places are *safe boundaries*: a text may be cut there without changing its ids.
+A byte-level BPE tokenizer never lets a token run from a word into the white space, full stop or
+comma after it. Those places are *safe boundaries*: cutting a text there changes none of its ids.
 """
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -36,6 +37,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_STRING = 64
+# The library returns about a hundred bytes per token, so it gets little text at a time.
+_BYTES_PER_CALL = 1 << 15
 
 # The ids of some texts, end to end, and their offsets.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -57,20 +60,22 @@ def is_byte_level_bpe(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(map(_ignores_white_space, definition["added_tokens"]))
+        and all(map(_is_never_cut, definition["added_tokens"]))
     )
 
 
-def _ignores_white_space(added_token: dict) -> bool:
+def _is_never_cut(added_token: dict) -> bool:
     looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
-    return not looks_around and not any(map(str.isspace, added_token["content"]))
+    return not looks_around and not re.search(r"[\s.,]", added_token["content"])
 
 
 def safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8 bytes, the end included: whether white space begins there."""
+    """For each offset into UTF-8 bytes, the end included: whether it is a safe boundary."""
     blank = is_blank(data)
     is_safe = np.zeros(len(data) + 1, bool)
-    is_safe[1:-1] = blank[1:] & ~blank[:-1]
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    stop = (data == ord(".")) | (data == ord(","))
+    is_safe[1:-1] = blank[1:] & ~blank[:-1] | stop[1:] & letter[:-1]
     leads = ((data == 0xC2) | (data - np.uint8(0xE1) < 3)).nonzero()[0]
     for space in (chr(point).encode() for point in _WIDE_SPACES):
         found = leads[leads + len(space) <= len(data)]
@@ -131,13 +136,23 @@ class TextEncoder:
     def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece's ids start among the remembered ones, and how many there are."""
         self._forget_latest()
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        ids, offsets = self._encode_pieces(coded.dictionary[len(self._known) :])
-        self._known = coded.dictionary
+        coded = pieces.dictionary_encode()
+        # Searching for the remembered pieces among the batch's keeps the hash table small.
+        places = pc.index_in(self._known, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unknown = (numbers < 0).nonzero()[0]
+        numbers[unknown] = len(self._known) + np.arange(len(unknown))
+        self._remember(coded.dictionary.take(unknown))
+
+        starts, which = self._offsets[numbers], coded.indices.to_numpy()
+        return starts.take(which), (self._offsets[numbers + 1] - starts).take(which)
+
+    def _remember(self, pieces: pa.Array) -> None:
+        ids, offsets = self._encode_pieces(pieces)
+        self._known = pa.concat_arrays([self._known, pieces])
         self._offsets = np.append(self._offsets, offsets[1:] + len(self._ids))
         self._ids = np.append(self._ids, ids)
-        numbers = coded.indices.to_numpy()[-len(pieces) :].astype(np.intp)
-        return self._offsets[numbers], np.diff(self._offsets)[numbers]
 
     def _forget_latest(self) -> None:
         """Bound the memory. Frequent words tend to be met first, so the earliest ones stay."""
@@ -186,8 +201,12 @@ def _tokenizers(content: bytes) -> Callable[[pa.Array], Encoded]:
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> Encoded:
-        encodings = tokenizer.encode_batch_fast(strings_of(texts), add_special_tokens=False)
-        return _flattened([encoding.ids for encoding in encodings])
+        calls = (texts[some] for some in balanced_slices(flat_bytes(texts)[1], _BYTES_PER_CALL))
+        return _flattened(
+            encoding.ids
+            for strings in map(strings_of, calls)
+            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        )
 
     return encode
 
@@ -212,9 +231,9 @@ def strings_of(texts: pa.Array) -> list[str]:
     return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _flattened(lists: list[list[int]]) -> Encoded:
-    lengths = np.fromiter(map(len, lists), np.int64)
-    return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(lengths)
+def _flattened(lists: Iterable[list[int]]) -> Encoded:
+    arrays = [np.array(ids, ID_TYPE) for ids in lists]
+    return _joined(arrays, ID_TYPE), offsets_of(np.fromiter(map(len, arrays), np.int64))
 
 
 def _joined(parts: list[np.ndarray], dtype: np.dtype) -> np.ndarray:

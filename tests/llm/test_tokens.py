@@ -27,7 +27,7 @@ from tests.llm.corpora import (
 from tests.support import frame, rows_of
 
 TEXTS = [*ODD_TEXTS, prose(1, 20_000)]
-FRAGMENTS = [*" \n\t'.aes1=", "  ", " ", "　", "\x85", "\x1c", "ll", "é", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.,aesZ1=", "  ", " ", "　", "\x85", "\x1c", "ll", "é", "<|endoftext|>"]
 tricky_texts = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), max_size=6
 )
