@@ -25,27 +25,22 @@ class ChatTemplate:
 
     def render(self, turns: Column) -> Column:
         """The turns as one string."""
-        rendered = F.transform(
-            turns, lambda turn: F.concat(self._head(turn), self._body(turn), F.lit(self.after_turn))
-        )
-        return F.array_join(rendered, "")
+        return F.array_join(F.transform(turns, lambda turn: self._whole(turn)), "")
 
     def loss_spans(self, turns: Column) -> Column:
         """Where the trained role's texts and end markers lie in `render(turns)`."""
 
-        def advance(so_far: Column, turn: Column) -> Column:
-            start = so_far.position + F.length(self._head(turn))
-            end = start + F.length(self._body(turn))
-            longer = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn.role == self.trained_role, longer).otherwise(so_far.spans)
-            return F.struct((end + len(self.after_turn)).alias("position"), spans.alias("spans"))
+        def span(turn: Column, reached: Column) -> Column:
+            end = reached - len(self.after_turn)
+            edges = (end - F.length(self._body(turn))).alias("start"), end.alias("end")
+            return F.when(turn.role == self.trained_role, F.struct(*edges))
 
-        no_spans = F.array().cast("array<struct<start: int, end: int>>")
-        beginning = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
-        return F.aggregate(turns, beginning, advance, lambda whole: whole.spans)
+        ends = _running_sums(F.transform(turns, lambda turn: F.length(self._whole(turn))))
+        return F.filter(F.zip_with(turns, ends, span), lambda found: found.isNotNull())
 
-    def _head(self, turn: Column) -> Column:
-        return F.concat(F.lit(self.before_role), turn.role, F.lit(self.after_role))
+    def _whole(self, turn: Column) -> Column:
+        head = F.lit(self.before_role), turn.role, F.lit(self.after_role)
+        return F.concat(*head, self._body(turn), F.lit(self.after_turn))
 
     def _body(self, turn: Column) -> Column:
         return F.concat(turn.text, F.lit(self.end_of_turn))
@@ -54,8 +49,9 @@ class ChatTemplate:
 def gather_conversations(turns: DataFrame) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`: one `conversation` per `conv_id`.
 
-    Repeated rows count once and are combined before the shuffle. Turns are ordered by number, role
-    and text, nulls first. Rows without a `conv_id` belong to no conversation.
+    Repeated rows count once and are combined before the shuffle, so a task holds no more than the
+    training examples it renders. Turns are ordered by number, role and text, nulls first. Rows
+    without a `conv_id` belong to no conversation.
     """
     distinct = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
@@ -107,3 +103,14 @@ def _common_turns(first: Column, second: Column) -> Column:
     """The length of the longest common prefix of two conversations."""
     agreements = F.zip_with(first, second, lambda a, b: a.eqNullSafe(b))
     return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Prefix sums by doubling; appending them one by one would take quadratic time."""
+
+    def widen(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, n: own + F.coalesce(F.get(sums, n - reach), F.lit(0)))
+
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1)
+    return F.aggregate(steps, numbers, widen)

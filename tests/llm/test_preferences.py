@@ -46,6 +46,7 @@ def test_odd_pairs_match_a_plain_rendering(spark):
     for number in range(200):
         common, *endings = (rng.choices(turns, k=rng.randint(0, 3)) for _ in range(3))
         rows.append((number, *(common + ending for ending in endings)))
+    rows.append((200, [("assistant", "a"), ("user", "b")] * 20_000, [("assistant", "a")]))
     pairs = with_columns_named(frame(spark, rows, PAIRS), "prompt", "trainable")
     formatted = format_preferences(pairs)
     plan = formatted._jdf.queryExecution().executedPlan().toString()
