@@ -42,7 +42,7 @@ def identified(documents: DataFrame) -> DataFrame:
     named = named.withColumn("doc_id", F.col("doc_id").cast("long"))
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    greatest = F.max(F.struct("text", F.struct("*").alias("row")))["row"]
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string")))
     return materialize(named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*"))
 
 

@@ -51,7 +51,7 @@ def with_faulty_rows(documents: DataFrame, *clashing: str) -> DataFrame:
     nothing = F.lit(None)
     faulty = documents.union(documents).union(documents.select("doc_id", nothing))
     faulty = faulty.union(documents.select(nothing, "text"))
-    return with_columns_named(faulty, *clashing)
+    return with_columns_named(faulty, *clashing).withColumn("odd. name", F.expr("map('a', 1)"))
 
 
 def with_columns_named(rows: DataFrame, *names: str) -> DataFrame:
