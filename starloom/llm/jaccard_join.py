@@ -6,9 +6,8 @@
 3. Similar sets share one of their rarest shingles. The first document with that shingle names a
    *cell* in which they meet, so a set travels to a few cells rather than once per shingle.
 4. Each cell is searched with inverted lists (`divide_skip`). A large one is cut into blocks, which
-   are searched on their own first. Only the members that this leaves unconnected to the cell's
-   first document then query the other blocks, so a mass of near copies costs no more than linear
-   work.
+   are first searched on their own. Only the members that this leaves outside the cell's largest
+   component then query the other blocks, so a mass of near copies costs linear work.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -36,7 +35,8 @@ from starloom.sources.scratch import materialize
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 # What a set costs a block besides its shingles; it keeps blocks of tiny sets from growing long.
 _SET_OVERHEAD = 100
-_LINK_COLUMNS = ("doc_id", "other_id", "intersection", "union", "root")
+_BRIDGES_PER_CELL = 4
+_LINK_COLUMNS = ("doc_id", "other_id", "intersection", "union")
 
 
 @dataclass(frozen=True)
@@ -59,10 +59,20 @@ class JaccardJoin:
     def components(self, documents: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_shingles`, and `component_id`, the least id that links lead to."""
         with working_space(documents.sparkSession) as keep:
-            members, links = self._join(documents, every_link=False)
+            members, sets, cells = self._candidates(documents)
             firsts = members.where("doc_id = first_copy").select("doc_id")
-            groups = connected_components(firsts, links.select("doc_id", "other_id"))
-            groups = groups.selectExpr("node AS first_copy", "component AS component_id")
+
+            def grouped_by(links: DataFrame) -> DataFrame:
+                groups = connected_components(firsts, links.select("doc_id", "other_id"))
+                return materialize(groups.selectExpr("node AS doc_id", "component AS component_id"))
+
+            links = self._search(_tiles_within_blocks(cells), sets, every_link=False)
+            groups = grouped_by(links)
+            askers = materialize(_outside_largest_component(cells.where("blocks > 1"), groups))
+            if not askers.isEmpty():
+                tiles = _tiles_across_blocks(cells, self._in_blocks(askers))
+                groups = grouped_by(links.union(self._search(tiles, sets, every_link=False)))
+            groups = groups.withColumnRenamed("doc_id", "first_copy")
             return keep(lookup(members, groups, "first_copy").drop("first_copy"))
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,14 +83,16 @@ class JaccardJoin:
         `intersection` and the `union`. It grows with the square of a group of near copies.
         """
         with working_space(documents.sparkSession) as keep:
-            members, links = self._join(documents, every_link=True)
-            return keep(members), keep(links.drop("root").distinct())
+            members, sets, cells = self._candidates(documents)
+            links = self._search(_tiles_across_blocks(cells, cells), sets, every_link=True)
+            return keep(members), keep(links.distinct())
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _join(self, documents: DataFrame, every_link: bool) -> tuple[DataFrame, DataFrame]:
+    def _candidates(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Every document's first copy, the shared shingles of those that may link, and cells."""
         texts = identified(documents.select("doc_id", "text"))
         members = materialize(_first_copies(texts, self.words))
         above, below = self._ratio.as_integer_ratio()
@@ -93,27 +105,16 @@ class JaccardJoin:
             .withColumn("prefix", F.size("shingles") - least_overlap + 1)
             .where("prefix > 0")
         )
-
-        def search(tiles: DataFrame) -> DataFrame:
-            schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
-            return materialize(
-                tiles.join(sets.drop("prefix"), "doc_id")
-                .repartition(shuffle_partitions(sets.sparkSession), "tile")
-                .sortWithinPartitions("tile", "doc_id")
-                .mapInArrow(partial(_search_tiles, self._ratio, every_link), schema)
-            )
-
-        cells = materialize(self._in_blocks(materialize(_cells(sets))))
-        within = search(_tiles_within_blocks(cells))
-        askers = cells.where("blocks > 1 AND doc_id != cell")
-        if not every_link:
-            ends = F.explode(F.array("doc_id", "other_id")).alias("doc_id")
-            connected = within.select(F.col("root").alias("cell"), ends)
-            askers = askers.join(connected, ["cell", "doc_id"], "left_anti")
-        askers = materialize(askers)
-        if askers.isEmpty():
-            return members, within
-        return members, within.union(search(_tiles_across_blocks(cells, self._in_blocks(askers))))
+        return members, sets, materialize(self._in_blocks(materialize(_cells(sets))))
+
+    def _search(self, tiles: DataFrame, sets: DataFrame, every_link: bool) -> DataFrame:
+        schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
+        return materialize(
+            tiles.join(sets.drop("prefix"), "doc_id")
+            .repartition(shuffle_partitions(sets.sparkSession), "tile")
+            .sortWithinPartitions("tile", "doc_id")
+            .mapInArrow(partial(_search_tiles, self._ratio, every_link), schema)
+        )
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Give the members of cells their `block`, and their cell's number of `blocks`."""
@@ -228,9 +229,24 @@ def _each_of(count: str) -> Column:
 
 
 def _tiles_within_blocks(cells: DataFrame) -> DataFrame:
-    """One tile per block, with the cell's first document in each."""
-    everywhere = cells.where("doc_id = cell").withColumn("block", _each_of("blocks"))
-    return _in_tile(cells.where("doc_id != cell").unionByName(everywhere), True, True, "block")
+    """One tile per block. A few members, drawn by hash, join every block to connect them."""
+    draws = (F.xxhash64("cell", "doc_id", F.lit(draw)) for draw in range(_BRIDGES_PER_CELL))
+    bridges = (
+        cells.where("blocks > 1")
+        .groupBy("cell", "blocks")
+        .agg(F.array(*(F.min_by("doc_id", draw) for draw in draws)).alias("drawn"))
+        .withColumn("doc_id", F.explode("drawn"))
+        .select("cell", "doc_id", _each_of("blocks").alias("block"))
+    )
+    return _in_tile(cells.select(bridges.columns).union(bridges).distinct(), True, True, "block")
+
+
+def _outside_largest_component(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of each cell that are not yet known to belong to its largest component."""
+    members = materialize(cells.join(groups, "doc_id"))
+    sizes = members.groupBy("cell", "component_id").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component_id")).alias("largest"))
+    return lookup(members, largest, "cell").where("component_id != largest.component_id")
 
 
 def _tiles_across_blocks(cells: DataFrame, askers: DataFrame) -> DataFrame:
@@ -254,29 +270,26 @@ def _search_tiles(
 
 
 def _links_in(tile: pa.RecordBatch, threshold: Fraction, every_link: bool) -> Iterator[tuple]:
-    """A tile's links, or only enough of them to connect the same sets.
-
-    `root` is the least id that the tile connects to the link.
-    """
+    """A tile's links, or only enough of them to connect the same sets."""
     doc_ids, sizes, asks, listed = (
         tile[name].to_numpy(zero_copy_only=False)
         for name in ("doc_id", "n_shingles", "asks", "listed")
     )
     above, below = threshold.as_integer_ratio()
-    index = InvertedIndex(*flat_values(tile["shingles"]))
+    shingles, offsets = flat_values(tile["shingles"])
+    index, shared = InvertedIndex(shingles, offsets), np.diff(offsets)
     wanted = bytearray(len(tile))
-    is_wanted, roots, found = np.frombuffer(wanted, bool), doc_ids.copy(), []
+    is_wanted, roots = np.frombuffer(wanted, bool), doc_ids.copy()
     for query in asks.nonzero()[0]:
         required = -(-above * (sizes + sizes[query]) // (above + below))
         is_other = np.where(asks, doc_ids < doc_ids[query], doc_ids != doc_ids[query])
-        is_wanted[:] = listed & is_other & (required <= np.minimum(sizes, sizes[query]))
+        is_wanted[:] = listed & is_other & (required <= np.minimum(shared, shared[query]))
         if not is_wanted.any():
             continue
         for other, overlap in index.search(query, int(required[is_wanted].min()), wanted):
-            if overlap >= required[other]:
-                found.append((min(query, other), max(query, other), overlap))
-                if not every_link:
-                    joined = (roots == roots[query]) | (roots == roots[other])
-                    roots[joined], is_wanted[joined] = min(roots[query], roots[other]), False
-    for a, b, overlap in found:
-        yield doc_ids[a], doc_ids[b], overlap, sizes[a] + sizes[b] - overlap, roots[a]
+            if overlap < required[other]:
+                continue
+            yield *sorted(doc_ids[[query, other]]), overlap, sizes[query] + sizes[other] - overlap
+            if not every_link:
+                joined = (roots == roots[query]) | (roots == roots[other])
+                roots[joined], is_wanted[joined] = roots[query], False

@@ -93,6 +93,18 @@ def test_a_mass_of_near_copies_needs_no_search_across_blocks(spark, monkeypatch)
     assert rows_of(found, "component_id") == [(0,)] * len(texts)
 
 
+def test_a_stranger_that_names_the_cell_is_the_only_one_to_search_across_blocks(spark, monkeypatch):
+    def checked(cells, askers):
+        assert rows_of(askers, "doc_id") == [(0,)]
+        return tiles_across_blocks(cells, askers)
+
+    tiles_across_blocks = jaccard_join._tiles_across_blocks
+    monkeypatch.setattr(jaccard_join, "_tiles_across_blocks", checked)
+    texts = [f"{prose(1, 120)} {prose(2, 38)}", *(f"{prose(1, 120)} {n} {n}" for n in range(1500))]
+    found = JaccardJoin(block_shingles=20_000).components(corpus(spark, texts))
+    assert rows_of(found, "component_id") == [(0,), *[(1,)] * 1500]
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert rows_of(JaccardJoin().components(corpus(spark, []))) == []
 
