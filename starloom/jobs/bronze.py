@@ -4,9 +4,11 @@ A table records the names of the files that it holds in the same commit as their
 loads a file, no other will therefore load it again until the table is replaced.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
+from operator import call
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import one_row, union_all
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import CUSTOMERS, INGESTED_AT, SOURCE_FILE, SOURCES, Source
-from starloom.session import concurrently
+from starloom.session import Input, concurrently
 from starloom.sources.csv_files import CsvFiles, has_surplus, pick_columns, scan_csv
 from starloom.sources.landing import Files, landed_files, unpack_files
 from starloom.sources.scratch import materialize, scratch_scope
@@ -78,13 +80,31 @@ class Delivery:
     """Scanned files that are loaded together, and what their tables must end up holding."""
 
     def __init__(self, scanned: CsvFiles):
-        self._scanned = scanned
+        self._scanned, self._lock = scanned, Lock()
         self.loaded_at = datetime.now(UTC)
-        self.surplus = materialize(surplus_rows(scanned.records, self.loaded_at))
-        refused = self.surplus.groupBy(F.col(SOURCE_FILE).alias("file_name")).count()
-        files = scanned.summaries.join(refused, "file_name", "left").fillna(0).collect()
+        files = scanned.summaries.collect()
         self.headers = {file.file_name: file.header for file in files}
-        self.fitting = {file.file_name: file.record_count - file["count"] for file in files}
+        self._record_counts = {file.file_name: file.record_count for file in files}
+
+    def store(self, job: Callable[[Input], None], inputs: Iterable[Input]) -> None:
+        """Run a job per table, while the records with surplus fields are being picked out."""
+        jobs = [self.surplus, *(partial(job, one) for one in inputs)]
+        concurrently(self._scanned.summaries.sparkSession, call, jobs)
+
+    def surplus(self) -> DataFrame:
+        """The `surplus_rows` of all files."""
+        with self._lock:
+            return self._refused[0]
+
+    def fitting(self, *files: str) -> int:
+        """How many records of some files are not `surplus`."""
+        with self._lock:
+            return sum(self._record_counts[file] - self._refused[1].get(file, 0) for file in files)
+
+    @cached_property
+    def _refused(self) -> tuple[DataFrame, dict[str, int]]:
+        rows = materialize(surplus_rows(self._scanned.records, self.loaded_at))
+        return rows, dict(rows.groupBy(SOURCE_FILE).count().collect())
 
     def records(self, group: str) -> DataFrame:
         """The records of one group of files, which may be empty."""
@@ -112,7 +132,7 @@ def _store(
         held = quarantine.mark(LOADED_FILES, []) if replacing is None else []
         new = sorted(files.keys() - held)
         write = quarantine.append if replacing is None else quarantine.replace
-        write(delivery.surplus.where(F.col(SOURCE_FILE).isin(new)), {LOADED_FILES: held + new})
+        write(delivery.surplus().where(F.col(SOURCE_FILE).isin(new)), {LOADED_FILES: held + new})
 
     write = partial(table.append, add_columns=True) if replacing is None else table.replace
     write(
@@ -122,7 +142,7 @@ def _store(
             LOADED_FILES: [*earlier.get(LOADED_FILES, []), *files],
             "header_columns": {name: names[name] for name in found},
         },
-        expected_rows=sum(delivery.fitting[file] for file in files),
+        expected_rows=partial(delivery.fitting, *files),
         once_accepted=quarantine_surplus,
     )
 
@@ -154,7 +174,7 @@ def load_bronze(
         raise FileNotFoundError(f"{csv_folder} has no files for {', '.join(missing)}")
     delivery = Delivery(scan_csv(spark, wanted, partial(source_name, prefix=file_prefix)))
     marks = {**(marks or {}), LOAD_ID: uuid4().hex}
-    concurrently(spark, lambda one: _store(warehouse, one, files[one], delivery, marks), sources)
+    delivery.store(lambda one: _store(warehouse, one, files[one], delivery, marks), sources)
 
 
 @scratch_scope()
@@ -169,7 +189,7 @@ def append_new_files(
         return
     files = {source: own for source in sources if (own := files_of(new, [source], file_prefix))}
     delivery = Delivery(scan_csv(spark, new, partial(source_name, prefix=file_prefix)))
-    concurrently(spark, lambda source: _store(warehouse, source, files[source], delivery), files)
+    delivery.store(lambda source: _store(warehouse, source, files[source], delivery), files)
 
 
 def _column_values(table: Table, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 """Load an explicit list of CSV files, each into an all-text table named after it."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from starloom.jobs.bronze import Delivery, column_names
 from starloom.operators.frames import union_all
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import INGESTED_AT, SOURCE_FILE
-from starloom.session import concurrently
 from starloom.sources.csv_files import field_at, has_surplus, scan_csv
 from starloom.sources.landing import landed_files, unpack_files
 from starloom.sources.scratch import scratch_scope
@@ -47,13 +47,13 @@ def load_listed_files(
         values = (field_at(n).alias(name) for n, name in enumerate(column_names(header)))
         lineage = F.lit(delivery.loaded_at).alias(INGESTED_AT), F.lit(file).alias(SOURCE_FILE)
         rows = delivery.records(file).where(~has_surplus()).select(*values, *lineage)
-        tables[file].replace(rows, {"header": header}, expected_rows=delivery.fitting[file])
+        tables[file].replace(rows, {"header": header}, partial(delivery.fitting, file))
 
-    concurrently(spark, load, listed)
+    delivery.store(load, listed)
     quarantine = warehouse.quarantine(f"surplus_{namespace}")
-    quarantine.ensure(delivery.surplus.schema)
+    quarantine.ensure(delivery.surplus().schema)
     of_other_files = quarantine.read().where(~F.col(SOURCE_FILE).isin(listed))
-    quarantine.replace(of_other_files.union(delivery.surplus))
+    quarantine.replace(of_other_files.union(delivery.surplus()))
     return list(tables.values())
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.ordered import WholeGroups, scan_groups
 from starloom.sources.landing import Files, file_names, is_hidden, name_in_path
 from starloom.sources.scratch import materialize
 
@@ -50,7 +49,6 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _END_OF_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_FIELD})*+\z'
-_ALL_SIMPLY_QUOTED = r'\A"[^"]*+"(?:,"[^"]*+")*+\z'
 
 _FLAGS = ("opens", "closes")
 _MASK_BITS = 64
@@ -143,15 +141,17 @@ def scan_csv(
     gathered = materialize(_gathered(_numbered(union_all(lines.values()), small(blocks)), apart))
     summaries = materialize(_summaries(file_names(spark, files), blocks, gathered))
 
+    text, fields = _without_return(), _fields(F.col("text")).alias("fields")
+
     def records(group: str) -> DataFrame:
         names = [name for name in files if group_of(name) == group]
-        spanning = gathered.where(~F.col("is_header")).join(file_names(spark, names), "file_name")
+        spanning = gathered.where(~F.col("is_header") & F.col("file_name").isin(names))
         single = _numbered(lines[group].where(~_is_empty()), small(blocks))
         single = single.join(apart, ["file_name", "line_no"], "left_anti")
         return (
-            union_all(rows.select("file_name", _without_return()) for rows in (single, spanning))
+            union_all(rows.select("file_name", text) for rows in (single, spanning))
             .join(small(summaries), "file_name", "left")
-            .select("file_name", "header", "text", _fields(F.col("text")).alias("fields"))
+            .select("file_name", "header", "text", fields)
         )
 
     return CsvFiles(summaries, {group: records(group) for group in lines})
@@ -219,7 +219,8 @@ def _blocks(stretches: DataFrame) -> DataFrame:
             F.bool_or(F.col("opens") != 0).alias("any_opens"),
         )
         .withColumn("file_name", name_in_path(F.col("path")))
-        .withColumn("to_line_no", lines_so_far - F.col("last"))
+        .withColumn("last_line_no", lines_so_far)
+        .withColumn("to_line_no", F.col("last_line_no") - F.col("last"))
         .withColumn("header_line_no", first_filled_line)
         .withColumn("has_spans", F.bool_or("any_opens").over(whole_file))
     )
@@ -280,29 +281,43 @@ def _spans(stretches: DataFrame, blocks: DataFrame) -> DataFrame:
 
     After a line that only opens, or only closes, the state is the same whatever came before. A line
     that can do both flips the state. So the state after any line follows from the last line of the
-    first kind and the number of flips since, both of which are running aggregates.
+    first kind and the number of flips since. That is worked out within each block, and then over
+    one row per block, so no file goes through one task.
     """
-
-    def follow_quotes(groups: WholeGroups) -> DataFrame:
-        flips = F.col("opens") & F.col("closes")
-        groups.add_running_sum("turn", F.lit(1))
-        groups.add_running_max("settled", F.when(~flips, F.struct("turn", "opens")))
-        settled = F.coalesce(F.col("settled.turn") - F.col("settled.opens").cast("int"), F.lit(0))
-        ends_record = (F.col("turn") - settled) % 2 == 0
-        groups.add_running_sum("ended", ends_record.cast("int"))
-        record = (F.col("ended") - ends_record.cast("int")).alias("record")
-        return groups.rows.groupBy("file_name", record).agg(
-            F.min("line_no").alias("start"),
-            F.max(F.when(ends_record, F.col("line_no"))).alias("end"),
-        )
-
-    turning = materialize(_turning_lines(stretches.join(blocks.where("has_spans"), _BLOCK)))
-    records = scan_groups(turning, ["file_name"], ["line_no"], follow_quotes)
-    spans = materialize(records.where(~F.col("end").eqNullSafe(F.col("start"))).drop("record"))
-    unclosed = spans.where(F.col("end").isNull()).first()
-    if unclosed:
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    turn, state = F.col("turn"), F.col("state")
+    settles = F.when(F.col("opens") != F.col("closes"), turn - F.col("opens").cast("int"))
+    lines = (
+        _turning_lines(stretches.join(blocks.where("has_spans"), _BLOCK))
+        .withColumn("turn", F.row_number().over(in_block))
+        .withColumn("settled", F.max(settles).over(in_block))
+        .withColumn("state", (turn - F.coalesce("settled", F.lit(0))) % 2)
+    )
+    settled_at = F.max(F.when(F.col("settles"), F.col("flips"))).over(earlier_blocks)
+    entered = (
+        lines.groupBy("file_name", "block")
+        .agg(F.max_by(state, turn).alias("state"), (F.count("settled") > 0).alias("settles"))
+        .withColumn("flips", F.coalesce(F.sum(state).over(earlier_blocks), F.lit(0)))
+        .withColumn("entry", (F.col("flips") - F.coalesce(settled_at, F.lit(0))) % 2)
+        .select("file_name", "block", "entry")
+    )
+    edges = materialize(
+        lines.join(entered, ["file_name", "block"])
+        .withColumn("state", F.expr("if(settled IS NULL, (state + entry) % 2, state)"))
+        .withColumn("before", F.coalesce(F.lag(state).over(in_block), "entry"))
+        .where("state != before")
+        .withColumn("previous", F.lag("line_no").over(in_block))
+        .withColumn("end", F.lead("line_no").over(in_block))
+        .selectExpr("file_name", "line_no AS start", "state = 1 AS opens", "previous", "end")
+    )
+    is_loose = F.expr("if(opens, end, previous) IS NULL")
+    next_loose = F.lead("start").over(Window.partitionBy("file_name").orderBy("start"))
+    crossing = edges.where(is_loose).withColumn("end", next_loose).where("opens")
+    if unclosed := crossing.where("end IS NULL").first():
         raise UnclosedQuote(f"{unclosed.file_name}: unclosed quote from line {unclosed.start}")
-    return spans
+    return edges.where(~is_loose).where("opens").union(crossing).select("file_name", "start", "end")
 
 
 def _turning_lines(stretches: DataFrame) -> DataFrame:
@@ -321,6 +336,7 @@ def _turning_lines(stretches: DataFrame) -> DataFrame:
         .where(F.bit_get(turning, place) == 1)
         .select(
             "file_name",
+            F.col("last_line_no").alias("block"),
             (F.col("stretch") + place + F.col("to_line_no")).alias("line_no"),
             *((F.bit_get(flag, place) == 1).alias(flag) for flag in _FLAGS),
         )
@@ -339,9 +355,13 @@ def _unquoted(field: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     """A record's values. The usual cases, nothing quoted or everything, need only a split."""
-    inside_outer_quotes = F.substring(record, 2, F.length(record) - 2)
+    quote, separator = F.lit('"'), F.lit('","')
+    inner = F.substring(record, 2, F.length(record) - 2)
+    is_enclosed = record.startswith('"') & record.endswith('"') & (record != '"')
+    is_simply_quoted = is_enclosed & ~F.replace(inner, separator).contains('"')
+    # Splitting at a single character needs no regular expression.
     return (
         F.when(~record.contains('"'), F.split(record, ","))
-        .when(record.rlike(_ALL_SIMPLY_QUOTED), F.split(inside_outer_quotes, '","'))
+        .when(is_simply_quoted, F.split(F.replace(inner, separator, quote), '"'))
         .otherwise(F.transform(_as_written(record), _unquoted))
     )

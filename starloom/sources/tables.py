@@ -27,6 +27,8 @@ from starloom.sources.filesystem import FileSystem, OwnFolder
 from starloom.sources.layout import Layout, Partition
 
 Marks = Mapping[str, Any]
+# A count, or a function that gives it once the rows are staged, so both can be made at once.
+ExpectedRows = int | Callable[[], int] | None
 
 
 class RowCountMismatch(RuntimeError):
@@ -117,7 +119,7 @@ class Table:
         self,
         rows: DataFrame,
         marks: Marks | None = None,
-        expected_rows: int | None = None,
+        expected_rows: ExpectedRows = None,
         stands_for: str | None = None,
         once_accepted: Callable[[], None] = lambda: None,
     ) -> None:
@@ -134,7 +136,7 @@ class Table:
         self,
         rows: DataFrame,
         marks: Marks | None = None,
-        expected_rows: int | None = None,
+        expected_rows: ExpectedRows = None,
         *,
         add_columns: bool = False,
         once_accepted: Callable[[], None] = lambda: None,
@@ -210,7 +212,7 @@ class Table:
     def _gate(
         self,
         rows: DataFrame,
-        expected_rows: int | None,
+        expected_rows: ExpectedRows,
         stands_for: str | None,
         once_accepted: Callable[[], None],
     ) -> Callable[[list[str]], None]:
@@ -218,8 +220,9 @@ class Table:
             if expected_rows is not None:
                 staged = self._scan(rows.schema.jsonValue(), written)
                 staged_rows = staged.agg(F.sum(stands_for or F.lit(1))).first()[0] or 0
-                if staged_rows != expected_rows:
-                    raise RowCountMismatch(self.name, expected_rows, staged_rows)
+                expected = expected_rows() if callable(expected_rows) else expected_rows
+                if staged_rows != expected:
+                    raise RowCountMismatch(self.name, expected, staged_rows)
             once_accepted()
 
         return check_count
