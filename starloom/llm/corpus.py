@@ -63,6 +63,11 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield keep
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the lighter side of a join as growing with the corpus, for one plan at every size."""
+    return rows.hint("shuffle_hash")
+
+
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import flat_values, list_array, runs, scrambled, whole_groups
-from starloom.llm.corpus import identified, working_space
+from starloom.llm.corpus import identified, never_broadcast, working_space
 from starloom.llm.divide_skip import InvertedIndex
 from starloom.llm.shingles import shingle_sets
 from starloom.operators.components import connected_components
@@ -110,7 +110,8 @@ class JaccardJoin:
     def _search(self, tiles: DataFrame, sets: DataFrame, every_link: bool) -> DataFrame:
         schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
         return materialize(
-            tiles.join(sets.drop("prefix"), "doc_id")
+            never_broadcast(tiles)
+            .join(sets.drop("prefix"), "doc_id")
             .repartition(shuffle_partitions(sets.sparkSession), "tile")
             .sortWithinPartitions("tile", "doc_id")
             .mapInArrow(partial(_search_tiles, self._ratio, every_link), schema)

@@ -32,7 +32,7 @@ from starloom.llm.arrays import (
     runs,
     whole_groups,
 )
-from starloom.llm.corpus import identified, let, whole_text, working_space
+from starloom.llm.corpus import identified, let, never_broadcast, whole_text, working_space
 from starloom.llm.suffix_array import suffix_arrays
 from starloom.operators.frames import union_all
 from starloom.operators.skew import lookup
@@ -68,8 +68,9 @@ def remove_repeats(
         return pa.array(map("".join, kept), pa.string())
 
     documents = identified(documents).drop("removed_spans")
+    spans = _repeated_spans(documents, length, passages_per_array)
     return (
-        documents.join(_repeated_spans(documents, length, passages_per_array), "doc_id", "left")
+        documents.join(never_broadcast(spans), "doc_id", "left")
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_bytes", kept_bytes(whole_text(), "removed_spans"))
         .withColumn("kept_text", kept_text(whole_text(), "removed_spans"))
@@ -82,8 +83,10 @@ def _repeated_spans(documents: DataFrame, length: int, passages_per_array: int)
     texts = documents.select("doc_id", F.lit(0).cast("long").alias("start"), data)
     is_crowded = F.col("occurrences") > passages_per_array
     with working_space(documents.sparkSession) as keep:
-        spans = [_copied_documents(texts.where(F.length("data") >= length))]
-        searched = texts.join(spans[0], "doc_id", "left_anti")
+        copies = _copied_documents(texts.where(F.length("data") >= length))
+        spans, searched = [copies], texts
+        if not copies.isEmpty():
+            searched = texts.join(never_broadcast(copies), "doc_id", "left_anti")
         for gram in (-(-length // 3), length):
             passages = _cut_out(texts, _shared_places(searched, length, gram))
             distinct, copies = _first_and_later_copies(passages.where(is_crowded))
@@ -136,7 +139,8 @@ def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         )
 
     cut = let(F.col("data"), lambda data: F.transform("places", lambda place: passage(data, place)))
-    return materialize(texts.join(wanted, ["doc_id", "start"]).select("doc_id", F.inline(cut)))
+    with_places = texts.join(never_broadcast(wanted), ["doc_id", "start"])
+    return materialize(with_places.select("doc_id", F.inline(cut)))
 
 
 def _first_and_later_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
