@@ -7,7 +7,7 @@ last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import identified, read_documents
+from starloom.llm.corpus import identified, never_broadcast, read_documents
 from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.language import fit_language_model, identify_languages
 from starloom.llm.packing import pack_documents
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the least id of each group of near duplicates."""
     docs = identified(docs)
     duplicates = JaccardJoin().components(docs).where("doc_id != component_id")
-    return _wrapped(docs).join(duplicates, "doc_id", "left_anti").select("row.*")
+    return _wrapped(docs).join(never_broadcast(duplicates), "doc_id", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
