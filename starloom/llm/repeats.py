@@ -11,8 +11,8 @@ Anchors only decide what is compared; the arrays compare the bytes themselves.
 
 Of documents with the same SHA-256, only the first is searched. An anchor that still has too many
 passages for one array is *crowded*, and its identical passages are combined too. If that is not
-enough, it is dealt out again under hashes of whole windows, where a crowd can only consist of
-identical passages.
+enough, it is dealt out again under longer anchors, and at last under hashes of whole windows, where
+a crowd can only consist of identical passages.
 """
 
 from collections.abc import Iterator
@@ -87,16 +87,15 @@ def _repeated_spans(documents: DataFrame, length: int, passages_per_array: int)
         spans, searched = [copies], texts
         if not copies.isEmpty():
             searched = texts.join(never_broadcast(copies), "doc_id", "left_anti")
-        for gram in (-(-length // 3), length):
+        for gram in (length - 2 * length // 3, length - length // 6, length):
             passages = _cut_out(texts, _shared_places(searched, length, gram))
-            distinct, copies = _first_and_later_copies(passages.where(is_crowded))
+            distinct, copies = _first_and_later_copies(passages.where(is_crowded), length)
             fitting = passages.unionByName(distinct).where(~is_crowded)
             spans += [copies, _found_in_suffix_arrays(fitting, length)]
             searched = texts = distinct.where(is_crowded).select("doc_id", "start", "data")
             if texts.isEmpty():
                 break
-        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-        merged = let(in_order, _merged).alias("removed_spans")
+        merged = let(_spans_in_order(), _merged).alias("removed_spans")
         return keep(union_all(spans).groupBy("doc_id").agg(merged))
 
 
@@ -104,6 +103,10 @@ def _as_span() -> list[Column | str]:
     return ["doc_id", "start", (F.col("start") + F.length("data")).alias("end")]
 
 
+def _spans_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("start", "end")))
+
+
 def _copied_documents(texts: DataFrame) -> DataFrame:
     """The whole span of each document whose text also has a smaller id."""
     spans = materialize(texts.select(*_as_span(), F.unhex(F.sha2("data", 256)).alias("digest")))
@@ -143,7 +146,7 @@ def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(with_places.select("doc_id", F.inline(cut)))
 
 
-def _first_and_later_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _first_and_later_copies(passages: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """The first of each set of identical passages, counted anew, and the spans of the others."""
     firsts = materialize(
         passages.groupBy("anchor", "data")
@@ -151,8 +154,18 @@ def _first_and_later_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("first.*", "data", "anchor")
     )
     counts = firsts.groupBy("anchor").agg(F.count("*").alias("occurrences"))
-    later = passages.select(_as_span()).join(firsts, ["doc_id", "start"], "left_anti")
-    return materialize(lookup(firsts, counts, "anchor")), later
+
+    def later_runs(spans: Column) -> Column:
+        """Drop the firsts, which are listed twice, and join passages that continue each other."""
+
+        def is_single(span: Column, n: Column) -> Column:
+            return ~span.eqNullSafe(F.get(spans, n - 1)) & ~span.eqNullSafe(F.get(spans, n + 1))
+
+        return let(F.filter(spans, is_single), partial(_merged, overlap=length - 1))
+
+    both = union_all(rows.select(_as_span()) for rows in (passages, firsts))
+    later = both.groupBy("doc_id").agg(let(_spans_in_order(), later_runs).alias("runs"))
+    return materialize(lookup(firsts, counts, "anchor")), later.select("doc_id", F.inline("runs"))
 
 
 def _found_in_suffix_arrays(passages: DataFrame, length: int) -> DataFrame:
@@ -164,12 +177,14 @@ def _found_in_suffix_arrays(passages: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Join the spans that touch. None lies inside another, so their ends ascend too."""
-    opening = F.filter(spans, lambda span, n: (n == 0) | (F.get(spans, n - 1).end < span.start))
-    closing = F.filter(
-        spans, lambda span, n: (n == F.size(spans) - 1) | (span.end < F.get(spans, n + 1).start)
-    )
+def _merged(spans: Column, overlap: int = 0) -> Column:
+    """Join ordered spans that share at least `overlap` bytes. None may lie inside another."""
+
+    def is_break(before: Column, after: Column) -> Column:
+        return F.coalesce(before.end - overlap < after.start, F.lit(True))
+
+    opening = F.filter(spans, lambda span, n: is_break(F.get(spans, n - 1), span))
+    closing = F.filter(spans, lambda span, n: is_break(span, F.get(spans, n + 1)))
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
 
 
