@@ -112,10 +112,7 @@ def fit_language_model(
     The model is fitted on at most `max_training_texts` distinct whole texts, chosen by hash and
     about equally many per language. Only their feature vectors are collected, at 8 KB each.
     """
-    sample = _training_sample(labelled, max_training_texts)
-    data, _ = flat_bytes(sample["features"].combine_chunks())
-    features = data.view(np.float16).reshape(-1, _FEATURES).astype(np.float32)
-    languages = np.array(sample["lang"].to_pylist(), object)
+    features, languages = _training_sample(labelled, max_training_texts)
     family_of = {code: family for family, codes in families.items() for code in codes}
     kin = np.array([family_of.get(language, "other") for language in languages], object)
     members = {
@@ -166,7 +163,9 @@ def _has_letter() -> Column:
 
 
 @scratch_scope()
-def _training_sample(labelled: DataFrame, size: int) -> pa.Table:
+def _training_sample(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The feature vectors and the languages of up to `size` texts."""
+
     @F.arrow_udf("binary")
     def features_of(texts: pa.Array) -> pa.Array:
         vectors = (one for some in _small_batches(texts) for one in trigram_features(texts[some]))
@@ -189,7 +188,11 @@ def _training_sample(labelled: DataFrame, size: int) -> pa.Table:
         .distinct()
         .select("lang", "rank", features_of("text").alias("features"))
     )
-    return chosen.orderBy("rank", "lang").limit(size).toArrow()
+    rows = chosen.orderBy("rank", "lang").take(size)
+    features = np.empty((len(rows), _FEATURES), np.float32)
+    for vector, row in zip(features, rows):
+        vector[:] = np.frombuffer(row.features, np.float16)
+    return features, np.array([row.lang for row in rows], object)
 
 
 def _separate(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
