@@ -45,9 +45,14 @@ class ArrayReader:
         return array
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned numbers in the smallest little-endian type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)).newbyteorder("<"), copy=False)
+
+
 def encode_numbers(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers in the layout above, with the chunk widths that take least room."""
-    numbers = numbers.astype("<u4", copy=False)
+    numbers = narrowed(numbers)
     widths = best_widths(numbers)
     arrays = [np.array([len(widths)], "<u8")]
     for level, width in enumerate(widths, 1):
@@ -56,7 +61,7 @@ def encode_numbers(numbers: np.ndarray) -> bytes:
             rest = numbers >> width
             continues = rest > 0
             arrays += _bitmap_with_directory(continues)
-            numbers = rest.compress(continues)
+            numbers = rest[continues]
     return b"".join(map(padded, arrays))
 
 
@@ -78,7 +83,7 @@ def _low_bits(numbers: np.ndarray, width: int) -> np.ndarray:
     parts = []
     for first in range(0, len(numbers), _NUMBERS_AT_ONCE):
         some = numbers[first : first + _NUMBERS_AT_ONCE]
-        bits = np.unpackbits(some.view(np.uint8), bitorder="little").reshape(-1, 32)
+        bits = np.unpackbits(some.view(np.uint8), bitorder="little").reshape(len(some), -1)
         parts.append(np.packbits(bits[:, :width], bitorder="little"))
     return np.concatenate([*parts, np.zeros(8, np.uint8)])
 

@@ -7,7 +7,8 @@ The index is written last, so a folder that has one is complete.
 A shard, little-endian:
 
     8 bytes      SHARD_MAGIC
-    uint64       number of documents, n
+    int64        number of tokens
+    int64        number of documents, n
     int64[n]     their ids
     int64[n+1]   their offsets into the shard's tokens
     ...          the tokens as directly addressable codes (see `direct_codes`)
@@ -18,19 +19,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import balanced_slices, offsets_of
 from starloom.llm.corpus import identified, prepare, working_space
-from starloom.llm.direct_codes import ArrayReader, DirectCodes, encode_numbers, padded
+from starloom.llm.direct_codes import ArrayReader, DirectCodes, encode_numbers, narrowed, padded
 from starloom.llm.tokenizing import TextEncoder, library_encoder, packed_ids
 from starloom.operators.ordered import SlicedGroups
 from starloom.sources.scratch import materialize
 
 SHARD_MAGIC = b"TOKDAC01"
 
-_INDEX_SCHEMA = "file string, first_doc_id long, n_tokens long"
+# Where the index finds its columns in a shard.
+_HEADER_OFFSETS = {"first_doc_id": 24, "n_tokens": 8}
 _TOKENS_PER_BATCH = 1 << 19
 _LOOKUP_BLOCK_BITS = 20
 
@@ -42,7 +44,7 @@ class TokenShard:
         reader = ArrayReader(buffer)
         if reader.take("u1", len(SHARD_MAGIC)).tobytes() != SHARD_MAGIC:
             raise ValueError("not a token shard")
-        documents = int(reader.take("<u8", 1)[0])
+        _, documents = reader.take("<i8", 2).tolist()
         self.doc_ids = reader.take("<i8", documents)
         self.offsets = reader.take("<i8", documents + 1)
         self.tokens = DirectCodes(reader)
@@ -50,8 +52,8 @@ class TokenShard:
     @staticmethod
     def encode(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
         """The content of the shard that holds these documents."""
-        header = np.concatenate([[len(doc_ids)], doc_ids, offsets_of(lengths)]).astype("<i8")
-        return SHARD_MAGIC + padded(header) + encode_numbers(ids)
+        header = np.concatenate([[len(ids), len(doc_ids)], doc_ids, offsets_of(lengths)])
+        return SHARD_MAGIC + padded(header.astype("<i8")) + encode_numbers(ids)
 
 
 class TokenFiles:
@@ -89,7 +91,8 @@ class TokenFiles:
             writer = shards.select(F.col("content").cast("string")).write
             writer.option("maxRecordsPerFile", 1).text(self._shards, compression="none")
 
-            sizes = materialize(self._contents().mapInArrow(_describe, _INDEX_SCHEMA))
+            fields = (_number_at(offset).alias(name) for name, offset in _HEADER_OFFSETS.items())
+            sizes = materialize(self._contents().select("file", *fields))
             stream = SlicedGroups(sizes, [], ["first_doc_id"])
             stream.add_running_sum("end", F.col("n_tokens"))
             start = (F.col("end") - F.col("n_tokens")).alias("start")
@@ -128,6 +131,12 @@ class TokenFiles:
         return files.select(F.col("_metadata.file_name").alias("file"), "content")
 
 
+def _number_at(offset: int) -> Column:
+    """The little-endian int64 at an offset of a shard's `content`."""
+    digits = F.regexp_extract_all(F.hex(F.substring("content", offset + 1, 8)), F.lit(".."), 0)
+    return F.conv(F.array_join(F.reverse(digits), ""), 16, -10).cast("long")
+
+
 def _shard_parts(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, shard_tokens: int
 ) -> Iterator[list[tuple[np.ndarray, ...]]]:
@@ -137,7 +146,7 @@ def _shard_parts(
         ids, offsets = encoder.encode(batch["text"], end_id)
         doc_ids, lengths = batch["doc_id"].to_numpy().copy(), np.diff(offsets)
         for some in balanced_slices(offsets, min(shard_tokens, _TOKENS_PER_BATCH)):
-            tokens = ids[offsets[some.start] : offsets[some.stop]]
+            tokens = narrowed(ids[offsets[some.start] : offsets[some.stop]])
             if parts and held + len(tokens) > shard_tokens:
                 yield parts
                 parts, held = [], 0
@@ -153,12 +162,6 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, TokenShar
             yield row, TokenShard(content.as_py())
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, shard in _opened(batches):
-        sizes = {"first_doc_id": shard.doc_ids[:1], "n_tokens": shard.offsets[-1:]}
-        yield pa.record_batch({"file": [row["file"]], **sizes})
-
-
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, shard in _opened(batches):
         for some in balanced_slices(shard.offsets, _TOKENS_PER_BATCH):

@@ -77,6 +77,12 @@ def test_the_files_hold_the_corpus_in_id_order(spark, tmp_path):
         assert shard.tokens.at([entry.n_tokens // 2]) == stream[entry.start + entry.n_tokens // 2]
 
 
+def test_ids_of_either_sign_keep_their_order_across_shards(spark, tmp_path):
+    ids, files = [-(2**63), -256, -1, 0, 255, 2**63 - 1], TokenFiles(spark, str(tmp_path))
+    files.write(frame(spark, zip(ids, "abcdef"), "doc_id long, text string"), shard_tokens=2)
+    assert rows_of(files.documents(), "doc_id", "start") == list(zip(ids, range(0, 12, 2)))
+
+
 def test_an_empty_corpus_has_no_tokens(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(corpus(spark, []))
