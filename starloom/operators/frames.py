@@ -3,8 +3,18 @@
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as part of the plan, so that reading them starts no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

@@ -7,18 +7,22 @@ again.
 
 A first pass keeps only where quotes open and close. A second picks out the headers and the records
 that span lines, which alone are stored. All other records are parsed straight from the files.
+
+A *block* is the part of a file that Spark reads in one go. A few numbers per block and one header
+per file are collected, which is on the scale of the file listing that Spark holds to plan the scan.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import union_all
-from starloom.sources.landing import Files, file_names, is_hidden, name_in_path
+from starloom.operators.frames import local_rows, union_all
+from starloom.sources.landing import Files, is_hidden, name_in_path
 from starloom.sources.scratch import materialize
 
 # Spellings of a missing value in spreadsheet and dataframe exports.
@@ -78,6 +82,26 @@ class CsvFiles:
         return union_all(self.groups.values())
 
 
+class _Block(NamedTuple):
+    """A block's place in its file. `entry` is 1 if it begins inside quotes, and else 0."""
+
+    path: str
+    block_start: int
+    block_length: int
+    file_name: str
+    first: int
+    last: int
+    to_line_no: int
+    entry: int
+    header_line_no: int | None
+
+
+_BLOCK_SCHEMA = """path string, block_start long, block_length long, file_name string, first long,
+    last long, to_line_no long, entry int, header_line_no long"""
+_SPAN_SCHEMA = "file_name string, start long, end long"
+_SUMMARY_SCHEMA = "file_name string, header array<string>, record_count long"
+
+
 def is_short() -> Column:
     """Whether a record has fewer fields than its file's header."""
     return F.size("fields") < F.size("header")
@@ -134,20 +158,33 @@ def scan_csv(
     lines = {group: _lines(spark, paths[group]) for group in list(paths) or [""]}
 
     stretches = materialize(_stretches(union_all(lines.values())))
-    blocks = materialize(_blocks(stretches))
-    block_count, has_spans = blocks.agg(F.count("*"), F.bool_or("has_spans")).first()
-    small = F.broadcast if block_count <= _MOST_BROADCAST_BLOCKS else lambda rows: rows
-    apart = _lines_set_apart(blocks, _spans(stretches, blocks) if has_spans else None)
-    gathered = materialize(_gathered(_numbered(union_all(lines.values()), small(blocks)), apart))
-    summaries = materialize(_summaries(file_names(spark, files), blocks, gathered))
-
+    possible_spans = _possible_spans(stretches)
+    totals = _block_totals(stretches, possible_spans).collect()
+    placed, crossing = _place_blocks(totals)
+    small = F.broadcast if len(placed) <= _MOST_BROADCAST_BLOCKS else lambda rows: rows
+    blocks = small(local_rows(spark, placed, _BLOCK_SCHEMA))
+
+    lines = {group: _numbered(rows, blocks) for group, rows in lines.items()}
+    if with_spans := {group_of(block.file_name) for block in totals if block.any_opens}:
+        spans = local_rows(spark, crossing, _SPAN_SCHEMA)
+        spans = spans.union(_spans_within(blocks, possible_spans))
+        line_no = F.explode(F.sequence("start", "end")).alias("line_no")
+        spanned = materialize(spans.select("file_name", "start", line_no))
+    for group, rows in lines.items():
+        if group in with_spans:
+            lines[group] = rows.join(spanned, ["file_name", "line_no"], "left")
+        else:
+            lines[group] = rows.withColumn("start", F.lit(None).cast("long"))
+
+    is_apart = F.col("is_header") | F.col("start").isNotNull()
+    gathered = materialize(_gathered(union_all(lines.values()).where(is_apart)))
+    summaries = _summaries(files, totals, gathered)
     text, fields = _without_return(), _fields(F.col("text")).alias("fields")
 
     def records(group: str) -> DataFrame:
         names = [name for name in files if group_of(name) == group]
         spanning = gathered.where(~F.col("is_header") & F.col("file_name").isin(names))
-        single = _numbered(lines[group].where(~_is_empty()), small(blocks))
-        single = single.join(apart, ["file_name", "line_no"], "left_anti")
+        single = lines[group].where(~is_apart & ~_is_empty())
         return (
             union_all(rows.select("file_name", text) for rows in (single, spanning))
             .join(small(summaries), "file_name", "left")
@@ -203,121 +240,118 @@ def _stretches(lines: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(stretches: DataFrame) -> DataFrame:
-    """Per block, what to add to a line id to get a line number, and what is known of its file."""
-    whole_file = Window.partitionBy("file_name")
-    so_far = whole_file.orderBy(F.length("path"), "path", "block_start")
-    lines_so_far = F.sum(F.col("last") - F.col("first") + 1).over(so_far)
-    first_filled_line = F.min(F.col("first_filled") + F.col("to_line_no")).over(whole_file)
+def _possible_spans(stretches: DataFrame) -> DataFrame:
+    """The `start` and `end` line ids of a block's multi-line records, for either `entry` state.
+
+    A start or an end that lies in another block is null. After a line that only opens, or only
+    closes, the state is the same whatever came before. A line that can do both flips the state. So
+    the state after any line follows from the last line of the first kind and the flips since.
+    """
+    in_block = Window.partitionBy(*_BLOCK, "entry").orderBy("line_id")
+    turn, entry = F.col("turn"), F.col("entry")
+    settled = F.max(F.expr("if(opens != closes, turn - int(opens), NULL)")).over(in_block)
     return (
-        stretches.groupBy(*_BLOCK)
+        _turning_lines(stretches)
+        .withColumn("entry", F.explode(F.lit([0, 1])))
+        .withColumn("turn", F.row_number().over(in_block))
+        .withColumn("state", (turn - F.coalesce(settled, -entry)) % 2)
+        .withColumn("before", F.coalesce(F.lag("state").over(in_block), entry))
+        .where("state != before")
+        .withColumn("edge", F.row_number().over(in_block))
+        .withColumn("next", F.lead("line_id").over(in_block))
+        .where("state = 1 OR edge = 1")
+        .selectExpr(
+            *_BLOCK,
+            "entry",
+            "if(state = 1, line_id, NULL) AS start",
+            "if(state = 1, next, line_id) AS end",
+        )
+    )
+
+
+def _block_totals(stretches: DataFrame, possible_spans: DataFrame) -> DataFrame:
+    """Per block: its lines, where a record from before would end, and which it would leave open."""
+    start, end = F.col("start"), F.col("end")
+    left_open = (F.max(F.when(end.isNull() & (F.col("entry") == entry), start)) for entry in (0, 1))
+    return (
+        stretches.unionByName(possible_spans, allowMissingColumns=True)
+        .groupBy(*_BLOCK)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.min("first_filled").alias("first_filled"),
             F.sum("filled").alias("filled"),
             F.bool_or(F.col("opens") != 0).alias("any_opens"),
+            F.max(F.when(start.isNull(), end)).alias("first_end"),
+            F.array(*left_open).alias("left_open"),
         )
         .withColumn("file_name", name_in_path(F.col("path")))
-        .withColumn("last_line_no", lines_so_far)
-        .withColumn("to_line_no", F.col("last_line_no") - F.col("last"))
-        .withColumn("header_line_no", first_filled_line)
-        .withColumn("has_spans", F.bool_or("any_opens").over(whole_file))
     )
 
 
-def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """`file_name`, `line_no` and `text` of lines, which must lie as they did in the first pass."""
-    line_id = F.col("line_id")
-    moved = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
-    line_no = F.when(line_id.between(F.col("first"), F.col("last")), line_id + F.col("to_line_no"))
-    placed = lines.join(blocks, _BLOCK, "left")
-    return placed.select("file_name", line_no.otherwise(moved).alias("line_no"), "text")
-
-
-def _lines_set_apart(blocks: DataFrame, spans: DataFrame | None) -> DataFrame:
-    """The lines of headers and of `spans`, with their record's `start` and `is_header`."""
-    headers = blocks.select("file_name", F.col("header_line_no").alias("start")).dropna().distinct()
-    headers = headers.withColumn("is_header", F.lit(True))
-    if spans is None:
-        return materialize(headers.withColumn("line_no", F.col("start")))
-    records = headers.join(spans, ["file_name", "start"], "full").fillna({"is_header": False})
-    line_no = F.explode(F.sequence("start", F.coalesce("end", "start")))
-    return materialize(records.withColumn("line_no", line_no).drop("end"))
-
-
-def _gathered(lines: DataFrame, apart: DataFrame) -> DataFrame:
-    """The records that were set apart, each with its `text` and its number of `filled` lines."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    text, filled = F.array_join(in_order["text"], "\n"), F.count_if(~_is_empty())
+def _place_blocks(totals: list[Row]) -> tuple[list[_Block], list[tuple[str, int, int]]]:
+    """Follow each file from block to block. Also lists the records that cross between blocks."""
+    lines_before, header_line_no, open_since = Counter(), {}, {}
+    placed, crossing = [], []
+    for block in sorted(totals, key=lambda block: (len(block.path), block.path, block.block_start)):
+        name = block.file_name
+        to_line_no, entry = lines_before[name] + 1 - block.first, int(name in open_since)
+        lines_before[name] = block.last + to_line_no
+        if block.first_filled is not None:
+            header_line_no.setdefault(name, block.first_filled + to_line_no)
+        if entry and block.first_end is not None:
+            crossing.append((name, open_since.pop(name), block.first_end + to_line_no))
+        if block.left_open[entry] is not None:
+            open_since[name] = block.left_open[entry] + to_line_no
+        extent = (block[column] for column in (*_BLOCK, "file_name", "first", "last"))
+        placed.append(_Block(*extent, to_line_no, entry, header_line_no.get(name)))
+    if open_since:
+        name = min(open_since)
+        raise UnclosedQuote(f"{name}: unclosed quote from line {open_since[name]}")
+    return placed, crossing
+
+
+def _spans_within(blocks: DataFrame, possible_spans: DataFrame) -> DataFrame:
+    """The `start` and `end` line numbers of the multi-line records that lie within one block."""
     return (
-        lines.join(apart, ["file_name", "line_no"])
-        .groupBy("file_name", "start", "is_header")
-        .agg(text.alias("text"), filled.alias("filled"))
+        possible_spans.dropna(subset=["start", "end"])
+        .join(blocks, [*_BLOCK, "entry"])
+        .selectExpr("file_name", "start + to_line_no AS start", "end + to_line_no AS end")
     )
 
 
-def _summaries(names: DataFrame, blocks: DataFrame, gathered: DataFrame) -> DataFrame:
-    """Each file's header, and its records counted from its lines rather than by parsing them."""
-    is_header = F.col("is_header")
-    corrections = gathered.withColumn("text", _without_return()).select(
-        "file_name",
-        F.when(is_header, _fields(F.col("text"))).alias("header"),
-        ((~is_header).cast("int") - F.col("filled")).alias("filled"),
-    )
-    return (
-        corrections.unionByName(blocks.select("file_name", "filled"), allowMissingColumns=True)
-        .unionByName(names.withColumn("filled", F.lit(0)), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.coalesce(F.max("header"), F.array()).alias("header"),
-            F.sum("filled").alias("record_count"),
-        )
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`file_name`, `line_no`, `text` and `is_header` of lines, which must lie as they first did."""
+    line_no = """if(line_id BETWEEN first AND last, line_id + to_line_no,
+        raise_error(path || ' changed while it was being read'))"""
+    return lines.join(blocks, _BLOCK, "left").selectExpr(
+        "file_name", f"{line_no} AS line_no", "text", f"{line_no} <=> header_line_no AS is_header"
     )
 
 
-def _spans(stretches: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The `start` and `end` line numbers of every record that spans lines.
-
-    After a line that only opens, or only closes, the state is the same whatever came before. A line
-    that can do both flips the state. So the state after any line follows from the last line of the
-    first kind and the number of flips since. That is worked out within each block, and then over
-    one row per block, so no file goes through one task.
-    """
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    turn, state = F.col("turn"), F.col("state")
-    settles = F.when(F.col("opens") != F.col("closes"), turn - F.col("opens").cast("int"))
-    lines = (
-        _turning_lines(stretches.join(blocks.where("has_spans"), _BLOCK))
-        .withColumn("turn", F.row_number().over(in_block))
-        .withColumn("settled", F.max(settles).over(in_block))
-        .withColumn("state", (turn - F.coalesce("settled", F.lit(0))) % 2)
-    )
-    settled_at = F.max(F.when(F.col("settles"), F.col("flips"))).over(earlier_blocks)
-    entered = (
-        lines.groupBy("file_name", "block")
-        .agg(F.max_by(state, turn).alias("state"), (F.count("settled") > 0).alias("settles"))
-        .withColumn("flips", F.coalesce(F.sum(state).over(earlier_blocks), F.lit(0)))
-        .withColumn("entry", (F.col("flips") - F.coalesce(settled_at, F.lit(0))) % 2)
-        .select("file_name", "block", "entry")
-    )
-    edges = materialize(
-        lines.join(entered, ["file_name", "block"])
-        .withColumn("state", F.expr("if(settled IS NULL, (state + entry) % 2, state)"))
-        .withColumn("before", F.coalesce(F.lag(state).over(in_block), "entry"))
-        .where("state != before")
-        .withColumn("previous", F.lag("line_no").over(in_block))
-        .withColumn("end", F.lead("line_no").over(in_block))
-        .selectExpr("file_name", "line_no AS start", "state = 1 AS opens", "previous", "end")
+def _gathered(lines: DataFrame) -> DataFrame:
+    """The records that `lines` make up, each with its `text` and its number of `filled` lines."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    return lines.groupBy("file_name", F.coalesce("start", "line_no").alias("start")).agg(
+        F.bool_or("is_header").alias("is_header"),
+        F.array_join(in_order["text"], "\n").alias("text"),
+        F.count_if(~_is_empty()).alias("filled"),
     )
-    is_loose = F.expr("if(opens, end, previous) IS NULL")
-    next_loose = F.lead("start").over(Window.partitionBy("file_name").orderBy("start"))
-    crossing = edges.where(is_loose).withColumn("end", next_loose).where("opens")
-    if unclosed := crossing.where("end IS NULL").first():
-        raise UnclosedQuote(f"{unclosed.file_name}: unclosed quote from line {unclosed.start}")
-    return edges.where(~is_loose).where("opens").union(crossing).select("file_name", "start", "end")
+
+
+def _summaries(files: Files, totals: list[Row], gathered: DataFrame) -> DataFrame:
+    """Each file's header, and its records counted from its lines rather than by parsing them."""
+    header = F.max(F.when(F.col("is_header"), _fields(F.col("text"))))
+    spare_lines = F.sum(F.expr("if(is_header, filled, filled - 1)"))
+    per_file = gathered.withColumn("text", _without_return()).groupBy("file_name")
+    headers, record_counts = {}, Counter()
+    for block in totals:
+        record_counts[block.file_name] += block.filled
+    for name, names, spare in per_file.agg(header, spare_lines).collect():
+        headers[name] = names
+        record_counts[name] -= spare
+    summaries = [(name, headers.get(name, []), record_counts[name]) for name in files]
+    return local_rows(gathered.sparkSession, summaries, _SUMMARY_SCHEMA)
 
 
 def _turning_lines(stretches: DataFrame) -> DataFrame:
@@ -335,9 +369,8 @@ def _turning_lines(stretches: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
         .where(F.bit_get(turning, place) == 1)
         .select(
-            "file_name",
-            F.col("last_line_no").alias("block"),
-            (F.col("stretch") + place + F.col("to_line_no")).alias("line_no"),
+            *_BLOCK,
+            (F.col("stretch") + place).alias("line_id"),
             *((F.bit_get(flag, place) == 1).alias(flag) for flag in _FLAGS),
         )
     )

@@ -61,6 +61,23 @@ def test_files_may_be_split_anywhere(either_plan, tmp_path):
         assert_read_like_python(scan(either_plan, write_files(tmp_path, texts)), texts)
 
 
+def test_a_record_may_run_through_blocks_without_a_quote(either_plan, tmp_path):
+    long_field = '"' + "a,b\n\n" * 400 + '"'
+    texts = {
+        "body.csv": f"a,b\n1,{long_field}\n{long_field},{long_field}\n2,3\n",
+        "late header.csv": "\n" * 1000 + f"{long_field},b\n1,2\n",
+    }
+    with overriding(either_plan, TINY_SPLITS):
+        assert_read_like_python(scan(either_plan, write_files(tmp_path, texts)), texts)
+
+
+def test_a_group_of_files_with_one_line_per_record_is_not_shuffled(either_plan, tmp_path):
+    folder = write_files(tmp_path, {"plain": 'a,b\n"1,2",3\n', "spanning": 'a\n"1\n2"\n'})
+    records = scan_csv(either_plan, landed_files(either_plan, folder), str).groups["plain"]
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert [record.fields for record in records.collect()] == [["1,2", "3"]]
+
+
 def test_an_archived_file_is_restored_in_parts_and_read_as_one(spark):
     text = awkward_text(3)
     lines = [("_a b/+%41_1.txt", n, line) for n, line in enumerate(text.split("\n")[:-1], 1)]
