@@ -92,7 +92,7 @@ class TokenFiles:
             writer.option("maxRecordsPerFile", 1).text(self._shards, compression="none")
 
             fields = (_number_at(offset).alias(name) for name, offset in _HEADER_OFFSETS.items())
-            sizes = materialize(self._contents().select("file", *fields))
+            sizes = materialize(self._contents(self._shards).select("file", *fields))
             stream = SlicedGroups(sizes, [], ["first_doc_id"])
             stream.add_running_sum("end", F.col("n_tokens"))
             start = (F.col("end") - F.col("n_tokens")).alias("start")
@@ -104,30 +104,34 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """Per document: `doc_id`, its `start` in the stream, `n_tokens` and `ids`."""
-        shards = self._contents().join(self.index().select("file", "start"), "file")
+        shards = self._contents(self._shards).join(self.index().select("file", "start"), "file")
         schema = "doc_id long, start long, n_tokens long, ids binary"
         return shards.mapInArrow(_read_documents, schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The `token` at each distinct `position` that lies inside the stream."""
+        """The `token` at each distinct `position` that lies inside the stream; nulls give none.
+
+        Only the shards that hold a position are opened. Their names alone are collected.
+        """
         position, start = F.col("position"), F.col("start")
         last = start + F.col("n_tokens") - 1
         first_block, last_block, block = (
             F.shiftright(place, _LOOKUP_BLOCK_BITS) for place in (start, last, position)
         )
         blocks = self.index().withColumn("block", F.explode(F.sequence(first_block, last_block)))
-        wanted = (
+        wanted = materialize(
             positions.select(position.cast("long"))
             .distinct()
             .join(blocks, (block == F.col("block")) & position.between(start, last))
             .groupBy("file", "start")
             .agg(F.collect_list(position).alias("positions"))
         )
-        shards = self._contents().join(wanted, "file")
+        paths = [f"{self._shards}/{row.file}" for row in wanted.select("file").collect()]
+        shards = self._contents(paths).join(wanted, "file")
         return shards.mapInArrow(_read_positions, "position long, token long")
 
-    def _contents(self) -> DataFrame:
-        files = self._spark.read.format("binaryFile").load(self._shards).where("length > 0")
+    def _contents(self, paths: str | list[str]) -> DataFrame:
+        files = self._spark.read.format("binaryFile").load(paths).where("length > 0")
         return files.select(F.col("_metadata.file_name").alias("file"), "content")
 
 

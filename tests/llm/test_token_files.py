@@ -71,6 +71,9 @@ def test_the_files_hold_the_corpus_in_id_order(spark, tmp_path):
 
     index = files.index().collect()
     assert len(index) > 5
+    for position, shards in ((0, 1), (-1, 0)):
+        found = files.tokens_at(frame(spark, [(position,)], "position long"))
+        assert sum("/shards/" in path for path in found.inputFiles()) == found.count() == shards
     for entry in index:
         shard = TokenShard(np.memmap(tmp_path / "shards" / entry.file, mode="r"))
         assert len(shard.tokens) <= 1500 or len(shard.doc_ids) == 1
@@ -87,6 +90,7 @@ def test_an_empty_corpus_has_no_tokens(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(corpus(spark, []))
     assert by_id(files.documents()) == []
+    assert rows_of(files.tokens_at(frame(spark, [(0,)], "position long"))) == []
 
 
 def test_other_files_are_refused():
