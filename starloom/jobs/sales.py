@@ -35,19 +35,21 @@ def rebuild_star(warehouse: Warehouse, shop: Shop, marks: Marks | None = None) -
 
 
 def sales_of_orders(warehouse: Warehouse, shop: Shop, orders: DataFrame) -> DataFrame:
-    """All fact rows of the order ids in `orders`, computed afresh under the published keys."""
+    """All fact rows of the order ids in `orders`, computed afresh under the published keys.
+
+    Each source is cut to those orders once. The cuts are stored, so that Spark knows their sizes
+    and need not shuffle all customers to match a few orders.
+    """
     wanted = materialize(orders.select("order_id").distinct())
 
     def only_wanted(rows: DataFrame) -> DataFrame:
-        return rows.join(wanted, "order_id", "left_semi")
-
-    return sales_fact(
-        Purchases(only_wanted(shop.clean_orders), shop.clean_customers),
-        warehouse.gold("dim_customers").read(),
-        only_wanted(shop.clean_items),
-        shop.catalogue,
-        only_wanted(shop.payments),
-    )
+        return materialize(rows.join(wanted, "order_id", "left_semi"))
+
+    sources = shop.clean_orders, shop.clean_items, shop.payments
+    wanted_orders, items, payments = concurrently(warehouse.spark, only_wanted, sources)
+    purchases = Purchases(wanted_orders, shop.clean_customers)
+    versions = warehouse.gold("dim_customers").read()
+    return sales_fact(purchases, versions, items, shop.catalogue, payments)
 
 
 @scratch_scope()

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.jobs.customers import rebuild_customers
+from starloom.jobs.sales import sales_of_orders
 from starloom.operators.ordered import scan_groups
 from starloom.operators.skew import lookup
 from starloom.plans.sales import sales_fact
@@ -72,6 +74,13 @@ def test_the_fact_has_no_single_task_nested_loop_or_python(large, exports, capsy
     assert len(re.findall(r"Exchange\nInput \[2\]: \[order_id#\d+, (?:sum|total_pay)", plans)) == 1
 
 
+def test_restating_orders_reads_only_the_stored_cuts_of_their_sources(spark, warehouse, exports):
+    shop = ExportedShop(spark, exports["small"])
+    rebuild_customers(warehouse, shop.purchases)
+    restated = sales_of_orders(warehouse, shop, shop.clean_orders.where("order_id < '1'"))
+    assert not [path for path in restated.inputFiles() if "raw_order" in path]
+
+
 def test_revenue_by_city_reads_one_stored_history(large, exports, capsys):
     assert "Window" not in plan_of(revenue_by_city_at_purchase(large, exports["small"]), capsys)
 
