@@ -1,26 +1,31 @@
-"""Load an explicit list of CSV files, each into an all-text table named after it."""
+"""Load an explicit list of CSV files, each into an all-text table named after it.
 
-from collections.abc import Iterable
-from functools import partial
+Files with the same header are written and counted together, so the number of Spark jobs and the
+size of their plans follow the number of different headers, not the length of the list.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.audits.files import audit_csv_folder
 from starloom.jobs.bronze import Delivery, column_names
-from starloom.operators.frames import union_all
+from starloom.operators.frames import local_rows, union_all
 from starloom.plans.shop import ExportedShop
 from starloom.schemas import INGESTED_AT, SOURCE_FILE
 from starloom.sources.csv_files import field_at, has_surplus, scan_csv
 from starloom.sources.landing import landed_files, unpack_files
 from starloom.sources.scratch import scratch_scope
-from starloom.sources.tables import Table, quoted
+from starloom.sources.tables import RowCountMismatch, Table, quoted
 from starloom.sources.warehouse import Warehouse
 
-_PROFILE = (
-    "table_name string, column_position int, column_name string, "
-    "row_count bigint, null_count bigint, total_chars bigint"
-)
+_HEADER_COLUMNS = f"{SOURCE_FILE} string, table_name string, place int, column_name string"
+_COUNTS = ("row_count", "null_count", "total_chars")
+# Names each file's folder in a joint write. `column_names` keeps every header from using it.
+_FILE_NO = "write_id"
 
 
 @scratch_scope()
@@ -31,7 +36,7 @@ def load_listed_files(
 
     A table has its file's columns in order, then lineage, and passes the count gate of
     `load_bronze`. Records with surplus fields go to the quarantine `surplus_<namespace>`. If a
-    listed file is absent, nothing is loaded.
+    listed file is absent, nothing is loaded. The tables are returned in order of file name.
     """
     spark, namespace = warehouse.spark, namespace or warehouse.namespaces.bronze
     landed, listed = landed_files(spark, csv_folder), sorted(set(file_names))
@@ -40,16 +45,12 @@ def load_listed_files(
     tables = {name: warehouse.table(namespace, name.removesuffix(".csv")) for name in listed}
     if len({table.name for table in tables.values()}) < len(tables):
         raise ValueError("two listed files would be loaded into the same table")
-    delivery = Delivery(scan_csv(spark, {name: landed[name] for name in listed}, group_of=str))
-
-    def load(file: str) -> None:
-        header = delivery.headers[file]
-        values = (field_at(n).alias(name) for n, name in enumerate(column_names(header)))
-        lineage = F.lit(delivery.loaded_at).alias(INGESTED_AT), F.lit(file).alias(SOURCE_FILE)
-        rows = delivery.records(file).where(~has_surplus()).select(*values, *lineage)
-        tables[file].replace(rows, {"header": header}, partial(delivery.fitting, file))
-
-    delivery.store(load, listed)
+    delivery = Delivery(scan_csv(spark, {name: landed[name] for name in listed}))
+    staging = warehouse.files.new_folder(f"{warehouse.location}/_loading-{uuid4().hex}")
+    try:
+        _store_by_header(warehouse, delivery, tables, staging.path)
+    finally:
+        staging.remove()
     quarantine = warehouse.quarantine(f"surplus_{namespace}")
     quarantine.ensure(delivery.surplus().schema)
     of_other_files = quarantine.read().where(~F.col(SOURCE_FILE).isin(listed))
@@ -57,22 +58,74 @@ def load_listed_files(
     return list(tables.values())
 
 
-def _profile(table: Table) -> DataFrame:
-    """Per header column of a loaded file: its position, rows, nulls and code points."""
-    rows = table.read()
-    columns = (
-        F.struct(
-            F.lit(table.name),
-            F.lit(position),
-            F.lit(name),
-            F.count("*"),
-            F.count_if(F.isnull(quoted(column))),
-            F.coalesce(F.sum(F.length(quoted(column))), F.lit(0)),
+def _by_header(headers: Mapping[str, list[str]]) -> list[list[str]]:
+    """File names, in groups that have the same header."""
+    groups = defaultdict(list)
+    for file, header in headers.items():
+        groups[tuple(header)].append(file)
+    return list(groups.values())
+
+
+def _store_by_header(
+    warehouse: Warehouse, delivery: Delivery, tables: Mapping[str, Table], staging: str
+) -> None:
+    """Write a folder per file under `staging`, count it, and hand it over to the file's table."""
+    spark, groups = warehouse.spark, _by_header(delivery.headers)
+    places = [(file, n, k) for n, files in enumerate(groups) for k, file in enumerate(files)]
+    numbers = local_rows(spark, places, f"file_name string, header_no int, {_FILE_NO} int")
+    fitting = delivery.records("").where(~has_surplus()).join(F.broadcast(numbers), "file_name")
+    parsed = fitting.select("header_no", "file_name", _FILE_NO, "fields")
+    parsed.write.partitionBy("header_no").parquet(f"{staging}/parsed")
+    schema = parsed.drop("header_no").schema
+
+    def load(number: int) -> None:
+        files, header = groups[number], delivery.headers[groups[number][0]]
+        source, target = f"{staging}/parsed/header_no={number}", f"{staging}/{number}"
+        warehouse.files.make_folder(source)
+        values = (field_at(n).alias(name) for n, name in enumerate(column_names(header)))
+        loaded_at = F.lit(delivery.loaded_at).alias(INGESTED_AT)
+        records = spark.read.schema(schema).parquet(source)
+        rows = records.select(*values, loaded_at, F.col("file_name").alias(SOURCE_FILE), _FILE_NO)
+        rows.write.partitionBy(_FILE_NO).parquet(target)
+        staged = spark.read.schema(rows.schema).parquet(target)
+        counts, columns = dict(staged.groupBy(_FILE_NO).count().collect()), rows.schema[:-1]
+        for k, file in enumerate(files):
+            if counts.get(k, 0) != delivery.fitting(file):
+                raise RowCountMismatch(tables[file].name, delivery.fitting(file), counts.get(k, 0))
+            warehouse.files.make_folder(folder := f"{target}/{_FILE_NO}={k}")
+            tables[file].adopt(folder, columns, {"header": header})
+
+    delivery.store(load, range(len(groups)))
+
+
+def _profile(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:
+    """Per header column of each loaded file: its position, rows, nulls and code points."""
+    manifests = {file: table.manifest() for file, table in tables.items()}
+    headers = {file: manifest.marks["header"] for file, manifest in manifests.items()}
+
+    def measure(files: list[str]) -> DataFrame:
+        paths = [f"{tables[f].data_path}/{write}" for f in files for write in manifests[f].folders]
+        counts = (
+            F.struct(
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(column)).alias("null_count"),
+                F.sum(F.length(column)).alias("total_chars"),
+            )
+            for column in map(quoted, column_names(headers[files[0]]))
         )
-        for position, (name, column) in enumerate(zip(table.mark("header"), rows.columns), 1)
-    )
-    profile = F.array(*columns).cast(f"array<struct<{_PROFILE}>>")
-    return rows.agg(profile.alias("columns")).select(F.inline("columns"))
+        stored = spark.read.parquet(*paths)
+        per_file = stored.groupBy(SOURCE_FILE).agg(F.array(*counts).alias("all"))
+        per_column = per_file.select(SOURCE_FILE, F.posexplode("all").alias("place", "counts"))
+        return per_column.select(SOURCE_FILE, "place", "counts.*")
+
+    named = [(f, tables[f].name, n, name) for f in tables for n, name in enumerate(headers[f])]
+    columns = local_rows(spark, named, _HEADER_COLUMNS)
+    if filled := _by_header({file: headers[file] for file in tables if manifests[file].folders}):
+        columns = columns.join(union_all(map(measure, filled)), [SOURCE_FILE, "place"], "left")
+    else:
+        columns = columns.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("bigint")))
+    position = (F.col("place") + 1).alias("column_position")
+    return columns.select("table_name", position, "column_name", *_COUNTS).fillna(0)
 
 
 def bronze_manifest_load(
@@ -81,6 +134,6 @@ def bronze_manifest_load(
     """Load each archived file that lacks no column into its own table, and profile the columns."""
     landing = unpack_files(ExportedShop(spark, folder).landing_lines)
     audit = audit_csv_folder(spark, landing).select("file_name", "missing_columns")
-    complete = [name for name, missing in audit.collect() if not missing]
+    complete = sorted(name for name, missing in audit.collect() if not missing)
     tables = load_listed_files(Warehouse.temporary(spark), landing, complete, namespace)
-    return union_all([spark.createDataFrame([], _PROFILE).limit(0), *map(_profile, tables)])
+    return _profile(spark, dict(zip(complete, tables, strict=True)))

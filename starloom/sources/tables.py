@@ -132,6 +132,23 @@ class Table:
         gate = self._gate(rows, expected_rows, stands_for, once_accepted)
         self._add(rows, marks, Manifest(self.manifest().version, self.layout), gate)
 
+    def adopt(self, folder: str, schema: StructType, marks: Marks | None = None) -> None:
+        """Make the Parquet files that a job staged in `folder` the whole table, by moving them.
+
+        The folder must be on the table's file system. A table with a layout has to rewrite them.
+        """
+        if self.layout:
+            self.replace(self.spark.read.schema(schema).parquet(folder), marks)
+            return
+        written = [f"write_id={uuid4()}"] if self._files.names(folder) else []
+        for write in written:
+            target = self._files.new_folder(f"{self.data_path}/{write}")
+            self._own_writes[target.path] = target
+            for name in self._files.names(folder):
+                self._files.move(f"{folder}/{name}", f"{target.path}/{name}")
+        version = self.manifest().version + 1
+        self._publish(Manifest(version, None, schema.jsonValue(), written, dict(marks or {})))
+
     def append(
         self,
         rows: DataFrame,
