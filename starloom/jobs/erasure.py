@@ -1,6 +1,6 @@
 """Erase people, their customer records and their orders from every table of a warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.customers import HIGHEST_KEY, highest_key, stage_changes
 from starloom.jobs.refresh import inventory, refresh_from_bronze
+from starloom.operators.bitmaps import KeySet
 from starloom.operators.frames import union_all
-from starloom.operators.skew import having_key_in, lacking_key_in, lookup
 from starloom.plans.shop import ExportedShop, PublishedShop
 from starloom.schemas import CUSTOMERS, ORDERS, PERSON, SOURCES
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.tables import Table
+from starloom.sources.tables import PLACE, Table, with_places, without_places
 from starloom.sources.warehouse import Warehouse
 
 
@@ -40,14 +40,9 @@ def erase_people(warehouse: Warehouse, people: DataFrame) -> Erasure:
     rows again.
     """
     customers, orders = (warehouse.bronze(source.raw_table) for source in (CUSTOMERS, ORDERS))
-
-    def distinct(rows: DataFrame, column: str) -> DataFrame:
-        return materialize(rows.select(column).dropna().distinct())
-
-    persons = distinct(people, PERSON)
-    records = distinct(having_key_in(customers.read(), persons, PERSON), "customer_id")
-    bought = distinct(having_key_in(orders.read(), records, "customer_id"), "order_id")
-    ids = {PERSON: persons, "customer_id": records, "order_id": bought}
+    persons = KeySet(people, PERSON)
+    records = KeySet(persons.rows_in(customers.read()), "customer_id")
+    ids = persons, records, KeySet(records.rows_in(orders.read()), "order_id")
 
     tables, erased = warehouse.tables(), {}
     others = [table for table in tables if table.name not in (orders.name, customers.name)]
@@ -57,27 +52,30 @@ def erase_people(warehouse: Warehouse, people: DataFrame) -> Erasure:
     return Erasure(erased, [path for table in tables for path in table.purge()])
 
 
-def _erase_from(table: Table, ids: Mapping[str, DataFrame]) -> int:
-    """Rewrite a table without its rows that hold one of the `ids`; returns their number."""
+def _erase_from(table: Table, ids: Sequence[KeySet]) -> int:
+    """Rewrite a table without its rows that hold one of the `ids`; returns their number.
+
+    Those rows are found from the id columns alone, so the rows that stay pass through no join.
+    """
+    if not table.manifest().folders:
+        return 0
     rows = table.read()
-    unwanted = {column: values for column, values in ids.items() if column in rows.columns}
+    placed = with_places(rows)
+    found = [one.rows_in(placed) for one in ids if one.key in rows.columns]
     if ("fields", "array<string>") in rows.dtypes:
         # The values of a quarantined record fit no columns, so any of them may be an id.
-        values = rows.select("fields", F.explode("fields").alias("id"))
-        every_id = union_all(one.toDF("id") for one in ids.values())
-        unwanted["fields"] = having_key_in(values, every_id, "id").select("fields").distinct()
-
-    marked, remaining = rows.withColumn("_erased", F.lit(False)), rows
-    for column, values in unwanted.items():
-        marked = lookup(marked, values.withColumn("_found", F.lit(True)), column)
-        marked = marked.withColumn("_erased", F.coalesce("_found", "_erased")).drop("_found")
-        remaining = lacking_key_in(remaining, values, column)
-    total, erased = marked.agg(F.count("*"), F.count_if("_erased")).first()
-    if erased:
+        values = placed.select(*PLACE, F.explode("fields"))
+        found += [one.rows_in(values.toDF(*PLACE, one.key)) for one in ids]
+    if not found:
+        return 0
+
+    places = union_all(one.select(*PLACE) for one in found)
+    places = materialize(places.distinct() if len(found) > 1 else places)
+    if erased := places.count():
         marks = table.manifest().marks
         if table.name.endswith(".dim_customers"):
             marks[HIGHEST_KEY] = highest_key(table)
-        table.replace(remaining, marks, expected_rows=total - erased)
+        table.replace(without_places(rows, places), marks, expected_rows=rows.count() - erased)
     return erased
 
 

@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starloom.operators.bitmaps import Bitmap
 from starloom.sources.filesystem import FileSystem, OwnFolder
 from starloom.sources.layout import Layout, Partition
 
 Marks = Mapping[str, Any]
 # A count, or a function that gives it once the rows are staged, so both can be made at once.
 ExpectedRows = int | Callable[[], int] | None
+# The columns that say where a row is stored.
+_FILE, _ROW = PLACE = ("_stored_in", "_stored_at")
 
 
 class RowCountMismatch(RuntimeError):
@@ -333,6 +336,18 @@ class OpenTable(Table):
         self._on_publish(self)
 
 
+def with_places(stored: DataFrame) -> DataFrame:
+    """Rows that come straight from Parquet files, each with its `PLACE`."""
+    origin = stored.metadataColumn("_metadata")
+    return stored.withColumns({_FILE: origin["file_path"], _ROW: origin["row_index"]})
+
+
+def without_places(stored: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows that come straight from Parquet files, skipping some `places` during the scan."""
+    skipped = Bitmap(places, F.col(_ROW), within=[_FILE])
+    return skipped.split(with_places(stored), F.col(_ROW))[1].drop(*PLACE)
+
+
 def quoted(name: str) -> str:
     """A column name or path as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
