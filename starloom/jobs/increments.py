@@ -22,6 +22,7 @@ from starloom.jobs.refresh import (
 )
 from starloom.jobs.sales import rebuild_star, sales_of_orders, stored_sales
 from starloom.jobs.silver import publish_products
+from starloom.operators.bitmaps import KeySet
 from starloom.operators.frames import union_all
 from starloom.operators.skew import having_key_in
 from starloom.plans import silver
@@ -129,10 +130,11 @@ def load_increment(warehouse: Warehouse, shop: Shop) -> None:
 
     fresh = shop.restricted(_loaded_after(since[LOADED_THROUGH]), *NIGHTLY_SOURCES)
     people = _people_with_news(shop, fresh)
-    records = materialize(having_key_in(shop.clean_customers, people, PERSON, nulls_match=True))
-    purchases = Purchases(shop.clean_orders, records)
+    persons = KeySet(people, PERSON)
+    records = materialize(persons.rows_in(shop.clean_customers, nulls_match=True))
+    purchases = Purchases(KeySet(records, "customer_id").sift(shop.clean_orders)[0], records)
     if dimension.mark(LOADED_THROUGH) != reached[LOADED_THROUGH]:
-        _restate_people(dimension, people, purchases, reached)
+        _restate_people(dimension, persons, purchases, reached)
 
     may_have_moved = purchases.rows.join(people, PERSON).where(F.col(SALE_DATE) >= F.col("since"))
     affected = [may_have_moved, fresh.clean_items, fresh.payments]
@@ -151,20 +153,18 @@ def _people_with_news(shop: Shop, fresh: Shop) -> DataFrame:
     An undated purchase sorts before all others, so it can move everything.
     """
     new_rows = fresh.clean_orders, fresh.clean_customers
-    records = materialize(union_all(rows.select("customer_id") for rows in new_rows))
-    all_rows = shop.clean_orders, shop.clean_customers
-    news = orders_with_buyers(*(having_key_in(rows, records, "customer_id") for rows in all_rows))
+    records = KeySet(union_all(rows.select("customer_id") for rows in new_rows), "customer_id")
+    orders, _ = records.sift(shop.clean_orders)
+    news = orders_with_buyers(orders, records.rows_in(shop.clean_customers))
     day = F.coalesce(SALE_DATE, F.lit("0001-01-01").cast("date"))
     return materialize(news.groupBy(PERSON).agg(F.min(day).alias("since")))
 
 
-def _restate_people(
-    dimension: Table, people: DataFrame, purchases: Purchases, marks: Marks
-) -> None:
-    touched, hot = dimension.partitions_of(people), purchases.hot_people
+def _restate_people(dimension: Table, people: KeySet, purchases: Purchases, marks: Marks) -> None:
+    touched, hot = dimension.partitions_of(people.values), purchases.hot_people
     marks = {**marks, **issuing_keys(dimension, for_reported_changes=False)}
     stored = dimension.read_partitions(touched)
-    theirs = materialize(having_key_in(stored, people, PERSON, nulls_match=True))
+    theirs = materialize(people.rows_in(stored, nulls_match=True))
     history = with_reported_versions(purchases.history(), theirs.where(is_reported(dimension)), hot)
     rebuilt = keeping_keys(theirs, history, marks[HIGHEST_KEY], hot)
     revise_versions(dimension, theirs, rebuilt, touched, marks)

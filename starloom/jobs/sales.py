@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.customers import merge_staged_changes, rebuild_customers, stage_changes
+from starloom.operators.bitmaps import KeySet
 from starloom.operators.dedupe import greatest_per_key
 from starloom.operators.point_in_time import point_in_time_join
 from starloom.operators.skew import NO_HOT_KEYS
@@ -37,17 +38,18 @@ def rebuild_star(warehouse: Warehouse, shop: Shop, marks: Marks | None = None) -
 def sales_of_orders(warehouse: Warehouse, shop: Shop, orders: DataFrame) -> DataFrame:
     """All fact rows of the order ids in `orders`, computed afresh under the published keys.
 
-    Each source is cut to those orders once. The cuts are stored, so that Spark knows their sizes
-    and need not shuffle all customers to match a few orders.
+    Each source is cut to those orders once, while it is scanned, so none is shuffled whole. The
+    cuts are stored, so that Spark knows their sizes.
     """
-    wanted = materialize(orders.select("order_id").distinct())
+    wanted = KeySet(orders, "order_id")
 
     def only_wanted(rows: DataFrame) -> DataFrame:
-        return materialize(rows.join(wanted, "order_id", "left_semi"))
+        return materialize(wanted.rows_in(rows))
 
     sources = shop.clean_orders, shop.clean_items, shop.payments
     wanted_orders, items, payments = concurrently(warehouse.spark, only_wanted, sources)
-    purchases = Purchases(wanted_orders, shop.clean_customers)
+    customers, _ = KeySet(wanted_orders, "customer_id").sift(shop.clean_customers)
+    purchases = Purchases(wanted_orders, customers)
     versions = warehouse.gold("dim_customers").read()
     return sales_fact(purchases, versions, items, shop.catalogue, payments)
 

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starloom.operators.bitmaps import Bitmap
+from starloom.operators.bitmaps import Bitmap, KeySet
 from starloom.sources.filesystem import FileSystem, OwnFolder
 from starloom.sources.layout import Layout, Partition
+from starloom.sources.scratch import materialize, scratch_scope
 
 Marks = Mapping[str, Any]
 # A count, or a function that gives it once the rows are staged, so both can be made at once.
@@ -185,6 +186,7 @@ class Table:
 
         self._add(self._conform(rows, base), marks, replace(base, folders=kept), check_partitions)
 
+    @scratch_scope()
     def exchange_rows(
         self,
         key: str,
@@ -198,17 +200,18 @@ class Table:
         Only the files that hold a dropped row are rewritten. Of the others only `key` is read.
         """
         base = self._existing()
-        keys, rewritten = outgoing.select(key).distinct(), set()
+        staying, rewritten = self._scan(base.schema, []), set()
         if searched := base.layout.folders_of(partitions, base.folders):
-            file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
-            dropped = self._scan(base.schema, searched).select(key, file).join(keys, key, "semi")
-            rewritten = {row.file for row in dropped.select("file").distinct().collect()}
+            stored = with_places(self._scan(base.schema, searched))
+            dropped = materialize(KeySet(outgoing, key).rows_in(stored).select(*PLACE))
+            files = dropped.select(F.substring_index(_FILE, "/", -3)).distinct().collect()
+            if rewritten := {file for (file,) in files}:
+                staying = without_places(self._scan(base.schema, rewritten), dropped)
 
         kept = set(base.folders)
         for folder in kept & {file.rpartition("/")[0] for file in rewritten}:
             names = self._files.names(f"{self.data_path}/{folder}")
             kept ^= {folder, *(f"{folder}/{name}" for name in names)}
-        staying = self._scan(base.schema, rewritten).join(keys, key, "anti")
         rows = self._conform(staying.unionByName(incoming), base)
         self._add(rows, marks, replace(base, folders=sorted(kept - rewritten)))
 
