@@ -8,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.frames import union_all
 from starloom.schemas import INGESTED_AT
+from starloom.session import overriding
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import scratch_folder
 
 DELIVERIES = 3
+# With a file open for each delivery, a task need not sort, and spill, its rows before writing them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(DELIVERIES + 1)}
 
 
 def by_load_time(*raw_tables: DataFrame) -> Column:
@@ -37,7 +40,9 @@ class Replay:
         self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
         self._files = FileSystem(spark, root)
         self._files.make_folder(self._inbox)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        numbered = rows.withColumn("delivery", delivery)
+        with overriding(spark, _UNSORTED_WRITE):
+            numbered.write.partitionBy("delivery").parquet(self._waiting)
         reader = spark.readStream.schema(rows.schema)
         self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.jobs.customers import HIGHEST_KEY, issuing_keys, rebuild_customers, revise_versions
 from starloom.jobs.sales import stored_sales
+from starloom.operators.bitmaps import KeySet
 from starloom.operators.change_log import apply_change_log
+from starloom.operators.frames import union_all
 from starloom.operators.keys import near_keys
 from starloom.operators.merge import incomplete_changes, missing_part
 from starloom.operators.point_in_time import point_in_time_join
@@ -102,25 +104,32 @@ def start_sales_feed(
     dimension = warehouse.gold("dim_customers")
     build = {"build": [dimension.mark("refresh"), dimension.mark(LOADED_THROUGH)]}
     if paid.manifest().marks != build:
-        paid.replace(of_paid_orders(shop.purchases.rows.drop(*ADDRESS), shop.payments), build)
+        bought = shop.purchases.rows.drop(*ADDRESS)
+        is_skewed = bool(find_hot_keys(bought, ["order_id"]))
+        paid.replace(of_paid_orders(bought, shop.payments, may_be_skewed=is_skewed), build)
 
-    def lines_of(items: DataFrame) -> DataFrame:
-        nearby = paid.read_partitions(paid.partitions_of(items)).where(near_keys(items, "order_id"))
-        purchases = materialize(having_key_in(nearby, items, "order_id"))
+    def purchases_of(orders: KeySet) -> DataFrame:
+        stored = paid.read_partitions(paid.partitions_of(orders.values))
+        return materialize(orders.rows_in(stored.where(near_keys(orders.values, "order_id"))))
+
+    def lines_of(items: DataFrame, purchases: DataFrame) -> DataFrame:
         versions = dimension.read_partitions(dimension.partitions_of(purchases))
         keyed = point_in_time_join(purchases, versions, PERSON, SALE_DATE)
-        lines = sale_lines(keyed, silver.typed(items, ITEMS), shop.catalogue)
+        lines = sale_lines(keyed, silver.typed(items, ITEMS), shop.catalogue.select("product_id"))
         return lines.select(*SALE_LINE_COLUMNS)
 
     def commit(batch: Batch) -> None:
         if not batch.is_new_to(fact):
             return
-        arriving = materialize(lines_of(batch.rows))
-        days = fact.partitions_of(arriving)
-        earlier = having_key_in(fact.read_partitions(days), arriving, "order_id")
+        orders = KeySet(batch.rows, "order_id")
+        purchases = purchases_of(orders)
+        earlier = orders.rows_in(fact.read_partitions(fact.partitions_of(purchases)))
         earlier = materialize(earlier.select(*SALE_LINE_COLUMNS))
-        lines = arriving.union(earlier)
-        restated = with_order_totals(lines, find_hot_keys(lines, ["order_id"]))
+        order_ids = union_all(rows.select("order_id") for rows in (batch.rows, purchases, earlier))
+        hot = find_hot_keys(order_ids, ["order_id"])
+        # The join leaves a new order's lines together, so only stragglers are shuffled again.
+        joining, new = KeySet(earlier, "order_id").sift(lines_of(batch.rows, purchases))
+        restated = with_order_totals(new, hot).union(with_order_totals(joining.union(earlier), hot))
         fact.exchange_rows("order_id", earlier, restated, fact.partitions_of(earlier), batch.marks)
 
     fact.ensure(FACT_SALES_SCHEMA)
