@@ -5,16 +5,19 @@ places, so these helpers work on whole and fractional parts and are exact over t
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,9)"
 _ADDEND = "decimal(37,9)"
 _FRACTION = "decimal(9,9)"
 _WHOLE = "decimal(38,0)"
+# The widest type with cents that Spark holds in a single word.
+_NARROW = "decimal(18,2)"
 
 
 def _parts(amount: Column) -> tuple[Column, Column]:
@@ -73,6 +76,24 @@ def from_cents(cents: Column) -> Column:
     return cents.cast(_WHOLE) * Decimal("0.01")
 
 
+def with_narrow_amounts(
+    rows: DataFrame, move: Callable[[DataFrame], DataFrame], but: Collection[str] = ()
+) -> DataFrame:
+    """Apply a join, shuffle or sort that only carries the amounts along, in a third of their width.
+
+    A row with any amount that would change by being narrowed takes the originals with it. `but`
+    names the columns whose values `move` has to see.
+    """
+    amounts = [name for name, kind in rows.dtypes if kind == AMOUNT and name not in but]
+    if not amounts:
+        return move(rows)
+    narrow = {name: F.col(name).try_cast(_NARROW) for name in amounts}
+    fit = reduce(operator.and_, (narrow[n].cast(AMOUNT).eqNullSafe(F.col(n)) for n in amounts))
+    moved = move(rows.withColumn("_exact", F.when(~fit, F.struct(*amounts))).withColumns(narrow))
+    restored = {n: F.coalesce(F.col("_exact")[n], F.col(n).cast(AMOUNT)) for n in amounts}
+    return moved.withColumns(restored).drop("_exact")
+
+
 def share_rounded(amount: Column, part: Column, whole: Column) -> Column:
     """`amount * part / whole` for whole decimals, rounded half away from zero; `whole` is positive.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import all_present
 from starloom.operators.frames import null_cells, union_all
-from starloom.operators.skew import having_key_in
+from starloom.operators.skew import orphan_keys
 from starloom.plans import silver
 from starloom.plans.shop import ExportedShop, RawTables
 from starloom.schemas import (
@@ -40,8 +40,10 @@ def publish_orders(warehouse: Warehouse, raw: RawTables, marks: Marks | None = N
 def publish_payments(warehouse: Warehouse, raw: RawTables, marks: Marks | None = None) -> Table:
     """Publish `clean_order_payments`: the payments of the published `clean_orders`."""
     orders = warehouse.silver("clean_orders").read()
-    expected = having_key_in(raw(PAYMENTS), orders, "order_id").count()
-    rows = silver.payments_of(orders, raw(PAYMENTS))
+    orphans = orphan_keys(raw(PAYMENTS), orders, "order_id")
+    orphaned = orphans.agg(F.sum("uses")).first()[0] or 0
+    expected = raw(PAYMENTS).dropna(subset="order_id").count() - orphaned
+    rows = silver.payments_of(orders, raw(PAYMENTS), orphans)
     return _publish(warehouse.silver("clean_order_payments"), rows, marks, expected)
 
 

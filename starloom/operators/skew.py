@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.bitmaps import KeySet
 from starloom.session import shuffle_partitions
+from starloom.sources.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.starloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_MOST_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,49 @@ def lookup(
     return rows.join(summary.withColumns(opaque), keys, how)
 
 
+def once_per_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Each row as often as its key occurs in `other`: an inner join that adds no column.
+
+    Nearly every key of a reference occurs exactly once. So only the keys are compared, and the rows
+    are joined to just the exceptions, which spares them a shuffle unless those are very many.
+    """
+    unusual = _match_counts(rows, other, key).where(F.col("_matches") != 1)
+    exceptions = materialize(unusual.select(key, F.col("_matches").cast("int")))
+    if exceptions.count() <= _MOST_BROADCAST_KEYS:
+        exceptions = F.broadcast(exceptions)
+    copies = F.explode(F.array_repeat(F.lit(True), F.coalesce("_matches", F.lit(1))))
+    matched = rows.dropna(subset=key).join(exceptions, key, "left")
+    return matched.withColumn("_matches", copies).drop("_matches")
+
+
+def orphan_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The non-null keys of `rows` that `other` lacks, each with its number of `uses`, stored."""
+    unmatched = _match_counts(rows, other, key).where(F.col("_matches") == 0)
+    return materialize(unmatched.select(key, F.col("_uses").alias("uses")))
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a key that is not `unwanted`. Only those that may be so are shuffled."""
+    keys = KeySet(unwanted, key)
+    doubtful, certain = keys.sift(rows.dropna(subset=key))
+    # Spark would move an anti-join ahead of the bitmap.
+    marked = doubtful.join(keys.values.withColumn("_unwanted", F.lit(True)), key, "left")
+    return certain.unionByName(marked.where(F.col("_unwanted").isNull()).drop("_unwanted"))
+
+
+def _match_counts(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Per non-null key of `rows`: its `_uses` there, and its `_matches` in `other`."""
+    own = F.col("_own")
+    return (
+        rows.select(key, F.lit(True).alias("_own"))
+        .union(other.select(key, F.lit(False)))
+        .dropna()
+        .groupBy(key)
+        .agg(F.count_if(own).alias("_uses"), F.count_if(~own).alias("_matches"))
+        .where(F.col("_uses") > 0)
+    )
+
+
 def having_key_in(
     rows: DataFrame, other: DataFrame, key: str, *, nulls_match: bool = False
 ) -> DataFrame:

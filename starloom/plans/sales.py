@@ -5,11 +5,13 @@ out, and a row repeated in a source repeats here. Only `product_unit_price` and
 be summed: the other measures are totals that repeat on each item.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import add_amounts
-from starloom.operators.skew import HotKeys, find_hot_keys, lookup
+from starloom.functions.money import add_amounts, with_narrow_amounts
+from starloom.operators.skew import HotKeys, find_hot_keys, lookup, once_per_match
 from starloom.operators.totals import with_group_totals
 from starloom.plans.customers import Purchases
 from starloom.schemas import CATEGORY, PERSON, SALE_LINE_COLUMNS
@@ -36,8 +38,11 @@ def sale_lines(purchases: DataFrame, items: DataFrame, products: DataFrame) -> D
     The purchase is joined last, which leaves the rows partitioned by order for payments and totals.
     """
     priced = items.withColumnRenamed("price", "product_unit_price")
-    listed = lookup(priced, products, "product_id", "inner")
-    lines = lookup(listed, purchases, "order_id", "inner")
+    purchased = partial(lookup, summary=purchases, on="order_id", how="inner")
+    if products.columns == ["product_id"]:
+        lines = with_narrow_amounts(once_per_match(priced, products, "product_id"), purchased)
+    else:
+        lines = purchased(lookup(priced, products, "product_id", "inner"))
     return lines.withColumn("fact_id", F.concat("order_id", F.lit("-"), "order_item_id"))
 
 
@@ -68,7 +73,8 @@ def sales_fact(
     payments: DataFrame,
 ) -> DataFrame:
     """The sixteen-column fact for the given purchases."""
-    lines = sale_lines(purchases.at_versions(dim_customers), items, dim_products)
+    products = dim_products.select("product_id")
+    lines = sale_lines(purchases.at_versions(dim_customers), items, products)
     order_ids = items.select("order_id").union(purchases.rows.select("order_id"))
     hot = find_hot_keys(order_ids, ["order_id"])
     return with_order_totals(of_paid_orders(lines, payments, may_be_skewed=bool(hot)), hot)
@@ -77,7 +83,8 @@ def sales_fact(
 def with_version_start(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Fact rows with the person and the `valid_from` that their customer key stands for."""
     versions = dim_customers.select("customer_key", PERSON, "valid_from")
-    return fact.join(versions, "customer_key", "left").select(*fact.columns, PERSON, "valid_from")
+    joined = with_narrow_amounts(fact, lambda rows: rows.join(versions, "customer_key", "left"))
+    return joined.select(*fact.columns, PERSON, "valid_from")
 
 
 def product_categories(products: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.parsing import safe_timestamp
 from starloom.operators.dedupe import all_present, greatest_per_key
 from starloom.operators.quantiles import impute_medians
-from starloom.operators.skew import having_key_in, lookup
+from starloom.operators.skew import lookup, orphan_keys, without_keys
 from starloom.schemas import (
     CATEGORY,
     DELIVERED,
@@ -50,9 +50,13 @@ def refused_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(~is_delivered()).withColumn("reason", reason)
 
 
-def payments_of(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
-    """The typed payments that belong to one of `orders`."""
-    return typed(having_key_in(raw_payments.select(PAYMENTS.columns), orders, "order_id"), PAYMENTS)
+def payments_of(
+    orders: DataFrame, raw_payments: DataFrame, orphans: DataFrame | None = None
+) -> DataFrame:
+    """The typed payments that belong to one of `orders`. Their `orphan_keys` may be passed in."""
+    if orphans is None:
+        orphans = orphan_keys(raw_payments, orders, "order_id")
+    return typed(without_keys(raw_payments.select(PAYMENTS.columns), orphans, "order_id"), PAYMENTS)
 
 
 def payments_as_admitted(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Unlike the default encoding, this one has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Text ids fill most of every table, and the default codec leaves them at nearly full size.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 # Applied only to a session that the library starts.

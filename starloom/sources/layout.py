@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.money import with_narrow_amounts
 from starloom.session import shuffle_partitions
 
 Partition = date | int
@@ -33,11 +34,7 @@ class Layout:
         """Shuffle so that a folder gets few files, yet a very large one gets several writers."""
         rows = self._labelled(rows)
         if self.cluster_by:
-            order = (self.folder_column, *self.cluster_by)
-            writers = shuffle_partitions(rows.sparkSession)
-            # The task that a row comes from tells apart a mass of otherwise identical rows.
-            ranged = rows.repartitionByRange(writers, *order, F.spark_partition_id())
-            return ranged.sortWithinPartitions(*order)
+            return with_narrow_amounts(rows, self._clustered, but=self.cluster_by)
         return rows if self.buckets == 1 else rows.hint("rebalance", self.folder_column)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
@@ -52,6 +49,13 @@ class Layout:
         names = {f"{self.folder_column}={partition}" for partition in partitions}
         return [folder for folder in folders if folder.split("/")[1] in names]
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = (self.folder_column, *self.cluster_by)
+        writers = shuffle_partitions(rows.sparkSession)
+        # The task that a row comes from tells apart a mass of otherwise identical rows.
+        ranged = rows.repartitionByRange(writers, *order, F.spark_partition_id())
+        return ranged.sortWithinPartitions(*order)
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         if not self.buckets:
             return rows
