@@ -12,6 +12,7 @@ through a large basket.
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from starloom.operators.totals import with_group_totals
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
+_LINKS_PER_LANE = 20_000
+
 
 class Baskets:
     """The sets of distinct items per basket in two columns; rows with a null are ignored."""
@@ -148,25 +151,50 @@ class Baskets:
         No link is ever built. An item puts an equal stake on each of its links; what it gets back
         is the sum of the stakes in its baskets, less its own. Items without links all have one
         score, which they spread evenly, so that part is plain arithmetic.
+
+        The iterations work on numbers in place of the ids, and keep the members partitioned by
+        item throughout. Each one therefore shuffles them only once, by basket.
         """
-        shared = materialize(self.members.join(self.sizes.where(F.col("size") > 1), "basket"))
-        hot_baskets = find_hot_keys(shared, ["basket"])
+        number = F.monotonically_increasing_id()
+        baskets = materialize(self.sizes.where(F.col("size") > 1).withColumn("basket_no", number))
+        shared = materialize(self.members.join(baskets, "basket").drop("basket"))
+        hot_baskets = find_hot_keys(shared, ["basket_no"])
         links = F.sum(F.col("size") - 1).alias("links")
-        linked = materialize(shared.groupBy("item").agg(links))
+        linked = materialize(shared.groupBy("item").agg(links).withColumn("item_no", number))
         total = max(self.items.count(), 1)
         lone_items, lone_score = total - linked.count(), 1 / total
-        scores = linked.withColumn("score", F.lit(lone_score))
+        scores = linked.select("item_no", F.lit(lone_score).alias("score"))
         stake = (F.col("score") / F.col("links")).alias("stake")
         received = F.sum(F.col("pot") - F.col("stake"))
-        for _ in range(iterations):
-            lone_score = (1 - damping + damping * lone_items * lone_score) / total
-            staked = shared.join(scores.select("item", stake), "item")
-            scores = materialize(
-                with_group_totals(staked, {("basket",): {"pot": F.sum("stake")}}, hot_baskets)
-                .groupBy("item")
-                .agg(links, (lone_score + damping * received).alias("score"))
-            )
-        return self.items.join(scores, "item", "left").select(
+        pots = {("basket_no",): {"pot": F.sum("stake")}}
+
+        # An item's baskets are dealt out over lanes, so that no row or task holds all of them.
+        lanes = F.ceil(F.col("links") / _LINKS_PER_LANE)
+        lists = (
+            shared.join(linked, "item")
+            .select("item_no", "basket_no", F.pmod(F.xxhash64("basket_no"), lanes).alias("lane"))
+            .repartition(shuffle_partitions(shared.sparkSession), "item_no", "lane")
+            .groupBy("item_no", "lane")
+            .agg(F.collect_list("basket_no").alias("baskets"))
+            .persist(StorageLevel.DISK_ONLY)
+        )
+        try:
+            lists.count()
+            for _ in range(iterations):
+                lone_score = (1 - damping + damping * lone_items * lone_score) / total
+                lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+                stakes = scores.join(linked, "item_no").select("item_no", lane, stake)
+                staked = lists.join(stakes, ["item_no", "lane"]).select(
+                    "item_no", "stake", F.explode("baskets").alias("basket_no")
+                )
+                scores = materialize(
+                    with_group_totals(staked, pots, hot_baskets)
+                    .groupBy("item_no")
+                    .agg((lone_score + damping * received).alias("score"))
+                )
+        finally:
+            lists.unpersist()
+        return self.items.join(linked.join(scores, "item_no"), "item", "left").select(
             "item", F.coalesce("score", F.lit(lone_score)).alias("score")
         )
 
