@@ -146,7 +146,7 @@ def fact_sales_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     after its delivery is no sale.
     """
     warehouse, raw = Warehouse.temporary(spark), ExportedShop(spark, folder).raw
-    latest = concurrently(spark, lambda s: materialize(silver.latest_rows(raw(s), s)), SOURCES)
+    latest = concurrently(spark, lambda s: silver.latest_rows(raw(s), s), SOURCES)
     rebuild_star(warehouse, Shop(dict(zip(SOURCES, latest)).get))
     return stored_sales(warehouse)
 

@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.bitmaps import KeySet
+from starloom.sources.scratch import materialize
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
@@ -22,6 +25,18 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     )
 
 
+def settle_repeated_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`greatest_per_key` where most keys occur once; their rows are neither moved nor sorted.
+
+    Hashes show which keys may repeat. `rows` is read more than once, so it should be stored.
+    """
+    hashed = rows.select(*keys, *order, F.xxhash64(*keys).alias("_hash"))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    doubtful, single = KeySet(repeated, "_hash").sift(hashed)
+    settled = materialize(greatest_per_key(doubtful, keys, order))
+    return settled.union(single.select(*keys, *order, F.lit(1)))
+
+
 def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Per key, the value with the highest count; ties go to the least value.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import safe_timestamp
-from starloom.operators.dedupe import all_present, greatest_per_key
+from starloom.operators.dedupe import all_present, settle_repeated_keys
 from starloom.operators.quantiles import impute_medians
 from starloom.operators.skew import lookup, orphan_keys, without_keys
 from starloom.schemas import (
@@ -93,7 +93,7 @@ def latest_rows(raw: DataFrame, source: Source, *within: str) -> DataFrame:
     """
     rest = [name for name in source.columns if name not in source.key]
     keyed = raw.where(all_present(source.key))
-    return greatest_per_key(keyed, [*within, *source.key], [INGESTED_AT, *rest])
+    return settle_repeated_keys(keyed, [*within, *source.key], [INGESTED_AT, *rest])
 
 
 def latest_typed(raw: DataFrame, source: Source, *also: str) -> DataFrame:
