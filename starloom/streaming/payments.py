@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from starloom.functions.money import AMOUNT
 from starloom.functions.parsing import safe_decimal, safe_integer
 from starloom.operators.frames import one_row
-from starloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, having_key_in
+from starloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, having_key_in, lookup
 from starloom.plans.shop import ExportedShop, last_load_time
 from starloom.schemas import INGESTED_AT, ORDERS, PAYMENTS, SOURCE_FILE
-from starloom.session import overriding, shuffle_partitions
+from starloom.session import shuffle_partitions
+from starloom.sources.scratch import materialize
+from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.replay import Replay, by_load_time, play
 from starloom.streaming.sinks import Batch, start_stream
@@ -17,9 +21,17 @@ from starloom.streaming.sinks import Batch, start_stream
 MATCH_DAYS = 30
 DEFAULT_DISORDER_DAYS = 1
 
-# Makes the join refuse rows by the same watermark that expires its state, not by an earlier one.
-_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _MILLISECONDS_PER_DAY = 86_400_000
+_MATCHES = (
+    StructType()
+    .add("order_id", "string")
+    .add("payment_sequential", "long")
+    .add("payment_value", AMOUNT)
+    .add("payment_loaded_at", "timestamp")
+    .add("order_status", "string")
+    .add("order_loaded_at", "timestamp")
+    .add("is_matched", "boolean")
+)
 
 
 def heartbeat(like: DataFrame, clock: Column) -> DataFrame:
@@ -56,6 +68,38 @@ def _unsalted(joined: DataFrame, copied: HotKeys, salts: int) -> DataFrame:
     return joined.where(~in_doubt).unionByName(unmatched.drop("sought")).drop("other_salt")
 
 
+def _within_reach() -> Column:
+    paid, reach = F.col("payment_loaded_at"), F.make_dt_interval(F.lit(MATCH_DAYS))
+    return F.col("order_loaded_at").between(paid - reach, paid + reach)
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payments and the order rows among rows of both kinds."""
+    payments = rows.dropna(subset="payment_loaded_at").drop("order_status", "order_loaded_at")
+    orders = rows.dropna(subset="order_loaded_at")
+    return payments, orders.select("order_id", "order_status", "order_loaded_at", "is_new")
+
+
+def _still_waiting(rows: DataFrame, horizon: Column) -> DataFrame:
+    """The rows from `horizon` on, which can still match. A payment notes if it `was_matched`."""
+    payments, orders = _sides(rows)
+    staying = payments.where(F.col("payment_loaded_at") >= horizon)
+    near = orders.where(F.col("order_loaded_at") >= horizon - F.make_dt_interval(F.lit(MATCH_DAYS)))
+    sought = ["order_id", "payment_loaded_at"]
+    found = (
+        staying.select(*sought)
+        .distinct()
+        .join(near.select("order_id", "order_loaded_at").distinct(), "order_id")
+        .groupBy(*sought)
+        .agg(F.bool_or(_within_reach()).alias("found"))
+    )
+    noted = lookup(staying, found, sought).withColumn(
+        "was_matched", F.greatest("was_matched", "found")
+    )
+    both = noted.unionByName(near.where(F.col("order_loaded_at") >= horizon), True)
+    return both.drop("found", "is_new")
+
+
 def start_payment_matching(
     warehouse: Warehouse,
     raw_payments: DataFrame,
@@ -72,57 +116,76 @@ def start_payment_matching(
     match leave the state. A row that arrives `disorder_days` or more behind both streams can no
     longer be matched, and goes to the quarantine `late_order_payments` or `late_orders`.
 
-    Streaming joins are not rebalanced at run time, so orders known to be hot on either side are
-    spread over `salts` state partitions. These settings must stay the same across restarts.
+    The state is a table of the rows that are still waiting, to which each batch is joined in bulk.
+    A row that arrives and expires within one batch is therefore never stored. Orders known to be
+    hot on either side are spread over `salts` partitions.
     """
-    table = warehouse.silver("payment_matches")
+    spark, table = warehouse.spark, warehouse.silver("payment_matches")
+    waiting = Table(spark, "waiting", f"{warehouse.location}/_streams/payment_matches_waiting")
     arrivals = {PAYMENTS: raw_payments, ORDERS: raw_orders.where(F.col("order_id").isNotNull())}
-    timed = [rows.withWatermark(INGESTED_AT, f"{disorder_days} days") for rows in arrivals.values()]
-    payment = _salted(timed[0], hot_in_payments, hot_in_orders, salts)
-    order = _salted(timed[1], hot_in_orders, hot_in_payments, salts)
-    reach = F.expr(f"INTERVAL {MATCH_DAYS} DAYS")
-    matches = (
-        (payment["order_id"] == order["order_id"])
-        & (payment["own_salt"] == order["other_salt"])
-        & (payment["other_salt"] == order["own_salt"])
-        & order[INGESTED_AT].between(payment[INGESTED_AT] - reach, payment[INGESTED_AT] + reach)
-    )
-    joined = payment.join(order, matches, "left").select(
-        payment["order_id"],
-        safe_integer(payment["payment_sequential"]).alias("payment_sequential"),
-        safe_decimal(payment["payment_value"]).alias("payment_value"),
-        payment[INGESTED_AT].alias("payment_loaded_at"),
-        "order_status",
-        order[INGESTED_AT].alias("order_loaded_at"),
-        order[INGESTED_AT].isNotNull().alias("is_matched"),
-        payment[SOURCE_FILE].isNull().alias("is_heartbeat"),
-        payment["other_salt"],
-    )
-
-    # The join drops late rows silently, so every arrival also passes beside it to be checked.
-    stream = joined.select(F.struct("*").alias("match"))
-    for source, rows in arrivals.items():
-        passing = rows.select(F.struct("*").alias(source.name))
-        stream = stream.unionByName(passing, allowMissingColumns=True)
+    tagged = [rows.select(F.struct("*").alias(source.name)) for source, rows in arrivals.items()]
+    stream = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+    needed = {
+        PAYMENTS: [
+            safe_integer(F.col("payment_sequential")).alias("payment_sequential"),
+            safe_decimal(F.col("payment_value")).alias("payment_value"),
+            F.col(INGESTED_AT).alias("payment_loaded_at"),
+            F.lit(False).alias("was_matched"),
+        ],
+        ORDERS: ["order_status", F.col(INGESTED_AT).alias("order_loaded_at")],
+    }
+
+    def behind(clocks: list[int], days: int) -> Column:
+        return F.timestamp_millis(F.lit(min(clocks) - days * _MILLISECONDS_PER_DAY))
+
+    def results(rows: DataFrame, horizon: Column) -> DataFrame:
+        """The pairs with a new row, and the payments before `horizon` that never had a match."""
+        payments, orders = _sides(rows)
+        payment = _salted(payments, hot_in_payments, hot_in_orders, salts).alias("payment")
+        order = _salted(orders, hot_in_orders, hot_in_payments, salts).alias("order")
+        matches = (
+            (F.col("payment.order_id") == F.col("order.order_id"))
+            & (F.col("payment.own_salt") == F.col("order.other_salt"))
+            & (F.col("payment.other_salt") == F.col("order.own_salt"))
+            & _within_reach()
+        )
+        is_matched = F.col("order_loaded_at").isNotNull()
+        is_new_pair = F.col("payment.is_new") | F.col("order.is_new")
+        is_given_up = ~F.col("was_matched") & (F.col("payment_loaded_at") < horizon)
+        joined = (
+            payment.join(order, matches, "left")
+            .where(F.when(is_matched, is_new_pair).otherwise(is_given_up))
+            .withColumn("is_matched", is_matched)
+            .select("payment.order_id", *_MATCHES.names[1:], "payment.other_salt")
+        )
+        return _unsalted(materialize(joined) if hot_in_orders else joined, hot_in_orders, salts)
 
     def commit(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        clocks = table.mark("clocks", [0, 0])
-        watermark = F.timestamp_millis(F.lit(min(clocks) - disorder_days * _MILLISECONDS_PER_DAY))
+        clocks, timely = table.mark("clocks", [0, 0]), []
+        is_late = F.col(INGESTED_AT) <= behind(clocks, disorder_days)
         for source in arrivals:
             rows = batch.rows.select(f"{source.name}.*").dropna(subset=SOURCE_FILE)
-            late = rows.where(F.col(INGESTED_AT) <= watermark)
-            batch.append_to(warehouse.quarantine(f"late_{source.name}"), late)
+            batch.append_to(warehouse.quarantine(f"late_{source.name}"), rows.where(is_late))
+            timely.append(rows.where(~is_late).select("order_id", *needed[source]))
+        rows = timely[0].unionByName(timely[1], True).withColumn("is_new", F.lit(True))
+        if version := table.mark("waiting"):
+            rows = rows.unionByName(waiting.read(version).withColumn("is_new", F.lit(False)))
 
         latest = (F.max(F.unix_millis(f"{source.name}.{INGESTED_AT}")) for source in arrivals)
         clocks = [max(old, new or 0) for old, new in zip(clocks, batch.rows.agg(*latest).first())]
-        real = batch.rows.select("match.*").where(~F.col("is_heartbeat")).drop("is_heartbeat")
-        table.append(_unsalted(real, hot_in_orders, salts), {**batch.marks, "clocks": clocks})
-
-    table.ensure(joined.drop("is_heartbeat", "other_salt").schema)
-    with overriding(warehouse.spark, _ONE_WATERMARK):
-        return start_stream(warehouse, "payment_matches", stream, commit, interval)
+        horizon = behind(clocks, disorder_days + MATCH_DAYS)
+        # The new state counts only once the matches name it, so a batch can be redone until then.
+        waiting.replace(_still_waiting(rows, horizon))
+        marks = {**batch.marks, "clocks": clocks, "waiting": waiting.manifest().version}
+        table.append(results(rows, horizon), marks)
+        waiting.purge()
+
+    table.ensure(_MATCHES)
+    if table.mark("clocks") and not table.mark("waiting"):
+        raise ValueError(f"{table.name} has no table of waiting rows to go on from")
+    return start_stream(warehouse, "payment_matches", stream, commit, interval)
 
 
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
