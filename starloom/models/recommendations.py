@@ -3,18 +3,22 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
 from starloom.operators.keys import number_rows
+from starloom.operators.skew import lookup
 from starloom.plans.shop import open_shop
 from starloom.schemas import PERSON, SALE_DATE
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 # Counted on top of a product's baskets, so that a rule seen twice in two is not taken as certain.
 _DOUBT_BASKETS = 10
 _RANKS_PER_ROW = 10_000
+# The candidates of a person with up to this many products are few enough to be ranked in one row.
+_FEW_PRODUCTS = 100
 
 
 @dataclass(frozen=True)
@@ -54,9 +58,71 @@ def recommend(sales: DataFrame, count: int, limits: RuleLimits = RuleLimits()) -
         "place",
         [F.desc("popularity"), "product_id"],
     )
-    by_rule = owned.withColumnRenamed("product_id", "bought").join(
-        materialize(companion_rules(sales, limits)), "bought"
+    rules = materialize(companion_rules(sales, limits))
+    busy = materialize(owned.groupBy(PERSON).count().where(F.col("count") > _FEW_PRODUCTS))
+    of_few, of_many = (owned.join(busy, PERSON, how) for how in ("left_anti", "left_semi"))
+    return _ranked_in_lists(of_few, rules, popular, count).union(
+        _ranked_in_rows(materialize(of_many), rules, popular, count)
     )
+
+
+def _ranked_in_lists(
+    owned: DataFrame, rules: DataFrame, popular: DataFrame, count: int
+) -> DataFrame:
+    """`recommend` for people with few products, with a single shuffle by person.
+
+    The popular products are the same for everyone, so they are added only after that shuffle.
+    """
+    offer = F.struct("product_id", "confidence", "popularity")
+    offers = rules.join(popular, "product_id").groupBy("bought").agg(F.collect_list(offer))
+    unscored = (F.lit(None).cast("double").alias(name) for name in ("confidence", "popularity"))
+    own = F.array(F.struct("product_id", *unscored))
+    is_owned = F.col("is_owned")
+
+    def scored(product: Column, score: Column) -> Column:
+        return F.struct((-score).alias("negated"), product.alias("product_id"))
+
+    people = (
+        lookup(owned, offers.toDF("product_id", "offers"), "product_id")
+        .repartition(shuffle_partitions(owned.sparkSession), PERSON)
+        .select(PERSON, F.inline(F.coalesce(F.concat(own, "offers"), own)))
+        .groupBy(PERSON, "product_id")
+        .agg(
+            scored(F.col("product_id"), F.sum("confidence") + F.max("popularity")).alias("scored"),
+            F.bool_or(F.col("confidence").isNull()).alias("is_owned"),
+        )
+        .groupBy(PERSON)
+        .agg(
+            (F.count_if(is_owned).cast("int") + count).alias("depth"),
+            F.collect_list("product_id").alias("seen"),
+            F.collect_list(F.when(~is_owned, F.col("scored"))).alias("by_rule"),
+        )
+    )
+    leading = popular.where(F.col("place") <= _FEW_PRODUCTS + count).agg(
+        F.sort_array(F.collect_list(F.struct("place", "product_id", "popularity"))).alias("leading")
+    )
+    unseen = F.filter(
+        F.slice("leading", 1, "depth"), lambda one: ~F.array_contains("seen", one["product_id"])
+    )
+    by_popularity = F.transform(unseen, lambda one: scored(one["product_id"], one["popularity"]))
+    best = F.slice(F.sort_array(F.concat("by_rule", by_popularity)), 1, count)
+    return (
+        people.crossJoin(F.broadcast(leading))
+        .select(PERSON, F.posexplode(best).alias("before", "best"))
+        .select(
+            PERSON,
+            (F.col("before") + 1).alias("product_rank"),
+            "best.product_id",
+            (-F.col("best.negated")).alias("score"),
+        )
+    )
+
+
+def _ranked_in_rows(
+    owned: DataFrame, rules: DataFrame, popular: DataFrame, count: int
+) -> DataFrame:
+    """`recommend` for people with any number of products, whose candidates many tasks share."""
+    by_rule = owned.withColumnRenamed("product_id", "bought").join(rules, "bought")
     by_popularity = _places_to_consider(owned, count).join(popular, "place")
     candidates = (
         by_rule.select(PERSON, "product_id", "confidence", F.lit(False).alias("is_owned"))
