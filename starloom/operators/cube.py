@@ -1,10 +1,17 @@
 """A cube with exact distinct counts that does not repeat each row for every subtotal."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import shuffle_partitions
+from starloom.sources.scratch import materialize
+
+# A task holds its cells in several sort orders at once, far more than their shuffled size suggests.
+_CELLS_PER_TASK = 200_000
+
 
 def cube_with_distinct_counts(
     rows: DataFrame,
@@ -22,10 +29,14 @@ def cube_with_distinct_counts(
     levels = range(2 ** len(dimensions))
     marks = {f"_mark_{level}": _is_first_in_group(dimensions, level) for level in levels}
     counted, level = F.col("_counted"), F.grouping_id().cast("int")
-    cells = (
+    own_cells = materialize(
         rows.select("*", F.posexplode(F.array(*distinct.values())).alias("_counted", "_id"))
         .groupBy(counted, "_id", *dimensions)
         .agg(*(F.sum(F.when(counted == 0, value)).alias(name) for name, value in sums.items()))
+    )
+    tasks = max(shuffle_partitions(rows.sparkSession), ceil(own_cells.count() / _CELLS_PER_TASK))
+    cells = (
+        own_cells.repartition(tasks, "_id", counted)
         .withColumns(marks)
         .groupBy(counted, *dimensions)
         .agg(*(F.sum(name).alias(name) for name in [*sums, *marks]))
