@@ -32,17 +32,20 @@ def fingerprint_terms(
 
     `terms` is an array of structs, each a term and its weight. Terms without a positive weight are
     ignored. Rows that share their keys count as one, in which each term has its greatest weight, so
-    repeated rows change nothing. Other columns are ignored. Only the samples are shuffled.
+    repeated rows change nothing. Other columns are ignored. Only the samples are shuffled, and not
+    even those if the rows are already partitioned by some of the keys.
     """
-    key = F.struct(*keys).alias("key")
-    weighted = rows.select(key, F.inline_outer(terms).alias("term", "weight"))
+    names = rows.select(*keys).columns
+    # The keys stay separate columns, since a struct of them would hide their partitioning.
+    aliases = [f"key_{n}" for n in range(len(names))]
+    weighted = rows.select(*keys, F.inline_outer(terms)).toDF(*aliases, "term", "weight")
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
-    hashed = weighted.select("key", F.xxhash64("term").alias("term"), weight.alias("weight"))
+    hashed = weighted.select(*aliases, F.xxhash64("term").alias("term"), weight.alias("weight"))
     # The least draw depends on nothing but its term and level, so it stands for both.
     winners = F.expr(f"array({', '.join(f'min({_draw(sample)})' for sample in range(samples))})")
     digits = F.transform(winners, lambda draw: F.lpad(F.hex(F.xxhash64(draw)), 16, "0")[1:_DIGITS])
     fingerprint = F.lower(F.array_join(digits, "")).alias("fingerprint")
-    return hashed.groupBy("key").agg(fingerprint).select("key.*", "fingerprint")
+    return hashed.groupBy(*aliases).agg(fingerprint).toDF(*names, "fingerprint")
 
 
 def _draw(sample: int) -> str:

@@ -14,6 +14,7 @@ from starloom.llm.fingerprints import (
     likeness,
     word_counts,
 )
+from tests.growth.watching import SHUFFLE, plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_faulty_rows
 from tests.support import frame, rows_of
 
@@ -62,6 +63,15 @@ def test_equal_words_give_equal_fingerprints_whatever_the_rows(spark):
     assert (no_id, others) == (None, plain)
 
 
+def test_rows_partitioned_by_a_key_are_not_shuffled_again(spark):
+    documents = corpus(spark, ODD_TEXTS).withColumn("term", F.expr("nullif(doc_id % 2, 0)"))
+    keys = ["doc_id", "term"]
+    prints = fingerprint_documents(documents.union(documents).repartition(4, "doc_id"), keys)
+    assert plan_of(prints).count(SHUFFLE) == 1
+    assert prints.columns == [*keys, "fingerprint"]
+    assert rows_of(prints) == rows_of(fingerprint_documents(documents, keys))
+
+
 def test_near_copies_are_alike_and_other_texts_are_not(spark):
     texts = [prose(seed, 300) + ending for seed in range(20) for ending in ("", prose(99, 30))]
     prints = [value for _, value in rows_of(fingerprint_documents(corpus(spark, texts)))]
